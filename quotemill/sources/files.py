@@ -24,6 +24,10 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def visible_names(self, folder: str) -> list[str]:
+        """The names in a folder that Spark's readers do not skip."""
+        return [name for name in self.names(folder) if not name.startswith(("_", "."))]
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
         if not self._files.mkdirs(self._path(folder)):

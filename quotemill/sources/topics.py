@@ -162,8 +162,7 @@ class TopicFolders:
         writer.discard(staged)
 
     def _topics(self, spark: SparkSession) -> list[str]:
-        names = FileSystem(spark, self.root).names(self.root)
-        topics = sorted(name for name in names if not name.startswith(("_", ".")))
+        topics = sorted(FileSystem(spark, self.root).visible_names(self.root))
         if not topics:
             raise FileNotFoundError(f"There are no topics in {self.root}")
         return topics

@@ -5,15 +5,17 @@ A text counts as an object only if all of it is one well-formed JSON object. Bar
 counts. A member's *content* is a string's characters, null for a JSON null, and the JSON text of
 anything else.
 
-The parsing functions add columns to a DataFrame instead of returning expressions, because
-Catalyst would otherwise copy the parse into every filter that looks at its result.
+Add a parse to a DataFrame with ``evaluation.with_pinned``, or Catalyst copies it into every filter
+that looks at its result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.evaluation import let, with_pinned
+
 _UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -24,8 +26,10 @@ _OPTIONS = {
     "maxStringLen": _UNLIMITED,
 }
 _MEMBERS = "map<string,string>"
-# Spark's parser also takes +INF, -INF and +Infinity; this finds them outside strings.
-_OTHER_INFINITY = r'(?s)\A(?:"(?:[^"\\]++|\\.)*+"|(?!INF|\+Inf)[^"])*+(?:INF|\+Inf)'
+
+# Spark's parser also takes bare +INF, -INF and +Infinity. These spellings mean the same inside a
+# string, and are errors outside one.
+_ESCAPED_INFINITIES = {"INF": r"IN\u0046", "+Inf": r"+In\u0066"}
 
 
 def to_object(members: Mapping[str, Column]) -> Column:
@@ -34,26 +38,42 @@ def to_object(members: Mapping[str, Column]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def with_fields(rows: DataFrame, alias: str, text: Column, names: tuple[str, ...]) -> DataFrame:
-    """Add a struct with the contents of the named members; null if the text is no object."""
-    return with_typed_fields(rows, alias, text, dict.fromkeys(names, "string"))
+def contents_of(names: Iterable[str]) -> str:
+    """The type that reads the contents of the named members."""
+    return f"struct<{','.join(f'`{name}`:string' for name in names)}>"
+
+
+def parse_object(text: Column, kind: str, allow_misfits: bool = False) -> Column:
+    """An object as a struct or map of the given type; null if the text is no object.
+
+    A member that does not fit its type makes the result null, or with ``allow_misfits`` its field.
+    """
+    for spelling, escaped in _ESCAPED_INFINITIES.items():
+        text = F.replace(text, F.lit(spelling), F.lit(escaped))
+    # On its own, from_json ignores whatever follows the first value.
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
 
+    def sole_value(frame: Column) -> Column:
+        well_formed = frame["closed"] & (F.size(frame["values"]) == 1)
+        if not allow_misfits:
+            well_formed &= frame["unreadable"].isNull()
+        return F.when(well_formed, F.get(frame["values"], 0))
 
-def with_typed_fields(
-    rows: DataFrame, alias: str, text: Column, types: Mapping[str, str]
-) -> DataFrame:
-    """Like :func:`with_fields`, with a Spark type per member. One that does not fit is null."""
-    fields = ",".join(f"`{name}`:{kind}" for name, kind in types.items())
-    all_text = set(types.values()) == {"string"}
-    return _with_parsed(rows, alias, text, f"struct<{fields}>", may_mismatch=not all_text)
+    schema = f"values array<{kind}>, closed boolean, unreadable string"
+    return let(F.from_json(framed, schema, _OPTIONS), sole_value)
 
 
-def with_members(rows: DataFrame, alias: str, text: Column) -> DataFrame:
-    """Add a map from every member's name to its content; null if the text is no object.
+def parse_members(text: Column) -> Column:
+    """A map from every member's name to its content; null if the text is no object.
 
     A repeated name is in the map twice, so look names up with :func:`member_content`.
     """
-    return _with_parsed(rows, alias, text, _MEMBERS, may_mismatch=False)
+    return parse_object(text, _MEMBERS)
+
+
+def with_fields(rows: DataFrame, alias: str, text: Column, names: Iterable[str]) -> DataFrame:
+    """Add a struct with the contents of the named members; null if the text is no object."""
+    return with_pinned(rows, alias, parse_object(text, contents_of(names)))
 
 
 def member_content(members: Column, name: Column | str) -> Column:
@@ -62,61 +82,43 @@ def member_content(members: Column, name: Column | str) -> Column:
 
 
 def member_json(text: Column, members: Column, name: str) -> Column:
-    """A member as JSON text, so a string keeps its quotes; null if it is missing or null."""
-    content = member_content(members, name)
-    marked = F.try_element_at(_marked_contents(text), _index_from_end(members, name))
-    unquoted = F.regexp_replace(marked, r'(?<![^:,\[])"(NaN|-?Infinity)"', "$1")
-    # Without a backslash no string can hold a quote, so the usual case needs no second parse.
-    plain_object = content.startswith('{"') & ~(
-        text.contains("\\") | text.contains("NaN") | content.contains("Infinity")
-    )
-    return (
-        F.when(content.isNull() | plain_object, content)
-        .when(marked.startswith(" "), F.btrim(F.to_json(F.array(content)), F.lit("[]")))
-        .otherwise(F.replace(unquoted, F.lit('" '), F.lit('"')))
-    )
+    """A member as JSON text, so a string keeps its quotes; null if it is missing or null.
+
+    ``members`` is what :func:`parse_members` made of ``text``.
+    """
+
+    def exact(content: Column) -> Column:
+        def restored(marked: Column) -> Column:
+            as_string = F.btrim(F.to_json(F.array(content)), F.lit("[]"))
+            # Spark's parser puts quotes around a bare NaN or infinity; real strings have the mark.
+            bare = F.regexp_replace(marked, r'(?<![^:,\[])"(NaN|-?Infinity)"', "$1")
+            unmarked = F.replace(bare, F.lit('" '), F.lit('"'))
+            return F.when(marked.startswith(" "), as_string).otherwise(unmarked)
+
+        # Without a backslash no string can hold a quote, so the usual case needs no second parse.
+        plain_object = content.startswith('{"') & ~(
+            text.contains("\\") | content.contains("NaN") | content.contains("Infinity")
+        )
+        marked = F.try_element_at(_marked_contents(text), _index_from_end(members, name))
+        return F.when(content.isNull() | plain_object, content).otherwise(let(marked, restored))
+
+    return let(member_content(members, name), exact)
 
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per member of each object: ``member_name``, ``content`` and ``json_type``."""
     names = F.map_keys("_members")
-    entries = F.arrays_zip(
-        names.alias("name"),
-        F.map_values("_members").alias("content"),
-        _marked_contents(text).alias("marked"),
-    )
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    entry, backwards = F.col("_entry"), F.col("_names_backwards")
-    last_index = F.size(backwards) - F.array_position(backwards, entry["name"])
+    backwards = F.col("_names_backwards")
+    last_index = F.size(backwards) - F.array_position(backwards, F.col("member_name"))
     return (
-        with_members(rows, "_members", text)
+        with_pinned(rows, "_members", parse_members(text))
+        .withColumn("_marked", _marked_contents(text))
         .withColumn("_names_backwards", F.when(has_repeats, F.reverse(names)))
-        .select("*", F.posexplode(entries).alias("_index", "_entry"))
+        .select("*", F.posexplode("_members").alias("_index", "member_name", "content"))
         .where(backwards.isNull() | (F.col("_index") == last_index))
-        .select(
-            *rows.columns,
-            entry["name"].alias("member_name"),
-            entry["content"].alias("content"),
-            _json_type(entry["marked"]).alias("json_type"),
-        )
-    )
-
-
-def _with_parsed(
-    rows: DataFrame, alias: str, text: Column, kind: str, may_mismatch: bool
-) -> DataFrame:
-    """Parse the text inside a frame: ``from_json`` alone ignores whatever follows a value."""
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<{kind}>, closed boolean, unreadable string"
-    parsed = F.explode_outer(F.array(F.from_json(framed, schema, _OPTIONS)))
-
-    frame = F.col("_frame")
-    other_infinity = (text.contains("INF") | text.contains("+Inf")) & text.rlike(_OTHER_INFINITY)
-    well_formed = frame["closed"] & (F.size(frame["values"]) == 1) & ~other_infinity
-    if not may_mismatch:
-        well_formed &= frame["unreadable"].isNull()
-    return rows.select("*", parsed.alias("_frame")).select(
-        *rows.columns, F.when(well_formed, F.get(frame["values"], 0)).alias(alias)
+        .withColumn("json_type", _json_type(F.get("_marked", "_index")))
+        .drop("_members", "_marked", "_names_backwards", "_index")
     )
 
 

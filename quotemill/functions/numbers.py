@@ -26,7 +26,8 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number as a double; anything else, such as "N/A", is null."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
 
 def percentage_change(price: Column, previous: Column) -> Column:

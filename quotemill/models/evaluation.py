@@ -1,8 +1,9 @@
 """Predictions for a held-out period, with their score."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -14,6 +15,11 @@ class Evaluation:
     model: float | None
     baseline: float | None
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The figures as one row."""
+        schema = "metric string, rows bigint, model double, baseline double"
+        return spark.createDataFrame(pa.Table.from_pylist([asdict(self)]), schema)
+
 
 @dataclass(frozen=True)
 class Backtest:

@@ -1,4 +1,7 @@
-"""Jobs that learn from the landed tables. Scores and cluster centres go to this module's log."""
+"""Jobs that learn from the landed tables.
+
+Held-out scores and cluster centres are logged, and kept as tables in the job's workspace.
+"""
 
 import logging
 from datetime import date
@@ -7,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models import anomalies, classifiers, clusters, comovement, regimes, volatility
 from quotemill.models.evaluation import Backtest
+from quotemill.session import workspace
+from quotemill.sinks.tables import publish_table
 from quotemill.sources.tables import read_table, read_tables
 
 logger = logging.getLogger(__name__)
@@ -30,13 +35,13 @@ def next_move_classifier(
 ) -> DataFrame:
     """The chance that each later quote is followed by a higher price, learnt from earlier ones."""
     archive = read_table(spark, folder, "quote_archive")
-    return _reported("Next move", classifiers.next_move(archive, test_from))
+    return _reported("next_move", classifiers.next_move(archive, test_from))
 
 
 def failover_risk(spark: SparkSession, folder: str, test_from: date = CYCLES_TEST_FROM) -> DataFrame:
     """The chance that each later cycle meets a primary provider error, learnt from earlier ones."""
     cycles, errors = read_tables(spark, folder, "poll_cycles", "primary_errors")
-    return _reported("Failover risk", classifiers.primary_failure(cycles, errors, test_from))
+    return _reported("failover_risk", classifiers.primary_failure(cycles, errors, test_from))
 
 
 def volatility_forecast(
@@ -44,14 +49,13 @@ def volatility_forecast(
 ) -> DataFrame:
     """Each instrument's typical move on each later day, predicted from the days before."""
     archive = read_table(spark, folder, "quote_archive")
-    return _reported("Volatility", volatility.forecast_typical_moves(archive, test_from))
+    return _reported("volatility", volatility.forecast_typical_moves(archive, test_from))
 
 
 def instrument_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Five behaviour groups of instruments, for instance to poll the quiet ones less."""
     clustering = clusters.behaviour_groups(read_table(spark, folder, "quote_archive"))
-    for centre in sorted(clustering.centres().collect()):
-        logger.info("Cluster centre: %s", centre.asDict())
+    _report("cluster_centres", clustering.centres())
     return clustering.assignments
 
 
@@ -65,6 +69,13 @@ def volatility_regimes(spark: SparkSession, folder: str) -> DataFrame:
     return regimes.regime_stretches(read_table(spark, folder, "quote_archive"))
 
 
-def _reported(subject: str, backtest: Backtest) -> DataFrame:
-    logger.info("%s on the held-out period: %s", subject, backtest.evaluation)
+def _reported(name: str, backtest: Backtest) -> DataFrame:
+    spark = backtest.predictions.sparkSession
+    _report(f"{name}_scores", backtest.evaluation.as_table(spark))
     return backtest.predictions
+
+
+def _report(name: str, summary: DataFrame) -> None:
+    """Keep a summary of a few rows as a table, and log it."""
+    for row in sorted(publish_table(summary, workspace(summary.sparkSession, name)).collect()):
+        logger.info("%s: %s", name, row.asDict())

@@ -1,4 +1,6 @@
-"""Join hints that rest on a measured size."""
+"""Joins for lookup sides that grow with the data."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,19 @@ from pyspark.sql import functions as F
 from quotemill.session import materialise
 
 
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can always split.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
+    later relies on that shuffle. A lookup that was just aggregated by the keys, or an aggregate
+    right after the join, silently prevents it. Joining on a hash of the keys as well rules out both.
+    """
+    hashed = [side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup)]
+    return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Compute and count rows, and mark them for broadcast if there are at most ``max_rows``.
 

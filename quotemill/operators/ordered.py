@@ -1,9 +1,10 @@
 """Window calculations over groups of any size.
 
 ``Window.partitionBy(key)`` sends a whole group to one task, which fails when one instrument holds
-a third of the data. :class:`OrderedGroups` cuts large groups into *blocks* of consecutive rows at
-sampled positions, runs the window per block, and hands on only what the next block needs: a few
-edge rows, or one aggregate. Small groups stay whole, and the results are those of the plain window.
+a third of the data. :class:`OrderedGroups` samples the positions of some rows as *marks*, and cuts
+each large group into *blocks* of consecutive rows at every sixteenth mark. Windows run per block,
+and a block gets from the others only what it needs: the rows next to its edges, or one aggregate.
+Small groups stay whole, and the results are those of the plain window.
 """
 
 import math
@@ -13,17 +14,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.session import materialise
+from quotemill.functions.evaluation import with_pinned
+from quotemill.session import cached, materialise
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.quotemill.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
+MARKS_PER_BLOCK = 16
 
-# Blocks grow beyond the wanted size rather than exceed this number, which bounds the broadcast.
-MAX_CUTS = 2**19
-SAMPLES_PER_BLOCK = 16
-
-_LAST_BLOCK = "_last_block"
+# Blocks grow beyond the wanted size rather than need more marks. This bounds the broadcast of the
+# marks, to 64 MB for a timestamp and a number each.
+MAX_MARKS = 2**21
 
 
 @dataclass(frozen=True)
@@ -61,28 +62,30 @@ def row_number() -> Running:
 class OrderedGroups:
     """Rows in groups with an order, each row assigned to a block of its group.
 
-    Keys must not be null, and the order columns must tell the rows of a group apart.
+    Keys must not be null, and the order columns must tell the rows of a group apart. ``marks`` is
+    None if no group is large.
     """
 
     blocked: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None
+    marks: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find the large groups and cut them. This runs a job over the key and order columns."""
-        cuts, most_cuts = _sample_cuts(rows, keys, order)
-        if cuts is None:
-            blocked = rows.withColumns({BLOCK: F.lit(0), _LAST_BLOCK: F.lit(0)})
+        marks, most_marks = _sample_marks(rows, keys, order)
+        if marks is None:
+            blocked = rows.withColumn(BLOCK, F.lit(0))
         else:
-            blocked = _assign_blocks(_with_cuts(rows, keys, cuts), order, most_cuts)
-        return cls(blocked, tuple(keys), tuple(order), cuts)
+            placed = _count_marks_passed(_with_marks(rows, keys, marks), order, most_marks)
+            blocked = placed.withColumn(BLOCK, _block_after(F.col("_passed")))
+        return cls(blocked, tuple(keys), tuple(order), marks)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self.blocked.drop(BLOCK, _LAST_BLOCK)
+        return self.blocked.drop(BLOCK, "_passed", "_last_block")
 
     @property
     def block_keys(self) -> list[str]:
@@ -91,8 +94,8 @@ class OrderedGroups:
 
     @property
     def split_rows(self) -> DataFrame:
-        """The rows of the groups that have more than one block."""
-        return self.blocked.where(F.col(_LAST_BLOCK) > 0)
+        """The rows of the groups that have more than one block; only if there are ``marks``."""
+        return self.blocked.where(F.col("_last_block") > 0)
 
     def look_around(
         self,
@@ -100,18 +103,24 @@ class OrderedGroups:
         before: int = 0,
         after: int = 0,
     ) -> "OrderedGroups":
-        """Add window columns that look at most so many rows before and after the current one."""
-        if max(before, after) >= SAMPLES_PER_BLOCK:
-            raise ValueError(f"A window may reach at most {SAMPLES_PER_BLOCK - 1} rows")
-        window = Window.partitionBy(*self.block_keys).orderBy(*self.order)
-        if self.cuts is None:
-            return replace(self, blocked=self.blocked.withColumns(columns(window)))
-
-        padded = self.blocked.withColumn("_own", F.lit(True))
-        for reach, backward in ((before, True), (after, False)):
-            if reach:
-                padded = padded.unionByName(self._lent_rows(reach, backward))
-        return replace(self, blocked=padded.withColumns(columns(window)).where("_own").drop("_own"))
+        """Add window columns that look at most so many rows before and after the current one.
+
+        A block borrows its neighbours' rows up to that many marks away. Marks are rows themselves,
+        so these are always enough.
+        """
+        if max(before, after) >= MARKS_PER_BLOCK:
+            raise ValueError(f"A window may reach at most {MARKS_PER_BLOCK - 1} rows")
+        added = columns(Window.partitionBy(*self.block_keys).orderBy(*self.order))
+        if self.marks is None:
+            return replace(self, blocked=self.blocked.withColumns(added))
+
+        first = F.greatest(_block_after(F.col("_passed") - after), F.lit(0))
+        last = F.least(_block_after(F.col("_passed") + before), "_last_block")
+        padded = self.blocked.withColumnRenamed(BLOCK, "_home").withColumn(
+            BLOCK, F.explode(F.sequence(first, last))
+        )
+        own_rows = padded.withColumns(added).where(F.col(BLOCK) == F.col("_home"))
+        return replace(self, blocked=own_rows.drop("_home"))
 
     def with_previous(self, **sources: str) -> "OrderedGroups":
         """Add columns holding the preceding row's values; null on a group's first row."""
@@ -130,7 +139,7 @@ class OrderedGroups:
                 for name, total in totals.items()
             }
         )
-        if self.cuts is None:
+        if self.marks is None:
             return replace(self, blocked=within)
 
         carried = {f"_carried_{name}": total for name, total in totals.items()}
@@ -151,92 +160,77 @@ class OrderedGroups:
                 for name, total in totals.items()
             }
         )
-        return replace(self, blocked=combined.drop(*carried))
+        return replace(self, blocked=combined.select(within.columns))
 
     def attach(self, per_group: DataFrame) -> DataFrame:
         """Inner-join one row per group to the group's rows, block by block."""
-        if self.cuts is None:
+        if self.marks is None:
             return self.rows.join(per_group, list(self.keys))
-        blocks = F.explode(F.sequence(F.lit(0), F.col(_LAST_BLOCK))).alias(BLOCK)
-        per_block = _with_cuts(per_group, self.keys, self.cuts).select(*per_group.columns, blocks)
-        return self.blocked.join(per_block, self.block_keys).drop(BLOCK, _LAST_BLOCK)
-
-    def _lent_rows(self, reach: int, from_end: bool) -> DataFrame:
-        """Copies of each block's last rows for the next block, or first rows for the one before."""
-        from_edge = Window.partitionBy(*self.block_keys).orderBy(*_sorting(self.order, from_end))
-        return (
-            self.split_rows.withColumn("_from_edge", F.row_number().over(from_edge))
-            .where(F.col("_from_edge") <= reach)
-            .withColumns({BLOCK: F.col(BLOCK) + (1 if from_end else -1), "_own": F.lit(False)})
-            .drop("_from_edge")
-        )
-
-
-def _sorting(order: Sequence[str], backward: bool) -> list[Column]:
-    return [F.desc(name) if backward else F.asc(name) for name in order]
+        blocks = F.explode(F.sequence(F.lit(0), "_last_block")).alias(BLOCK)
+        per_block = _with_marks(per_group, self.keys, self.marks).select(*per_group.columns, blocks)
+        return replace(self, blocked=self.blocked.join(per_block, self.block_keys)).rows
 
 
 def _frame(
     keys: Sequence[str], order: Sequence[str], backward: bool, inclusive: bool
 ) -> WindowSpec:
-    window = Window.partitionBy(*keys).orderBy(*_sorting(order, backward))
+    window = Window.partitionBy(*keys).orderBy(*map(F.desc if backward else F.asc, order))
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
+def _block_after(marks_passed: Column) -> Column:
+    return F.floor(marks_passed / MARKS_PER_BLOCK).cast("int")
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for the keys, so that long names cannot inflate the broadcast."""
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _sample_cuts(
+def _sample_marks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
-    """Each large group's sorted cut positions, and a bound on how many one group has."""
+    """Each large group's sorted marks, and a bound on how many one group has."""
     block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    stride = max(1, block_rows // SAMPLES_PER_BLOCK)
-    sample = (
-        rows.where(F.xxhash64(*keys, *order) % stride == 0)
-        .select(_group_hash(keys).alias("_group"), F.struct(*order).alias("position"))
-        .persist()
+    stride = max(1, block_rows // MARKS_PER_BLOCK)
+    sample = rows.where(F.xxhash64(*keys, *order) % stride == 0).select(
+        _group_hash(keys).alias("_group"), F.struct(*order).alias("position")
     )
-    try:
-        large = sample.groupBy("_group").count().where(F.col("count") > SAMPLES_PER_BLOCK)
+    with cached(sample):
+        large = sample.groupBy("_group").count().where(F.col("count") > MARKS_PER_BLOCK)
         sampled, largest = large.agg(F.sum("count"), F.max("count")).first()
         if sampled is None:
             return None, 0
-        thinning = math.ceil(sampled / (0.9 * MAX_CUTS * SAMPLES_PER_BLOCK))
-        place = F.row_number().over(Window.partitionBy("_group").orderBy("position"))
-        cuts = (
+        thinning = math.ceil(sampled / (0.9 * MAX_MARKS))
+        marks = (
             sample.where(F.hash("_group", "position") % thinning == 0)
-            .withColumn("place", place)
-            .where(F.col("place") % SAMPLES_PER_BLOCK == 0)
-            .limit(MAX_CUTS)
+            .join(large, "_group", "left_semi")
+            .limit(MAX_MARKS)
             .groupBy("_group")
-            .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set("position")).alias("_marks"))
         )
-        return materialise(cuts), min(MAX_CUTS, largest // SAMPLES_PER_BLOCK)
-    finally:
-        sample.unpersist()
+        return materialise(marks), min(MAX_MARKS, largest)
 
 
-def _with_cuts(rows: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
+def _with_marks(rows: DataFrame, keys: Sequence[str], marks: DataFrame) -> DataFrame:
     return (
         rows.withColumn("_group", _group_hash(keys))
-        .join(F.broadcast(cuts), "_group", "left")
-        .withColumn(_LAST_BLOCK, F.coalesce(F.array_size("_cuts"), F.lit(0)))
+        .join(F.broadcast(marks), "_group", "left")
+        .withColumn("_last_block", _block_after(F.zeroifnull(F.array_size("_marks"))))
         .drop("_group")
     )
 
 
-def _assign_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Number each row's block by the cuts at or before it, found by a binary search.
+def _count_marks_passed(rows: DataFrame, order: Sequence[str], most_marks: int) -> DataFrame:
+    """Add the number of marks at or before each row, found by a binary search.
 
-    The search is unrolled into projections, which read the cuts in place in generated code. A
-    higher-order function would have the whole array copied for every row.
+    The search is unrolled into projections, which read the marks in place in generated code; a
+    higher-order function would have the whole array copied for every row. Its result is pinned,
+    because a filter pushed down through the steps would triple in size at each of them.
     """
-    rows = rows.withColumn(BLOCK, F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(BLOCK) + 2**bit
-        passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn(BLOCK, F.when(passed, further).otherwise(F.col(BLOCK)))
-    return rows.drop("_cuts")
+    position, found = F.struct(*order), F.col("_found")
+    rows = rows.withColumn("_found", F.lit(0))
+    for bit in reversed(range(most_marks.bit_length())):
+        is_passed = F.get("_marks", found + (2**bit - 1)) <= position
+        rows = rows.withColumn("_found", F.when(is_passed, found + 2**bit).otherwise(found))
+    return with_pinned(rows.drop("_marks"), "_passed", found).drop("_found")

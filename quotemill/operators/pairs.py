@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import skew_join
+
 
 def co_occurrences(memberships: DataFrame, group: str, item: str, tile: int = 512) -> DataFrame:
     """Each pair of items ``a < b`` that share a group, with the number of groups ``shared``.
@@ -11,7 +13,8 @@ def co_occurrences(memberships: DataFrame, group: str, item: str, tile: int = 51
     every pair of tiles is a join key of its own, so no task gets a whole group's pairs.
     """
     sizes = memberships.groupBy(group).agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    dealt = memberships.join(sizes, group).withColumn("own", F.pmod(F.xxhash64(item), "tiles"))
+    own = F.pmod(F.xxhash64(item), "tiles")
+    dealt = skew_join(memberships, sizes, [group]).withColumn("own", own)
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     left = dealt.select(group, F.col(item).alias("a"), F.col("own").alias("i"), other.alias("j"))
     right = dealt.select(group, F.col(item).alias("b"), other.alias("i"), F.col("own").alias("j"))

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotemill.operators.ordered import OrderedGroups
+from quotemill.operators.ordered import BLOCK, OrderedGroups
 
-State = list[float] | None
+State = list[float]
 
 
 class Recurrence(Protocol):
-    """A rule over the values of a group. The state is None before the group's first row."""
+    """A rule over the values of a group. The state is empty before the group's first row."""
 
     columns: str
 
@@ -48,12 +48,16 @@ def run_recurrence(groups: OrderedGroups, value: str, rule: Recurrence) -> DataF
         kept, added = rule.run(block[value].to_numpy(), block["_state"][0].as_py())
         return pa.table(block.select(names).take(kept).columns + added, schema=arrow_result)
 
-    if groups.cuts is None:
-        started = groups.blocked.withColumn("_state", F.lit(None).cast("array<double>"))
+    no_state = F.array().cast("array<double>")
+    if groups.marks is None:
+        started = groups.blocked.withColumn("_state", no_state)
     else:
         states = _starting_states(groups, value, rule)
-        started = groups.blocked.join(states, groups.block_keys, "left")
-    return started.groupBy(*groups.block_keys).applyInArrow(run_block, result)
+        started = groups.blocked.join(states, groups.block_keys, "left").withColumn(
+            "_state", F.coalesce("_state", no_state)
+        )
+    blocks = started.select(*names, BLOCK, "_state").groupBy(*groups.block_keys)
+    return blocks.applyInArrow(run_block, result)
 
 
 def _starting_states(groups: OrderedGroups, value: str, rule: Recurrence) -> DataFrame:
@@ -67,12 +71,12 @@ def _starting_states(groups: OrderedGroups, value: str, rule: Recurrence) -> Dat
         return identity.append_column("summary", pa.array([summary], doubles))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, state = None, None
+        group, state = None, []
         for batch in batches:
             states = []
             for key, summary in zip(batch.select(keys).to_pylist(), batch["summary"]):
                 if key != group:
-                    group, state = key, None
+                    group, state = key, []
                 states.append(state)
                 state = rule.advance(state, summary.as_py())
             yield batch.select(block_keys).append_column("_state", pa.array(states, doubles))

@@ -9,7 +9,7 @@ from quotemill.plans.archive.backfill import IDENTITY, backfill, backfilled_arch
 from quotemill.plans.archive.compaction import compact
 from quotemill.plans.archive.history import price_versions
 from quotemill.plans.archive.retention import RetainedArchive
-from quotemill.session import new_workspace
+from quotemill.session import workspace
 from quotemill.sinks.tables import publish_table
 from quotemill.sources.tables import read_table
 
@@ -18,9 +18,10 @@ KEEP_FROM = date(2024, 2, 19)
 
 def archive_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill a copy of the archive from the topics, and list the rows that were inserted."""
-    merged = backfilled_archive(spark, new_workspace(spark, "merged_archive"))
-    archive = read_table(spark, folder, "quote_archive")
-    merged.replace(archive.withColumn("copies", F.lit(None).cast("long")))
+    merged = backfilled_archive(spark, workspace(spark, "merged_archive"))
+    if merged.latest_version() is None:
+        archive = read_table(spark, folder, "quote_archive")
+        merged.replace(archive.withColumn("copies", F.lit(None).cast("long")))
     backfill(merged, read_table(spark, folder, "topic_messages"))
     inserted = merged.read().where(F.col("copies").isNotNull())
     return inserted.select(*IDENTITY, "volume", "market_cap", "copies")
@@ -29,12 +30,12 @@ def archive_merge(spark: SparkSession, folder: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the archive by feed and day without repeats, and report on each folder."""
     archive = read_table(spark, folder, "quote_archive")
-    return compact(archive, new_workspace(spark, "compacted_archive"))
+    return compact(archive, workspace(spark, "compacted_archive"))
 
 
 def archive_retention(spark: SparkSession, folder: str, keep_from: date = KEEP_FROM) -> DataFrame:
     """Write an archive of the recent quotes only, and return the summaries of the older ones."""
-    retained = RetainedArchive(spark, new_workspace(spark, "retained_archive"))
+    retained = RetainedArchive(spark, workspace(spark, "retained_archive"))
     retained.expire(keep_from, source=read_table(spark, folder, "quote_archive"))
     return retained.summaries()
 
@@ -42,4 +43,4 @@ def archive_retention(spark: SparkSession, folder: str, keep_from: date = KEEP_F
 def price_validity_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write each instrument's price versions with validity intervals; long ones are frozen."""
     versions = price_versions(read_table(spark, folder, "quote_archive"))
-    return publish_table(versions, new_workspace(spark, "price_history"))
+    return publish_table(versions, workspace(spark, "price_history"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import CRYPTO, FINANCIAL
 from quotemill.functions.numbers import is_finite
+from quotemill.functions.times import shift_time, utc_date
 from quotemill.operators.asof import asof_join
 from quotemill.operators.ordered import OrderedGroups
 from quotemill.plans.series import ORDER, priced
@@ -47,10 +48,12 @@ def stocks_in_coin(archive: DataFrame, coin: str | None, max_age_seconds: int =
     stocks = quotes.where(F.col("feed") == FINANCIAL.name)
     rates = quotes.where((F.col("feed") == CRYPTO.name) & (F.col("instrument") == name))
     own = ["seq", "instrument", "event_time", "price"]
+    last_day = utc_date(shift_time(F.col("event_time"), max_age_seconds))
+    fresh_on = F.explode(F.sequence(F.unix_date("quote_date"), F.unix_date(last_day)))
     return asof_join(
-        stocks.select(own),
-        rates.select(*ORDER, "price"),
-        keys=[],
+        stocks.select(*own, F.unix_date("quote_date").alias("day")),
+        rates.select(*ORDER, "price", fresh_on.alias("day")),
+        keys=["day"],
         at=F.col("event_time"),
         match=[*ORDER, "price"],
         tolerance_seconds=max_age_seconds,

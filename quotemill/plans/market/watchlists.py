@@ -7,6 +7,7 @@ from quotemill.feeds import feed_of_asset_class
 from quotemill.functions.numbers import percentage_change
 from quotemill.functions.statistics import correlation
 from quotemill.operators.components import connected_components
+from quotemill.operators.joins import skew_join
 from quotemill.operators.pairs import co_occurrences
 from quotemill.plans.series import SERIES, daily_closes, daily_returns, priced
 from quotemill.session import materialise
@@ -30,8 +31,7 @@ def board(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
     )
     change = percentage_change(F.col("price"), F.col("previous_close"))
     return (
-        _with_series(watchlists)
-        .join(latest, SERIES, "left")
+        skew_join(_with_series(watchlists), latest, SERIES, "left")
         .select(*watchlists.columns, "price", "event_time", "previous_close")
         .withColumn("percentage_change", change)
     )
@@ -42,8 +42,7 @@ def performance(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
     gain = F.col("daily_return")
     to_date = Window.partitionBy("watchlist_id").orderBy("quote_date")
     return (
-        _memberships(watchlists)
-        .join(daily_returns(archive), SERIES)
+        skew_join(_memberships(watchlists), daily_returns(archive), SERIES)
         .groupBy("watchlist_id", "quote_date")
         .agg(
             F.count("*").alias("members"),
@@ -74,7 +73,7 @@ def moving_together(
     groups = linked.groupBy("component").agg(
         F.min("node").alias("lowest"), F.count("*").alias("size")
     )
-    grouped = linked.join(groups, "component").select("node.*", "lowest", "size")
+    grouped = skew_join(linked, groups, ["component"]).select("node.*", "lowest", "size")
     return (
         priced(archive)
         .select(SERIES)

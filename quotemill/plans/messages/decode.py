@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, METRICS, Feed, feed_of_topic, member_name, per_feed
-from quotemill.functions.json_objects import with_fields, with_typed_fields
+from quotemill.functions.evaluation import with_pinned
+from quotemill.functions.json_objects import parse_object, with_fields
 from quotemill.functions.numbers import parse_number
 from quotemill.functions.times import parse_stamp
 
@@ -18,9 +19,9 @@ def value_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def key_text(key: Column | str = "msg_key") -> Column:
-    """A message's key as text, with bytes that are not UTF-8 replaced."""
-    return F.make_valid_utf8((F.col(key) if isinstance(key, str) else key).cast("string"))
+def key_text(key: Column | None = None) -> Column:
+    """A key, by default the message's own, as text; bytes that are not UTF-8 are replaced."""
+    return F.make_valid_utf8((F.col("msg_key") if key is None else key).cast("string"))
 
 
 def of_feeds(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -100,8 +101,9 @@ def decode_float32(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
         owners = [feed.name for feed in feeds if member in feed.members]
         return F.when(F.col("feed").isin(owners), F.col("body")[member]).alias(column)
 
-    members = {member_name(column): kind for column, kind in types.items()}
-    parsed = with_typed_fields(of_feeds(messages, feeds), "body", value_text(), members)
+    fields = ",".join(f"`{member_name(column)}`:{kind}" for column, kind in types.items())
+    body = parse_object(value_text(), f"struct<{fields}>", allow_misfits=True)
+    parsed = with_pinned(of_feeds(messages, feeds), "body", body)
     return parsed.select(*POSITION, *map(declared, types))
 
 

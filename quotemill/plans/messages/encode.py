@@ -17,6 +17,8 @@ from quotemill.sources.tables import read_table
 # What a coin message says for its volume, which the coin provider is not asked for.
 NO_VOLUME = "N/A"
 
+MAX_BROADCAST_CYCLES = 1_000_000
+
 
 def encode_quotes(quotes: DataFrame, feed: Feed, instrument: str, origin: str) -> DataFrame:
     """One message per quote, keyed by the ``instrument`` column unless that is null or empty.
@@ -50,12 +52,20 @@ def encode_archive(archive: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFra
 
 
 def encode_cycles(cycles: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The messages of some completed cycles, from what the pollers landed in ``folder``."""
+    """The messages of some completed cycles, from what the pollers landed in ``folder``.
+
+    For a usual batch, other cycles' answers are dropped in the scan, before they are parsed or
+    shuffled. A backlog too large to broadcast is left to the joins that follow.
+    """
     spark = cycles.sparkSession
     watchlists = read_table(spark, folder, "watchlists")
+    count, low, high = cycles.agg(F.count("*"), F.min("cycle_id"), F.max("cycle_id")).first()
 
     def landed(name: str) -> DataFrame:
-        return read_table(spark, folder, name).join(cycles, "cycle_id", "left_semi")
+        answers = read_table(spark, folder, name).where(F.col("cycle_id").between(low, high))
+        if count > MAX_BROADCAST_CYCLES:
+            return answers
+        return answers.join(F.broadcast(cycles.select("cycle_id")), "cycle_id", "left_semi")
 
     def quotes(feed: Feed) -> DataFrame:
         if feed.name == FINANCIAL.name:

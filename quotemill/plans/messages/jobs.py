@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.feeds import FEEDS, METRICS
 from quotemill.plans.messages import decode, encode
 from quotemill.plans.messages.quarantine import Triage
-from quotemill.session import new_workspace
+from quotemill.session import workspace
 from quotemill.sources.tables import read_table
 from quotemill.sources.topics import TopicFolders
 
@@ -49,7 +49,7 @@ def decode_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split the messages into clean quotes and a quarantine, and list the quarantine."""
-    triage = Triage(spark, new_workspace(spark, "triage"))
+    triage = Triage(spark, workspace(spark, "triage"))
     triage.add(read_table(spark, folder, "topic_messages"))
     size = F.length("msg_value").cast("long")
     return triage.quarantine().select(*decode.POSITION, "reason", size.alias("value_bytes"))
@@ -57,7 +57,7 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def _publish(messages: DataFrame, label: str) -> DataFrame:
     spark = messages.sparkSession
-    topics = TopicFolders(new_workspace(spark, "topics"))
+    topics = TopicFolders(workspace(spark, f"{label}_topics"))
     topics.create(spark, [feed.topic for feed in FEEDS])
     topics.publish(messages, label)
     return topics.read(spark)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feeds import CRYPTO, FINANCIAL
+from quotemill.operators.joins import skew_join
 from quotemill.plans.providers.bars import REQUEST
 from quotemill.plans.providers.responses import returned_coins
 
@@ -31,21 +32,18 @@ def entry_coverage(
         .groupBy(*_LISTED)
         .agg(F.count("*").alias("answered"), F.max("started_at").alias("last_answered_at"))
     )
-    return (
-        watchlists.join(answers, _LISTED, "left")
-        .join(polls, "watchlist_id", "left")
-        .select(
-            *watchlists.columns,
-            F.zeroifnull("cycles").alias("cycles"),
-            F.zeroifnull("answered").alias("answered"),
-            "last_answered_at",
-        )
+    with_answers = skew_join(watchlists, answers, _LISTED, "left")
+    return skew_join(with_answers, polls, ["watchlist_id"], "left").select(
+        *watchlists.columns,
+        F.zeroifnull("cycles").alias("cycles"),
+        F.zeroifnull("answered").alias("answered"),
+        "last_answered_at",
     )
 
 
 def _returned(cycles: DataFrame, bars: DataFrame, coin_responses: DataFrame) -> DataFrame:
-    stocks = bars.select(*REQUEST, F.lit(FINANCIAL.asset_class).alias("asset_class")).distinct()
+    stocks = bars.select(*REQUEST, F.lit(FINANCIAL.asset_class).alias("asset_class"))
     coins = returned_coins(coin_responses).select(
         *REQUEST, F.lit(CRYPTO.asset_class).alias("asset_class")
     )
-    return stocks.unionByName(coins).join(cycles, "cycle_id")
+    return stocks.unionByName(coins).distinct().join(cycles, "cycle_id")

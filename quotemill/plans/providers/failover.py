@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feeds import FINANCIAL
+from quotemill.operators.joins import skew_join
 from quotemill.plans.providers.bars import REQUEST, primary_quotes
 from quotemill.plans.providers.responses import fallback_quotes
 from quotemill.plans.providers.watchlists import entries_of, requested
@@ -18,28 +19,19 @@ def cycles_needing_fallback(
     cycles: DataFrame, watchlists: DataFrame, errors: DataFrame, bars: DataFrame
 ) -> DataFrame:
     """The cycles that turn to the fallback provider, why, and how many requests that takes."""
-    cycles = _with_first_error(cycles, errors)
-    survivors = (
-        _before_first_error(bars.select(*REQUEST).distinct(), cycles, watchlists)
-        .groupBy("cycle_id")
-        .agg(F.count("*").alias("primary_quotes"))
-    )
     list_sizes = (
-        entries_of(watchlists, FINANCIAL).groupBy("watchlist_id").agg(F.count("*").alias("requests"))
+        entries_of(watchlists, FINANCIAL)
+        .groupBy("watchlist_id")
+        .agg(F.count("*").alias("requests"))
     )
-    failed = F.col("error_position").isNotNull()
-    return (
-        cycles.join(survivors, "cycle_id", "left")
-        .where(failed | F.col("primary_quotes").isNull())
-        .join(list_sizes, "watchlist_id", "left")
-        .select(
-            "cycle_id",
-            "watchlist_id",
-            F.when(failed, "error").otherwise("empty").alias("reason"),
-            "error_position",
-            F.zeroifnull("primary_quotes").alias("primary_quotes"),
-            F.zeroifnull("requests").alias("requests"),
-        )
+    failed = _failed_cycles(cycles, watchlists, errors, bars)
+    return skew_join(failed, list_sizes, ["watchlist_id"], "left").select(
+        "cycle_id",
+        "watchlist_id",
+        F.when(F.col("error_position").isNull(), "empty").otherwise("error").alias("reason"),
+        "error_position",
+        F.zeroifnull("primary_quotes").alias("primary_quotes"),
+        F.zeroifnull("requests").alias("requests"),
     )
 
 
@@ -55,12 +47,11 @@ def stock_quotes(
         primary_quotes(bars), _with_first_error(cycles, errors), watchlists
     ).withColumn("source", F.lit("primary"))
 
-    failed = cycles_needing_fallback(cycles, watchlists, errors, bars)
-    answers = fallback_quotes(fallback_responses.join(failed, "cycle_id", "left_semi"))
-    by_request = answers.withColumns(
+    failed = _failed_cycles(cycles, watchlists, errors, bars)
+    by_request = fallback_quotes(fallback_responses).withColumns(
         {"returned_symbol": F.col("symbol"), "symbol": F.col("requested_symbol")}
     )
-    fallback = requested(by_request, cycles, watchlists, FINANCIAL).withColumns(
+    fallback = requested(by_request, failed, watchlists, FINANCIAL).withColumns(
         {"source": F.lit("fallback"), "symbol": F.col("returned_symbol")}
     )
 
@@ -68,6 +59,20 @@ def stock_quotes(
     return primary.select(columns).unionByName(fallback.select(columns))
 
 
+def _failed_cycles(
+    cycles: DataFrame, watchlists: DataFrame, errors: DataFrame, bars: DataFrame
+) -> DataFrame:
+    cycles = _with_first_error(cycles, errors)
+    survivors = (
+        _before_first_error(bars.select(*REQUEST).distinct(), cycles, watchlists)
+        .groupBy("cycle_id")
+        .agg(F.count("*").alias("primary_quotes"))
+    )
+    return cycles.join(survivors, "cycle_id", "left").where(
+        F.col("error_position").isNotNull() | F.col("primary_quotes").isNull()
+    )
+
+
 def _with_first_error(cycles: DataFrame, errors: DataFrame) -> DataFrame:
     first_errors = errors.groupBy("cycle_id").agg(F.min("list_position").alias("error_position"))
     return cycles.join(first_errors, "cycle_id", "left")

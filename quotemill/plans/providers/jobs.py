@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import format_stamp, midnight
 from quotemill.plans.providers import bars, coverage, failover, responses
-from quotemill.session import new_workspace
+from quotemill.session import workspace
 from quotemill.sources.tables import read_table, read_tables
 
 SECOND_LOAD_FROM = date(2024, 3, 8)
@@ -98,7 +98,7 @@ def daily_bar_upsert(
 ) -> DataFrame:
     """One bar per symbol and day: a table of the earlier fetches, with the later ones merged in."""
     history = read_table(spark, folder, "bar_history")
-    table = bars.daily_bar_table(spark, new_workspace(spark, "daily_bars"))
+    table = bars.daily_bar_table(spark, workspace(spark, "daily_bars"))
     earlier = F.col("fetched_at") < midnight(second_load_from)
     bars.merge_daily_bars(table, history.where(earlier))
     bars.merge_daily_bars(table, history.where(~earlier))

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feeds import CRYPTO
+from quotemill.functions.evaluation import with_pinned
 from quotemill.functions.json_objects import (
     explode_members,
     member_content,
     member_json,
+    parse_members,
     with_fields,
-    with_members,
 )
 from quotemill.functions.numbers import parse_number, percentage_change
 from quotemill.functions.times import format_stamp
@@ -55,30 +56,30 @@ def fallback_quotes(responses: DataFrame) -> DataFrame:
 
 
 def returned_coins(responses: DataFrame) -> DataFrame:
-    """One row per cycle and coin in its usable response, with the coin's unparsed ``metrics``."""
-    members = explode_members(responses.where(answered()).distinct(), F.col("body"))
-    return members.select(
+    """The metrics of each coin in each usable response; a repeated response repeats them."""
+
+    def metric(suffix: str) -> Column:
+        return parse_number(member_content(F.col("figures"), F.concat("currency", F.lit(suffix))))
+
+    coins = explode_members(responses.where(answered()), F.col("body"))
+    figures = F.when(F.col("json_type") == "object", parse_members(F.col("content")))
+    return coins.withColumn("figures", figures).select(
         "cycle_id",
         F.col("member_name").alias("symbol"),
         "currency",
+        *[metric(suffix).alias(name) for name, suffix in METRIC_SUFFIXES.items()],
         "fetched_at",
-        F.when(F.col("json_type") == "object", F.col("content")).alias("metrics"),
     )
 
 
 def coin_quotes(responses: DataFrame, cycles: DataFrame, watchlists: DataFrame) -> DataFrame:
     """One quote per cycle and watched coin that was returned, in the requested currency."""
-    coins = requested(returned_coins(responses), cycles, watchlists, CRYPTO)
-
-    def metric(suffix: str) -> Column:
-        return parse_number(member_content(F.col("figures"), F.concat("currency", F.lit(suffix))))
-
-    return with_members(coins, "figures", F.col("metrics")).select(
+    return requested(returned_coins(responses).distinct(), cycles, watchlists, CRYPTO).select(
         "cycle_id",
         "list_position",
         F.col("symbol").alias("coin"),
         "currency",
-        *[metric(suffix).alias(name) for name, suffix in METRIC_SUFFIXES.items()],
+        *METRIC_SUFFIXES,
         F.lit(None).cast("double").alias("volume"),
         format_stamp(F.col("fetched_at")).alias("time_now"),
     )
@@ -87,7 +88,7 @@ def coin_quotes(responses: DataFrame, cycles: DataFrame, watchlists: DataFrame)
 def response_outcomes(fallback_responses: DataFrame, coin_responses: DataFrame) -> DataFrame:
     """Each distinct response of either provider, and whether it is usable or how it failed."""
     fallback = _with_quote_object(fallback_responses).withColumn("provider", F.lit("fallback"))
-    coin = with_members(coin_responses, "members", F.col("body")).withColumns(
+    coin = with_pinned(coin_responses, "members", parse_members(F.col("body"))).withColumns(
         {"has_data": F.size("members") > 0, "provider": F.lit("coin")}
     )
     outcome = (
@@ -105,9 +106,7 @@ def response_outcomes(fallback_responses: DataFrame, coin_responses: DataFrame)
 
 
 def _with_quote_object(responses: DataFrame) -> DataFrame:
-    body, quote = F.col("body"), F.col("quote_json")
-    return (
-        with_members(responses, "members", body)
-        .withColumn("quote_json", member_json(body, F.col("members"), QUOTE_OBJECT))
-        .withColumn("has_data", quote.startswith('{"'))
-    )
+    body = F.col("body")
+    parsed = with_pinned(responses, "members", parse_members(body))
+    quoted = with_pinned(parsed, "quote_json", member_json(body, F.col("members"), QUOTE_OBJECT))
+    return quoted.withColumn("has_data", F.col("quote_json").startswith('{"'))

@@ -94,7 +94,7 @@ def partition_audit(messages: DataFrame) -> DataFrame:
         "gaps",
         "value_bytes",
         "distinct_keys",
-        key_text("top.msg_key").alias("top_key"),
+        key_text(F.col("top.msg_key")).alias("top_key"),
         F.zeroifnull(-F.col("top.negated")).alias("top_key_messages"),
     )
 

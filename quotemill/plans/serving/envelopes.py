@@ -6,18 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, Feed, per_feed
+from quotemill.functions.evaluation import let, with_pinned
 from quotemill.functions.json_objects import (
+    contents_of,
     member_content,
     member_json,
+    parse_members,
+    parse_object,
     to_object,
-    with_fields,
-    with_members,
 )
 from quotemill.functions.numbers import parse_number
 from quotemill.plans.messages.decode import decode_messages, of_feeds
 
 RECORD = ["instrument", "price", "volume", "time_now"]
 
+_FEED_NAMES = [feed.name for feed in FEEDS]
+_RECORD_TYPE = contents_of([*[feed.id_column for feed in FEEDS], "price", "volume", "time_now"])
+
 
 def served_records(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The fields of each message that the store serves, corrupt messages included."""
@@ -50,39 +55,69 @@ def validate(requests: DataFrame) -> DataFrame:
     """Add each request's ``http_status`` and ``outcome``, and if stored its feed and payload.
 
     A ``body`` needs the members ``topic`` and ``data``, even null ones, or it is rejected with 400.
-    A topic that is not exactly a feed's name is ignored, yet answered with 200.
+    A topic that is not exactly a feed's name is ignored, yet answered with 200. The payload is the
+    JSON text of ``data``, unchecked.
     """
     body, members = F.col("body"), F.col("_members")
-    names, topic = F.map_keys(members), member_content(members, "topic")
-    complete = F.array_contains(names, "topic") & F.array_contains(names, "data")
-    stored = complete & topic.isin(*[feed.name for feed in FEEDS])
+    topic, complete = member_content(members, "topic"), _is_complete(members)
+    stored = complete & topic.isin(_FEED_NAMES)
     verdict = {
         "http_status": F.when(complete, 200).otherwise(400),
         "outcome": F.when(stored, "stored").when(complete, "ignored").otherwise("rejected"),
         "feed": F.when(stored, topic),
         "payload": F.when(stored, member_json(body, members, "data")),
     }
-    return with_members(requests, "_members", body).withColumns(verdict).drop("_members")
+    parsed = with_pinned(requests, "_members", parse_members(body))
+    return parsed.withColumns(verdict).drop("body", "_members")
 
 
 def route(validated: DataFrame) -> DataFrame:
     """The validated requests that are stored."""
-    return validated.where(F.col("feed").isNotNull()).drop("body", "http_status", "outcome")
+    return validated.where(F.col("feed").isNotNull()).drop("http_status", "outcome")
+
+
+def read_payloads(routed: DataFrame) -> DataFrame:
+    """Add the ``RECORD`` columns of each payload; null where they are missing or unusable."""
+    parsed = with_pinned(routed, "_record", parse_object(F.col("payload"), _RECORD_TYPE))
+    return parsed.withColumns(_record_columns(F.col("_record"))).drop("_record")
+
+
+def stored_records(requests: DataFrame) -> DataFrame:
+    """The feed and ``RECORD`` columns of each stored request, and if its payload ``is_object``.
+
+    This equals validating, routing and reading payloads. As it needs no payload text, a usual
+    envelope takes a single parse.
+    """
+    body, envelope = F.col("body"), F.col("_envelope")
 
+    def member_by_member(members: Column) -> Column:
+        topic = member_content(members, "topic")
+        data = parse_object(member_json(body, members, "data"), _RECORD_TYPE)
+        return F.when(_is_complete(members), F.struct(topic.alias("topic"), data.alias("data")))
 
-def read_record(rows: DataFrame, text: str) -> DataFrame:
-    """Add the ``RECORD`` columns from a JSON column, by ``feed``; null where they are unusable."""
-    record = F.col("_record")
-    members = (*[feed.id_column for feed in FEEDS], "price", "volume", "time_now")
-    fields = {
+    at_once = parse_object(body, f"struct<topic:string,data:{_RECORD_TYPE}>")
+    parsed = F.coalesce(
+        let(at_once, lambda usual: F.when(usual["data"].isNotNull(), usual)),
+        let(parse_members(body), member_by_member),
+    )
+    return (
+        with_pinned(requests, "_envelope", parsed)
+        .withColumns({"feed": envelope["topic"], "is_object": envelope["data"].isNotNull()})
+        .where(F.col("feed").isin(_FEED_NAMES))
+        .withColumns(_record_columns(envelope["data"]))
+        .drop("body", "_envelope")
+    )
+
+
+def _is_complete(members: Column) -> Column:
+    names = F.map_keys(members)
+    return F.array_contains(names, "topic") & F.array_contains(names, "data")
+
+
+def _record_columns(record: Column) -> dict[str, Column]:
+    return {
         "instrument": per_feed(lambda feed: record[feed.id_column]),
         "price": parse_number(record["price"]),
         "volume": parse_number(record["volume"]),
         "time_now": record["time_now"],
     }
-    return with_fields(rows, "_record", F.col(text), members).withColumns(fields).drop("_record")
-
-
-def stored_records(requests: DataFrame) -> DataFrame:
-    """What the store keeps of these requests: feed, unchecked payload, and the record in it."""
-    return read_record(route(validate(requests)), "payload")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.feeds import CRYPTO, FINANCIAL
 from quotemill.functions import labels
 from quotemill.plans.serving import envelopes, report, store
-from quotemill.session import new_workspace
+from quotemill.session import workspace
 from quotemill.sinks.tables import publish_table
 from quotemill.sources.tables import read_table
 
@@ -35,15 +35,16 @@ def topic_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Load the store in one batch, then read each feed's whole history from its own folder."""
-    table = store.store_table(spark, new_workspace(spark, "store"))
-    table.append(_records(spark, folder))
+    table = store.store_table(spark, workspace(spark, "store"))
+    validated = envelopes.validate(read_table(spark, folder, "push_requests"))
+    table.replace(envelopes.read_payloads(envelopes.route(validated)))
     stored = table.read().select("seq", "feed", *envelopes.RECORD)
     return store.feed_history(stored, FINANCIAL).unionByName(store.feed_history(stored, CRYPTO))
 
 
 def feed_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each feed's whole history as JSON Lines, and read the files back."""
-    path = new_workspace(spark, "export")
+    path = workspace(spark, "export")
     store.export_feeds(_records(spark, folder), path)
     return store.read_export(spark, path)
 
@@ -57,13 +58,13 @@ def price_label(spark: SparkSession, folder: str) -> DataFrame:
 def price_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the two price charts: every stored record in arrival order, with its label."""
     points = report.chart_points(_records(spark, folder))
-    return publish_table(points, new_workspace(spark, "price_report"), partition_by=["feed"])
+    return publish_table(points, workspace(spark, "price_report"), partition_by=["feed"])
 
 
 def store_replay_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store without the copies that sender restarts and retries put into it."""
     cleaned = store.without_replays(_records(spark, folder))
-    return publish_table(cleaned, new_workspace(spark, "clean_store"), partition_by=["feed"])
+    return publish_table(cleaned, workspace(spark, "clean_store"), partition_by=["feed"])
 
 
 def coin_id_repair(spark: SparkSession, folder: str) -> DataFrame:

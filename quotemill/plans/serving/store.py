@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.feeds import CRYPTO, Feed, per_feed
 from quotemill.functions.json_objects import to_object
 from quotemill.functions.times import parse_stamp, utc_date
+from quotemill.operators.joins import skew_join
 from quotemill.plans.messages.decode import decode_messages, of_feeds
 from quotemill.plans.serving.envelopes import record_members
 from quotemill.sinks.tables import VersionedTable
@@ -84,17 +85,13 @@ def recover_coin_names(records: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("time_now", "price")
         .agg(F.count("instrument").alias("candidates"), F.min("instrument").alias("coin"))
     )
-    nameless = feed_history(records, CRYPTO).where(
-        F.col("payload").startswith("{") & F.col("instrument").isNull()
-    )
-    return (
-        nameless.select("seq", *fingerprint)
-        .join(names, ["time_now", "price"], "left")
-        .select(
-            "seq",
-            F.zeroifnull("candidates").alias("candidates"),
-            F.when(F.col("candidates") == 1, F.col("coin")).alias("coin"),
-        )
+    coins = feed_history(records, CRYPTO)
+    nameless = coins.where(F.col("is_object") & F.col("instrument").isNull())
+    matched = skew_join(nameless.select("seq", *fingerprint), names, ["time_now", "price"], "left")
+    return matched.select(
+        "seq",
+        F.zeroifnull("candidates").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("coin")).alias("coin"),
     )
 
 

@@ -8,12 +8,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WORKSPACE_SETTING = "spark.quotemill.workspace"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keyed state can outgrow the heap when no row counts as too late.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Unlike INT96, this type has column statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -39,8 +44,15 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_workspace(spark: SparkSession, name: str) -> str:
-    """A fresh path in the shared folder, for the outputs of one run of a job."""
+def workspace(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its tables and checkpoints.
+
+    With ``spark.quotemill.workspace`` set, that is the same path on every run, and the job resumes
+    its earlier work. Otherwise each run starts afresh in a new path in the shared folder.
+    """
+    lasting = spark.conf.get(WORKSPACE_SETTING, None)
+    if lasting:
+        return f"{lasting.rstrip('/')}/{name}"
     return f"{shared_folder(spark).rstrip('/')}/quotemill/{name}-{uuid.uuid4().hex}"
 
 

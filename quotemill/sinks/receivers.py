@@ -113,9 +113,8 @@ class InboxReceiver(Receiver):
         self._pending = []
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The ``delivery_id`` and ``body`` of everything received, each delivery once."""
-        kept = spark.read.schema(INBOX_SCHEMA).parquet(self.folder)
-        return kept.select("delivery_id", "body").distinct()
+        """Everything received; a delivery that a retried task sent again is there twice."""
+        return spark.read.schema(INBOX_SCHEMA).parquet(self.folder)
 
 
 def deliver(receiver: Receiver, envelope: Column, delivery_id: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.plans.serving.envelopes import read_record, route, validate
+from quotemill.plans.serving.envelopes import read_payloads, route, validate
 from quotemill.plans.serving.store import store_table
 from quotemill.session import cached
 from quotemill.sinks.tables import VersionedTable
@@ -23,7 +23,7 @@ class StoreIntake:
 
     def start(self, requests: DataFrame) -> StreamingQuery:
         """Take in a stream with the columns of ``push_requests``."""
-        return start_batches(validate(requests).drop("body"), self._settings, "store", self._take)
+        return start_batches(validate(requests), self._settings, "store", self._take)
 
     def read(self) -> DataFrame:
         """The stored records."""
@@ -36,6 +36,6 @@ class StoreIntake:
 
     def _take(self, validated: DataFrame, batch_id: int) -> None:
         with cached(validated):
-            self._store.append(read_record(route(validated), "payload"), batch_id)
+            self._store.append(read_payloads(route(validated)), batch_id)
             tally = validated.groupBy("outcome").agg(F.count("*").alias("requests"))
             self._tally.append(tally.coalesce(1), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.feeds import CRYPTO, FINANCIAL, Feed
 from quotemill.plans.messages.decode import show_messages
 from quotemill.plans.serving.envelopes import stored_records
-from quotemill.session import new_workspace
+from quotemill.session import workspace
 from quotemill.sinks.receivers import DryRunReceiver, InboxReceiver
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.sources.topics import MESSAGE_SCHEMA, MessageLog, TopicFolders
@@ -29,7 +29,7 @@ _ARCHIVE_BOOKKEEPING = ("logged_at", "run_no", "logged_date")
 
 def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribe to the feeds' topics from the earliest offset and keep their raw messages."""
-    settings = _new_settings(spark, "raw_topics")
+    settings = _settings(spark, "raw_topics")
     messages = MessageLog(folder).stream(spark, settings.topics)
     supervise(start_append(messages, settings, "raw_messages"))
     return read_appended(spark, settings, "raw_messages", MESSAGE_SCHEMA)
@@ -37,7 +37,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the producer over the completed cycles, and read the published messages back."""
-    settings = _new_settings(spark, "producer")
+    settings = _settings(spark, "producer")
     topics = TopicFolders(settings.output("topics"))
     supervise(start_producer(spark, folder, topics, settings))
     return show_messages(topics.read(spark), "cycle_id")
@@ -55,14 +55,14 @@ def crypto_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def parquet_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive both topics side by side, and read the two archives back as one table."""
-    settings = _new_settings(spark, "archiver")
+    settings = _settings(spark, "archiver")
     consumer.run_archiver(spark, MessageLog(folder), settings)
     return consumer.read_archives(spark, settings).drop("feed", *_ARCHIVE_BOOKKEEPING)
 
 
 def push_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Push both topics to a dry-run receiver, and return the receipt of every delivery."""
-    settings = _new_settings(spark, "push")
+    settings = _settings(spark, "push")
     supervise(
         consumer.start_push(spark, MessageLog(folder), feed, DryRunReceiver(), settings)
         for feed in settings.feeds
@@ -72,16 +72,17 @@ def push_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole consumer, and compare what the archives and the receiver ended up with."""
-    settings = _new_settings(spark, "consumer")
+    settings = _settings(spark, "consumer")
     inbox = InboxReceiver.create(spark, settings.output("inbox"))
     consumer.run_consumer(spark, MessageLog(folder), inbox, settings)
+    pushed = stored_records(inbox.read(spark)).select("delivery_id", "feed", "instrument", "price")
     archived = consumer.read_archives(spark, settings)
-    return consumer.sink_totals(archived, stored_records(inbox.read(spark)), settings)
+    return consumer.sink_totals(archived, pushed.distinct(), settings)
 
 
 def store_append(spark: SparkSession, folder: str) -> DataFrame:
     """Run the store's intake over the pushed requests, and read the store back."""
-    intake = StoreIntake(spark, _new_settings(spark, "intake"))
+    intake = StoreIntake(spark, _settings(spark, "intake"))
     supervise(intake.start(stream_table(spark, folder, "push_requests")))
     logger.info("Requests by outcome: %s", intake.outcomes())
     return intake.read().drop("received_at")
@@ -89,66 +90,66 @@ def store_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def responses_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage, from landed responses to a report per instrument."""
-    return catch_up(spark, folder, _new_settings(spark, "system"))
+    return catch_up(spark, folder, _settings(spark, "system"))
 
 
 def batch_count(spark: SparkSession, folder: str) -> DataFrame:
     """Log the size of each micro-batch, and total the log per topic."""
-    log = BatchLog(spark, _new_settings(spark, BatchLog.NAME))
+    log = BatchLog(spark, _settings(spark, BatchLog.NAME))
     supervise(log.start(MessageLog(folder)))
     return log.totals()
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's traffic and share of corrupt messages over sliding quarter hours."""
-    return _follow(FeedHealth(spark, _new_settings(spark, FeedHealth.NAME)), folder)
+    return _follow(FeedHealth(spark, _settings(spark, FeedHealth.NAME)), folder)
 
 
 def stream_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute candles of all instruments, kept up to date from the topics."""
-    return _follow(LiveCandles(spark, _new_settings(spark, LiveCandles.NAME)), folder)
+    return _follow(LiveCandles(spark, _settings(spark, LiveCandles.NAME)), folder)
 
 
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Each quote of the topics once."""
-    return _follow(DistinctQuotes(spark, _new_settings(spark, DistinctQuotes.NAME)), folder)
+    return _follow(DistinctQuotes(spark, _settings(spark, DistinctQuotes.NAME)), folder)
 
 
 def stream_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each instrument was being quoted."""
-    return _follow(ActivitySessions(spark, _new_settings(spark, ActivitySessions.NAME)), folder)
+    return _follow(ActivitySessions(spark, _settings(spark, ActivitySessions.NAME)), folder)
 
 
 def latest_quote_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each instrument's newest quote: started from the archive, then upserted from the topics."""
-    latest = LatestQuotes(spark, _new_settings(spark, LatestQuotes.NAME))
+    latest = LatestQuotes(spark, _settings(spark, LatestQuotes.NAME))
     latest.seed(read_table(spark, folder, "quote_archive"))
     return _follow(latest, folder).drop("partition_no", "msg_offset")
 
 
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each price that is 2 percent or more from the instrument's preceding one."""
-    jumps = PriceJumps(spark, _new_settings(spark, "price_alerts"))
+    jumps = PriceJumps(spark, _settings(spark, "price_alerts"))
     supervise(jumps.start(MessageLog(folder)))
     return jumps.alerts()
 
 
 def stream_breakouts(spark: SparkSession, folder: str) -> DataFrame:
     """The live quotes that leave the range of their instrument's archived daily closes."""
-    breakouts = Breakouts(spark, _new_settings(spark, Breakouts.NAME))
+    breakouts = Breakouts(spark, _settings(spark, Breakouts.NAME))
     breakouts.seed(read_table(spark, folder, "quote_archive"))
     return _follow(breakouts, folder)
 
 
 def stream_push_match(spark: SparkSession, folder: str) -> DataFrame:
     """Which quotes reached the store within ten minutes, and how long they took."""
-    settings = _new_settings(spark, DeliveryMatches.NAME)
+    settings = _settings(spark, DeliveryMatches.NAME)
     requests = stream_table(spark, folder, "push_requests")
     return _follow(DeliveryMatches(spark, settings, requests), folder)
 
 
-def _new_settings(spark: SparkSession, name: str) -> StreamSettings:
-    return StreamSettings.under(new_workspace(spark, name))
+def _settings(spark: SparkSession, name: str) -> StreamSettings:
+    return StreamSettings.one_off(workspace(spark, name))
 
 
 def _follow(table: LiveTable, folder: str) -> DataFrame:
@@ -157,6 +158,6 @@ def _follow(table: LiveTable, folder: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    settings = _new_settings(spark, "archiver")
+    settings = _settings(spark, "archiver")
     supervise(consumer.start_archive(spark, MessageLog(folder), feed, settings))
     return consumer.read_archive(spark, feed, settings).drop(*_ARCHIVE_BOOKKEEPING)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.plans.messages.decode import valid_quotes
-from quotemill.sinks.tables import KeyedTable
+from quotemill.sinks.tables import KeyedTable, VersionedTable
 from quotemill.sources.topics import MessageSource
-from quotemill.streaming.runner import StreamSettings, read_appended, start_append, start_batches
+from quotemill.streaming.runner import StreamSettings, start_batches
 
 
 class LiveTable(ABC):
@@ -20,14 +20,35 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         self.spark = spark
         self.settings = settings
+        self.table = self._open(settings.output(self.NAME))
 
     @abstractmethod
+    def stream(self, source: MessageSource) -> DataFrame:
+        """The rows that :meth:`merge` gets, batch by batch."""
+
+    @abstractmethod
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch. The write to ``table`` must come last, as it marks the batch done."""
+
+    @abstractmethod
+    def _open(self, path: str) -> VersionedTable | KeyedTable:
+        """The stored table."""
+
     def start(self, source: MessageSource) -> StreamingQuery:
         """Follow the source from where the last run stopped."""
 
-    @abstractmethod
+        def merge_once(batch: DataFrame, batch_id: int) -> None:
+            if self.table.holds(batch_id):
+                # Spark's state stores commit a batch only when its rows are consumed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.merge(batch, batch_id)
+
+        return start_batches(self.stream(source), self.settings, self.NAME, merge_once, "update")
+
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
+        return self.table.read()
 
     def quotes(self, source: MessageSource) -> DataFrame:
         """The stream of the feeds' valid quotes."""
@@ -42,15 +63,11 @@ class LiveTable(ABC):
 class AppendedTable(LiveTable):
     """A live table whose rows never change once they are written."""
 
-    @abstractmethod
-    def stream(self, source: MessageSource) -> DataFrame:
-        """The rows to append."""
-
-    def start(self, source: MessageSource) -> StreamingQuery:
-        return start_append(self.stream(source), self.settings, self.NAME)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return read_appended(self.spark, self.settings, self.NAME, self.SCHEMA)
+    def _open(self, path: str) -> VersionedTable:
+        return VersionedTable(self.spark, path, self.SCHEMA)
 
 
 class UpsertedTable(LiveTable):
@@ -58,27 +75,8 @@ class UpsertedTable(LiveTable):
 
     KEYS: list[str]
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings):
-        super().__init__(spark, settings)
-        self.table = KeyedTable(spark, settings.output(self.NAME), self.SCHEMA, self.KEYS)
-
-    @abstractmethod
-    def stream(self, source: MessageSource) -> DataFrame:
-        """The rows that :meth:`merge` gets, batch by batch."""
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. The upsert into ``table`` must come last, as it marks the batch done."""
         self.table.upsert(batch, batch_id)
 
-    def start(self, source: MessageSource) -> StreamingQuery:
-        def merge_once(batch: DataFrame, batch_id: int) -> None:
-            if self.table.holds(batch_id):
-                # Spark's state stores commit a batch only when its rows are consumed.
-                batch.write.format("noop").mode("append").save()
-            else:
-                self.merge(batch, batch_id)
-
-        return start_batches(self.stream(source), self.settings, self.NAME, merge_once, "update")
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def _open(self, path: str) -> KeyedTable:
+        return KeyedTable(self.spark, path, self.SCHEMA, self.KEYS)

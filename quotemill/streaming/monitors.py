@@ -1,33 +1,26 @@
 """Live tables about the topics themselves: throughput and health."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.plans.messages.decode import decode_messages
 from quotemill.plans.quality.topics import value_bytes
-from quotemill.sinks.tables import VersionedTable
 from quotemill.sources.topics import MessageSource
-from quotemill.streaming.live import LiveTable, UpsertedTable
-from quotemill.streaming.runner import StreamSettings, start_batches
+from quotemill.streaming.live import AppendedTable, UpsertedTable
 
 
-class BatchLog(LiveTable):
+class BatchLog(AppendedTable):
     """How many messages each micro-batch held, per topic."""
 
     NAME = "batch_log"
     SCHEMA = "topic string, batch_id bigint, records bigint"
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings):
-        super().__init__(spark, settings)
-        self._table = VersionedTable(spark, settings.output(self.NAME), self.SCHEMA)
-
-    def start(self, source: MessageSource) -> StreamingQuery:
-        topics = source.stream(self.spark, self.settings.topics).select("topic")
-        return start_batches(topics, self.settings, self.NAME, self._log)
+    def stream(self, source: MessageSource) -> DataFrame:
+        return source.stream(self.spark, self.settings.topics).select("topic")
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("topic").agg(F.count("*").alias("records"))
+        self.table.append(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def totals(self) -> DataFrame:
         """Per topic: its messages, its batches and its largest batch."""
@@ -41,11 +34,6 @@ class BatchLog(LiveTable):
             )
         )
 
-    def _log(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("topic").agg(F.count("*").alias("records"))
-        numbered = counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._table.append(numbered.coalesce(1), batch_id)
-
 
 class FeedHealth(UpsertedTable):
     """Each topic's traffic and share of corrupt messages, over sliding quarter hours."""

@@ -63,8 +63,15 @@ class DistinctQuotes(AppendedTable):
     SCHEMA = "feed string, instrument string, event_time timestamp, price double"
 
     def stream(self, source: MessageSource) -> DataFrame:
-        quotes = self.quotes(source).select(*SERIES, "event_time", "price")
-        return self.with_watermark(quotes, "event_time").dropDuplicates()
+        # Unlike dropDuplicates, an aggregate merges copies before the shuffle. A stream's clock
+        # stands still during a batch, so a quote is new if all its copies carry the same reading.
+        quotes = self.quotes(source).withColumn("batch_time", F.current_timestamp())
+        return (
+            self.with_watermark(quotes, "event_time")
+            .groupBy(*SERIES, "event_time", "price")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )
 
 
 class LiveCandles(UpsertedTable):

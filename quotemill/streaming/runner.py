@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotemill.feeds import FEEDS, Feed
+from quotemill.feeds import FEEDS, POLL_SECONDS, Feed
 from quotemill.sources.files import FileSystem
 
 logger = logging.getLogger(__name__)
@@ -21,20 +21,20 @@ _POLL_QUERIES_SECONDS = 0.05
 class StreamSettings:
     """Where streams write, how often they run, and which topics carry the feeds.
 
-    Without ``interval_seconds`` a stream works off what is there and stops. Without
-    ``lateness_seconds`` no row is ever too late, and keyed state is kept for good.
+    With ``interval_seconds`` None, a stream works off what is there and stops. With
+    ``lateness_seconds`` None, no row is ever too late, and keyed state is kept for good.
     """
 
     output_root: str
     checkpoint_root: str
-    interval_seconds: int | None = None
+    interval_seconds: int | None = POLL_SECONDS
     lateness_seconds: int | None = None
     feeds: tuple[Feed, ...] = FEEDS
 
     @classmethod
-    def under(cls, root: str) -> "StreamSettings":
-        """Outputs and checkpoints side by side in one folder."""
-        return cls(f"{root}/tables", f"{root}/checkpoints")
+    def one_off(cls, root: str) -> "StreamSettings":
+        """Streams that stop when they have caught up, with tables and checkpoints in one folder."""
+        return cls(f"{root}/tables", f"{root}/checkpoints", interval_seconds=None)
 
     @property
     def topics(self) -> list[str]:

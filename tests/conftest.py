@@ -66,4 +66,4 @@ def folder(request) -> str:
 @pytest.fixture
 def settings(tmp_path) -> StreamSettings:
     """Fresh output and checkpoint folders."""
-    return StreamSettings.under(str(tmp_path / "streams"))
+    return StreamSettings.one_off(str(tmp_path / "streams"))

@@ -19,13 +19,13 @@ from quotemill.plans.serving import jobs as serving
 from quotemill.plans.serving.report import chart_points
 from quotemill.plans.serving.store import export_feeds, store_table
 from quotemill.session import WORKSPACE_SETTING, build_session
-from quotemill.sinks.receivers import DryRunReceiver, HttpReceiver
+from quotemill.sinks.receivers import DryRunReceiver, HttpReceiver, Receiver
 from quotemill.sinks.tables import publish_table
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.sources.topics import KafkaTopics, MessageLog, TopicFolders
 from quotemill.streaming import jobs as streaming
 from quotemill.streaming.alerts import Breakouts, PriceJumps
-from quotemill.streaming.consumer import run_consumer
+from quotemill.streaming.consumer import retry_failed, run_consumer
 from quotemill.streaming.deliveries import DeliveryMatches
 from quotemill.streaming.intake import StoreIntake
 from quotemill.streaming.live import LiveTable
@@ -76,17 +76,22 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _produce(spark: SparkSession, options: argparse.Namespace) -> None:
-    supervise(start_producer(spark, options.tables, _topics(options), _settings(options)))
+    topics, settings = _topics(options), _settings(options)
+    supervise(start_producer(spark, options.tables, topics, settings, options.files_per_batch))
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
-    receiver = HttpReceiver(options.push_url) if options.push_url else DryRunReceiver()
-    run_consumer(spark, _topics(options), receiver, _settings(options))
+    run_consumer(spark, _topics(options), _receiver(options), _settings(options))
+
+
+def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
+    receipts = retry_failed(spark, _receiver(options), options.output_root)
+    receipts.groupBy("feed", "delivered").count().show()
 
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
     intake = StoreIntake(spark, _settings(options))
-    supervise(intake.start(stream_table(spark, options.tables, "push_requests")))
+    supervise(intake.start(_requests(spark, options)))
     print(intake.outcomes())
 
 
@@ -101,7 +106,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
     def opened(kind: type[LiveTable]) -> LiveTable:
         if kind is DeliveryMatches:
-            return kind(spark, settings, stream_table(spark, options.tables, "push_requests"))
+            return kind(spark, settings, _requests(spark, options))
         table = kind(spark, settings)
         if isinstance(table, Breakouts | LatestQuotes):
             table.seed(read_table(spark, options.tables, "quote_archive"))
@@ -110,10 +115,20 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     supervise(opened(LIVE_TABLES[name]).start(_topics(options)) for name in options.live_tables)
 
 
+def _receiver(options: argparse.Namespace) -> Receiver:
+    return HttpReceiver(options.push_url) if options.push_url else DryRunReceiver()
+
+
+def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return stream_table(spark, options.tables, "push_requests", options.files_per_batch)
+
+
 def _topics(options: argparse.Namespace) -> KafkaTopics | TopicFolders | MessageLog:
     if options.brokers:
         return KafkaTopics(options.brokers, dict(pair.split("=", 1) for pair in options.kafka))
-    return TopicFolders(options.topic_root) if options.topic_root else MessageLog(options.log)
+    if options.topic_root:
+        return TopicFolders(options.topic_root, options.files_per_batch)
+    return MessageLog(options.log, options.files_per_batch)
 
 
 def _settings(options: argparse.Namespace) -> StreamSettings:
@@ -151,9 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     consume = command("consume", _consume, "archive both topics and push them", tables=False)
     _add_stream_options(consume, interval=0)
     _add_topic_options(consume, readable=True)
-    target = consume.add_mutually_exclusive_group(required=True)
-    target.add_argument("--push-url", help="address that envelopes are posted to")
-    target.add_argument("--dry-run", action="store_true", help="check envelopes, send nothing")
+    _add_receiver_options(consume)
+
+    retry = command("retry", _retry, "send undelivered envelopes again", tables=False)
+    retry.add_argument("--output-root", required=True, help="the output root of the consumer")
+    _add_receiver_options(retry)
 
     _add_stream_options(command("intake", _intake, "store pushed requests by feed"), interval=0)
 
@@ -175,10 +192,17 @@ def _add_stream_options(parser: argparse.ArgumentParser, interval: int) -> None:
         "--interval", type=int, default=interval, help="seconds per batch (default %(default)s)"
     )
     parser.add_argument("--once", action="store_true", help="work off what is there, then stop")
+    parser.add_argument("--files-per-batch", type=int, help="split a backlog of files into batches")
     for feed in FEEDS:
         parser.add_argument(f"--{feed.name}-topic", default=feed.topic, help="default %(default)s")
 
 
+def _add_receiver_options(parser: argparse.ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--push-url", help="address that envelopes are posted to")
+    target.add_argument("--dry-run", action="store_true", help="check envelopes, send nothing")
+
+
 def _add_topic_options(parser: argparse.ArgumentParser, readable: bool) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--brokers", help="Kafka bootstrap servers")

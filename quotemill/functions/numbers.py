@@ -35,6 +35,12 @@ def percentage_change(price: Column, previous: Column) -> Column:
     return F.try_divide(price - previous, previous) * 100
 
 
+def log_ratio(price: Column, previous: Column) -> Column:
+    """The logarithm of the ratio of two positive prices, finite even if that ratio is not."""
+    ratio = price / previous
+    return F.when(is_positive(ratio), F.ln(ratio)).otherwise(F.ln(price) - F.ln(previous))
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division towards zero, exact beyond the range of doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

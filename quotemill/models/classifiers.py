@@ -25,11 +25,12 @@ def next_move(archive: DataFrame, test_from: date) -> Backtest:
     Prices bounce between bid and ask and return from bad ticks, so the features are the direction
     and size of the last two moves and of the distance from the recent mean.
     """
-    price = F.col("price")
+    price, is_training = F.col("price"), F.col("event_time") < midnight(test_from)
 
     def surroundings(window: WindowSpec) -> dict[str, Column]:
         return {
             "next_price": F.lead(price).over(window),
+            "next_is_training": F.lead(is_training).over(window),
             "last_move": price / F.lag(price).over(window) - 1,
             "move_before": F.lag(price).over(window) / F.lag(price, 2).over(window) - 1,
             "stretch": price / F.avg(price).over(window.rowsBetween(-4, -1)) - 1,
@@ -40,20 +41,16 @@ def next_move(archive: DataFrame, test_from: date) -> Backtest:
         return F.zeroifnull(F.signum(move).cast("int") * size) + _MOVE_OCTAVES
 
     features = ["last_move", "move_before", "stretch"]
+    # A series' last training quote is left out: its label would reveal a held-out price.
     examples = (
         price_series(archive)
         .look_around(surroundings, before=4, after=1)
-        .rows.where(F.col("next_price") != price)
+        .rows.where((F.col("next_price") != price) & (F.col("next_is_training") == is_training))
         .withColumns({name: level(F.col(name)) for name in features})
         .withColumn("went_up", F.col("next_price") > price)
     )
-    result = backtest_logistic(
-        examples,
-        dict.fromkeys(features, 2 * _MOVE_OCTAVES + 1),
-        "went_up",
-        is_training=F.col("event_time") < midnight(test_from),
-        ridge=20.0,
-    )
+    levels = dict.fromkeys(features, 2 * _MOVE_OCTAVES + 1)
+    result = backtest_logistic(examples, levels, "went_up", is_training, ridge=20.0)
     chance = F.col("probability").alias("probability_up")
     return replace(result, predictions=result.predictions.select("seq", *SERIES, "went_up", chance))
 

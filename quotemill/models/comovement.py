@@ -8,11 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import is_finite
+from quotemill.functions.evaluation import let
+from quotemill.functions.numbers import is_positive
 from quotemill.operators.joins import broadcast_if_small
-from quotemill.operators.neighbours import as_matrix, nearest_neighbours
-from quotemill.plans.series import SERIES, daily_returns
-from quotemill.session import materialise
+from quotemill.operators.matrices import as_matrix
+from quotemill.operators.neighbours import nearest_neighbours
+from quotemill.plans.series import SERIES, return_histories
 
 
 def return_vectors(archive: DataFrame, min_days: int = 10) -> DataFrame:
@@ -20,29 +21,17 @@ def return_vectors(archive: DataFrame, min_days: int = 10) -> DataFrame:
 
     Series with too few returns, or with constant ones, have no direction and are left out.
     """
-    gain = F.col("daily_return")
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.unix_date("quote_date"), gain)))
-    histories = materialise(
-        daily_returns(archive)
-        .groupBy(*SERIES)
-        .agg(
-            by_day.alias("returns"),
-            F.avg(gain).alias("mean"),
-            (F.max(gain) - F.min(gain)).alias("spread"),
-        )
-        .where((F.size("returns") >= min_days) & (F.col("spread") > 0) & is_finite(F.col("mean")))
-    )
-    (days,) = histories.select(F.explode("returns")).agg(F.collect_set("key")).first()
+    spread = F.col("spread")
 
-    centred = F.transform(
-        F.lit(np.array(sorted(days), np.int32)),
-        lambda day: F.zeroifnull((F.col("returns")[day] - F.col("mean")) / F.col("spread")),
-    )
+    def unit(centred: Column) -> Column:
+        length = F.sqrt(_dot(centred, centred))
+        return let(length, lambda divisor: F.transform(centred, lambda value: value / divisor))
+
+    centred = F.transform("returns", lambda gain: F.zeroifnull((gain - F.col("mean")) / spread))
     return (
-        histories.select(*SERIES, centred.alias("centred"))
-        .withColumn("length", F.sqrt(_dot("centred", "centred")))
-        .withColumn("lengths", F.array_repeat("length", len(days)))
-        .select(*SERIES, F.zip_with("centred", "lengths", lambda x, y: x / y).alias("vector"))
+        return_histories(archive, min_days)
+        .where(is_positive(spread))
+        .select(*SERIES, let(centred, unit).alias("vector"))
     )
 
 
@@ -78,7 +67,7 @@ def similar_movers(archive: DataFrame, peers: int = 5) -> DataFrame:
     )
 
 
-def _dot(left: str, right: str) -> Column:
+def _dot(left: Column | str, right: Column | str) -> Column:
     products = F.zip_with(left, right, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 

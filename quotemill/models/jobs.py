@@ -38,7 +38,9 @@ def next_move_classifier(
     return _reported("next_move", classifiers.next_move(archive, test_from))
 
 
-def failover_risk(spark: SparkSession, folder: str, test_from: date = CYCLES_TEST_FROM) -> DataFrame:
+def failover_risk(
+    spark: SparkSession, folder: str, test_from: date = CYCLES_TEST_FROM
+) -> DataFrame:
     """The chance that each later cycle meets a primary provider error, learnt from earlier ones."""
     cycles, errors = read_tables(spark, folder, "poll_cycles", "primary_errors")
     return _reported("failover_risk", classifiers.primary_failure(cycles, errors, test_from))

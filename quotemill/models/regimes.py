@@ -120,8 +120,8 @@ def _observations(archive: DataFrame) -> DataFrame:
 
 def _pair_counts(days: DataFrame) -> np.ndarray:
     previous = F.lag("level").over(Window.partitionBy(*SERIES).orderBy("quote_date"))
-    pairs = days.where(F.col("level") != _STILL).select(previous.alias("previous"), "level").dropna()
+    pairs = days.where(F.col("level") != _STILL).select(previous.alias("previous"), "level")
     counts = np.zeros((len(_GRID), len(_GRID)))
-    for earlier, later, count in pairs.groupBy("previous", "level").count().collect():
+    for earlier, later, count in pairs.dropna().groupBy("previous", "level").count().collect():
         counts[earlier, later] = count
     return counts

@@ -1,9 +1,10 @@
 """Forecasting how restless each instrument will be on a day, from the days before."""
 
+import json
 from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.statistics import array_median
@@ -68,7 +69,7 @@ def _with_history(days: DataFrame) -> DataFrame:
     every_day = Window.partitionBy(*SERIES).orderBy("quote_date")
     alike = Window.partitionBy(*SERIES, "day_kind").orderBy("quote_date")
 
-    def usual(window) -> Column:
+    def usual(window: WindowSpec) -> Column:
         return array_median(F.collect_list("actual").over(window.rowsBetween(-_RECENT_DAYS, -1)))
 
     return days.withColumn("usual", usual(every_day)).withColumns(
@@ -83,11 +84,11 @@ def _blend() -> Column:
 
 def _best_weights(training: DataFrame) -> DataFrame:
     shares = product(range(_WEIGHT_STEPS + 1), repeat=len(PREDICTORS))
-    grid = [list(weights) for weights in shares if sum(weights) == _WEIGHT_STEPS]
+    grid = json.dumps([weights for weights in shares if sum(weights) == _WEIGHT_STEPS])
     # Whole numbers add up alike in any order, so near ties fall the same way on every run.
-    error = F.floor(F.abs(_blend() - F.col("actual")) * 1e8)
+    error = F.rint(F.abs(_blend() - F.col("actual")) * 1e8)
     return (
-        training.withColumn("weights", F.explode(F.from_json(F.lit(str(grid)), "array<array<int>>")))
+        training.withColumn("weights", F.explode(F.from_json(F.lit(grid), "array<array<int>>")))
         .groupBy(*_SEGMENT, "weights")
         .agg(F.sum(error).alias("error"))
         .groupBy(*_SEGMENT)

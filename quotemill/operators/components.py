@@ -2,45 +2,78 @@
 
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each
 step merges every node into the neighbour with the least hash, which shrinks any graph, long
-chains included, by a constant factor. A hub costs only a partial aggregate and a join.
+chains included, by a constant factor. A hub costs only a partial aggregate and a join. Before each
+step, tasks flatten the edges they happen to hold into stars, which saves most of the steps.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import skew_join
 from quotemill.session import materialise
 
+EDGE_SCHEMA = "a bigint, b bigint"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)``: each linked ``node`` and its ``component``.
+    """For undirected edges ``(a, b)`` between numbers: each linked ``node`` and its ``component``.
 
-    A component is named by one of its nodes, the same one on every run.
+    A component is named by one of its nodes.
     """
     steps = []
-    edges = materialise(edges.select("a", "b").where(F.col("a") != F.col("b")))
-    for step in count():
-        merges = materialise(_merge_targets(edges, seed=step))
-        steps.append(merges)
-        edges = materialise(_contract(edges, merges))
-        if edges.isEmpty():
+    for seed in count():
+        edges = materialise(_flattened(edges, seed))
+        if steps and edges.isEmpty():
             break
+        steps.append(materialise(_merge_targets(edges, seed)))
+        edges = _edges_between(steps[-1], edges)
 
     components = steps.pop()
     for merges in reversed(steps):
-        later = components.toDF("component", "final")
-        components = merges.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        later = skew_join(merges, components.toDF("component", "final"), ["component"], "left")
+        components = later.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
+def star_edges(ends: np.ndarray, ranks: np.ndarray) -> pa.Table:
+    """The fewest edges that link the same nodes: one from each to its component's least rank.
+
+    ``ends`` has two rows, with a column per edge, and ``ranks`` holds those nodes' ranks.
+    """
+    nodes, first_seen, places = np.unique(ends.ravel(), return_index=True, return_inverse=True)
+    by_rank = np.argsort(ranks.ravel()[first_seen], kind="stable")
+    nodes, places = nodes[by_rank], np.argsort(by_rank)[places].reshape(ends.shape)
+
+    roots = np.arange(len(nodes))
+    while (roots[places[0]] != roots[places[1]]).any():
+        np.minimum.at(roots, roots[places].max(axis=0), roots[places].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    is_leaf = roots != np.arange(len(nodes))
+    return pa.table({"a": nodes[is_leaf], "b": nodes[roots[is_leaf]]})
+
+
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _flattened(edges: DataFrame, seed: int) -> DataFrame:
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, ranks = np.split(np.stack([column.to_numpy() for column in batch.columns]), 2)
+            yield from star_edges(ends, ranks).to_batches()
+
+    ranked = edges.select("a", "b", _rank("a", seed), _rank("b", seed))
+    return ranked.mapInArrow(flatten, EDGE_SCHEMA)
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+    ranked = [F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("node")) for end in "ab"]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
         .groupBy("node")
@@ -48,11 +81,12 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _edges_between(merges: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges that still link different nodes after the merges."""
+    for end in "ab":
+        edges = skew_join(edges, merges.toDF(end, f"into_{end}"), [end])
     return (
-        edges.join(merges.toDF("a", "into_a"), "a")
-        .join(merges.toDF("b", "into_b"), "b")
-        .where(F.col("into_a") != F.col("into_b"))
+        edges.where(F.col("into_a") != F.col("into_b"))
         .select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b"))
         .distinct()
     )

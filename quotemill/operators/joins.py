@@ -15,7 +15,7 @@ def skew_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     later relies on that shuffle. A lookup that was just aggregated by the keys, or an aggregate
-    right after the join, silently prevents it. Joining on a hash of the keys as well rules out both.
+    right after the join, silently prevents it. Also joining on a hash of the keys rules out both.
     """
     hashed = [side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup)]
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import quotient
+from quotemill.operators.matrices import as_matrix
 from quotemill.operators.ordered import OrderedGroups, row_number
 from quotemill.session import materialise
 
@@ -26,13 +27,6 @@ _CODE_DIGITS, _CODE_BASE = 15, 16
 _TIE = 1e-12
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix with one row each."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def nearest_neighbours(
     points: DataFrame, k: int, recall: float = 0.95, leaf_size: int = 2_048, max_trees: int = 1_024
 ) -> DataFrame:

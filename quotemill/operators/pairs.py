@@ -1,27 +1,45 @@
-"""Which items occur together, for results that are themselves one row per such pair."""
+"""Pairwise work within groups, for results that are defined over every such pair."""
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import skew_join
 
 
-def co_occurrences(memberships: DataFrame, group: str, item: str, tile: int = 512) -> DataFrame:
-    """Each pair of items ``a < b`` that share a group, with the number of groups ``shared``.
+def compare_within_groups(
+    members: DataFrame,
+    group: str,
+    item: Sequence[str],
+    compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+    tile: int = 512,
+) -> DataFrame:
+    """Show each pair of a group's distinct members to ``compare`` once, and keep what it returns.
 
-    ``memberships`` must be distinct. A large group is dealt into tiles of about ``tile`` items, and
-    every pair of tiles is a join key of its own, so no task gets a whole group's pairs.
+    ``compare`` gets some members and two arrays of indexes into them, the lesser item first. Pairs
+    never become rows, so only its output is shuffled. A large group is dealt into tiles of about
+    ``tile`` members, and each call covers one pair of tiles.
     """
-    sizes = memberships.groupBy(group).agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    own = F.pmod(F.xxhash64(item), "tiles")
-    dealt = skew_join(memberships, sizes, [group]).withColumn("own", own)
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    left = dealt.select(group, F.col(item).alias("a"), F.col("own").alias("i"), other.alias("j"))
-    right = dealt.select(group, F.col(item).alias("b"), other.alias("i"), F.col("own").alias("j"))
+
+    def compare_tiles(tiles: pa.Table) -> pa.Table:
+        tiles = tiles.sort_by([(name, "ascending") for name in item])
+        first, second = np.triu_indices(len(tiles), k=1)
+        if tiles["_low"][0] != tiles["_high"][0]:
+            home = tiles["_home"].to_numpy()
+            across = home[first] != home[second]
+            first, second = first[across], second[across]
+        return compare(tiles, first, second)
+
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / tile).alias("_tiles"))
     return (
-        left.repartition(group, "i", "j")
-        .join(right, [group, "i", "j"])
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
+        skew_join(members, sizes, [group])
+        .withColumn("_home", F.pmod(F.xxhash64(*item), "_tiles"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+        .withColumns({"_low": F.least("_home", "_other"), "_high": F.greatest("_home", "_other")})
+        .groupBy(group, "_low", "_high")
+        .applyInArrow(compare_tiles, schema)
     )

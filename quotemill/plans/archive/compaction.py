@@ -28,8 +28,10 @@ def compact(archive: DataFrame, path: str) -> DataFrame:
     Rebalancing lets Spark size the files: a small day gets one, and a huge day is split.
     """
     kept = _with_day(without_repeats(archive)).hint("rebalance", *FOLDER)
+    written = publish_table(kept, path, partition_by=FOLDER)
+    # A folder named by an empty text reads back as null.
     after = (
-        publish_table(kept, path, partition_by=FOLDER)
+        written.fillna({"feed": ""})
         .groupBy(*FOLDER, F.input_file_name())
         .agg(F.count("*").alias("rows"), F.min("seq").alias("low"), F.max("seq").alias("high"))
         .groupBy(*FOLDER)

@@ -44,9 +44,8 @@ def candles(archive: DataFrame, widths_minutes: Sequence[int] = (15, 60, 1440))
     for minutes in widths_minutes:
         bucket = floor_time(F.col("bucket_start"), minutes * 60).alias("bucket_start")
         level = level.groupBy(*SERIES, bucket).agg(*merged_candle())
-        levels.append(finished_candles(level).withColumn("width_minutes", F.lit(minutes)))
-    together = reduce(DataFrame.unionByName, levels)
-    return together.select(*SERIES, "width_minutes", *together.drop(*SERIES, "width_minutes").columns)
+        levels.append(level.select(*SERIES, F.lit(minutes).alias("width_minutes"), *shown_candle()))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def single_quote_candles(quotes: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -74,17 +73,16 @@ def merged_candle() -> list[Column]:
     ]
 
 
-def finished_candles(rolled_up: DataFrame) -> DataFrame:
-    """Candles with plain prices in place of their first and last quotes."""
-    return rolled_up.select(
-        *SERIES,
+def shown_candle() -> list[Column | str]:
+    """A merged candle's columns, with plain prices in place of its first and last quote."""
+    return [
         "bucket_start",
         F.col("first.price").alias("open_price"),
         "high_price",
         "low_price",
         F.col("last.price").alias("close_price"),
         "quotes",
-    )
+    ]
 
 
 def on_grid(

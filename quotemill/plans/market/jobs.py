@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.plans.market import charts, rankings, risk, smoothing, trends, valuation, watchlists
+from quotemill.plans.market import (
+    charts,
+    correlations,
+    rankings,
+    risk,
+    smoothing,
+    trends,
+    valuation,
+    watchlists,
+)
 from quotemill.sources.tables import read_table, read_tables
 
 
@@ -104,9 +113,9 @@ def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of daily returns between instruments that are watched together."""
-    return watchlists.correlations(*read_tables(spark, folder, "watchlists", "quote_archive"))
+    return correlations.watched_pairs(*read_tables(spark, folder, "watchlists", "quote_archive"))
 
 
 def comovement_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of instruments linked by being watched together and moving together."""
-    return watchlists.moving_together(*read_tables(spark, folder, "watchlists", "quote_archive"))
+    return correlations.moving_together(*read_tables(spark, folder, "watchlists", "quote_archive"))

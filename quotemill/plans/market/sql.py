@@ -231,7 +231,8 @@ correlated AS (
                 THEN corr(a.gain, b.gain) END AS correlation
     FROM pairs
     JOIN returns a ON a.feed = feed_a AND a.instrument = instrument_a
-    JOIN returns b ON b.feed = feed_b AND b.instrument = instrument_b AND b.quote_date = a.quote_date
+    JOIN returns b ON b.feed = feed_b AND b.instrument = instrument_b
+                  AND b.quote_date = a.quote_date
     GROUP BY ALL HAVING common_days >= 10
 )"""
 

@@ -5,14 +5,8 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import feed_of_asset_class
 from quotemill.functions.numbers import percentage_change
-from quotemill.functions.statistics import correlation
-from quotemill.operators.components import connected_components
 from quotemill.operators.joins import skew_join
-from quotemill.operators.pairs import co_occurrences
-from quotemill.plans.series import SERIES, daily_closes, daily_returns, priced
-from quotemill.session import materialise
-
-MIN_COMMON_DAYS = 10
+from quotemill.plans.series import SERIES, daily_closes, daily_returns
 
 
 def board(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
@@ -42,7 +36,7 @@ def performance(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
     gain = F.col("daily_return")
     to_date = Window.partitionBy("watchlist_id").orderBy("quote_date")
     return (
-        skew_join(_memberships(watchlists), daily_returns(archive), SERIES)
+        skew_join(memberships(watchlists), daily_returns(archive), SERIES)
         .groupBy("watchlist_id", "quote_date")
         .agg(
             F.count("*").alias("members"),
@@ -54,77 +48,12 @@ def performance(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def correlations(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
-    """The correlation of daily returns for each two series that share a watchlist."""
-    return _correlated_pairs(watchlists, archive).select(
-        *[F.col(side)[name].alias(f"{name}_{side}") for side in "ab" for name in SERIES],
-        F.col("shared").alias("shared_lists"),
-        "common_days",
-        "correlation",
-    )
-
-
-def moving_together(
-    watchlists: DataFrame, archive: DataFrame, min_correlation: float = 0.6
-) -> DataFrame:
-    """Every series with its group: all series that chains of correlated, co-watched pairs reach."""
-    links = _correlated_pairs(watchlists, archive).where(F.col("correlation") >= min_correlation)
-    linked = materialise(connected_components(links))
-    groups = linked.groupBy("component").agg(
-        F.min("node").alias("lowest"), F.count("*").alias("size")
-    )
-    grouped = skew_join(linked, groups, ["component"]).select("node.*", "lowest", "size")
-    return (
-        priced(archive)
-        .select(SERIES)
-        .distinct()
-        .join(grouped, SERIES, "left")
-        .select(
-            *SERIES,
-            *[F.coalesce(f"lowest.{name}", name).alias(f"group_{name}") for name in SERIES],
-            F.coalesce("size", F.lit(1)).alias("group_size"),
-        )
-    )
+def memberships(watchlists: DataFrame) -> DataFrame:
+    """Each watchlist's distinct series."""
+    return _with_series(watchlists).select("watchlist_id", *SERIES).distinct()
 
 
 def _with_series(watchlists: DataFrame) -> DataFrame:
     return watchlists.withColumns(
         {"feed": feed_of_asset_class(F.col("asset_class")), "instrument": F.col("symbol")}
     )
-
-
-def _memberships(watchlists: DataFrame) -> DataFrame:
-    return _with_series(watchlists).select("watchlist_id", *SERIES).distinct()
-
-
-def _correlated_pairs(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
-    """Pairs are formed from names alone and made distinct before any returns are attached."""
-    by_day = F.map_from_entries(F.collect_list(F.struct("quote_date", "daily_return")))
-    histories = materialise(
-        daily_returns(archive)
-        .groupBy(*SERIES)
-        .agg(by_day.alias("returns"))
-        .where(F.size("returns") >= MIN_COMMON_DAYS)
-        .select(F.struct(*SERIES).alias("series"), "returns")
-    )
-    eligible = (
-        _memberships(watchlists)
-        .select("watchlist_id", F.struct(*SERIES).alias("series"))
-        .join(histories, "series", "left_semi")
-    )
-    aligned = F.map_zip_with(
-        "returns_a", "returns_b", lambda _day, x, y: F.struct(x.alias("x"), y.alias("y"))
-    )
-    return (
-        co_occurrences(eligible, "watchlist_id", "series")
-        .join(histories.toDF("a", "returns_a"), "a")
-        .join(histories.toDF("b", "returns_b"), "b")
-        .select("a", "b", "shared", F.inline(F.map_values(aligned)))
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy("a", "b", "shared")
-        .agg(
-            F.count("*").alias("common_days"),
-            correlation(F.col("x"), F.col("y")).alias("correlation"),
-        )
-        .where(F.col("common_days") >= MIN_COMMON_DAYS)
-    )

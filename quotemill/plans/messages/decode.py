@@ -108,15 +108,15 @@ def decode_float32(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
 
 
 def show_messages(messages: DataFrame, origin: str, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Encoded messages as text, beside the members that their values really hold."""
-    body = F.col("body")
-    members = ("symbol", "time_now", *map(member_name, metrics))
-    return with_fields(messages, "body", value_text(), members).select(
+    """Messages that this library encoded, as text, beside the members that they really hold."""
+    numbers = "".join(f"`{member_name(name)}` double, " for name in metrics)
+    value = F.col("msg_value").cast("string")
+    members = F.from_json(value, f"symbol string, {numbers}time_now string")
+    columns = ["symbol", *metrics, "time_now"]
+    return with_pinned(messages, "members", members).select(
         F.col("origin_id").alias(origin),
         "topic",
         key_text().alias("msg_key"),
-        value_text().alias("msg_value"),
-        body["symbol"].alias("symbol"),
-        *[parse_number(body[member_name(name)]).alias(name) for name in metrics],
-        body["time_now"].alias("time_now"),
+        value.alias("msg_value"),
+        *[F.col("members")[member_name(name)].alias(name) for name in columns],
     )

@@ -7,6 +7,7 @@ from quotemill.feeds import FINANCIAL
 from quotemill.functions.numbers import finite, is_finite, percentage_change
 from quotemill.functions.times import format_stamp
 from quotemill.plans.providers.watchlists import entries_of
+from quotemill.session import cached
 from quotemill.sinks.tables import KeyedTable
 
 REQUEST = ["cycle_id", "symbol"]
@@ -87,8 +88,9 @@ def merge_daily_bars(table: KeyedTable, bars: DataFrame) -> None:
     if not table.exists():
         table.create(load)
         return
-    known = table.read().join(load, table.keys, "left_semi")
-    table.upsert(_one_bar_per_day(known.unionByName(load)))
+    with cached(load):
+        known = table.read().join(load, table.keys, "left_semi")
+        table.upsert(_one_bar_per_day(known.unionByName(load)))
 
 
 def _answers(bars: DataFrame, *figures: str) -> DataFrame:

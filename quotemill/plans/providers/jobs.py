@@ -13,6 +13,7 @@ from quotemill.sources.tables import read_table, read_tables
 SECOND_LOAD_FROM = date(2024, 3, 8)
 
 _PRIMARY_TABLES = ("poll_cycles", "watchlists", "primary_errors", "bar_history")
+_COVERAGE_TABLES = ("poll_cycles", "watchlists", "bar_history", "coin_responses")
 
 
 def provider_failover(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,14 +46,12 @@ def usable_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Per cycle, the watchlist entries that were both requested and returned."""
-    tables = read_tables(spark, folder, "poll_cycles", "watchlists", "bar_history", "coin_responses")
-    return coverage.returned_entries(*tables)
+    return coverage.returned_entries(*read_tables(spark, folder, *_COVERAGE_TABLES))
 
 
 def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each watchlist entry was returned, which exposes misspelt and delisted ones."""
-    tables = read_tables(spark, folder, "poll_cycles", "watchlists", "bar_history", "coin_responses")
-    return coverage.entry_coverage(*tables)
+    return coverage.entry_coverage(*read_tables(spark, folder, *_COVERAGE_TABLES))
 
 
 def stock_quote(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,11 @@ def topic_partition_audit(spark: SparkSession, folder: str) -> DataFrame:
     return topics.partition_audit(read_table(spark, folder, "topic_messages"))
 
 
+def topic_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """The times when a topic got nothing for two poll intervals, as when the broker is down."""
+    return topics.silences(read_table(spark, folder, "topic_messages"))
+
+
 def approx_publish_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly percentiles of the time from fetching a quote to its arrival at the broker."""
     return topics.publish_latency(read_table(spark, folder, "topic_messages"))

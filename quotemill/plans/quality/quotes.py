@@ -35,7 +35,7 @@ def profile(archive: DataFrame) -> DataFrame:
 
 def late_arrivals(archive: DataFrame) -> DataFrame:
     """The quotes that arrived after a newer one of their instrument."""
-    arrivals = OrderedGroups.of(dated(archive).select("seq", *SERIES, "event_time"), SERIES, ["seq"])
+    arrivals = OrderedGroups.of(dated(archive), SERIES, ["seq"])
     time, newest = F.col("event_time"), F.col("newest_before")
     return (
         arrivals.accumulate(newest_before=running_max(time, inclusive=False))

@@ -46,7 +46,8 @@ FROM paired GROUP BY symbol
 POLL_INTERVALS = f"""
 WITH intervals AS (
     SELECT watchlist_id, {utc("started_at")}::DATE AS poll_date,
-           lag(started_at) OVER (PARTITION BY watchlist_id, poll_date ORDER BY started_at) AS before,
+           lag(started_at) OVER (PARTITION BY watchlist_id, poll_date ORDER BY started_at)
+           AS before,
            {seconds("before", "started_at")} AS length
     FROM poll_cycles
 )
@@ -108,6 +109,13 @@ SELECT topic, partition_no, count(*) AS messages, min(msg_offset) AS first_offse
 FROM steps LEFT JOIN top_keys USING (topic, partition_no) GROUP BY ALL
 """
 
+SILENT_STRETCHES = f"""
+SELECT topic, lag({utc("logged_at")}) OVER (PARTITION BY topic ORDER BY logged_at) AS silent_from,
+       {utc("logged_at")} AS silent_until,
+       {seconds("silent_from", "silent_until")} AS silent_seconds
+FROM topic_messages QUALIFY silent_seconds > 300
+"""
+
 COLUMN_PROFILES = """
 SELECT feed, field, count(*) AS total, count(*) FILTER (v IS NULL) AS missing,
        count(*) FILTER (NOT isfinite(v)) AS non_finite,

@@ -1,9 +1,9 @@
 """What producers really send, and how it is spread over the broker."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.feeds import FEEDS, member_name
+from quotemill.feeds import FEEDS, POLL_SECONDS, member_name
 from quotemill.functions.json_objects import explode_members
 from quotemill.functions.numbers import parse_number
 from quotemill.functions.times import HOUR_SECONDS, floor_time, seconds_between
@@ -99,6 +99,22 @@ def partition_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def silences(messages: DataFrame, longer_than_seconds: int = 2 * POLL_SECONDS) -> DataFrame:
+    """The stretches in which the broker took no message on a topic.
+
+    No such stretch fits inside one slot of that length, so only each slot's ends are compared.
+    """
+    logged = F.col("logged_at")
+    start = F.lag("last").over(Window.partitionBy("topic").orderBy("slot"))
+    return (
+        messages.groupBy("topic", floor_time(logged, longer_than_seconds).alias("slot"))
+        .agg(F.min(logged).alias("first"), F.max(logged).alias("last"))
+        .select("topic", start.alias("silent_from"), F.col("first").alias("silent_until"))
+        .withColumn("silent_seconds", seconds_between(F.col("silent_from"), F.col("silent_until")))
+        .where(F.col("silent_seconds") > longer_than_seconds)
+    )
+
+
 def publish_latency(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Hourly percentiles of the seconds from fetch to broker, within 1/``accuracy`` in rank."""
     latency = seconds_between(F.col("event_time"), F.col("logged_at"))

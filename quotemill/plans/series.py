@@ -1,11 +1,13 @@
 """Price series of the archive, and the closes and returns that most analytics start from."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import is_positive
+from quotemill.functions.numbers import is_positive, log_ratio
 from quotemill.functions.times import utc_date
 from quotemill.operators.ordered import OrderedGroups
+from quotemill.session import materialise
 
 SERIES = ["feed", "instrument"]
 SERIES_DAY = [*SERIES, "quote_date"]
@@ -40,7 +42,7 @@ def intraday_moves(archive: DataFrame) -> DataFrame:
     return (
         days.with_previous(previous="price")
         .rows.where(F.col("previous").isNotNull())
-        .select(*SERIES_DAY, F.ln(F.col("price") / F.col("previous")).alias("move"))
+        .select(*SERIES_DAY, log_ratio(F.col("price"), F.col("previous")).alias("move"))
     )
 
 
@@ -72,3 +74,26 @@ def daily_returns(archive: DataFrame) -> DataFrame:
             (F.col("close_price") / F.col("previous_close") - 1).alias("daily_return"),
         )
     )
+
+
+def return_histories(archive: DataFrame, min_days: int) -> DataFrame:
+    """Each series with enough daily returns: those ``returns``, their ``mean`` and ``spread``.
+
+    The returns are arrays over the same days, with null where a series has none. ``series_no`` is
+    a compact stand-in for the series' name.
+    """
+    by_day = F.collect_list(F.struct(F.unix_date("quote_date"), "daily_return"))
+    histories = materialise(
+        daily_returns(archive)
+        .groupBy(*SERIES)
+        .agg(
+            F.map_from_entries(by_day).alias("by_day"),
+            F.avg("daily_return").alias("mean"),
+            (F.max("daily_return") - F.min("daily_return")).alias("spread"),
+        )
+        .where(F.size("by_day") >= min_days)
+        .withColumn("series_no", F.monotonically_increasing_id())
+    )
+    (days,) = histories.select(F.explode("by_day")).agg(F.collect_set("key")).first()
+    returns = F.transform(F.lit(np.array(sorted(days), np.int32)), lambda day: F.col("by_day")[day])
+    return histories.withColumn("returns", returns).drop("by_day")

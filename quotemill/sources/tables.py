@@ -35,7 +35,7 @@ SCHEMAS = {
 
 def table_path(folder: str, name: str) -> str:
     """Where a landed table lies."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

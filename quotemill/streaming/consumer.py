@@ -12,8 +12,9 @@ from quotemill.functions.times import utc_date
 from quotemill.plans.messages.decode import decode_feed
 from quotemill.plans.serving.envelopes import RECORD, served_records, wrap
 from quotemill.sinks.receivers import Receiver, deliver
+from quotemill.sinks.tables import VersionedTable
 from quotemill.sources.topics import MessageSource
-from quotemill.streaming.runner import StreamSettings, read_appended, start_append, supervise
+from quotemill.streaming.runner import StreamSettings, start_append, supervise
 
 DELIVERY = ["feed", "partition_no", "msg_offset"]
 RECEIPT_SCHEMA = (
@@ -47,7 +48,7 @@ def read_archive(spark: SparkSession, feed: Feed, settings: StreamSettings) -> D
         "event_time timestamp, is_corrupt boolean, logged_at timestamp, run_no int, "
         "logged_date date"
     )
-    return read_appended(spark, settings, f"{feed.name}_data", schema)
+    return spark.read.schema(schema).parquet(settings.output(f"{feed.name}_data"))
 
 
 def read_archives(spark: SparkSession, settings: StreamSettings) -> DataFrame:
@@ -74,23 +75,25 @@ def start_push(
     again; an interrupted one is, with the same delivery ids.
     """
     envelopes = wrap(served_records(source.stream(spark, [feed.topic]), [feed]))
-    status = deliver(receiver, F.col("envelope"), F.concat_ws("/", *DELIVERY))
-    receipts = envelopes.select(*DELIVERY, "envelope", *RECORD, status.alias("http_status"))
-    delivered = F.col("http_status").eqNullSafe(200)
-    return start_append(
-        receipts.withColumn("delivered", delivered), settings, f"{feed.name}_receipts"
-    )
+    return start_append(_delivered(envelopes, receiver), settings, f"{feed.name}_receipts")
 
 
-def read_receipts(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    """The receipts of all feeds."""
-    receipts = [
-        read_appended(spark, settings, f"{feed.name}_receipts", RECEIPT_SCHEMA)
-        for feed in settings.feeds
-    ]
+def read_receipts(spark: SparkSession, output_root: str) -> DataFrame:
+    """The receipts of all feeds' first attempts."""
+    reader = spark.read.schema(RECEIPT_SCHEMA)
+    receipts = [reader.parquet(f"{output_root}/{feed.name}_receipts") for feed in FEEDS]
     return reduce(DataFrame.unionByName, receipts)
 
 
+def retry_failed(spark: SparkSession, receiver: Receiver, output_root: str) -> DataFrame:
+    """Send once more each envelope that no attempt has delivered; return all retries' receipts."""
+    retries = VersionedTable(spark, f"{output_root}/retry_receipts", RECEIPT_SCHEMA)
+    failed = read_receipts(spark, output_root).where(~F.col("delivered"))
+    outstanding = failed.join(retries.read().where("delivered"), DELIVERY, "left_anti")
+    retries.append(_delivered(outstanding, receiver))
+    return retries.read()
+
+
 def run_archiver(
     spark: SparkSession, source: MessageSource, settings: StreamSettings, run_no: int | None = None
 ) -> None:
@@ -135,3 +138,9 @@ def sink_totals(archived: DataFrame, pushed: DataFrame, settings: StreamSettings
     )
     counts = ["records", "instruments", "priced"]
     return outputs.join(totals, ["feed", "sink"], "left").fillna(0, subset=counts)
+
+
+def _delivered(envelopes: DataFrame, receiver: Receiver) -> DataFrame:
+    status = deliver(receiver, F.col("envelope"), F.concat_ws("/", *DELIVERY))
+    receipts = envelopes.select(*DELIVERY, "envelope", *RECORD, status.alias("http_status"))
+    return receipts.withColumn("delivered", F.col("http_status").eqNullSafe(200))

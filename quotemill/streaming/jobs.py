@@ -19,7 +19,7 @@ from quotemill.streaming.live import LiveTable
 from quotemill.streaming.monitors import BatchLog, FeedHealth
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LatestQuotes, LiveCandles
 from quotemill.streaming.producer import start_producer
-from quotemill.streaming.runner import StreamSettings, read_appended, start_append, supervise
+from quotemill.streaming.runner import StreamSettings, start_append, supervise
 from quotemill.streaming.system import catch_up
 
 logger = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     settings = _settings(spark, "raw_topics")
     messages = MessageLog(folder).stream(spark, settings.topics)
     supervise(start_append(messages, settings, "raw_messages"))
-    return read_appended(spark, settings, "raw_messages", MESSAGE_SCHEMA)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(settings.output("raw_messages"))
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,12 +62,14 @@ def parquet_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def push_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Push both topics to a dry-run receiver, and return the receipt of every delivery."""
-    settings = _settings(spark, "push")
-    supervise(
-        consumer.start_push(spark, MessageLog(folder), feed, DryRunReceiver(), settings)
-        for feed in settings.feeds
-    )
-    return consumer.read_receipts(spark, settings)
+    return consumer.read_receipts(spark, _dry_run_push(spark, folder).output_root)
+
+
+def push_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Push both topics, then send the refused envelopes to a dead-letter inbox instead."""
+    settings = _dry_run_push(spark, folder)
+    dead_letters = InboxReceiver.create(spark, settings.output("dead_letters"))
+    return consumer.retry_failed(spark, dead_letters, settings.output_root).drop("envelope")
 
 
 def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +159,15 @@ def _follow(table: LiveTable, folder: str) -> DataFrame:
     return table.read()
 
 
+def _dry_run_push(spark: SparkSession, folder: str) -> StreamSettings:
+    settings = _settings(spark, "push")
+    supervise(
+        consumer.start_push(spark, MessageLog(folder), feed, DryRunReceiver(), settings)
+        for feed in settings.feeds
+    )
+    return settings
+
+
 def _archive(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     settings = _settings(spark, "archiver")
     supervise(consumer.start_archive(spark, MessageLog(folder), feed, settings))

@@ -1,10 +1,10 @@
 """Live tables of prices: newest quotes, distinct quotes, candles and activity."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import floor_time, seconds_between
-from quotemill.plans.market.charts import finished_candles, merged_candle, single_quote_candles
+from quotemill.functions.times import floor_time, seconds_between, shift_time
+from quotemill.plans.market.charts import merged_candle, shown_candle, single_quote_candles
 from quotemill.plans.series import SERIES, priced
 from quotemill.session import cached
 from quotemill.sources.topics import MessageSource
@@ -86,11 +86,12 @@ class LiveCandles(UpsertedTable):
 
     def stream(self, source: MessageSource) -> DataFrame:
         singles = single_quote_candles(self.quotes(source), MESSAGE_ORDER)
-        return finished_candles(
+        return (
             self.with_watermark(singles, "bucket_start")
             .groupBy(*SERIES, F.window("bucket_start", "5 minutes"))
             .agg(*merged_candle())
             .withColumn("bucket_start", F.col("window.start"))
+            .select(*SERIES, *shown_candle())
         )
 
 
@@ -120,12 +121,27 @@ class ActivitySessions(UpsertedTable):
             F.max(time).alias("last_time"),
             F.count("*").alias("quotes"),
         )
-        held = self.read().join(fresh, SERIES, "left_semi")
-        spans = fresh.unionByName(held, allowMissingColumns=True)
+        with cached(fresh), cached(self._changed_sessions(fresh)) as changed:
+            absorbed = F.explode(F.array_remove("replaced", F.col("first_time")))
+            removed = changed.select(*SERIES, absorbed.alias("first_time"))
+            self.table.upsert(changed, batch_id, removed)
+
+    def _changed_sessions(self, fresh: DataFrame) -> DataFrame:
+        """The sessions that fresh spans belong to, with the starts of those they ``replaced``."""
+        reach = shift_time(F.min("first_time"), -self.PAUSE_SECONDS).alias("reach")
+        held = (
+            self.read()
+            .join(fresh.groupBy(*SERIES).agg(reach), SERIES)
+            .where(F.col("last_time") >= F.col("reach"))
+        )
+        in_time = Window.partitionBy(*SERIES).orderBy("first_time", "slot")
+        ended = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        continues = seconds_between(ended, F.col("first_time")) <= self.PAUSE_SECONDS
         was_held = F.col("slot").isNull()
-        changed = (
-            spans.withColumn("starts", self._starts_session())
-            .withColumn("session", F.sum("starts").over(self._in_time()))
+        return (
+            fresh.unionByName(held, allowMissingColumns=True)
+            .withColumn("starts", F.when(continues, 0).otherwise(1))
+            .withColumn("session", F.sum("starts").over(in_time))
             .groupBy(*SERIES, "session")
             .agg(
                 F.min("first_time").alias("first_time"),
@@ -136,16 +152,3 @@ class ActivitySessions(UpsertedTable):
             )
             .where(~F.col("untouched"))
         )
-        with cached(changed):
-            absorbed = F.explode(F.array_remove("replaced", F.col("first_time")))
-            removed = changed.select(*SERIES, absorbed.alias("first_time"))
-            self.table.upsert(changed, batch_id, removed)
-
-    @staticmethod
-    def _in_time():
-        return Window.partitionBy(*SERIES).orderBy("first_time", "slot")
-
-    def _starts_session(self) -> Column:
-        earlier = self._in_time().rowsBetween(Window.unboundedPreceding, -1)
-        pause = seconds_between(F.max("last_time").over(earlier), F.col("first_time"))
-        return F.when(pause <= self.PAUSE_SECONDS, 0).otherwise(1)

@@ -31,6 +31,11 @@ SELECT feed, partition_no, msg_offset, instrument, price, volume, time_now,
 FROM messages WHERE feed IS NOT NULL
 """
 
+RETRY_RECEIPTS = f"""
+SELECT * REPLACE (200 AS http_status, true AS delivered)
+FROM ({DRY_RUN_RECEIPTS}) first_attempts WHERE NOT first_attempts.delivered
+"""
+
 SINK_TOTALS = f"""
 WITH {MESSAGES}
 SELECT feed, unnest(['archive', 'push']) AS sink, count(msg_offset) AS records,

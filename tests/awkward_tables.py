@@ -17,7 +17,7 @@ COINS = ["hotcoin", "hotcoin", "münze", "pegged", "HOT", 'quo"te']
 PRICES = [100.0, 100.0, 101.0, 102.0, 99.0, 98.0, 100.125, 125.0, 74.0, 300.0]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -3.0]
 BAD_TIMES = [None, "", "2024-02-30 10:00:00", "2024-03-04T10:00:00", "2024-3-4 1:00:00", 17]
-NOT_OBJECTS = [None, "", "junk", "[]", "null", "7", '"ok"', '{"price": 1', '{"price": 1} x', "{'a':1}"]
+NOT_OBJECTS = [None, "", "junk", "[]", "null", "7", '"ok"', '{"price": 1', '{"a": 1} x', "{'a':1}"]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:

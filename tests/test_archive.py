@@ -20,7 +20,8 @@ CUTOFF = datetime(2024, 2, 19, tzinfo=UTC)
 def test_backfill_keeps_old_rows_and_numbers_new_ones_after_them(spark, awkward, tmp_path):
     old = landed_rows(awkward, "quote_archive")
     merged = backfilled_archive(spark, str(tmp_path))
-    merged.replace(read_table(spark, awkward, "quote_archive").selectExpr("*", "bigint(NULL) copies"))
+    archive = read_table(spark, awkward, "quote_archive")
+    merged.replace(archive.selectExpr("*", "bigint(NULL) AS copies"))
     backfill(merged, read_table(spark, awkward, "topic_messages"))
 
     assert_same_rows(merged.read().where("copies IS NULL"), old, ignore=["copies"])

@@ -40,6 +40,10 @@ def test_produce_then_consume_on_renamed_topics(spark, awkward, tmp_path, roots)
             held = spark.read.parquet(f"{tmp_path}/out/{feed}_{output}")
             assert held.count() == published.count(f"{feed}_data")
 
+    main(["retry", "--dry-run", roots[0]], spark)
+    retried = spark.read.parquet(f"{tmp_path}/out/retry_receipts/batches")
+    assert retried.count() == retried.where("instrument IS NULL OR price IS NULL").count() > 0
+
 
 def test_intake_then_report(spark, awkward, tmp_path, roots, capsys):
     main(["intake", "--tables", awkward, *roots], spark)

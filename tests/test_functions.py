@@ -162,4 +162,4 @@ def test_times_before_the_epoch_are_cut_downwards(spark, x):
     instants = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)]
     assert evaluate(spark, utc_date(x), instants) == [date(1969, 12, 31)]
     assert evaluate(spark, format_stamp(x), instants) == ["1969-12-31 23:59:59"]
-    assert evaluate(spark, floor_time(x, 3600), instants) == [datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    assert evaluate(spark, format_stamp(floor_time(x, 3600)), instants) == ["1969-12-31 23:00:00"]

@@ -61,6 +61,7 @@ CASES = [
     (quality.decode_loss_audit, quality_sql.FLOAT32_LOSSES),
     (quality.payload_schema_drift, quality_sql.MEMBER_TYPES),
     (quality.topic_partition_audit, quality_sql.PARTITION_LOADS),
+    (quality.topic_silences, quality_sql.SILENT_STRETCHES),
     (quality.archive_quality_profile, quality_sql.COLUMN_PROFILES),
     (quality.late_quotes, quality_sql.LATE_ARRIVALS),
     (quality.quote_gaps, quality_sql.HISTORY_GAPS),
@@ -90,6 +91,7 @@ CASES = [
     (streaming.crypto_archive, streaming_sql.CRYPTO_ARCHIVE),
     (streaming.parquet_archive, messages_sql.DECODED_MESSAGES),
     (streaming.push_sink, streaming_sql.DRY_RUN_RECEIPTS, "envelope"),
+    (streaming.push_retry, streaming_sql.RETRY_RECEIPTS),
     (streaming.stream_fanout, streaming_sql.SINK_TOTALS),
     (streaming.store_append, serving_sql.STORED_RECORDS, "payload"),
     (streaming.responses_to_report, streaming_sql.INSTRUMENT_REPORT),

@@ -3,7 +3,7 @@
 import json
 from datetime import date
 from itertools import product
-from unittest.mock import MagicMock
+from unittest.mock import Mock
 
 import pytest
 
@@ -157,9 +157,9 @@ def test_decoding_parses_once_and_never_shuffles(spark, sample, job):
 
 
 def test_http_receiver_keeps_its_connection_until_it_breaks(monkeypatch):
-    connect = MagicMock()
+    connect = Mock()
     connection = connect.return_value
-    connection.getresponse.side_effect = [MagicMock(status=200), TimeoutError, MagicMock(status=503)]
+    connection.getresponse.side_effect = [Mock(status=200), TimeoutError, Mock(status=503)]
     monkeypatch.setattr(receivers, "HTTPConnection", connect)
 
     receiver = receivers.HttpReceiver("http://store.invalid:8080/api/update?v=1", timeout_seconds=3)

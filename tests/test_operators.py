@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import ordered
 from quotemill.operators.asof import asof_join
-from quotemill.operators.components import connected_components
+from quotemill.operators.components import EDGE_SCHEMA, connected_components
 from quotemill.operators.joins import broadcast_if_small, skew_join
 from quotemill.operators.median import exact_median
 from quotemill.operators.neighbours import nearest_neighbours
 from quotemill.operators.ordered import OrderedGroups, row_number, running_max, running_sum
-from quotemill.operators.pairs import co_occurrences
+from quotemill.operators.pairs import compare_within_groups
 from quotemill.operators.runs import equal_runs
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -154,17 +154,23 @@ def test_asof_join_finds_the_nearest_partner(spark, forward):
     )
 
 
-def test_tiles_find_every_pair_once(spark):
+def test_tiles_show_every_pair_once(spark):
+    def listed(members, first, second):
+        assert len(members) < 30
+        return pa.table({"a": members["item"].take(first), "b": members["item"].take(second)})
+
     lists = {0: range(40), 1: range(30, 45), 2: [7]}
     rows = [{"list": name, "item": item} for name, items in lists.items() for item in items]
-    shared = Counter(pair for items in lists.values() for pair in combinations(items, 2))
     assert_same_rows(
-        co_occurrences(frame(spark, rows), "list", "item", tile=8),
-        [{"a": a, "b": b, "shared": count} for (a, b), count in shared.items()],
+        compare_within_groups(frame(spark, rows), "list", ["item"], listed, EDGE_SCHEMA, tile=8),
+        [{"a": a, "b": b} for items in lists.values() for a, b in combinations(items, 2)],
     )
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_batch", [3, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, edges_per_batch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     edges = [(n, n + 1) for n in range(299)] + [(500, n) for n in range(501, 700)] + [(901, 900)]
     found = connected_components(frame(spark, [{"a": a, "b": b} for a, b in edges]))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))

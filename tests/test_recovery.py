@@ -128,6 +128,7 @@ def test_a_stop_between_the_two_writes_of_a_batch(spark, awkward, tmp_path, job,
         archive.archive_compaction,
         archive.archive_retention,
         jobs.financial_archive,
+        jobs.push_retry,
         jobs.responses_to_report,
     ],
 )

@@ -17,10 +17,10 @@ def midnight(day: date) -> Column:
     return F.lit(datetime.combine(day, time(), UTC))
 
 
-def floor_time(instant: Column, seconds: int) -> Column:
+def floor_time(instant: Column, seconds: Column | int) -> Column:
     """The start of the bucket that holds an instant, with buckets counted from the epoch."""
     micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds).cast("long") * MICROS))
 
 
 def shift_time(instant: Column, seconds: int) -> Column:

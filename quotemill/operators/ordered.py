@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from quotemill.functions.evaluation import with_pinned
 from quotemill.session import cached, materialise
 
-BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.quotemill.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
 MARKS_PER_BLOCK = 16
@@ -76,25 +75,28 @@ class OrderedGroups:
         """Find the large groups and cut them. This runs a job over the key and order columns."""
         marks, most_marks = _sample_marks(rows, keys, order)
         if marks is None:
-            blocked = rows.withColumn(BLOCK, F.lit(0))
+            blocked = rows.withColumns({"_block": F.lit(0), "_last_block": F.lit(0)})
         else:
             placed = _count_marks_passed(_with_marks(rows, keys, marks), order, most_marks)
-            blocked = placed.withColumn(BLOCK, _block_after(F.col("_passed")))
+            blocked = placed.withColumn("_block", _block_after(F.col("_passed")))
         return cls(blocked, tuple(keys), tuple(order), marks)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self.blocked.drop(BLOCK, "_passed", "_last_block")
+        return self.blocked.drop("_block", "_passed", "_last_block")
 
     @property
     def block_keys(self) -> list[str]:
-        """The columns that identify a block."""
-        return [*self.keys, BLOCK]
+        """The columns that identify a block.
+
+        The group's last block is among them so that :attr:`split_rows` filters below any window.
+        """
+        return [*self.keys, "_last_block", "_block"]
 
     @property
     def split_rows(self) -> DataFrame:
-        """The rows of the groups that have more than one block; only if there are ``marks``."""
+        """The rows of the groups that have more than one block."""
         return self.blocked.where(F.col("_last_block") > 0)
 
     def look_around(
@@ -116,10 +118,10 @@ class OrderedGroups:
 
         first = F.greatest(_block_after(F.col("_passed") - after), F.lit(0))
         last = F.least(_block_after(F.col("_passed") + before), "_last_block")
-        padded = self.blocked.withColumnRenamed(BLOCK, "_home").withColumn(
-            BLOCK, F.explode(F.sequence(first, last))
+        padded = self.blocked.withColumnRenamed("_block", "_home").withColumn(
+            "_block", F.explode(F.sequence(first, last))
         )
-        own_rows = padded.withColumns(added).where(F.col(BLOCK) == F.col("_home"))
+        own_rows = padded.withColumns(added).where(F.col("_block") == F.col("_home"))
         return replace(self, blocked=own_rows.drop("_home"))
 
     def with_previous(self, **sources: str) -> "OrderedGroups":
@@ -149,7 +151,7 @@ class OrderedGroups:
         from_other_blocks = per_block.withColumns(
             {
                 name: total.aggregate(F.col(name)).over(
-                    _frame(self.keys, [BLOCK], total.backward, inclusive=False)
+                    _frame(self.keys, ["_block"], total.backward, inclusive=False)
                 )
                 for name, total in carried.items()
             }
@@ -162,14 +164,6 @@ class OrderedGroups:
         )
         return replace(self, blocked=combined.select(within.columns))
 
-    def attach(self, per_group: DataFrame) -> DataFrame:
-        """Inner-join one row per group to the group's rows, block by block."""
-        if self.marks is None:
-            return self.rows.join(per_group, list(self.keys))
-        blocks = F.explode(F.sequence(F.lit(0), "_last_block")).alias(BLOCK)
-        per_block = _with_marks(per_group, self.keys, self.marks).select(*per_group.columns, blocks)
-        return replace(self, blocked=self.blocked.join(per_block, self.block_keys)).rows
-
 
 def _frame(
     keys: Sequence[str], order: Sequence[str], backward: bool, inclusive: bool

@@ -33,8 +33,8 @@ FROM expired GROUP BY ALL
 PRICE_VERSIONS = f"""
 WITH {QUOTES},
 numbered AS (
-    SELECT *, count(*) FILTER (price IS DISTINCT FROM previous_price)
-              OVER (PARTITION BY feed, instrument ORDER BY place) AS version_no
+    SELECT *, sum((price IS DISTINCT FROM previous_price)::INT)
+              OVER (PARTITION BY feed, instrument ORDER BY place)::BIGINT AS version_no
     FROM quotes
 )
 SELECT feed, instrument, version_no, price, min(event_time) AS valid_from,

@@ -1,8 +1,7 @@
 """Price series shaped for drawing: arrays, candles, a common grid and thinned histories."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.feeds import POLL_SECONDS
 from quotemill.functions.numbers import finite, quotient
 from quotemill.functions.times import MICROS, floor_time
+from quotemill.operators.joins import broadcast_if_small, skew_join
 from quotemill.operators.ordered import OrderedGroups, row_number
 from quotemill.plans.series import ORDER, SERIES, SERIES_DAY, dated, price_series, priced
 
@@ -35,17 +35,25 @@ def paged_arrays(archive: DataFrame, page_points: int = 500) -> DataFrame:
 def candles(archive: DataFrame, widths_minutes: Sequence[int] = (15, 60, 1440)) -> DataFrame:
     """Open, high, low and close per series and time bucket, at several widths.
 
-    Only the narrowest candles read quotes; each wider one is rolled up from the width before it.
+    Quotes are reduced to the narrowest candles before the shuffle. Those of one widest bucket are
+    few, so a single task rolls them up to all widths.
     """
-    if any(wide % narrow for narrow, wide in pairwise(widths_minutes)):
-        raise ValueError("Each candle width must be a multiple of the one before it")
-    level = single_quote_candles(priced(archive), ORDER)
-    levels = []
-    for minutes in widths_minutes:
-        bucket = floor_time(F.col("bucket_start"), minutes * 60).alias("bucket_start")
-        level = level.groupBy(*SERIES, bucket).agg(*merged_candle())
-        levels.append(level.select(*SERIES, F.lit(minutes).alias("width_minutes"), *shown_candle()))
-    return reduce(DataFrame.unionByName, levels)
+    narrowest, widest = math.gcd(*widths_minutes), math.lcm(*widths_minutes)
+
+    def bucket(minutes: Column | int) -> Column:
+        return floor_time(F.col("bucket_start"), minutes * 60).alias("bucket_start")
+
+    return (
+        single_quote_candles(priced(archive), ORDER)
+        .groupBy(*SERIES, bucket(narrowest))
+        .agg(*merged_candle())
+        .withColumn("period", bucket(widest))
+        .repartition(*SERIES, "period")
+        .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths_minutes)))))
+        .groupBy(*SERIES, "period", "width_minutes", bucket(F.col("width_minutes")))
+        .agg(*merged_candle())
+        .select(*SERIES, "width_minutes", *shown_candle())
+    )
 
 
 def single_quote_candles(quotes: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -118,9 +126,9 @@ def downsample(archive: DataFrame, buckets: int = 100) -> DataFrame:
 
     A line through them looks like the full one (Jugel et al., "M4", VLDB 2014).
     """
-    series = price_series(archive)
+    quotes = priced(archive)
     time = F.unix_micros("event_time")
-    spans = series.rows.groupBy(*SERIES).agg(
+    spans = quotes.groupBy(*SERIES).agg(
         F.min(time).alias("start"), F.greatest(F.max(time) - F.min(time), F.lit(1)).alias("span")
     )
     elapsed, span = time - F.col("start"), F.col("span")
@@ -135,7 +143,7 @@ def downsample(archive: DataFrame, buckets: int = 100) -> DataFrame:
         F.min_by(quote, F.struct(-F.col("price"), *ORDER)),
     )
     return (
-        series.attach(spans)
+        skew_join(quotes, broadcast_if_small(spans), SERIES)
         .groupBy(*SERIES, F.least(bucket, F.lit(buckets - 1)).cast("int").alias("bucket_no"))
         .agg(F.array_distinct(roles).alias("kept"))
         .select(*SERIES, "bucket_no", F.inline("kept"))

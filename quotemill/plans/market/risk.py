@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import percentage_change
-from quotemill.operators.ordered import running_max
+from quotemill.operators.ordered import running_max, running_min
 from quotemill.plans.series import ORDER, SERIES, SERIES_DAY, intraday_moves, price_series
 
 
@@ -24,37 +24,26 @@ def realised_volatility(archive: DataFrame) -> DataFrame:
 
 def worst_drawdowns(archive: DataFrame) -> DataFrame:
     """Each series' deepest fall from an earlier peak, and when it regained that peak."""
-    series = price_series(archive)
-    price, peak = F.col("price"), F.col("peak")
-    depth = ((price - peak) / peak * 100).alias("depth")
-    troughs = (
-        series.accumulate(peak=running_max(price))
-        .rows.groupBy(*SERIES)
-        .agg(F.min(F.struct(depth, F.struct(*ORDER).alias("at"), price, peak)).alias("trough"))
+    price, time, peak = F.col("price"), F.col("event_time"), F.col("peak_price")
+    earlier_peak = F.zeroifnull("earlier_peak")
+    quotes = (
+        price_series(archive)
+        .accumulate(earlier_peak=running_max(price, inclusive=False))
+        .accumulate(
+            peak_time=running_max(F.when(price > earlier_peak, time)),
+            recovered_at=running_min(F.when(price >= earlier_peak, time), backward=True),
+        )
+        .rows.withColumn("peak_price", F.greatest(price, earlier_peak))
     )
-
-    trough = F.col("trough")
-    regained = (F.struct(*ORDER) > trough["at"]) & (price >= trough["peak"])
-    details = {
-        "peak_time": F.col("peak_time"),
-        "peak_price": trough["peak"],
-        "trough_time": trough["at"]["event_time"],
-        "trough_price": trough["price"],
-        "recovered_at": F.col("recovered_at"),
-    }
+    fall = F.struct(
+        "peak_time", peak, time.alias("trough_time"), price.alias("trough_price"), "recovered_at"
+    )
+    depth = ((price - peak) / peak * 100).alias("depth")
+    worst = F.min(F.struct(depth, *ORDER, F.when(price < peak, fall).alias("fall")))
     return (
-        series.attach(troughs)
-        .where(price >= trough["peak"])
-        .groupBy(*SERIES, "trough")
-        .agg(
-            F.min(F.when(price == trough["peak"], F.col("event_time"))).alias("peak_time"),
-            F.min(F.when(regained, F.col("event_time"))).alias("recovered_at"),
-        )
-        .select(
-            *SERIES,
-            F.abs(trough["depth"]).alias("drawdown_pct"),
-            *[F.when(trough["depth"] < 0, value).alias(name) for name, value in details.items()],
-        )
+        quotes.groupBy(*SERIES)
+        .agg(worst.alias("worst"))
+        .select(*SERIES, F.abs("worst.depth").alias("drawdown_pct"), "worst.fall.*")
     )
 
 

@@ -225,14 +225,16 @@ pairs AS (
     FROM members a JOIN members b USING (watchlist_id)
     WHERE (a.feed, a.instrument) < (b.feed, b.instrument) GROUP BY ALL
 ),
+first_sides AS MATERIALIZED (
+    SELECT pairs.*, quote_date, gain
+    FROM pairs JOIN returns ON feed = feed_a AND instrument = instrument_a
+),
 correlated AS (
-    SELECT pairs.*, count(*) AS common_days,
-           CASE WHEN count(DISTINCT a.gain) > 1 AND count(DISTINCT b.gain) > 1
+    SELECT a.* EXCLUDE (quote_date, gain), count(*) AS common_days,
+           CASE WHEN min(a.gain) < max(a.gain) AND min(b.gain) < max(b.gain)
                 THEN corr(a.gain, b.gain) END AS correlation
-    FROM pairs
-    JOIN returns a ON a.feed = feed_a AND a.instrument = instrument_a
-    JOIN returns b ON b.feed = feed_b AND b.instrument = instrument_b
-                  AND b.quote_date = a.quote_date
+    FROM first_sides a JOIN returns b
+      ON b.feed = feed_b AND b.instrument = instrument_b AND b.quote_date = a.quote_date
     GROUP BY ALL HAVING common_days >= 10
 )"""
 

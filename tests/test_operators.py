@@ -83,11 +83,6 @@ def test_running_totals_equal_a_plain_window(groups):
     assert_same_rows(found.rows, rows_of(groups.rows.withColumns(plain)))
 
 
-def test_attaching_equals_a_join(groups):
-    sizes = groups.rows.groupBy("key").count()
-    assert_same_rows(groups.attach(sizes), rows_of(groups.rows.join(sizes, "key")))
-
-
 @pytest.mark.parametrize("max_marks", [ordered.MAX_MARKS, 128])
 def test_a_hot_instant_of_a_hot_key_is_spread_over_blocks(spark, monkeypatch, max_marks):
     monkeypatch.setattr(ordered, "MAX_MARKS", max_marks)

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,7 +56,10 @@ LIVE_TABLES: dict[str, type[LiveTable]] = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a session of its own unless one is given."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "run" and options.date and not _takes_date(JOBS[options.job]):
+        parser.error(f"{options.job} takes no --date")
     if options.command == "list":
         for name, job in JOBS.items():
             print(f"{name:27}{inspect.getdoc(job)}")
@@ -65,10 +69,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options.action(spark or build_session(f"quotemill {options.command}"), options)
 
 
+def _takes_date(job: Callable) -> bool:
+    return any(taken.annotation is date for taken in inspect.signature(job).parameters.values())
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.workspace:
         spark.conf.set(WORKSPACE_SETTING, options.workspace)
-    result = JOBS[options.job](spark, options.tables)
+    dates = [options.date] if options.date else []
+    result = JOBS[options.job](spark, options.tables, *dates)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -157,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job over the landed tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
+    run.add_argument(
+        "--date", type=date.fromisoformat, help="first day to keep, to hold out or to load second"
+    )
     run.add_argument("--workspace", help="keep the job's tables here, so that a rerun resumes")
 
     produce = command("produce", _produce, "publish the quotes of completed poll cycles")

@@ -2,25 +2,18 @@
 
 import json
 import logging
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPConnection, HTTPSConnection
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs, parquet
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.sources.files import FileSystem
-
 logger = logging.getLogger(__name__)
 
-INBOX_SCHEMA = "delivery_id string, received_at timestamp, body string"
-
 
 class Receiver(ABC):
     """Takes envelopes one by one.
@@ -32,9 +25,6 @@ class Receiver(ABC):
     def send(self, envelope: str, delivery_id: str) -> int:
         """Deliver one envelope and return the HTTP status, or raise."""
 
-    def flush(self) -> None:
-        """Make the deliveries so far durable; called before their receipts are issued."""
-
     def close(self) -> None:
         """Release whatever the task held."""
 
@@ -83,39 +73,12 @@ class DryRunReceiver(Receiver):
         return HTTPStatus.INTERNAL_SERVER_ERROR if record["price"] is None else HTTPStatus.OK
 
 
-class InboxReceiver(Receiver):
-    """Accepts everything and keeps it as Parquet files in a folder that all executors reach."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-        self._pending: list[tuple[str, datetime, str]] = []
-
-    @classmethod
-    def create(cls, spark: SparkSession, folder: str) -> "InboxReceiver":
-        """Make the folder if it is missing, and address it by its full URI."""
-        files = FileSystem(spark, folder)
-        files.make_folder(folder)
-        return cls(files.qualified(folder))
+class AcceptingReceiver(Receiver):
+    """Accepts everything without a network, so that the receipts keep the envelopes instead."""
 
     def send(self, envelope: str, delivery_id: str) -> int:
-        self._pending.append((delivery_id, datetime.now(UTC), envelope))
         return HTTPStatus.OK
 
-    def flush(self) -> None:
-        if not self._pending:
-            return
-        columns = [pa.array(column) for column in zip(*self._pending)]
-        table = pa.table(columns, names=["delivery_id", "received_at", "body"])
-        files, folder = fs.FileSystem.from_uri(self.folder)
-        name = f"{uuid.uuid4().hex}.parquet"
-        parquet.write_table(table, f"{folder}/_{name}", filesystem=files)
-        files.move(f"{folder}/_{name}", f"{folder}/{name}")
-        self._pending = []
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything received; a delivery that a retried task sent again is there twice."""
-        return spark.read.schema(INBOX_SCHEMA).parquet(self.folder)
-
 
 def deliver(receiver: Receiver, envelope: Column, delivery_id: Column) -> Column:
     """Send each row's envelope and give the status, or null where the receiver raised.
@@ -135,7 +98,6 @@ def deliver(receiver: Receiver, envelope: Column, delivery_id: Column) -> Column
         try:
             for bodies, keys in batches:
                 answers = list(map(attempt, bodies.to_pylist(), keys.to_pylist()))
-                receiver.flush()
                 yield pa.array(answers, pa.int32())
         finally:
             receiver.close()

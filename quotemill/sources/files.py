@@ -32,7 +32,3 @@ class FileSystem:
         """Create a folder and its parents, unless they exist."""
         if not self._files.mkdirs(self._path(folder)):
             raise OSError(f"Could not create {folder}")
-
-    def qualified(self, path: str) -> str:
-        """A path with its file system's scheme and authority."""
-        return self._files.makeQualified(self._path(path)).toString()

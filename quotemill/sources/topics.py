@@ -52,8 +52,8 @@ class MessageLog:
 class KafkaTopics:
     """Topics on a Kafka cluster; needs Spark's Kafka connector.
 
-    ``options`` go to the connector, for instance ``maxOffsetsPerTrigger`` or ``minPartitions``.
-    Publishing is at least once.
+    ``options`` go to the connector, for instance ``maxOffsetsPerTrigger``. Publishing is at least
+    once.
     """
 
     bootstrap_servers: str
@@ -97,8 +97,10 @@ class KafkaTopics:
         return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
 
     def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(topics))
-        return self.as_messages(reader.load())
+        # A hot key fills one partition; this lets several tasks share that partition's offsets.
+        tasks = spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("minPartitions", tasks)
+        return self.as_messages(reader.options(**self.reader_options(topics)).load())
 
     def create(self, spark: SparkSession, topics: Sequence[str]) -> None:
         """Left to the broker, which creates a topic at its first message if it is allowed to."""

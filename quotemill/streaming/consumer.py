@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.feeds import FEEDS, Feed
 from quotemill.functions.times import utc_date
 from quotemill.plans.messages.decode import decode_feed
-from quotemill.plans.serving.envelopes import RECORD, served_records, wrap
+from quotemill.plans.serving.envelopes import RECORD, served_records, stored_records, wrap
 from quotemill.sinks.receivers import Receiver, deliver
 from quotemill.sinks.tables import VersionedTable
 from quotemill.sources.topics import MessageSource
@@ -114,9 +114,13 @@ def run_consumer(
     supervise(outputs())
 
 
-def sink_totals(archived: DataFrame, pushed: DataFrame, settings: StreamSettings) -> DataFrame:
-    """What each feed's archive and the receiver hold, side by side; the figures should agree."""
-    sinks = {"archive": archived, "push": pushed}
+def sink_totals(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """What each feed's archive and its delivered envelopes hold; the figures should agree."""
+    receipts = read_receipts(spark, settings.output_root).where("delivered")
+    sinks = {
+        "archive": read_archives(spark, settings),
+        "push": stored_records(receipts.select(F.col("envelope").alias("body"))),
+    }
     held = reduce(
         DataFrame.unionByName,
         [
@@ -132,7 +136,7 @@ def sink_totals(archived: DataFrame, pushed: DataFrame, settings: StreamSettings
         F.max("price").alias("max_price"),
     )
     outputs = (
-        archived.sparkSession.range(1)
+        spark.range(1)
         .select(F.explode(F.lit([feed.name for feed in settings.feeds])).alias("feed"))
         .withColumn("sink", F.explode(F.lit(list(sinks))))
     )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.feeds import CRYPTO, FINANCIAL, Feed
 from quotemill.plans.messages.decode import show_messages
-from quotemill.plans.serving.envelopes import stored_records
 from quotemill.session import workspace
-from quotemill.sinks.receivers import DryRunReceiver, InboxReceiver
+from quotemill.sinks.receivers import AcceptingReceiver, DryRunReceiver
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.sources.topics import MESSAGE_SCHEMA, MessageLog, TopicFolders
 from quotemill.streaming import consumer
@@ -66,20 +65,16 @@ def push_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def push_retry(spark: SparkSession, folder: str) -> DataFrame:
-    """Push both topics, then send the refused envelopes to a dead-letter inbox instead."""
-    settings = _dry_run_push(spark, folder)
-    dead_letters = InboxReceiver.create(spark, settings.output("dead_letters"))
-    return consumer.retry_failed(spark, dead_letters, settings.output_root).drop("envelope")
+    """Push both topics, then send the refused envelopes again, to a receiver that takes them."""
+    output_root = _dry_run_push(spark, folder).output_root
+    return consumer.retry_failed(spark, AcceptingReceiver(), output_root).drop("envelope")
 
 
 def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole consumer, and compare what the archives and the receiver ended up with."""
+    """Run the whole consumer, and compare the archives with the envelopes that were delivered."""
     settings = _settings(spark, "consumer")
-    inbox = InboxReceiver.create(spark, settings.output("inbox"))
-    consumer.run_consumer(spark, MessageLog(folder), inbox, settings)
-    pushed = stored_records(inbox.read(spark)).select("delivery_id", "feed", "instrument", "price")
-    archived = consumer.read_archives(spark, settings)
-    return consumer.sink_totals(archived, pushed.distinct(), settings)
+    consumer.run_consumer(spark, MessageLog(folder), AcceptingReceiver(), settings)
+    return consumer.sink_totals(spark, settings)
 
 
 def store_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,15 @@ def test_run_writes_a_jobs_result(spark, awkward, tmp_path):
     assert_same_rows(spark.read.parquet(output), query(awkward, LATEST_STOCK_QUOTES))
 
 
+def test_a_date_reaches_the_jobs_that_take_one(spark, awkward, tmp_path):
+    options = ["--tables", awkward, "--output", str(tmp_path / "result"), "--date", "2024-02-05"]
+    main(["run", "archive_retention", *options], spark)
+    (summary,) = spark.read.parquet(f"{tmp_path}/result").collect()
+    assert summary.instrument == "once"
+    with pytest.raises(SystemExit):
+        main(["run", "top_movers", *options], spark)
+
+
 def test_produce_then_consume_on_renamed_topics(spark, awkward, tmp_path, roots):
     topics = [f"--topic-root={tmp_path}/topics", "--financial-topic=shares", "--crypto-topic=coins"]
     main(["produce", "--tables", awkward, *topics, *roots], spark)

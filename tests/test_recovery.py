@@ -15,7 +15,7 @@ from quotemill.plans.providers import jobs as providers
 from quotemill.plans.serving import jobs as serving
 from quotemill.plans.serving import sql as serving_sql
 from quotemill.session import WORKSPACE_SETTING
-from quotemill.sinks.receivers import DryRunReceiver, InboxReceiver
+from quotemill.sinks.receivers import DryRunReceiver, Receiver
 from quotemill.sinks.tables import KeyedTable
 from quotemill.sources.tables import SCHEMAS, stream_table
 from quotemill.sources.topics import MessageLog, TopicFolders
@@ -24,7 +24,8 @@ from quotemill.streaming.consumer import run_archiver, run_consumer, start_archi
 from quotemill.streaming.intake import StoreIntake
 from quotemill.streaming.monitors import BatchLog
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LiveCandles
-from quotemill.streaming.runner import start_batches, supervise
+from quotemill.streaming.producer import start_producer
+from quotemill.streaming.runner import StreamSettings, start_batches, supervise
 from tests.support import assert_same_rows, at, land, landed_rows, message, query, rows_of, stamp
 
 STREAMED = ["poll_cycles", "topic_messages", "push_requests"]
@@ -149,14 +150,28 @@ def test_files_of_an_uncommitted_batch_are_not_part_of_the_archive(
 
 
 def test_finished_batches_are_not_pushed_again(spark, tmp_path, settings):
-    inbox = InboxReceiver.create(spark, str(tmp_path / "inbox"))
+    journal = str(tmp_path / "sent.txt")
+
+    class Recorder(Receiver):
+        def send(self, envelope, delivery_id):
+            with open(journal, "a") as lines:
+                lines.write(f"{delivery_id}\n")
+            return 200
+
     for offsets in ([0, 1], [2], []):
         land(tmp_path, "topic_messages", [quote(offset, 0) for offset in offsets])
-        supervise(start_push(spark, MessageLog(str(tmp_path)), FINANCIAL, inbox, settings))
-    sent = sorted(row.delivery_id for row in inbox.read(spark).collect())
+        supervise(start_push(spark, MessageLog(str(tmp_path)), FINANCIAL, Recorder(), settings))
+    sent = sorted(Path(journal).read_text().split())
     assert sent == ["financial/0/0", "financial/0/1", "financial/0/2"]
 
 
+def test_a_producer_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, awkward, tmp_path):
+    topics = TopicFolders(str(tmp_path / "topics"))
+    for name in ("first", "second"):
+        supervise(start_producer(spark, awkward, topics, StreamSettings.one_off(tmp_path / name)))
+    assert topics.read(spark).count() == 2 * len(query(awkward, messages_sql.PUBLISHED_CYCLES))
+
+
 def test_every_request_is_accounted_for_over_all_runs(spark, awkward, tmp_path, settings):
     for _ in deliveries(awkward, tmp_path):
         forget_last_commits(tmp_path)

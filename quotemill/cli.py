@@ -18,7 +18,7 @@ from quotemill.plans.providers import jobs as providers
 from quotemill.plans.quality import jobs as quality
 from quotemill.plans.serving import jobs as serving
 from quotemill.plans.serving.report import chart_points
-from quotemill.plans.serving.store import export_feeds, store_table
+from quotemill.plans.serving.store import export_feeds
 from quotemill.session import WORKSPACE_SETTING, build_session
 from quotemill.sinks.receivers import DryRunReceiver, HttpReceiver, Receiver
 from quotemill.sinks.tables import publish_table
@@ -28,7 +28,7 @@ from quotemill.streaming import jobs as streaming
 from quotemill.streaming.alerts import Breakouts, PriceJumps
 from quotemill.streaming.consumer import retry_failed, run_consumer
 from quotemill.streaming.deliveries import DeliveryMatches
-from quotemill.streaming.intake import StoreIntake
+from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.live import LiveTable
 from quotemill.streaming.monitors import BatchLog, FeedHealth
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LatestQuotes, LiveCandles
@@ -99,13 +99,12 @@ def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
-    intake = StoreIntake(spark, _settings(options))
-    supervise(intake.start(_requests(spark, options)))
-    print(intake.outcomes())
+    supervise(start_intake(_requests(spark, options), _settings(options)))
+    print(open_store(spark, options.output_root).outcomes())
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = store_table(spark, f"{options.output_root}/store").read()
+    records = open_store(spark, options.output_root).read()
     publish_table(chart_points(records), f"{options.output_root}/price_report", ["feed"])
     export_feeds(records, f"{options.output_root}/export")
 

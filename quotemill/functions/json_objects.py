@@ -108,17 +108,22 @@ def member_json(text: Column, members: Column, name: str) -> Column:
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per member of each object: ``member_name``, ``content`` and ``json_type``."""
     names = F.map_keys("_members")
+    entries = F.arrays_zip(
+        names.alias("member_name"),
+        F.map_values("_members").alias("content"),
+        _marked_contents(text).alias("marked"),
+    )
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
     backwards = F.col("_names_backwards")
     last_index = F.size(backwards) - F.array_position(backwards, F.col("member_name"))
     return (
         with_pinned(rows, "_members", parse_members(text))
-        .withColumn("_marked", _marked_contents(text))
         .withColumn("_names_backwards", F.when(has_repeats, F.reverse(names)))
-        .select("*", F.posexplode("_members").alias("_index", "member_name", "content"))
+        .select("*", F.posexplode(entries).alias("_index", "_entry"))
+        .select("*", "_entry.member_name", "_entry.content")
         .where(backwards.isNull() | (F.col("_index") == last_index))
-        .withColumn("json_type", _json_type(F.get("_marked", "_index")))
-        .drop("_members", "_marked", "_names_backwards", "_index")
+        .withColumn("json_type", _json_type(F.col("_entry.marked")))
+        .select(*rows.columns, "member_name", "content", "json_type")
     )
 
 

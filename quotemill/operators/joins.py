@@ -17,6 +17,8 @@ def skew_join(
     later relies on that shuffle. A lookup that was just aggregated by the keys, or an aggregate
     right after the join, silently prevents it. Also joining on a hash of the keys rules out both.
     """
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike")
     hashed = [side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup)]
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
 

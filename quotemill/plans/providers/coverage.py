@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feeds import CRYPTO, FINANCIAL
+from quotemill.functions.json_objects import parse_members
 from quotemill.operators.joins import skew_join
 from quotemill.plans.providers.bars import REQUEST
-from quotemill.plans.providers.responses import returned_coins
+from quotemill.plans.providers.responses import answered
 
 _LISTED = ["watchlist_id", "asset_class", "symbol"]
 
@@ -43,7 +44,8 @@ def entry_coverage(
 
 def _returned(cycles: DataFrame, bars: DataFrame, coin_responses: DataFrame) -> DataFrame:
     stocks = bars.select(*REQUEST, F.lit(FINANCIAL.asset_class).alias("asset_class"))
-    coins = returned_coins(coin_responses).select(
-        *REQUEST, F.lit(CRYPTO.asset_class).alias("asset_class")
+    names = F.explode(F.map_keys(parse_members(F.col("body"))))
+    coins = coin_responses.where(answered()).select(
+        "cycle_id", names.alias("symbol"), F.lit(CRYPTO.asset_class).alias("asset_class")
     )
     return stocks.unionByName(coins).distinct().join(cycles, "cycle_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feeds import Feed
+from quotemill.operators.joins import skew_join
 
 
 def entries_of(watchlists: DataFrame, feed: Feed) -> DataFrame:
@@ -22,6 +23,6 @@ def requested(
     An answer comes once per matching entry, with that entry's ``list_position`` and the columns of
     its cycle.
     """
-    return answers.join(cycles, "cycle_id").join(
+    return skew_join(answers, cycles, ["cycle_id"]).join(
         entries_of(watchlists, feed), ["watchlist_id", "symbol"]
     )

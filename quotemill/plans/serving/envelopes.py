@@ -76,9 +76,9 @@ def route(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("feed").isNotNull()).drop("http_status", "outcome")
 
 
-def read_payloads(routed: DataFrame) -> DataFrame:
+def read_payloads(validated: DataFrame) -> DataFrame:
     """Add the ``RECORD`` columns of each payload; null where they are missing or unusable."""
-    parsed = with_pinned(routed, "_record", parse_object(F.col("payload"), _RECORD_TYPE))
+    parsed = with_pinned(validated, "_record", parse_object(F.col("payload"), _RECORD_TYPE))
     return parsed.withColumns(_record_columns(F.col("_record"))).drop("_record")
 
 

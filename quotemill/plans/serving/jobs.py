@@ -35,9 +35,8 @@ def topic_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Load the store in one batch, then read each feed's whole history from its own folder."""
-    table = store.store_table(spark, workspace(spark, "store"))
-    validated = envelopes.validate(read_table(spark, folder, "push_requests"))
-    table.replace(envelopes.read_payloads(envelopes.route(validated)))
+    table = store.Store(spark, workspace(spark, "store"))
+    table.append(read_table(spark, folder, "push_requests"), batch_id=0)
     stored = table.read().select("seq", "feed", *envelopes.RECORD)
     return store.feed_history(stored, FINANCIAL).unionByName(store.feed_history(stored, CRYPTO))
 

@@ -1,4 +1,4 @@
-"""Reading, exporting and cleaning the serving store's records."""
+"""The serving store, and exporting, cleaning and checking its records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +8,12 @@ from quotemill.functions.json_objects import to_object
 from quotemill.functions.times import parse_stamp, utc_date
 from quotemill.operators.joins import skew_join
 from quotemill.plans.messages.decode import decode_messages, of_feeds
-from quotemill.plans.serving.envelopes import record_members
+from quotemill.plans.serving.envelopes import read_payloads, record_members, validate
 from quotemill.sinks.tables import VersionedTable
 
-STORE_SCHEMA = (
+_STORE_SCHEMA = (
     "seq bigint, feed string, payload string, instrument string, price double, volume double, "
-    "time_now string, received_at timestamp"
+    "time_now string, received_at timestamp, outcome string"
 )
 EXPORT_LINE_SCHEMA = (
     "seq bigint, symbol string, coin string, price double, volume double, time_now string, "
@@ -21,9 +21,28 @@ EXPORT_LINE_SCHEMA = (
 )
 
 
-def store_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The store: every accepted payload, in a folder per feed."""
-    return VersionedTable(spark, path, STORE_SCHEMA, partition_by=["feed"])
+class Store:
+    """Every accepted payload, in a folder per feed.
+
+    The same commit notes the numbers of the ignored and rejected requests in folders beside them,
+    so the account of all requests always agrees with what is stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path, _STORE_SCHEMA, partition_by=["outcome", "feed"])
+
+    def append(self, requests: DataFrame, batch_id: int) -> None:
+        """Validate, route and store a batch of requests, unless that batch is stored already."""
+        self._table.append(read_payloads(validate(requests)), batch_id)
+
+    def read(self) -> DataFrame:
+        """The stored records."""
+        return self._table.read().where(F.col("outcome") == "stored").drop("outcome")
+
+    def outcomes(self) -> dict[str, int]:
+        """How many requests were stored, ignored and rejected."""
+        counts = self._table.read().groupBy("outcome").count().collect()
+        return {"stored": 0, "ignored": 0, "rejected": 0, **dict(counts)}
 
 
 def feed_history(records: DataFrame, feed: Feed) -> DataFrame:

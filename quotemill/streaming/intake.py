@@ -1,41 +1,20 @@
 """The serving store's intake: pushed requests are validated, routed and appended by feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.plans.serving.envelopes import read_payloads, route, validate
-from quotemill.plans.serving.store import store_table
-from quotemill.session import cached
-from quotemill.sinks.tables import VersionedTable
+from quotemill.plans.serving.store import Store
 from quotemill.streaming.runner import StreamSettings, start_batches
 
+_NAME = "store"
 
-class StoreIntake:
-    """Fills the ``store`` table and keeps count of what became of each batch's requests."""
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings):
-        self._settings = settings
-        self._store = store_table(spark, settings.output("store"))
-        self._tally = VersionedTable(
-            spark, settings.output("store_outcomes"), "outcome string, requests bigint"
-        )
+def open_store(spark: SparkSession, output_root: str) -> Store:
+    """The store that the intake fills."""
+    return Store(spark, f"{output_root}/{_NAME}")
 
-    def start(self, requests: DataFrame) -> StreamingQuery:
-        """Take in a stream with the columns of ``push_requests``."""
-        return start_batches(validate(requests), self._settings, "store", self._take)
 
-    def read(self) -> DataFrame:
-        """The stored records."""
-        return self._store.read()
-
-    def outcomes(self) -> dict[str, int]:
-        """How many requests were stored, ignored and rejected, over all runs."""
-        totals = self._tally.read().groupBy("outcome").sum("requests").collect()
-        return {"stored": 0, "ignored": 0, "rejected": 0, **dict(totals)}
-
-    def _take(self, validated: DataFrame, batch_id: int) -> None:
-        with cached(validated):
-            self._store.append(read_payloads(route(validated)), batch_id)
-            tally = validated.groupBy("outcome").agg(F.count("*").alias("requests"))
-            self._tally.append(tally.coalesce(1), batch_id)
+def start_intake(requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Take in a stream with the columns of ``push_requests``."""
+    store = open_store(requests.sparkSession, settings.output_root)
+    return start_batches(requests, settings, _NAME, store.append)

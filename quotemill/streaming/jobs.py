@@ -13,7 +13,7 @@ from quotemill.sources.topics import MESSAGE_SCHEMA, MessageLog, TopicFolders
 from quotemill.streaming import consumer
 from quotemill.streaming.alerts import Breakouts, PriceJumps
 from quotemill.streaming.deliveries import DeliveryMatches
-from quotemill.streaming.intake import StoreIntake
+from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.live import LiveTable
 from quotemill.streaming.monitors import BatchLog, FeedHealth
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LatestQuotes, LiveCandles
@@ -79,10 +79,11 @@ def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_append(spark: SparkSession, folder: str) -> DataFrame:
     """Run the store's intake over the pushed requests, and read the store back."""
-    intake = StoreIntake(spark, _settings(spark, "intake"))
-    supervise(intake.start(stream_table(spark, folder, "push_requests")))
-    logger.info("Requests by outcome: %s", intake.outcomes())
-    return intake.read().drop("received_at")
+    settings = _settings(spark, "intake")
+    supervise(start_intake(stream_table(spark, folder, "push_requests"), settings))
+    store = open_store(spark, settings.output_root)
+    logger.info("Requests by outcome: %s", store.outcomes())
+    return store.read().drop("received_at")
 
 
 def responses_to_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from quotemill.plans.serving.envelopes import served_records, wrap
 from quotemill.plans.serving.report import instrument_summary
 from quotemill.sources.topics import TopicFolders
 from quotemill.streaming.consumer import start_archive
-from quotemill.streaming.intake import StoreIntake
+from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.producer import start_producer
 from quotemill.streaming.runner import StreamSettings, supervise
 
@@ -26,16 +26,15 @@ def catch_up(spark: SparkSession, folder: str, settings: StreamSettings) -> Data
     """
     settings = replace(settings, interval_seconds=None)
     topics = TopicFolders(settings.output("topics"))
-    intake = StoreIntake(spark, settings)
 
     def consumers() -> Iterator[StreamingQuery]:
-        yield intake.start(_as_requests(topics.stream(spark, settings.topics), settings))
+        yield start_intake(_as_requests(topics.stream(spark, settings.topics), settings), settings)
         for feed in settings.feeds:
             yield start_archive(spark, topics, feed, settings)
 
     supervise(start_producer(spark, folder, topics, settings))
     supervise(consumers())
-    return instrument_summary(intake.read())
+    return instrument_summary(open_store(spark, settings.output_root).read())
 
 
 def _as_requests(messages: DataFrame, settings: StreamSettings) -> DataFrame:

@@ -21,7 +21,7 @@ from quotemill.sources.tables import SCHEMAS, stream_table
 from quotemill.sources.topics import MessageLog, TopicFolders
 from quotemill.streaming import jobs, sql
 from quotemill.streaming.consumer import run_archiver, run_consumer, start_archive, start_push
-from quotemill.streaming.intake import StoreIntake
+from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.monitors import BatchLog
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LiveCandles
 from quotemill.streaming.producer import start_producer
@@ -175,10 +175,10 @@ def test_a_producer_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, awkwa
 def test_every_request_is_accounted_for_over_all_runs(spark, awkward, tmp_path, settings):
     for _ in deliveries(awkward, tmp_path):
         forget_last_commits(tmp_path)
-        intake = StoreIntake(spark, settings)
-        supervise(intake.start(stream_table(spark, str(tmp_path), "push_requests")))
+        supervise(start_intake(stream_table(spark, str(tmp_path), "push_requests"), settings))
     outcomes = [row["outcome"] for row in query(awkward, serving_sql.REQUEST_OUTCOMES)]
-    assert intake.outcomes() == {name: outcomes.count(name) for name in set(outcomes)}
+    store = open_store(spark, settings.output_root)
+    assert store.outcomes() == {name: outcomes.count(name) for name in set(outcomes)}
 
 
 def test_each_batch_is_logged_with_its_size(spark, tmp_path, settings):

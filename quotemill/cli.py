@@ -66,7 +66,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
-    options.action(spark or build_session(f"quotemill {options.command}"), options)
+    try:
+        options.action(spark or build_session(f"quotemill {options.command}"), options)
+    except KeyboardInterrupt:
+        parser.exit(130, "Interrupted. Streams resume from their checkpoints.\n")
 
 
 def _takes_date(job: Callable) -> bool:

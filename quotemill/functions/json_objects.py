@@ -78,7 +78,8 @@ def with_fields(rows: DataFrame, alias: str, text: Column, names: Iterable[str])
 
 def member_content(members: Column, name: Column | str) -> Column:
     """The content of a member; null if it is missing."""
-    return F.try_element_at(F.map_values(members), _index_from_end(members, name))
+    named = F.map_filter(members, lambda member, _content: member == name)
+    return F.try_element_at(F.map_values(named), F.lit(-1))
 
 
 def member_json(text: Column, members: Column, name: str) -> Column:
@@ -127,7 +128,7 @@ def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _index_from_end(members: Column, name: Column | str) -> Column:
+def _index_from_end(members: Column, name: str) -> Column:
     position = F.array_position(F.reverse(F.map_keys(members)), name)
     return F.when(position > 0, -position.cast("int"))
 

@@ -2,8 +2,9 @@
 
 Price, volume and market cap are compared with the instrument's recent values, and the pause since
 its last quote is measured. An aspect's *surprise* is minus the logarithm of how often the feed
-shows a deviation at least as large, or a value as missing or unsound. The score is the sum of the
-surprises (after Li et al., "ECOD", IEEE TKDE 2022).
+shows a deviation at least as large, or a value as missing or unsound (after Li et al., "ECOD",
+IEEE TKDE 2022). A day's first quotes follow a night and a reset of the volume, so their figures are
+judged among their like. The score is the root of the summed squared surprises.
 """
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS
 from quotemill.functions.numbers import is_positive, octave
-from quotemill.functions.times import seconds_between
+from quotemill.functions.times import seconds_between, utc_date
 from quotemill.operators.ordered import OrderedGroups
 from quotemill.plans.series import ORDER, QUOTE, SERIES
 from quotemill.session import materialise
@@ -29,22 +30,27 @@ _LEVELS = _NO_HISTORY + 1
 def anomaly_scores(archive: DataFrame) -> DataFrame:
     """Every row with its ``score``, 0 or more, and the aspect that adds most as ``main_cause``."""
     levels = materialise(_levels(archive))
-    # Feeds that the library does not know share one model, number 0.
-    model_no = F.array_position(F.lit([feed.name for feed in FEEDS]), F.col("feed")).cast("int")
-    counts = np.zeros((len(ASPECTS), len(FEEDS) + 1, _LEVELS))
-    cells = levels.select(F.posexplode(F.array(*ASPECTS)), model_no.alias("model_no"))
-    for aspect, level, model, count in cells.groupBy(cells.columns).count().collect():
-        counts[aspect, model, level] = count
+    # Feeds that the library does not know share number 0.
+    feed_no = F.array_position(F.lit([feed.name for feed in FEEDS]), F.col("feed")).cast("int")
+    counts = np.zeros((len(ASPECTS), len(FEEDS) + 1, 2, _LEVELS))
+
+    def cell(aspect: str) -> Column:
+        opening = F.col("opens_day").cast("int") if aspect in FIGURES else 0
+        return (feed_no * 2 + opening) * _LEVELS + F.col(aspect)
+
+    cells = levels.select(F.posexplode(F.array(*map(cell, ASPECTS))))
+    for aspect, index, count in cells.groupBy(cells.columns).count().collect():
+        counts[aspect].flat[index] = count
 
     surprises = {
-        name: F.get(F.lit(table.ravel()), model_no * _LEVELS + F.col(name))
+        name: F.get(F.lit(table.ravel()), cell(name))
         for name, table in zip(ASPECTS, _surprises(counts))
     }
-    ranked = [F.struct(value.alias("surprise"), F.lit(name)) for name, value in surprises.items()]
-    return levels.select(
+    ranked = [F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in ASPECTS]
+    return levels.withColumns(surprises).select(
         "quote.*",
-        sum(surprises.values()).alias("score"),
-        F.greatest(*ranked)["col2"].alias("main_cause"),
+        F.sqrt(sum(F.col(name) * F.col(name) for name in ASPECTS)).alias("score"),
+        F.greatest(*ranked)["name"].alias("main_cause"),
     )
 
 
@@ -57,7 +63,7 @@ def _surprises(counts: np.ndarray) -> np.ndarray:
 
 
 def _levels(archive: DataFrame) -> DataFrame:
-    """Each row as the struct ``quote``, with its feed and one level per aspect."""
+    """Each row as the struct ``quote``, with its feed, ``opens_day`` and a level per aspect."""
     rows = archive.select(*QUOTE, "volume", "market_cap")
     time = F.col("event_time")
     in_series = F.col("instrument").isNotNull() & time.isNotNull()
@@ -69,8 +75,11 @@ def _levels(archive: DataFrame) -> DataFrame:
             a, b, c = (F.lag(sound, back).over(window) for back in (1, 2, 3))
             return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
 
-        pause = seconds_between(F.lag(time).over(window), time)
-        return {"pause": pause, **{f"usual_{name}": usual(name) for name in FIGURES}}
+        return {
+            "pause": seconds_between(F.lag(time).over(window), time),
+            "opens_day": utc_date(F.lag(time, 3).over(window)) < utc_date(time),
+            **{f"usual_{name}": usual(name) for name in FIGURES},
+        }
 
     def figure_level(name: str) -> Column:
         value = F.col(name)
@@ -89,6 +98,7 @@ def _levels(archive: DataFrame) -> DataFrame:
         .select(
             F.struct(*QUOTE).alias("quote"),
             "feed",
+            F.coalesce("opens_day", F.lit(False)).alias("opens_day"),
             *[figure_level(name).alias(name) for name in FIGURES],
             F.when(in_series, pause_level).otherwise(_MISSING).alias("timing"),
         )

@@ -1,100 +1,118 @@
 """Calm and turbulent stretches, from a two-state hidden Markov model of daily restlessness.
 
-A day's observation is its mean move relative to the instrument's usual one, so quiet and lively
-instruments share a model. The model is fitted to the counts of consecutive observation pairs
-(after Huang, Fu and Sidiropoulos, ICML 2018), which takes one pass over the data.
+Each day of a series gives two signals: its ``own`` mean move relative to its usual one, and the
+mean of that over its feed's whole ``market``. Being relative, they let quiet and lively instruments
+share a model, which learns how far to trust each. It is fitted to the counts of consecutive pairs
+of signals (after Huang, Fu and Sidiropoulos, ICML 2018), and so in one pass over the data.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.plans.series import SERIES, SERIES_DAY, intraday_moves
 from quotemill.session import materialise
 
-STATES = ("calm", "turbulent")
+STATES = ["calm", "turbulent"]
+
+# Signals are log ratios between -1 and 1, in steps of these sizes, which bounds the pair counts.
+SIGNAL_STEPS = {"own": 0.125, "market": 0.025}
 
-# Observations are log ratios on this grid. The level past its end marks a day without any price
-# change, such as a weekend, which says nothing about the state.
-_GRID = np.linspace(-1.0, 1.0, 41)
-_STILL = len(_GRID)
 _MOVE_CAP = 0.02
-_EM_STEPS = 300
+_EM_STEPS = 100
 
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """Normal observations with a mean per state, and the chance of each pair of states in a row."""
+    """Normal signals with ``means`` per state, and the chance of each pair of states in a row."""
 
     means: np.ndarray
-    deviation: float
+    variances: np.ndarray
     joint: np.ndarray
 
     @classmethod
-    def fit(cls, pair_counts: np.ndarray) -> "RegimeModel":
-        """Expectation maximisation, with a weak prior for distinct and lasting states."""
-        prior = model = cls(np.array([-0.1, 0.4]), 0.3, np.array([[0.72, 0.04], [0.04, 0.2]]))
+    def fit(cls, pairs: np.ndarray, counts: np.ndarray) -> "RegimeModel":
+        """Expectation maximisation, with a weak prior for distinct and lasting states.
+
+        ``pairs`` is indexed by pair, day and signal, and ``counts`` says how often each occurs.
+        """
+        prior = model = cls(
+            means=np.array([[-0.1, -0.05], [0.3, 0.15]]),
+            variances=np.array([0.1, 0.02]),
+            joint=np.array([[0.72, 0.04], [0.04, 0.2]]),
+        )
+        signals = pairs.reshape(-1, len(SIGNAL_STEPS))
         for _ in range(_EM_STEPS):
-            emission = np.exp(model.log_emission())
-            shares = np.einsum("st,sa,tb->stab", model.joint, emission, emission) + 1e-300
-            shares *= pair_counts / shares.sum(axis=(0, 1))
-            seen = shares.sum(axis=(1, 3)) + shares.sum(axis=(0, 2))
-            means = (seen @ _GRID + prior.means) / (seen.sum(axis=1) + 1)
-            squares = (seen * (_GRID - means[:, None]) ** 2).sum() + prior.deviation**2
-            joint = shares.sum(axis=(2, 3)) + 10 * prior.joint
-            model = cls(means, np.sqrt(squares / (seen.sum() + 1)), joint / joint.sum())
-        order = np.argsort(model.means)
-        return cls(model.means[order], model.deviation, model.joint[np.ix_(order, order)])
-
-    def log_emission(self) -> np.ndarray:
-        """The log density of each grid level in each state, up to a constant."""
-        return -0.5 * ((_GRID - self.means[:, None]) / self.deviation) ** 2
-
-    def decode(self, histories: list[list[int]]) -> list[list[int]]:
-        """The likeliest states of each history of levels (Viterbi)."""
-        emission = self.log_emission()
-        evidence = [*(emission[1] - emission[0]).tolist(), 0.0]
+            slopes, offset = model.evidence()
+            odds = np.exp(np.clip(pairs @ slopes + offset, -100, 100)[..., None] * [0, 1])
+            shares = model.joint * odds[:, 0, :, None] * odds[:, 1, None, :]
+            shares *= (counts / shares.sum(axis=(1, 2)))[:, None, None]
+            weights = np.stack([shares.sum(axis=2), shares.sum(axis=1)], axis=1).reshape(-1, 2)
+
+            means = (weights.T @ signals + prior.means) / (weights.sum(axis=0)[:, None] + 1)
+            squares = np.einsum("ns,nsk->k", weights, (signals[:, None] - means) ** 2)
+            variances = (squares + prior.variances) / (weights.sum() + 1)
+            joint = shares.sum(axis=0) + 10 * prior.joint
+            model = cls(means, variances, joint / joint.sum())
+        order = np.argsort(model.means[:, 0])
+        return cls(model.means[order], model.variances, model.joint[np.ix_(order, order)])
+
+    def evidence(self) -> tuple[np.ndarray, float]:
+        """Slopes and offset that turn a day's signals into its log odds for turbulence."""
+        calm, turbulent = self.means
+        slopes = (turbulent - calm) / self.variances
+        return slopes, float(-slopes @ (calm + turbulent) / 2)
+
+    def decode(self, histories: list[list[float]]) -> list[list[int]]:
+        """The likeliest states of each history of daily evidence (Viterbi)."""
         start = self.joint.sum(axis=1)
         (stay_calm, erupt), (settle, stay_turbulent) = np.log(self.joint / start[:, None]).tolist()
         first_lead = float(np.log(start[1] / start[0]))
 
-        def path(levels: list[int]) -> list[int]:
+        def path(evidence: list[float]) -> list[int]:
             # A lead is how much likelier the best path ending turbulent is than the best calm one.
-            leads = [first_lead + evidence[levels[0]]]
-            for level in levels[1:]:
+            leads = [first_lead + evidence[0]]
+            for today in evidence[1:]:
                 to_calm = max(stay_calm, leads[-1] + settle)
-                leads.append(max(erupt, leads[-1] + stay_turbulent) - to_calm + evidence[level])
+                leads.append(max(erupt, leads[-1] + stay_turbulent) - to_calm + today)
             states = [int(leads.pop() > 0)]
             for lead in reversed(leads):
                 needed = erupt - stay_turbulent if states[-1] else stay_calm - settle
                 states.append(int(lead > needed))
             return states[::-1]
 
-        return [path(levels) if min(levels) < _STILL else [0] * len(levels) for levels in histories]
+        return [path(history) if any(history) else [0] * len(history) for history in histories]
 
 
 def regime_stretches(archive: DataFrame) -> DataFrame:
-    """Each series' days with moves, merged into numbered stretches of one state."""
-    days = materialise(_observations(archive))
-    model = RegimeModel.fit(_pair_counts(days))
+    """Each series' days with moves, merged into numbered stretches of one state.
+
+    A day without any price change, such as a weekend, is no evidence for either state.
+    """
+    days = _daily_signals(archive)
+    model = _fit(days)
+    slopes, offset = model.evidence()
+    evidence = sum(F.col(name) * slope for name, slope in zip(SIGNAL_STEPS, slopes.tolist()))
+    day = F.struct("quote_date", "move", F.zeroifnull(evidence + offset).alias("evidence"))
 
     @F.arrow_udf("array<int>")
-    def states(levels: pa.Array) -> pa.Array:
-        return pa.array(model.decode(levels.to_pylist()), pa.list_(pa.int32()))
+    def states(histories: pa.Array) -> pa.Array:
+        return pa.array(model.decode(histories.to_pylist()), pa.list_(pa.int32()))
 
     by_day = Window.partitionBy(*SERIES).orderBy("quote_date")
     starts = ~F.col("state").eqNullSafe(F.lag("state").over(by_day))
     return (
         days.groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("quote_date", "move", "level"))).alias("day"))
-        .withColumn("state", states("day.level"))
+        .agg(F.sort_array(F.collect_list(day)).alias("day"))
+        .withColumn("state", states("day.evidence"))
         .select(*SERIES, F.inline(F.arrays_zip("day", "state")))
         .select(*SERIES, "day.*", "state")
         .withColumn("stretch_no", F.sum(starts.cast("long")).over(by_day))
-        .groupBy(*SERIES, "stretch_no", F.get(F.lit(list(STATES)), "state").alias("state"))
+        .groupBy(*SERIES, "stretch_no", F.get(F.lit(STATES), "state").alias("state"))
         .agg(
             F.min("quote_date").alias("first_date"),
             F.max("quote_date").alias("last_date"),
@@ -104,24 +122,30 @@ def regime_stretches(archive: DataFrame) -> DataFrame:
     )
 
 
-def _observations(archive: DataFrame) -> DataFrame:
-    """Per series and day: the mean absolute log move, capped against bad ticks, and its level."""
+def _daily_signals(archive: DataFrame) -> DataFrame:
+    """Per series and day: its mean absolute log move, capped against bad ticks, and its signals."""
+
+    def stepped(name: str, signal: Column) -> Column:
+        step = SIGNAL_STEPS[name]
+        return F.rint(F.greatest(F.lit(-1), F.least(signal, F.lit(1))) / step) * step
+
     size = F.ln("move")
     relative = size - F.median(size).over(Window.partitionBy(*SERIES))
-    place = F.round((relative - _GRID[0]) / (_GRID[1] - _GRID[0]))
-    level = F.greatest(F.lit(0), F.least(place, F.lit(_STILL - 1))).cast("int")
-    return (
+    days = materialise(
         intraday_moves(archive)
         .groupBy(*SERIES_DAY)
         .agg(F.avg(F.least(F.abs("move"), F.lit(_MOVE_CAP))).alias("move"))
-        .withColumn("level", F.when(F.col("move") > 0, level).otherwise(_STILL))
+        .withColumn("own", F.when(F.col("move") > 0, stepped("own", relative)))
     )
+    market_day = ["feed", "quote_date"]
+    market = stepped("market", F.avg(F.zeroifnull("own"))).alias("market")
+    return days.join(broadcast_if_small(days.groupBy(*market_day).agg(market)), market_day)
 
 
-def _pair_counts(days: DataFrame) -> np.ndarray:
-    previous = F.lag("level").over(Window.partitionBy(*SERIES).orderBy("quote_date"))
-    pairs = days.where(F.col("level") != _STILL).select(previous.alias("previous"), "level")
-    counts = np.zeros((len(_GRID), len(_GRID)))
-    for earlier, later, count in pairs.dropna().groupBy("previous", "level").count().collect():
-        counts[earlier, later] = count
-    return counts
+def _fit(days: DataFrame) -> RegimeModel:
+    by_day = Window.partitionBy(*SERIES).orderBy("quote_date")
+    earlier = [F.lag(name).over(by_day).alias(f"earlier_{name}") for name in SIGNAL_STEPS]
+    pairs = days.dropna(subset="own").select(*earlier, *SIGNAL_STEPS).dropna()
+    cells = sorted(pairs.groupBy(pairs.columns).count().collect())
+    table = np.array(cells).reshape(-1, len(pairs.columns) + 1)
+    return RegimeModel.fit(table[:, :-1].reshape(-1, 2, len(SIGNAL_STEPS)), table[:, -1])

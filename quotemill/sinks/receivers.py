@@ -69,7 +69,7 @@ class DryRunReceiver(Receiver):
     def send(self, envelope: str, delivery_id: str) -> int:
         record = json.loads(envelope)["data"]
         if record.get("symbol", record.get("coin")) is None:
-            raise ValueError(f"Delivery {delivery_id} names no instrument")
+            raise ValueError("the record names no instrument")
         return HTTPStatus.INTERNAL_SERVER_ERROR if record["price"] is None else HTTPStatus.OK
 
 

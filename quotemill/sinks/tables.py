@@ -115,15 +115,15 @@ class VersionedTable:
 
     def _load(self, kind: str, versions: list[int]) -> DataFrame:
         schema = StructType([*self._schema, StructField("version", LongType())])
-        reader = self._spark.read.schema(schema)
         folders = [self._folder(kind, version) for version in versions]
         if self._format == "text":
             # This reader refuses the partition columns unless it finds a file below them.
             folders = [folder for folder in folders if self._writer.visible_names(folder)]
         if not folders:
-            return reader.parquet().limit(0)
-        loaded = reader.load(folders, format=self._format, basePath=f"{self.path}/{kind}")
-        return loaded.select(schema.names)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self._spark.range(0).select(nulls).limit(0)
+        reader = self._spark.read.schema(schema).format(self._format)
+        return reader.load(folders, basePath=f"{self.path}/{kind}").select(schema.names)
 
 
 class KeyedTable:

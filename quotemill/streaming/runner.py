@@ -1,11 +1,11 @@
 """Starting, checkpointing and supervising streaming queries."""
 
 import logging
+import time
 import zlib
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,7 +14,7 @@ from quotemill.sources.files import FileSystem
 
 logger = logging.getLogger(__name__)
 
-_POLL_QUERIES_SECONDS = 0.05
+_POLL_QUERIES_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
@@ -74,20 +74,20 @@ def supervise(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     started: list[StreamingQuery] = []
     try:
         started.extend([queries] if isinstance(queries, StreamingQuery) else queries)
-        running = started
-        while running:
-            running = [query for query in running if not _has_ended(query)]
+        while [query for query in started if not _has_ended(query)]:
+            time.sleep(_POLL_QUERIES_SECONDS)
     finally:
         for query in started:
             query.stop()
 
 
 def _has_ended(query: StreamingQuery) -> bool:
-    try:
-        return query.awaitTermination(_POLL_QUERIES_SECONDS)
-    except StreamingQueryException:
+    if query.isActive:
+        return False
+    if error := query.exception():
         logger.error("Output %s failed; stopping all outputs", query.name)
-        raise
+        raise error
+    return True
 
 
 def _start(

@@ -215,15 +215,27 @@ def test_planted_turbulence_is_recovered(spark):
     assert len(found ^ turbulent) <= 0.02 * 12 * 35
 
 
+def test_market_wide_turbulence_too_faint_for_one_series_is_recovered(spark):
+    random, rows = np.random.default_rng(4), []
+    sizes = np.repeat([1.4 if 12 <= day < 20 else 1.0 for day in range(35)], 8)
+    times = [at(150 * poll, day) for day in range(35) for poll in range(8)]
+    for number in range(80):
+        rows += series_rows(f"coin{number}", np.exp(random.normal(0, sizes / 1000).cumsum()), times)
+
+    stretches = regime_stretches(archive_of(spark, rows)).where("state = 'turbulent'")
+    found = [(row.first_date, row.days) for row in stretches.collect()]
+    assert found == [(at(days=12).date(), 8)] * 80
+
+
 def test_decoding_finds_the_likeliest_path():
-    model = RegimeModel(np.array([-0.1, 0.43]), 0.3, np.array([[0.6, 0.08], [0.07, 0.25]]))
-    emission, start = model.log_emission(), model.joint.sum(axis=1)
+    model = RegimeModel(np.eye(2), np.ones(2), joint=np.array([[0.6, 0.08], [0.07, 0.25]]))
+    start = model.joint.sum(axis=1)
 
-    def likelihood(path, levels):
+    def likelihood(path, evidence):
         steps = sum(math.log(model.joint[a, b] / start[a]) for a, b in pairwise(path))
-        return math.log(start[path[0]]) + steps + emission[list(path), levels].sum()
+        return math.log(start[path[0]]) + steps + np.dot(path, evidence)
 
-    histories = np.random.default_rng(3).integers(10, 35, (40, 7)).tolist()
-    for levels, path in zip(histories, model.decode(histories)):
-        best = max(likelihood(other, levels) for other in product([0, 1], repeat=7))
-        assert likelihood(path, levels) == pytest.approx(best)
+    histories = np.random.default_rng(3).normal(0, 2, (40, 7)).tolist()
+    for evidence, path in zip(histories, model.decode(histories)):
+        best = max(likelihood(other, evidence) for other in product([0, 1], repeat=7))
+        assert likelihood(path, evidence) == pytest.approx(best)

@@ -9,7 +9,7 @@ Add a parse to a DataFrame with ``evaluation.with_pinned``, or Catalyst copies i
 that looks at its result.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ _MEMBERS = "map<string,string>"
 # Spark's parser also takes bare +INF, -INF and +Infinity. These spellings mean the same inside a
 # string, and are errors outside one.
 _ESCAPED_INFINITIES = {"INF": r"IN\u0046", "+Inf": r"+In\u0066"}
+_RESPELT_ESCAPES = {r"\\": r"\u005c", r"\u0022": r'\"'}
 
 
 def to_object(members: Mapping[str, Column]) -> Column:
@@ -43,21 +44,15 @@ def contents_of(names: Iterable[str]) -> str:
     return f"struct<{','.join(f'`{name}`:string' for name in names)}>"
 
 
-def parse_object(text: Column, kind: str, allow_misfits: bool = False) -> Column:
-    """An object as a struct or map of the given type; null if the text is no object.
-
-    A member that does not fit its type makes the result null, or with ``allow_misfits`` its field.
-    """
-    for spelling, escaped in _ESCAPED_INFINITIES.items():
-        text = F.replace(text, F.lit(spelling), F.lit(escaped))
+def parse_object(text: Column, kind: str) -> Column:
+    """An object as a struct or map; null if the text is no object or does not fit that type."""
+    strict = _replaced(text, _ESCAPED_INFINITIES)
     # On its own, from_json ignores whatever follows the first value.
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    framed = F.concat(F.lit('{"values":['), strict, F.lit('],"closed":true}'))
 
     def sole_value(frame: Column) -> Column:
-        well_formed = frame["closed"] & (F.size(frame["values"]) == 1)
-        if not allow_misfits:
-            well_formed &= frame["unreadable"].isNull()
-        return F.when(well_formed, F.get(frame["values"], 0))
+        is_whole = frame["closed"] & frame["unreadable"].isNull()
+        return F.when(is_whole & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
 
     schema = f"values array<{kind}>, closed boolean, unreadable string"
     return let(F.from_json(framed, schema, _OPTIONS), sole_value)
@@ -71,6 +66,27 @@ def parse_members(text: Column) -> Column:
     return parse_object(text, _MEMBERS)
 
 
+def parse_marked(text: Column, names: Sequence[str]) -> Column:
+    """The named members' *marked* contents: exactly those that are strings start with a blank.
+
+    This tells a quoted number from a bare one. :func:`unmarked` gives the content back.
+    """
+    marked = parse_object(_marked(text), contents_of(f" {name}" for name in names))
+    return marked.cast(contents_of(names))
+
+
+def unmarked(marked: Column) -> Column:
+    """The content behind a marked one."""
+    # Spark's parser puts quotes around a bare NaN or infinity; real strings have the mark.
+    bare = F.regexp_replace(marked, r'(?<![^:,\[])"(NaN|-?Infinity)"', "$1")
+    inner = (
+        F.when(marked.startswith(" "), F.substr(marked, F.lit(2)))
+        .when(marked.contains('"'), bare)
+        .otherwise(marked)
+    )
+    return F.replace(inner, F.lit('" '), F.lit('"'))
+
+
 def with_fields(rows: DataFrame, alias: str, text: Column, names: Iterable[str]) -> DataFrame:
     """Add a struct with the contents of the named members; null if the text is no object."""
     return with_pinned(rows, alias, parse_object(text, contents_of(names)))
@@ -91,16 +107,13 @@ def member_json(text: Column, members: Column, name: str) -> Column:
     def exact(content: Column) -> Column:
         def restored(marked: Column) -> Column:
             as_string = F.btrim(F.to_json(F.array(content)), F.lit("[]"))
-            # Spark's parser puts quotes around a bare NaN or infinity; real strings have the mark.
-            bare = F.regexp_replace(marked, r'(?<![^:,\[])"(NaN|-?Infinity)"', "$1")
-            unmarked = F.replace(bare, F.lit('" '), F.lit('"'))
-            return F.when(marked.startswith(" "), as_string).otherwise(unmarked)
+            return F.when(marked.startswith(" "), as_string).otherwise(unmarked(marked))
 
         # Without a backslash no string can hold a quote, so the usual case needs no second parse.
         plain_object = content.startswith('{"') & ~(
             text.contains("\\") | content.contains("NaN") | content.contains("Infinity")
         )
-        marked = F.try_element_at(_marked_contents(text), _index_from_end(members, name))
+        marked = member_content(parse_members(_marked(text)), f" {name}")
         return F.when(content.isNull() | plain_object, content).otherwise(let(marked, restored))
 
     return let(member_content(members, name), exact)
@@ -109,36 +122,36 @@ def member_json(text: Column, members: Column, name: str) -> Column:
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per member of each object: ``member_name``, ``content`` and ``json_type``."""
     names = F.map_keys("_members")
-    entries = F.arrays_zip(
-        names.alias("member_name"),
-        F.map_values("_members").alias("content"),
-        _marked_contents(text).alias("marked"),
-    )
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
     backwards = F.col("_names_backwards")
-    last_index = F.size(backwards) - F.array_position(backwards, F.col("member_name"))
+    last_index = F.size(backwards) - F.array_position(backwards, F.col("_name"))
     return (
-        with_pinned(rows, "_members", parse_members(text))
+        with_pinned(rows, "_members", parse_members(_marked(text)))
         .withColumn("_names_backwards", F.when(has_repeats, F.reverse(names)))
-        .select("*", F.posexplode(entries).alias("_index", "_entry"))
-        .select("*", "_entry.member_name", "_entry.content")
+        .select("*", F.posexplode("_members").alias("_index", "_name", "_content"))
         .where(backwards.isNull() | (F.col("_index") == last_index))
-        .withColumn("json_type", _json_type(F.col("_entry.marked")))
-        .select(*rows.columns, "member_name", "content", "json_type")
+        .select(
+            *rows.columns,
+            unmarked(F.col("_name")).alias("member_name"),
+            unmarked(F.col("_content")).alias("content"),
+            _json_type(F.col("_content")).alias("json_type"),
+        )
     )
 
 
-def _index_from_end(members: Column, name: str) -> Column:
-    position = F.array_position(F.reverse(F.map_keys(members)), name)
-    return F.when(position > 0, -position.cast("int"))
+def _marked(text: Column) -> Column:
+    """The same JSON with a blank after every quote.
 
+    That is white space behind a string, and the first character inside one. Escapes are first
+    respelt so that every quote within a string gets its blank too, and can lose it again.
+    """
+    return F.replace(_replaced(text, _RESPELT_ESCAPES), F.lit('"'), F.lit('" '))
 
-def _marked_contents(text: Column) -> Column:
-    """The members' contents, with a leading blank on exactly those that are strings.
 
-    A blank after every quote is white space behind a string, and the first character inside one.
-    """
-    return F.map_values(F.from_json(F.replace(text, F.lit('"'), F.lit('" ')), _MEMBERS, _OPTIONS))
+def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _json_type(marked: Column) -> Column:

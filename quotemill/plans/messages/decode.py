@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, METRICS, Feed, feed_of_topic, member_name, per_feed
 from quotemill.functions.evaluation import with_pinned
-from quotemill.functions.json_objects import parse_object, with_fields
+from quotemill.functions.json_objects import parse_marked, unmarked, with_fields
 from quotemill.functions.numbers import parse_number
 from quotemill.functions.times import parse_stamp
 
@@ -89,22 +89,17 @@ def decode_float32(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
 
     Quoted numbers are lost, digits are rounded away, and a coin sent as ``symbol`` has no name.
     """
-    types = {
-        "symbol": "string",
-        "coin": "string",
-        **dict.fromkeys(METRICS, "float"),
-        "time_now": "string",
-    }
+    columns = ["symbol", "coin", *METRICS, "time_now"]
 
     def declared(column: str) -> Column:
         member = member_name(column)
         owners = [feed.name for feed in feeds if member in feed.members]
-        return F.when(F.col("feed").isin(owners), F.col("body")[member]).alias(column)
+        read = _float32 if column in METRICS else unmarked
+        return F.when(F.col("feed").isin(owners), read(F.col("body")[member])).alias(column)
 
-    fields = ",".join(f"`{member_name(column)}`:{kind}" for column, kind in types.items())
-    body = parse_object(value_text(), f"struct<{fields}>", allow_misfits=True)
+    body = parse_marked(value_text(), [*map(member_name, columns)])
     parsed = with_pinned(of_feeds(messages, feeds), "body", body)
-    return parsed.select(*POSITION, *map(declared, types))
+    return parsed.select(*POSITION, *map(declared, columns))
 
 
 def show_messages(messages: DataFrame, origin: str, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -120,3 +115,10 @@ def show_messages(messages: DataFrame, origin: str, metrics: Sequence[str] = MET
         value.alias("msg_value"),
         *[F.col("members")[member_name(name)].alias(name) for name in columns],
     )
+
+
+def _float32(marked: Column) -> Column:
+    """A bare number, or a NaN or infinity whether quoted or not."""
+    content = F.btrim(marked, F.lit('" '))
+    is_number = ~marked.startswith(" ") | marked.isin(" NaN", " Infinity", " -Infinity")
+    return F.when(is_number, content.try_cast("float"))

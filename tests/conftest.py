@@ -14,11 +14,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session that retries a failed task, far from UTC so that time zone mistakes show."""
     session = build_session(
         "quotemill-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

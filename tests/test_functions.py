@@ -17,8 +17,10 @@ from quotemill.functions.json_objects import (
     explode_members,
     member_content,
     member_json,
+    parse_marked,
     parse_members,
     parse_object,
+    unmarked,
 )
 from quotemill.functions.labels import price_label
 from quotemill.functions.numbers import octave, parse_number, percentage_change
@@ -81,6 +83,18 @@ def test_member_json_keeps_any_value(spark, x, values):
     assert [json.dumps(json.loads(text or "null")) for text in found] == [*map(json.dumps, values)]
 
 
+@few_examples
+@given(st.lists(tricky_text, min_size=25, max_size=25))
+def test_marking_is_undone_however_a_string_is_escaped(spark, x, strings):
+    def all_escaped(string):
+        units = string.encode("utf-16-be").hex(" ", 2).split()
+        return '"' + "".join(f"\\u{unit}" for unit in units) + '"'
+
+    strings = [*strings, r"\u0022 "]
+    texts = [f'{{"a": {spell(one)}}}' for spell in (json.dumps, all_escaped) for one in strings]
+    assert evaluate(spark, unmarked(parse_marked(x, ["a"])["a"]), texts) == strings * 2
+
+
 def test_members_are_listed_once_with_their_types(spark, x):
     text = '{"s": 1, "s": "1", "n": NaN, "q": "NaN", "b": false, "z": null, "l": [], "o\\"": {}}'
     members = explode_members(spark.createDataFrame(pa.table({"x": [text]})), x)

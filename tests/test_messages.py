@@ -80,6 +80,13 @@ def test_the_default_decode_repairs_what_the_strict_one_loses(spark):
     assert tuple(repaired) == ("c", 189.84, 52164537.0, None, False)
 
 
+def test_the_strict_decode_keeps_infinities_quoted_or_not(spark):
+    prices = {"NaN": "nan", '"NaN"': "nan", '"-Infinity"': "-inf", "1e60": "inf", '"inf"': "None"}
+    rows = [message(0, f'{{"price": {price}}}'.encode()) for price in prices]
+    decoded = decode.decode_float32(table(spark, "topic_messages", rows)).collect()
+    assert [str(row.price) for row in decoded] == list(prices.values())
+
+
 def test_bytes_that_are_not_utf8_are_corrupt_but_keep_their_key(spark):
     sent = table(spark, "topic_messages", [message(0, b'{"symbol": "\xff"}', msg_key=b"A\xff")])
     decoded = decode.decode_messages(sent).first()

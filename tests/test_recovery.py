@@ -1,5 +1,6 @@
 """Streams that get their input in parts, are stopped at the worst moment, and start again."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 from random import Random
@@ -20,7 +21,13 @@ from quotemill.sinks.tables import KeyedTable
 from quotemill.sources.tables import SCHEMAS, stream_table
 from quotemill.sources.topics import MessageLog, TopicFolders
 from quotemill.streaming import jobs, sql
-from quotemill.streaming.consumer import run_archiver, run_consumer, start_archive, start_push
+from quotemill.streaming.consumer import (
+    read_receipts,
+    run_archiver,
+    run_consumer,
+    start_archive,
+    start_push,
+)
 from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.monitors import BatchLog
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LiveCandles
@@ -165,6 +172,22 @@ def test_finished_batches_are_not_pushed_again(spark, tmp_path, settings):
     assert sent == ["financial/0/0", "financial/0/1", "financial/0/2"]
 
 
+def test_a_task_that_dies_while_pushing_leaves_one_receipt_per_message(spark, tmp_path, settings):
+    died = tmp_path / "died"
+
+    class Dying(Receiver):
+        def send(self, envelope, delivery_id):
+            if delivery_id.endswith("/1") and not died.exists():
+                died.touch()
+                os._exit(1)
+            return 200
+
+    land(tmp_path, "topic_messages", [quote(offset, 0) for offset in range(3)])
+    run_consumer(spark, MessageLog(str(tmp_path)), Dying(), settings)
+    receipts = read_receipts(spark, settings.output_root).where("delivered").collect()
+    assert died.exists() and sorted(row.msg_offset for row in receipts) == [0, 1, 2]
+
+
 def test_a_producer_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, awkward, tmp_path):
     topics = TopicFolders(str(tmp_path / "topics"))
     for name in ("first", "second"):

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.feeds import CRYPTO, FINANCIAL, Feed
 from quotemill.plans.messages.decode import show_messages
@@ -27,11 +28,12 @@ _ARCHIVE_BOOKKEEPING = ("logged_at", "run_no", "logged_date")
 
 
 def topic_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Subscribe to the feeds' topics from the earliest offset and keep their raw messages."""
+    """Keep the feeds' raw messages from the earliest offset on, and show their bytes in hex."""
     settings = _settings(spark, "raw_topics")
     messages = MessageLog(folder).stream(spark, settings.topics)
     supervise(start_append(messages, settings, "raw_messages"))
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(settings.output("raw_messages"))
+    kept = spark.read.schema(MESSAGE_SCHEMA).parquet(settings.output("raw_messages"))
+    return kept.withColumns({name: F.hex(name) for name in ("msg_key", "msg_value")})
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

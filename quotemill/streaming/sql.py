@@ -5,7 +5,8 @@ from quotemill.plans.sql import CLOSES, MESSAGES, QUOTES, STORED, change, second
 
 RAW_FEED_MESSAGES = f"""
 WITH {MESSAGES}
-SELECT topic, partition_no, msg_offset, msg_key, msg_value, logged_at
+SELECT topic, partition_no, msg_offset, hex(msg_key) AS msg_key, hex(msg_value) AS msg_value,
+       logged_at
 FROM raw_messages WHERE feed IS NOT NULL
 """
 

@@ -67,7 +67,7 @@ class RetainedArchive:
 
     def _cutoff_of(self, version: int) -> date | None:
         """The cutoff that a version's summaries were made for; None if there are none."""
-        _, batches = self._summaries.layers()
+        batches = self._summaries.layers().batches
         return batches.where(F.col("version") == version).agg(F.max("cutoff")).first()[0]
 
     def _keep_from(self, cutoff: date | None, rows: DataFrame, version: int) -> None:

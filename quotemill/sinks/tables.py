@@ -10,6 +10,7 @@ A table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ _BATCHES, _SNAPSHOTS = "batches", "snapshots"
 _REMOVED = "is_removed"
 
 
-def as_schema(schema: StructType | str) -> StructType:
-    """A schema given as an object or as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+class Layers(NamedTuple):
+    """The newest snapshot and the batches after it, with a ``version`` column, and their number."""
+
+    snapshot: DataFrame
+    batches: DataFrame
+    versions: int
 
 
 class VersionedTable:
@@ -39,7 +43,7 @@ class VersionedTable:
     ):
         self.path = path
         self._spark = spark
-        self._schema = as_schema(schema)
+        self._schema = _as_schema(schema)
         self._partition_by = tuple(partition_by)
         self._format = file_format
         self._writer = FolderWriter(spark, path)
@@ -78,13 +82,14 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        snapshot, batches = self.layers()
+        snapshot, batches, _ = self.layers()
         return snapshot.unionByName(batches).drop("version")
 
-    def layers(self) -> tuple[DataFrame, DataFrame]:
-        """The newest snapshot and the batches after it, each with a ``version`` column."""
+    def layers(self) -> Layers:
+        """The parts that the table consists of at this moment."""
         snapshots, batches = self._current()
-        return self._load(_SNAPSHOTS, snapshots), self._load(_BATCHES, batches)
+        versions = len(snapshots) + len(batches)
+        return Layers(self._load(_SNAPSHOTS, snapshots), self._load(_BATCHES, batches), versions)
 
     def layer_count(self) -> int:
         """How many version folders a reader has to open."""
@@ -141,7 +146,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_every: int = 64,
     ):
-        stored = StructType([*as_schema(schema), StructField(_REMOVED, BooleanType())])
+        stored = StructType([*_as_schema(schema), StructField(_REMOVED, BooleanType())])
         self.keys = list(keys)
         self._log = VersionedTable(spark, path, stored)
         self._compact_every = compact_every
@@ -176,8 +181,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, changes = self._log.layers()
-        if self._log.layer_count() > 1:
+        snapshot, changes, versions = self._log.layers()
+        if versions > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
             snapshot = snapshot.join(changes, self.keys, "left_anti").select(snapshot.columns)
@@ -189,3 +194,7 @@ def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def _as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

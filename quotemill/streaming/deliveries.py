@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import parse_stamp, seconds_between
 from quotemill.operators.asof import asof_join
+from quotemill.operators.joins import skew_join
 from quotemill.plans.serving.envelopes import stored_records
 from quotemill.sinks.tables import VersionedTable
 from quotemill.sources.topics import MessageSource
@@ -76,11 +77,11 @@ class DeliveryMatches(UpsertedTable):
 
     def _touched_by(self, batch_id: int) -> DataFrame:
         """A batch's rows, and the earlier rows about the same instruments and times."""
-        _, log = self._seen.layers()
+        _, log, versions = self._seen.layers()
         fresh = log.where(F.col("version") == batch_id)
-        if self._seen.layer_count() == 1:
+        if versions == 1:
             return fresh
         (oldest,) = fresh.agg(F.min(F.unix_micros("event_time"))).first()
         in_reach = F.col("event_time") >= F.timestamp_micros(F.lit(oldest).cast("long"))
         earlier = log.where((F.col("version") < batch_id) & in_reach)
-        return fresh.unionByName(earlier.join(fresh.select(_SUBJECT).distinct(), _SUBJECT))
+        return fresh.unionByName(skew_join(earlier, fresh.select(_SUBJECT).distinct(), _SUBJECT))

@@ -1,8 +1,10 @@
 """The commands, as an operator would chain them."""
 
+from pathlib import Path
+
 import pytest
 
-from quotemill.cli import LIVE_TABLES, main
+from quotemill.cli import JOBS, LIVE_TABLES, main
 from quotemill.plans.messages.sql import PUBLISHED_CYCLES
 from quotemill.plans.providers.sql import LATEST_STOCK_QUOTES
 from quotemill.plans.serving.sql import STORED_RECORDS
@@ -22,6 +24,12 @@ def test_list_names_each_job_with_its_purpose(capsys):
     assert all(len(line.split()) > 3 for line in lines)
 
 
+def test_the_catalogue_describes_every_job():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    for name, job in JOBS.items():
+        assert f"| `{name}` | {job.__doc__} |" in catalogue
+
+
 def test_run_writes_a_jobs_result(spark, awkward, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "latest_stock_quote", "--tables", awkward, "--output", output], spark)

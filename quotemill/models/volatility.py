@@ -11,7 +11,8 @@ from quotemill.functions.statistics import array_median
 from quotemill.models.evaluation import Backtest, Evaluation
 from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.median import exact_median
-from quotemill.plans.series import SERIES, SERIES_DAY, intraday_moves
+from quotemill.operators.ordered import OrderedGroups
+from quotemill.plans.series import SERIES, SERIES_DAY, series_days
 from quotemill.session import materialise
 
 PREDICTORS = ["last_alike", "usual_alike", "usual", "feed_usual"]
@@ -24,8 +25,8 @@ _WEIGHT_STEPS = 5
 
 def typical_moves(archive: DataFrame, min_moves: int = 3) -> DataFrame:
     """Per series and day with enough moves, the median absolute log move as ``actual``."""
-    sizes = intraday_moves(archive).withColumn("move", F.abs("move"))
-    medians = exact_median(sizes, SERIES_DAY, "move", "actual", moves=F.sum("copies"))
+    moves = F.sum(F.when(F.col("value").isNotNull(), F.col("copies")))
+    medians = exact_median(series_days(archive), F.abs("move"), "actual", moves=moves)
     return medians.where(F.col("moves") >= min_moves).drop("moves")
 
 
@@ -43,7 +44,8 @@ def forecast_typical_moves(archive: DataFrame, test_from: date) -> Backtest:
     pooled = days.where(is_training).withColumn(
         "day_kind", F.explode(F.array("day_kind", F.lit(_ANY_DAY)))
     )
-    medians = broadcast_if_small(exact_median(pooled, _SEGMENT, "actual", "feed_usual"))
+    segments = OrderedGroups.of(pooled, _SEGMENT, ["quote_date", "instrument"])
+    medians = broadcast_if_small(exact_median(segments, F.col("actual"), "feed_usual"))
     baselines = medians.where(F.col("day_kind") == _ANY_DAY).select(
         "feed", F.col("feed_usual").alias("baseline")
     )

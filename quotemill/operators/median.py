@@ -1,11 +1,10 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` gathers a group's distinct values in one task's memory. Here equal values are
-counted before the shuffle, and the counts are ranked block by block.
+Spark's ``median`` gathers a group's distinct values in one task's memory, so it serves only the
+groups that fit one block. In the others, equal values are counted before the shuffle, and the
+counts are ranked block by block.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +12,29 @@ from quotemill.operators.ordered import OrderedGroups, running_sum
 from quotemill.session import materialise
 
 
-def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, alias: str, **others: Column
-) -> DataFrame:
-    """Per group, the median of a column's non-null values: for an even count, the middle mean.
+def exact_median(groups: OrderedGroups, value: Column, alias: str, **others: Column) -> DataFrame:
+    """Per group, the median of the non-null values: for an even count, the mean of the middle two.
 
-    ``others`` are further aggregates. They see one row per distinct value, null included, with the
-    number of its occurrences in ``copies``.
+    ``others`` are further aggregates. They see rows with a ``value``, null included, each of which
+    stands for so many ``copies``.
     """
-    counts = materialise(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
-    known = F.when(F.col(value).isNotNull(), F.col("copies"))
-    ranked = OrderedGroups.of(counts, keys, [value]).accumulate(
-        at_most=running_sum(known), at_least=running_sum(known, backward=True)
+    keys = groups.keys
+    extras = [column.alias(name) for name, column in others.items()]
+    small = (
+        groups.whole_rows.withColumns({"value": value, "copies": F.lit(1)})
+        .groupBy(*groups.block_keys)
+        .agg(F.median("value").alias(alias), *extras)
+        .select(*keys, alias, *others)
     )
-    middle = F.when(F.abs(F.col("at_most") - F.col("at_least")) <= known, F.col(value))
-    return ranked.rows.groupBy(*keys).agg(
-        F.avg(middle).alias(alias), *[column.alias(name) for name, column in others.items()]
+    if groups.marks is None:
+        return small
+
+    counts = materialise(
+        groups.split_rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("copies"))
+    )
+    known = F.when(F.col("value").isNotNull(), F.col("copies"))
+    ranked = OrderedGroups.of(counts, keys, ["value"]).accumulate(
+        at_most=running_sum(known), at_least=running_sum(known, backward=True)
     )
+    middle = F.when(F.abs(F.col("at_most") - F.col("at_least")) <= known, F.col("value"))
+    return small.unionByName(ranked.rows.groupBy(*keys).agg(F.avg(middle).alias(alias), *extras))

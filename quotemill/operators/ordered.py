@@ -94,11 +94,20 @@ class OrderedGroups:
         """
         return [*self.keys, "_last_block", "_block"]
 
+    @property
+    def whole_rows(self) -> DataFrame:
+        """The rows of the groups that fit one block."""
+        return self.blocked.where(F.col("_last_block") == 0)
+
     @property
     def split_rows(self) -> DataFrame:
         """The rows of the groups that have more than one block."""
         return self.blocked.where(F.col("_last_block") > 0)
 
+    def with_columns(self, **columns: Column) -> "OrderedGroups":
+        """Add columns that depend only on their own row."""
+        return replace(self, blocked=self.blocked.withColumns(columns))
+
     def look_around(
         self,
         columns: Callable[[WindowSpec], Mapping[str, Column]],
@@ -114,7 +123,7 @@ class OrderedGroups:
             raise ValueError(f"A window may reach at most {MARKS_PER_BLOCK - 1} rows")
         added = columns(Window.partitionBy(*self.block_keys).orderBy(*self.order))
         if self.marks is None:
-            return replace(self, blocked=self.blocked.withColumns(added))
+            return self.with_columns(**added)
 
         first = F.greatest(_block_after(F.col("_passed") - after), F.lit(0))
         last = F.least(_block_after(F.col("_passed") + before), "_last_block")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.statistics import correlation, slope
 from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.median import exact_median
+from quotemill.operators.ordered import OrderedGroups
 from quotemill.plans.series import SERIES, SERIES_DAY, daily_closes, daily_returns
 from quotemill.session import materialise
 
@@ -14,8 +15,8 @@ def betas(archive: DataFrame, min_days: int = 10) -> DataFrame:
     """How each series' daily returns follow the median return of its feed."""
     returns = materialise(daily_returns(archive).select(*SERIES_DAY, "daily_return"))
     market_day = ["feed", "quote_date"]
-    medians = exact_median(returns, market_day, "daily_return", "market_return")
-    own, market = F.col("daily_return"), F.col("market_return")
+    own, market = F.col("daily_return"), F.col("market")
+    medians = exact_median(OrderedGroups.of(returns, market_day, ["instrument"]), own, "market")
     return (
         returns.join(broadcast_if_small(medians), market_day)
         .groupBy(*SERIES)

@@ -10,6 +10,7 @@ from quotemill.operators.ordered import OrderedGroups
 from quotemill.operators.runs import equal_runs
 from quotemill.plans.providers.bars import REQUEST, primary_quotes
 from quotemill.plans.providers.responses import fallback_quotes, response_outcomes
+from quotemill.session import materialise
 
 CYCLE_ORDER = ["started_at", "cycle_id"]
 
@@ -61,19 +62,18 @@ def disagreement(bars: DataFrame, fallback_responses: DataFrame) -> DataFrame:
         "cycle_id", F.col("requested_symbol").alias("symbol"), F.col("price").alias("fallback")
     )
     difference = F.abs(F.col("fallback") - F.col("primary")) / F.col("primary") * 100
-    pairs = (
+    pairs = materialise(
         primary.join(fallback, REQUEST)
         .where((F.col("primary") > 0) & (F.col("fallback") > 0))
-        .select("symbol", difference.alias("difference"))
+        .select(*REQUEST, difference.alias("difference"))
     )
     return exact_median(
-        pairs,
-        ["symbol"],
-        "difference",
+        OrderedGroups.of(pairs, ["symbol"], ["cycle_id"]),
+        F.col("difference"),
         "median_diff_pct",
         pairs=F.sum("copies"),
-        unequal=F.sum(F.when(F.col("difference") > 0, F.col("copies")).otherwise(0)),
-        max_diff_pct=F.max("difference"),
+        unequal=F.sum(F.when(F.col("value") > 0, F.col("copies")).otherwise(0)),
+        max_diff_pct=F.max("value"),
     ).select("symbol", "pairs", "unequal", "median_diff_pct", "max_diff_pct")
 
 
@@ -81,19 +81,13 @@ def stalls(cycles: DataFrame, stall_seconds: int = 2 * POLL_SECONDS) -> DataFram
     """Per poller and day, the intervals between cycles, and those longer than ``stall_seconds``."""
     poller_day = ["watchlist_id", "poll_date"]
     polls = cycles.withColumn("poll_date", utc_date(F.col("started_at")))
-    intervals = (
-        OrderedGroups.of(polls, poller_day, CYCLE_ORDER)
-        .with_previous(previous="started_at")
-        .rows.withColumn("seconds", seconds_between(F.col("previous"), F.col("started_at")))
-    )
-    stalled = F.when(F.col("seconds") > stall_seconds, F.col("copies")).otherwise(0)
+    stalled = F.when(F.col("value") > stall_seconds, F.col("copies")).otherwise(0)
     return exact_median(
-        intervals,
-        poller_day,
-        "seconds",
+        OrderedGroups.of(polls, poller_day, CYCLE_ORDER).with_previous(previous="started_at"),
+        seconds_between(F.col("previous"), F.col("started_at")),
         "median_seconds",
         cycles=F.sum("copies"),
-        max_seconds=F.max("seconds"),
+        max_seconds=F.max("value"),
         stalls=F.sum(stalled),
-        stalled_seconds=F.sum(stalled * F.zeroifnull("seconds")),
+        stalled_seconds=F.sum(stalled * F.zeroifnull("value")),
     ).select(*poller_day, "cycles", "median_seconds", "max_seconds", "stalls", "stalled_seconds")

@@ -42,14 +42,17 @@ def last_in_time(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), position))
 
 
-def intraday_moves(archive: DataFrame) -> DataFrame:
-    """The log ratio ``move`` of each quote to the one before it in its series and day."""
+def series_days(archive: DataFrame) -> OrderedGroups:
+    """Each series' quotes by day, with the log ratio ``move`` to the one before on that day."""
+    move = log_ratio(F.col("price"), F.col("previous"))
     days = OrderedGroups.of(priced(archive).select(*QUOTE, "quote_date"), SERIES_DAY, ORDER)
-    return (
-        days.with_previous(previous="price")
-        .rows.where(F.col("previous").isNotNull())
-        .select(*SERIES_DAY, log_ratio(F.col("price"), F.col("previous")).alias("move"))
-    )
+    return days.with_previous(previous="price").with_columns(move=move)
+
+
+def intraday_moves(archive: DataFrame) -> DataFrame:
+    """The moves of :func:`series_days`; a day's first quote has none."""
+    moved = series_days(archive).rows.where(F.col("previous").isNotNull())
+    return moved.select(*SERIES_DAY, "move")
 
 
 def daily_closes(archive: DataFrame) -> DataFrame:

@@ -125,8 +125,8 @@ class VersionedTable:
             # This reader refuses the partition columns unless it finds a file below them.
             folders = [folder for folder in folders if self._writer.visible_names(folder)]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(nulls).limit(0)
+            no_row = F.lit(None).cast(schema).alias("row")
+            return self._spark.range(0).select(no_row).select("row.*").limit(0)
         reader = self._spark.read.schema(schema).format(self._format)
         return reader.load(folders, basePath=f"{self.path}/{kind}").select(schema.names)
 

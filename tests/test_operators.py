@@ -119,12 +119,17 @@ def test_runs_continue_over_blocks(spark):
 
 @pytest.mark.usefixtures("small_blocks")
 def test_medians_are_exact(spark):
-    rows = sorted([*skewed_rows(), {"key": "unknown", "value": None}], key=lambda row: row["key"])
+    large = {"unknown": [None] * 40, "even": range(40), "odd": range(41), "halves": [1, 9] * 20}
+    rows = skewed_rows()
+    for key, values in large.items():
+        rows += [{"key": key, "id": number, "value": value} for number, value in enumerate(values)]
+    rows.sort(key=lambda row: row["key"])
     expected = []
     for key, group in groupby(rows, key=lambda row: row["key"]):
         known = [float(row["value"]) for row in group if row["value"] is not None]
         expected.append({"key": key, "median": statistics.median(known) if known else None})
-    assert_same_rows(exact_median(frame(spark, rows), ["key"], "value", "median"), expected)
+    cut = OrderedGroups.of(frame(spark, rows), ["key"], ["id"])
+    assert_same_rows(exact_median(cut, F.col("value"), "median"), expected)
 
 
 @pytest.mark.usefixtures("small_blocks")

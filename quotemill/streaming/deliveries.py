@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import parse_stamp, seconds_between
+from quotemill.functions.times import MICROS, parse_stamp, seconds_between
 from quotemill.operators.asof import asof_join
 from quotemill.operators.joins import skew_join
 from quotemill.plans.serving.envelopes import stored_records
@@ -33,6 +33,7 @@ class DeliveryMatches(UpsertedTable):
         "received_at timestamp, delay_seconds double"
     )
     KEYS = ["feed", "partition_no", "msg_offset"]
+    FOLD_LOG_EVERY = 64
 
     def __init__(
         self,
@@ -74,14 +75,26 @@ class DeliveryMatches(UpsertedTable):
         self.table.upsert(
             matched.withColumns({"received_at": received, "delay_seconds": delay}), batch_id
         )
+        if self._seen.layer_count() > self.FOLD_LOG_EVERY:
+            self._fold_log(batch_id)
 
     def _touched_by(self, batch_id: int) -> DataFrame:
         """A batch's rows, and the earlier rows about the same instruments and times."""
-        _, log, versions = self._seen.layers()
-        fresh = log.where(F.col("version") == batch_id)
+        snapshot, batches, versions = self._seen.layers()
+        fresh = batches.where(F.col("version") == batch_id)
         if versions == 1:
             return fresh
         (oldest,) = fresh.agg(F.min(F.unix_micros("event_time"))).first()
         in_reach = F.col("event_time") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-        earlier = log.where((F.col("version") < batch_id) & in_reach)
+        earlier = snapshot.unionByName(batches).where((F.col("version") < batch_id) & in_reach)
         return fresh.unionByName(skew_join(earlier, fresh.select(_SUBJECT).distinct(), _SUBJECT))
+
+    def _fold_log(self, batch_id: int) -> None:
+        """Merge the log's folders in time order, forgetting what arrived beyond any lateness."""
+        log, lateness = self._seen.read(), self.settings.lateness_seconds
+        if lateness is not None:
+            arrival = F.unix_micros(F.coalesce("logged_at", "received_at"))
+            (newest,) = log.agg(F.max(arrival)).first()
+            log = log.where(arrival + (lateness + self._within_seconds) * MICROS >= F.lit(newest))
+        by_time = log.repartitionByRange("event_time", "msg_offset", "received_at")
+        self._seen.replace(by_time, batch_id)

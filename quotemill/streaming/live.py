@@ -28,7 +28,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. The write to ``table`` must come last, as it marks the batch done."""
+        """Apply a batch. The write to ``table`` marks it done, so other results go first."""
 
     @abstractmethod
     def _open(self, path: str) -> VersionedTable | KeyedTable:

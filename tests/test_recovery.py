@@ -28,12 +28,23 @@ from quotemill.streaming.consumer import (
     start_archive,
     start_push,
 )
+from quotemill.streaming.deliveries import DeliveryMatches
 from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.monitors import BatchLog
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LiveCandles
 from quotemill.streaming.producer import start_producer
 from quotemill.streaming.runner import StreamSettings, start_batches, supervise
-from tests.support import assert_same_rows, at, land, landed_rows, message, query, rows_of, stamp
+from tests.support import (
+    assert_same_rows,
+    at,
+    land,
+    landed_rows,
+    message,
+    query,
+    rows_of,
+    stamp,
+    write_tables,
+)
 
 STREAMED = ["poll_cycles", "topic_messages", "push_requests"]
 
@@ -232,6 +243,26 @@ def test_a_lateness_bound_drops_what_is_later(spark, tmp_path, settings, kind):
     assert live.read().count() == 2
 
 
+@pytest.mark.usefixtures("lasting_workspace")
+def test_matches_survive_the_folding_of_their_log(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(DeliveryMatches, "FOLD_LOG_EVERY", 1)
+    for _ in deliveries(awkward, tmp_path / "landed"):
+        result = jobs.stream_push_match(spark, str(tmp_path / "landed"))
+    assert_same_rows(result, query(awkward, sql.DELIVERY_MATCHES))
+
+
+def test_a_lateness_bound_shortens_the_match_log(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(DeliveryMatches, "FOLD_LOG_EVERY", 0)
+    quotes = [{**quote(second, second), "logged_at": at(second)} for second in (0, 1, 701)]
+    folder = write_tables(tmp_path, topic_messages=quotes)
+    requests = stream_table(spark, folder, "push_requests")
+    matches = DeliveryMatches(spark, replace(settings, lateness_seconds=100), requests)
+    supervise(matches.start(MessageLog(folder)))
+    remembered = spark.read.parquet(settings.output("delivery_log/snapshots")).collect()
+    assert sorted(row.msg_offset for row in remembered) == [1, 701]
+    assert matches.read().count() == 3
+
+
 def test_a_missing_source_fails_at_the_start(spark, tmp_path, settings):
     with pytest.raises(FileNotFoundError, match="topic_messages"):
         start_archive(spark, MessageLog(str(tmp_path)), FINANCIAL, settings)

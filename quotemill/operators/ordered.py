@@ -21,9 +21,10 @@ BLOCK_ROWS_SETTING = "spark.quotemill.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
 MARKS_PER_BLOCK = 16
 
-# Blocks grow beyond the wanted size rather than need more marks. This bounds the broadcast of the
-# marks, to 64 MB for a timestamp and a number each.
+# Blocks grow beyond the wanted size rather than need more marks than this, or proportionally fewer
+# wider ones. That bounds their broadcast: to 64 MB for a timestamp and a number each.
 MAX_MARKS = 2**21
+_MARK_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -200,19 +201,25 @@ def _sample_marks(
         _group_hash(keys).alias("_group"), F.struct(*order).alias("position")
     )
     with cached(sample):
-        large = sample.groupBy("_group").count().where(F.col("count") > MARKS_PER_BLOCK)
-        sampled, largest = large.agg(F.sum("count"), F.max("count")).first()
+        width = F.octet_length(F.col("position").cast("string"))
+        large = (
+            sample.groupBy("_group")
+            .agg(F.count("*").alias("count"), F.max(width).alias("width"))
+            .where(F.col("count") > MARKS_PER_BLOCK)
+        )
+        sampled, largest, widest = large.agg(F.sum("count"), F.max("count"), F.max("width")).first()
         if sampled is None:
             return None, 0
-        thinning = math.ceil(sampled / (0.9 * MAX_MARKS))
+        allowed = math.ceil(MAX_MARKS / math.ceil(widest / _MARK_BYTES))
+        thinning = math.ceil(sampled / (0.9 * allowed))
         marks = (
             sample.where(F.hash("_group", "position") % thinning == 0)
             .join(large, "_group", "left_semi")
-            .limit(MAX_MARKS)
+            .limit(allowed)
             .groupBy("_group")
             .agg(F.sort_array(F.collect_set("position")).alias("_marks"))
         )
-        return materialise(marks), min(MAX_MARKS, largest)
+        return materialise(marks), min(allowed, largest)
 
 
 def _with_marks(rows: DataFrame, keys: Sequence[str], marks: DataFrame) -> DataFrame:

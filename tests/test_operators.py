@@ -103,6 +103,14 @@ def test_a_group_with_nearly_the_most_marks_allowed(spark):
     assert numbered.where("coalesce(previous, -1) = id - 1 AND place = id + 1").count() == 1_800_000
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_wide_positions_get_fewer_marks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_MARKS", 1_000)
+    cut = OrderedGroups.of(spark.range(900).selectExpr("id", "lpad(id, 630) name"), [], ["name"])
+    assert 50 < cut.marks.select(F.size("_marks")).first()[0] <= 100
+    assert cut.accumulate(place=row_number()).rows.where("place = id + 1").count() == 900
+
+
 @pytest.mark.usefixtures("small_blocks")
 def test_runs_continue_over_blocks(spark):
     values = [1] * 70 + [2, 1, 1] + [3] * 40

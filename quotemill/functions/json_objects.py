@@ -92,6 +92,12 @@ def with_fields(rows: DataFrame, alias: str, text: Column, names: Iterable[str])
     return with_pinned(rows, alias, parse_object(text, contents_of(names)))
 
 
+def as_text(content: Column) -> Column:
+    """A content as text, without the quotes that Spark's parser puts around a NaN or infinity."""
+    is_special = content.isin('"NaN"', '"Infinity"', '"-Infinity"')
+    return F.when(is_special, F.replace(content, F.lit('"'))).otherwise(content)
+
+
 def member_content(members: Column, name: Column | str) -> Column:
     """The content of a member; null if it is missing."""
     named = F.map_filter(members, lambda member, _content: member == name)

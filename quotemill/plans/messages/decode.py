@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, METRICS, Feed, feed_of_topic, member_name, per_feed
 from quotemill.functions.evaluation import with_pinned
-from quotemill.functions.json_objects import parse_marked, unmarked, with_fields
+from quotemill.functions.json_objects import as_text, parse_marked, unmarked, with_fields
 from quotemill.functions.numbers import parse_number
 from quotemill.functions.times import parse_stamp
 
@@ -45,7 +45,8 @@ def decode_messages(
     body = F.col("_body")
 
     def instrument(feed: Feed) -> Column:
-        return F.coalesce(*[body[member] for member in feed.id_members], key_text())
+        named = F.coalesce(*[body[member] for member in feed.id_members])
+        return F.coalesce(as_text(named), key_text())
 
     def metric(name: str) -> Column:
         carried = F.col("feed").isin([feed.name for feed in feeds if name in feed.metrics])
@@ -54,7 +55,7 @@ def decode_messages(
     decoded = {
         "instrument": per_feed(instrument, feeds),
         **{name: metric(name) for name in metrics},
-        "time_now": body["time_now"],
+        "time_now": as_text(body["time_now"]),
         "event_time": parse_stamp(body["time_now"]),
         "is_corrupt": body.isNull(),
     }

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.feeds import CRYPTO
 from quotemill.functions.evaluation import with_pinned
 from quotemill.functions.json_objects import (
+    as_text,
     explode_members,
     member_content,
     member_json,
@@ -44,7 +45,7 @@ def fallback_quotes(responses: DataFrame) -> DataFrame:
     typed = with_fields(bodies, "quote", F.col("quote_json"), members).select(
         "cycle_id",
         F.col("symbol").alias("requested_symbol"),
-        quote[SYMBOL_MEMBER].alias("symbol"),
+        as_text(quote[SYMBOL_MEMBER]).alias("symbol"),
         *[figures[n].alias(n) for n in ("price", "volume", "high_price", "previous_close")],
         "fetched_at",
     )

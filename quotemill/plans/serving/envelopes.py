@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.feeds import FEEDS, Feed, per_feed
 from quotemill.functions.evaluation import let, with_pinned
 from quotemill.functions.json_objects import (
+    as_text,
     contents_of,
     member_content,
     member_json,
@@ -116,8 +117,8 @@ def _is_complete(members: Column) -> Column:
 
 def _record_columns(record: Column) -> dict[str, Column]:
     return {
-        "instrument": per_feed(lambda feed: record[feed.id_column]),
+        "instrument": per_feed(lambda feed: as_text(record[feed.id_column])),
         "price": parse_number(record["price"]),
         "volume": parse_number(record["volume"]),
-        "time_now": record["time_now"],
+        "time_now": as_text(record["time_now"]),
     }

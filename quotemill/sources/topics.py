@@ -113,13 +113,15 @@ class KafkaTopics:
 class TopicFolders:
     """Topics without a broker: ``<root>/<topic>/<next offset>-<label>/`` per published batch.
 
-    A batch whose label a topic already holds is skipped, so publishing is exactly once. Each
-    writing task is a partition, which keeps a hot key from unbalancing them. Messages also keep
-    their ``origin_id``, the poll cycle or archive row they came from.
+    A batch whose label a topic already holds is skipped, so publishing is exactly once. As on a
+    broker, a key always has the same partition and later batches have higher offsets, though with
+    gaps. Files are not split by partition, so a hot key does not slow their readers. Messages also
+    keep their ``origin_id``, the poll cycle or archive row that they came from.
     """
 
     root: str
     files_per_batch: int | None = None
+    partitions: int = 3
 
     def create(self, spark: SparkSession, topics: Sequence[str]) -> None:
         files = FileSystem(spark, self.root)
@@ -145,11 +147,10 @@ class TopicFolders:
         spark = messages.sparkSession
         writer = FolderWriter(spark, self.root)
         held = self._batches(spark)
-        row_in_task = F.monotonically_increasing_id() % 2**33
         logged = messages.withColumns(
             {
-                "partition_no": F.spark_partition_id(),
-                "msg_offset": row_in_task + max(held.values(), default=0),
+                "partition_no": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
+                "msg_offset": F.monotonically_increasing_id() + max(held.values(), default=0),
                 "logged_at": F.current_timestamp(),
                 "folder": F.col("topic"),
             }

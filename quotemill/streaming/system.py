@@ -15,8 +15,6 @@ from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.producer import start_producer
 from quotemill.streaming.runner import StreamSettings, supervise
 
-_MAX_PARTITIONS = 2**20
-
 
 def catch_up(spark: SparkSession, folder: str, settings: StreamSettings) -> DataFrame:
     """Carry every cycle not yet handled through topics, archives and store; return the report.
@@ -38,8 +36,9 @@ def catch_up(spark: SparkSession, folder: str, settings: StreamSettings) -> Data
 
 
 def _as_requests(messages: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Envelopes as requests. In topic folders an offset is unique across a topic's partitions."""
     return wrap(served_records(messages, settings.feeds)).select(
-        (F.col("msg_offset") * _MAX_PARTITIONS + F.col("partition_no")).alias("seq"),
+        F.col("msg_offset").alias("seq"),
         F.current_timestamp().alias("received_at"),
         F.col("envelope").alias("body"),
     )

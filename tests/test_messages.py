@@ -87,6 +87,14 @@ def test_the_strict_decode_keeps_infinities_quoted_or_not(spark):
     assert [str(row.price) for row in decoded] == list(prices.values())
 
 
+def test_a_name_that_is_no_string_is_read_as_its_json_text(spark):
+    names = ["17", "true", "NaN", "-Infinity", '{"a":[1,"b"]}']
+    rows = [message(0, f'{{"symbol": {name}}}'.encode()) for name in names]
+    sent = table(spark, "topic_messages", rows)
+    assert [row.instrument for row in decode.decode_messages(sent).collect()] == names
+    assert [row.symbol for row in decode.decode_float32(sent).collect()] == names
+
+
 def test_bytes_that_are_not_utf8_are_corrupt_but_keep_their_key(spark):
     sent = table(spark, "topic_messages", [message(0, b'{"symbol": "\xff"}', msg_key=b"A\xff")])
     decoded = decode.decode_messages(sent).first()

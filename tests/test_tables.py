@@ -80,10 +80,23 @@ def test_topic_folders_skip_a_known_label_and_number_messages_onwards(spark, tmp
 
     published = topics.read(spark)
     assert dict(published.groupBy("topic").count().collect()) == {"a": 4, "b": 2}
-    assert published.select("topic", "partition_no", "msg_offset").distinct().count() == 6
+    assert published.select("topic", "msg_offset").distinct().count() == 6
     assert list((tmp_path / "quiet").iterdir()) == []
 
 
+def test_a_key_keeps_its_partition_and_later_batches_get_higher_offsets(spark, tmp_path):
+    topics = TopicFolders(str(tmp_path))
+    topics.create(spark, ["financial_data"])
+    keyed = table(spark, "topic_messages", [message(0, b"1", msg_key=b"%d" % n) for n in range(30)])
+    for batch in (1, 2):
+        topics.publish(keyed.withColumn("origin_id", F.lit(batch).cast("long")), str(batch))
+
+    published = topics.read(spark).orderBy("msg_offset").collect()
+    assert [row.origin_id for row in published] == [1] * 30 + [2] * 30
+    assert {row.partition_no for row in published} == {0, 1, 2}
+    assert len({(bytes(row.msg_key), row.partition_no) for row in published}) == 30
+
+
 def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spark):
     kafka = KafkaTopics("broker.invalid:9092", {"maxOffsetsPerTrigger": "1000"})
     wanted = {"subscribe": "a,b", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000"}

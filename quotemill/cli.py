@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.feeds import FEEDS, POLL_SECONDS
 from quotemill.models import jobs as models
 from quotemill.plans.archive import jobs as archive
+from quotemill.plans.archive.consolidation import as_quote_archive
 from quotemill.plans.market import jobs as market
 from quotemill.plans.messages import jobs as messages
 from quotemill.plans.providers import jobs as providers
@@ -20,13 +21,13 @@ from quotemill.plans.serving import jobs as serving
 from quotemill.plans.serving.report import chart_points
 from quotemill.plans.serving.store import export_feeds
 from quotemill.session import WORKSPACE_SETTING, build_session
-from quotemill.sinks.receivers import DryRunReceiver, HttpReceiver, Receiver
+from quotemill.sinks.receivers import DryRunReceiver, HttpReceiver
 from quotemill.sinks.tables import publish_table
-from quotemill.sources.tables import read_table, stream_table
+from quotemill.sources.tables import read_table, stream_table, table_path
 from quotemill.sources.topics import KafkaTopics, MessageLog, TopicFolders
 from quotemill.streaming import jobs as streaming
 from quotemill.streaming.alerts import Breakouts, PriceJumps
-from quotemill.streaming.consumer import retry_failed, run_consumer
+from quotemill.streaming.consumer import read_archives, retry_failed, run_consumer
 from quotemill.streaming.deliveries import DeliveryMatches
 from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.live import LiveTable
@@ -93,14 +94,24 @@ def _produce(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_consumer(spark, _topics(options), _receiver(options), _settings(options))
+    if options.dry_run:
+        # With the real progress, checked envelopes would count as sent.
+        options.output_root += "/dry_run"
+        options.checkpoint_root += "/dry_run"
+    receiver = DryRunReceiver() if options.dry_run else HttpReceiver(options.push_url)
+    run_consumer(spark, _topics(options), receiver, _settings(options))
 
 
 def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
-    receipts = retry_failed(spark, _receiver(options), options.output_root)
+    receipts = retry_failed(spark, HttpReceiver(options.push_url), options.output_root)
     receipts.groupBy("feed", "delivered").count().show()
 
 
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive = as_quote_archive(read_archives(spark, options.output_root))
+    archive.write.parquet(table_path(options.tables, "quote_archive"))
+
+
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
     supervise(start_intake(_requests(spark, options), _settings(options)))
     print(open_store(spark, options.output_root).outcomes())
@@ -126,10 +137,6 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     supervise(opened(LIVE_TABLES[name]).start(_topics(options)) for name in options.live_tables)
 
 
-def _receiver(options: argparse.Namespace) -> Receiver:
-    return HttpReceiver(options.push_url) if options.push_url else DryRunReceiver()
-
-
 def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stream_table(spark, options.tables, "push_requests", options.files_per_batch)
 
@@ -180,11 +187,16 @@ def _parser() -> argparse.ArgumentParser:
     consume = command("consume", _consume, "archive both topics and push them", tables=False)
     _add_stream_options(consume, interval=0)
     _add_topic_options(consume, readable=True)
-    _add_receiver_options(consume)
+    target = consume.add_mutually_exclusive_group(required=True)
+    target.add_argument("--push-url", help="address that envelopes are posted to")
+    target.add_argument("--dry-run", action="store_true", help="send nothing; write to dry_run/")
 
     retry = command("retry", _retry, "send undelivered envelopes again", tables=False)
     retry.add_argument("--output-root", required=True, help="the output root of the consumer")
-    _add_receiver_options(retry)
+    retry.add_argument("--push-url", required=True, help="address that envelopes are posted to")
+
+    merge = command("consolidate", _consolidate, "land the feeds' archives as a new quote_archive")
+    merge.add_argument("--output-root", required=True, help="the output root of the consumer")
 
     _add_stream_options(command("intake", _intake, "store pushed requests by feed"), interval=0)
 
@@ -211,12 +223,6 @@ def _add_stream_options(parser: argparse.ArgumentParser, interval: int) -> None:
         parser.add_argument(f"--{feed.name}-topic", default=feed.topic, help="default %(default)s")
 
 
-def _add_receiver_options(parser: argparse.ArgumentParser) -> None:
-    target = parser.add_mutually_exclusive_group(required=True)
-    target.add_argument("--push-url", help="address that envelopes are posted to")
-    target.add_argument("--dry-run", action="store_true", help="check envelopes, send nothing")
-
-
 def _add_topic_options(parser: argparse.ArgumentParser, readable: bool) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--brokers", help="Kafka bootstrap servers")

@@ -2,5 +2,6 @@
 
 Spark reduces the data to statistics of bounded size, such as counts per feature combination, and
 the fitted model scores rows as a column expression. Training therefore takes a fixed number of
-passes however large the input is, and gives the same model on every run.
+passes however large the input is. Only clustering iterates, with MLlib, over one row per series.
+Every model comes out the same on every run.
 """

@@ -1 +1 @@
-"""Upkeep of the quote archive: backfill, compaction, retention and price history."""
+"""Upkeep of the quote archive: consolidation, backfill, compaction, retention and price history."""

@@ -1,6 +1,6 @@
 """The consumer: each topic goes to its Parquet archive and, in envelopes, to the serving store."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ def start_archive(
     return start_append(rows, settings, f"{feed.name}_data", partition_by=["logged_date"])
 
 
-def read_archive(spark: SparkSession, feed: Feed, settings: StreamSettings) -> DataFrame:
+def read_archive(spark: SparkSession, feed: Feed, output_root: str) -> DataFrame:
     """A feed's archive."""
     schema = (
         f"partition_no int, msg_offset bigint, {feed.id_column} string, "
@@ -48,16 +48,18 @@ def read_archive(spark: SparkSession, feed: Feed, settings: StreamSettings) -> D
         "event_time timestamp, is_corrupt boolean, logged_at timestamp, run_no int, "
         "logged_date date"
     )
-    return spark.read.schema(schema).parquet(settings.output(f"{feed.name}_data"))
+    return spark.read.schema(schema).parquet(f"{output_root}/{feed.name}_data")
 
 
-def read_archives(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+def read_archives(
+    spark: SparkSession, output_root: str, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
     """All feeds' archives as one table, with ``feed``, ``topic`` and ``instrument``."""
     archives = [
-        read_archive(spark, feed, settings)
+        read_archive(spark, feed, output_root)
         .withColumnRenamed(feed.id_column, "instrument")
         .withColumns({"feed": F.lit(feed.name), "topic": F.lit(feed.topic)})
-        for feed in settings.feeds
+        for feed in feeds
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), archives)
 
@@ -118,7 +120,7 @@ def sink_totals(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     """What each feed's archive and its delivered envelopes hold; the figures should agree."""
     receipts = read_receipts(spark, settings.output_root).where("delivered")
     sinks = {
-        "archive": read_archives(spark, settings),
+        "archive": read_archives(spark, settings.output_root),
         "push": stored_records(receipts.select(F.col("envelope").alias("body"))),
     }
     held = reduce(

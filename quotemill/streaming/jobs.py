@@ -58,7 +58,7 @@ def parquet_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive both topics side by side, and read the two archives back as one table."""
     settings = _settings(spark, "archiver")
     consumer.run_archiver(spark, MessageLog(folder), settings)
-    return consumer.read_archives(spark, settings).drop("feed", *_ARCHIVE_BOOKKEEPING)
+    return consumer.read_archives(spark, settings.output_root).drop("feed", *_ARCHIVE_BOOKKEEPING)
 
 
 def push_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,4 +169,4 @@ def _dry_run_push(spark: SparkSession, folder: str) -> StreamSettings:
 def _archive(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     settings = _settings(spark, "archiver")
     supervise(consumer.start_archive(spark, MessageLog(folder), feed, settings))
-    return consumer.read_archive(spark, feed, settings).drop(*_ARCHIVE_BOOKKEEPING)
+    return consumer.read_archive(spark, feed, settings.output_root).drop(*_ARCHIVE_BOOKKEEPING)

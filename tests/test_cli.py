@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 
 from quotemill.cli import JOBS, LIVE_TABLES, main
-from quotemill.plans.messages.sql import PUBLISHED_CYCLES
+from quotemill.plans.messages.sql import DECODED_MESSAGES, PUBLISHED_CYCLES
 from quotemill.plans.providers.sql import LATEST_STOCK_QUOTES
 from quotemill.plans.serving.sql import STORED_RECORDS
 from quotemill.plans.serving.store import read_export
-from tests.support import assert_same_rows, query
+from quotemill.sinks.receivers import DryRunReceiver
+from quotemill.sources.tables import read_table
+from tests.support import assert_same_rows, landed_rows, query
 
 
 @pytest.fixture
@@ -17,6 +19,13 @@ def roots(tmp_path) -> list[str]:
     return [f"--output-root={tmp_path}/out", f"--checkpoint-root={tmp_path}/progress", "--once"]
 
 
+@pytest.fixture
+def push_url(monkeypatch) -> str:
+    """An address whose store is played by the dry-run receiver."""
+    monkeypatch.setattr("quotemill.cli.HttpReceiver", lambda _url: DryRunReceiver())
+    return "--push-url=http://store.invalid/api/update"
+
+
 def test_list_names_each_job_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
@@ -45,10 +54,10 @@ def test_a_date_reaches_the_jobs_that_take_one(spark, awkward, tmp_path):
         main(["run", "top_movers", *options], spark)
 
 
-def test_produce_then_consume_on_renamed_topics(spark, awkward, tmp_path, roots):
+def test_produce_then_consume_on_renamed_topics(spark, awkward, tmp_path, roots, push_url):
     topics = [f"--topic-root={tmp_path}/topics", "--financial-topic=shares", "--crypto-topic=coins"]
     main(["produce", "--tables", awkward, *topics, *roots], spark)
-    main(["consume", "--dry-run", *topics, *roots], spark)
+    main(["consume", push_url, *topics, *roots], spark)
 
     assert any((tmp_path / "topics/shares").iterdir())
     published = [row["topic"] for row in query(awkward, PUBLISHED_CYCLES)]
@@ -57,11 +66,33 @@ def test_produce_then_consume_on_renamed_topics(spark, awkward, tmp_path, roots)
             held = spark.read.parquet(f"{tmp_path}/out/{feed}_{output}")
             assert held.count() == published.count(f"{feed}_data")
 
-    main(["retry", "--dry-run", roots[0]], spark)
+    main(["retry", push_url, roots[0]], spark)
     retried = spark.read.parquet(f"{tmp_path}/out/retry_receipts/batches")
     assert retried.count() == retried.where("instrument IS NULL OR price IS NULL").count() > 0
 
 
+def test_a_dry_run_leaves_the_real_progress_alone(spark, awkward, tmp_path, roots):
+    main(["consume", "--dry-run", "--log", awkward, *roots], spark)
+    for root in ("out", "progress"):
+        assert [path.name for path in (tmp_path / root).iterdir()] == ["dry_run"]
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_consume_then_consolidate(spark, awkward, tmp_path, roots, push_url):
+    main(["consume", push_url, "--log", awkward, *roots], spark)
+    main(["consolidate", roots[0], "--tables", str(tmp_path)], spark)
+
+    logged = {row["msg_offset"]: row["logged_at"] for row in landed_rows(awkward, "topic_messages")}
+    arrivals = sorted(
+        query(awkward, DECODED_MESSAGES),
+        key=lambda m: (logged[m["msg_offset"]], m["topic"], m["partition_no"], m["msg_offset"]),
+    )
+    for seq, row in enumerate(arrivals, start=1):
+        row |= {"seq": seq, "feed": row["topic"].removesuffix("_data")}
+    archive = read_table(spark, str(tmp_path), "quote_archive")
+    assert_same_rows(archive, [{name: row[name] for name in archive.columns} for row in arrivals])
+
+
 def test_intake_then_report(spark, awkward, tmp_path, roots, capsys):
     main(["intake", "--tables", awkward, *roots], spark)
     main(["report", roots[0]], spark)

@@ -12,6 +12,7 @@ from quotemill.functions.numbers import parse_number
 from quotemill.functions.times import parse_stamp
 
 POSITION = ["topic", "partition_no", "msg_offset"]
+DECODED = [*POSITION, "instrument", *METRICS, "time_now", "event_time", "is_corrupt"]
 
 
 def value_text() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.feeds import FEEDS, METRICS
+from quotemill.feeds import FEEDS
 from quotemill.plans.messages import decode, encode
 from quotemill.plans.messages.quarantine import Triage
 from quotemill.session import workspace
@@ -37,9 +37,7 @@ def archive_republish(spark: SparkSession, folder: str) -> DataFrame:
 def quote_coerce(spark: SparkSession, folder: str) -> DataFrame:
     """Both topics decoded with repairs: doubles, quoted numbers read, names recovered."""
     messages = decode.of_feeds(read_table(spark, folder, "topic_messages"))
-    return decode.decode_messages(messages).select(
-        *decode.POSITION, "instrument", *METRICS, "time_now", "event_time", "is_corrupt"
-    )
+    return decode.decode_messages(messages).select(decode.DECODED)
 
 
 def decode_strict(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from http import HTTPStatus
 from http.client import HTTPConnection, HTTPSConnection
+from time import monotonic
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -30,16 +31,28 @@ class Receiver(ABC):
 
 
 class HttpReceiver(Receiver):
-    """Posts each envelope as JSON, over one kept-alive connection per task."""
+    """Posts each envelope as JSON, over one kept-alive connection per task.
 
-    def __init__(self, url: str, timeout_seconds: float = 10.0):
+    After ``MAX_ERRORS_IN_A_ROW`` requests without an answer, deliveries fail at once for
+    ``rest_seconds``. A store that is down then does not cost a timeout per envelope.
+    """
+
+    MAX_ERRORS_IN_A_ROW = 5
+
+    def __init__(self, url: str, timeout_seconds: float = 10.0, rest_seconds: float = 30.0):
         self._url = urlsplit(url)
         if self._url.scheme not in ("http", "https"):
             raise ValueError(f"Not an HTTP address: {url}")
         self._timeout_seconds = timeout_seconds
+        self._rest_seconds = rest_seconds
         self._connection: HTTPConnection | None = None
+        self._errors_in_a_row = 0
+        self._last_error_at = 0.0
 
     def send(self, envelope: str, delivery_id: str) -> int:
+        is_down = self._errors_in_a_row >= self.MAX_ERRORS_IN_A_ROW
+        if is_down and monotonic() < self._last_error_at + self._rest_seconds:
+            raise ConnectionError("not sent, because the store stopped answering")
         if self._connection is None:
             connect = HTTPSConnection if self._url.scheme == "https" else HTTPConnection
             self._connection = connect(self._url.netloc, timeout=self._timeout_seconds)
@@ -50,8 +63,11 @@ class HttpReceiver(Receiver):
             response = self._connection.getresponse()
             response.read()
         except Exception:
+            self._errors_in_a_row += 1
+            self._last_error_at = monotonic()
             self.close()
             raise
+        self._errors_in_a_row = 0
         return response.status
 
     def close(self) -> None:
@@ -86,19 +102,23 @@ def deliver(receiver: Receiver, envelope: Column, delivery_id: Column) -> Column
     Every action on the result sends again, so write it exactly once.
     """
 
-    def attempt(body: str, key: str) -> int | None:
-        try:
-            return int(receiver.send(body, key))
-        except Exception as error:
-            logger.warning("Delivery %s failed: %s", key, error)
-            return None
+    def send_all(bodies: list[str], keys: list[str]) -> list[int | None]:
+        answers, last_error = [], None
+        for body, key in zip(bodies, keys):
+            try:
+                answers.append(int(receiver.send(body, key)))
+            except Exception as error:
+                answers.append(None)
+                last_error = f"{key}: {error!r}"
+        if last_error:
+            logger.warning("%d deliveries failed, the last %s", answers.count(None), last_error)
+        return answers
 
     @F.arrow_udf("int")
     def statuses(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         try:
             for bodies, keys in batches:
-                answers = list(map(attempt, bodies.to_pylist(), keys.to_pylist()))
-                yield pa.array(answers, pa.int32())
+                yield pa.array(send_all(bodies.to_pylist(), keys.to_pylist()), pa.int32())
         finally:
             receiver.close()
 

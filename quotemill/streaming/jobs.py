@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.feeds import CRYPTO, FINANCIAL, Feed
-from quotemill.plans.messages.decode import show_messages
+from quotemill.plans.messages.decode import DECODED, show_messages
 from quotemill.session import workspace
 from quotemill.sinks.receivers import AcceptingReceiver, DryRunReceiver
 from quotemill.sources.tables import read_table, stream_table
@@ -58,7 +58,7 @@ def parquet_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive both topics side by side, and read the two archives back as one table."""
     settings = _settings(spark, "archiver")
     consumer.run_archiver(spark, MessageLog(folder), settings)
-    return consumer.read_archives(spark, settings.output_root).drop("feed", *_ARCHIVE_BOOKKEEPING)
+    return consumer.read_archives(spark, settings.output_root).select(DECODED)
 
 
 def push_sink(spark: SparkSession, folder: str) -> DataFrame:

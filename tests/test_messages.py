@@ -186,3 +186,17 @@ def test_http_receiver_keeps_its_connection_until_it_breaks(monkeypatch):
     assert connect.call_count == 2
     headers = {"Content-Type": "application/json", "Idempotency-Key": "crypto/0/3"}
     connection.request.assert_called_with("POST", "/api/update?v=1", '{"é": 1}'.encode(), headers)
+
+
+def test_http_receiver_rests_while_the_store_is_down(monkeypatch):
+    connect, clock = Mock(), Mock(return_value=0.0)
+    connect.return_value.getresponse.side_effect = [*[TimeoutError] * 5, *[Mock(status=200)] * 2]
+    monkeypatch.setattr(receivers, "HTTPConnection", connect)
+    monkeypatch.setattr(receivers, "monotonic", clock)
+
+    receiver = receivers.HttpReceiver("http://store.invalid", rest_seconds=30)
+    for error in [*[TimeoutError] * 5, ConnectionError, ConnectionError]:
+        with pytest.raises(error):
+            receiver.send("{}", "crypto/0/1")
+    clock.return_value = 30.0
+    assert [receiver.send("{}", "crypto/0/2") for _ in range(2)] == [200, 200]

@@ -3,7 +3,8 @@
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each
 step merges every node into the neighbour with the least hash, which shrinks any graph, long
 chains included, by a constant factor. A hub costs only a partial aggregate and a join. Before each
-step, tasks flatten the edges they happen to hold into stars, which saves most of the steps.
+step, tasks flatten the edges they happen to hold into stars, which saves most of the steps. As
+the graph shrinks, so does the number of those tasks.
 """
 
 from collections.abc import Iterator
@@ -20,16 +21,19 @@ from quotemill.session import materialise
 EDGE_SCHEMA = "a bigint, b bigint"
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 250_000) -> DataFrame:
     """For undirected edges ``(a, b)`` between numbers: each linked ``node`` and its ``component``.
 
-    A component is named by one of its nodes.
+    A component is named by one of its nodes. A task holds about ``task_edges`` edges at a time.
     """
     steps = []
     for seed in count():
-        edges = materialise(_flattened(edges, seed))
-        if steps and edges.isEmpty():
+        edges = materialise(edges)
+        remaining = edges.count()
+        if steps and not remaining:
             break
+        edges = edges.coalesce(remaining // task_edges + 1)
+        edges = materialise(_flattened(edges, seed, task_edges))
         steps.append(materialise(_merge_targets(edges, seed)))
         edges = _edges_between(steps[-1], edges)
 
@@ -62,10 +66,15 @@ def _rank(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
 
-def _flattened(edges: DataFrame, seed: int) -> DataFrame:
+def _flattened(edges: DataFrame, seed: int, task_edges: int) -> DataFrame:
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends, ranks = np.split(np.stack([column.to_numpy() for column in batch.columns]), 2)
+        batches = iter(batches)
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < task_edges and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            columns = pa.Table.from_batches(held).columns
+            ends, ranks = np.split(np.stack([column.to_numpy() for column in columns]), 2)
             yield from star_edges(ends, ranks).to_batches()
 
     ranked = edges.select("a", "b", _rank("a", seed), _rank("b", seed))

@@ -1,20 +1,50 @@
 """Each operator applied to its whole table in a folder of landed tables."""
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm import near_duplicates, piece_encoding
+from quotemill.llm import (
+    decontamination,
+    html_extraction,
+    markov,
+    near_duplicates,
+    piece_encoding,
+    pii,
+    pii_rules,
+    quality,
+    secret_scan,
+    substring_dedup,
+    url_filter,
+)
+from quotemill.llm.nearest_neighbours import nearest_neighbours
 from quotemill.llm.piece_model import PieceModel
+from quotemill.llm.spans import listing
 from quotemill.llm.tables import read_table, row_key
+from quotemill.llm.url_filter import ListedRule
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+URL_RULES = (
+    ListedRule("allow", "org", "/"),
+    ListedRule("block", "example.org", "/es/"),
+    ListedRule("block", "example.org", "/en/1"),
+    ListedRule("allow", "com", "/fr/"),
+    ListedRule("block", "com", "/de/"),
+)
+
+# Below one half, because losing a good document costs more than keeping a doubtful one.
+MIN_QUALITY = 0.3
+FOLDS = 5
+
+NEIGHBOURS, QUERY_STRIDE = 20, 20
 
-def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near-duplicates, and whether it is the one to keep."""
-    return near_duplicates.duplicate_groups(read_table(spark, sf_dir, "documents")).drop("row_key")
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
 
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,6 +52,79 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encode_and_verify(read_table(spark, sf_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the base ones."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = pii.find_personal_data(docs, pii.train_span_classifier(docs))
+    return _span_digest(found, pii_rules.BASE_KINDS)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block each page's URL. What the listed rules decide labels the mining of others."""
+    pages = read_table(spark, sf_dir, "pages")
+    mined = url_filter.mine_rules(url_filter.parse_urls(pages, URL_RULES))
+    return url_filter.judge_urls(pages, URL_RULES, mined).drop("url")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, and whether it is the one to keep."""
+    return near_duplicates.duplicate_groups(read_table(spark, sf_dir, "documents")).drop("row_key")
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, and whether its label was held out of training."""
+    docs = read_table(spark, sf_dir, "documents")
+    return quality.score_documents(docs, quality_model(spark, docs, sf_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spans of secrets in each document, with counts and a digest of the base ones."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = secret_scan.scan_secrets(docs, randomness_model(docs))
+    return _span_digest(found, secret_scan.BASE_KINDS)
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages that earlier ones have, and where those came from."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        (F.col("n_removed_words") > 0).alias("has_repeats"),
+        "n_removed_words",
+        F.sort_array(F.array_distinct("passages.source_doc_id")).alias("source_doc_ids"),
+        "passages",
+        "text",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it contains."""
+    docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.leak_report(docs, items)
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality.QualityModel:
+    """A model of ``docs`` from the landed labels, of which one fold is held out for evaluation."""
+    labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())
+    return quality.train_quality_model(docs, labels)
+
+
+def randomness_model(docs: DataFrame) -> markov.RandomnessModel:
+    """A model that takes the words of ``docs``, and identifiers made of them, as ordinary."""
+    return markov.train_randomness_model(markov.labelled_samples(docs))
+
+
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``, true if decoding restores the text.
 
@@ -37,3 +140,21 @@ def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFra
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("bigint").alias("n_tokens"),
         (row_key(decoded) == decoded["row_key"]).alias("round_trip"),
     )
+
+
+def _is_held_out() -> Column:
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    return F.coalesce(fold == 0, F.lit(False))
+
+
+def _span_digest(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    base = F.filter("spans", lambda span: span["is_base"])
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listing(base), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )

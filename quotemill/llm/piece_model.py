@@ -12,7 +12,7 @@ import sentencepiece
 BLANK_MARK = "▁"
 
 # A merge is one number: its rank, then its place in the word, then room for merges that it frees.
-MERGE_PLACE = 1 << 24
+MERGE_PLACE = 1 << 28
 MERGE_RANK = 1 << 40
 
 
@@ -78,7 +78,7 @@ class PieceModel:
 
 def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
     """The ascending merges by which BPE builds a piece from its characters; None if it cannot."""
-    cuts, merges = list(range(len(piece) + 1)), [-1]
+    cuts, merges, last_place = list(range(len(piece) + 1)), [-1], 0
     while len(cuts) > 2:
         joined = [piece[start:end] for start, end in zip(cuts, cuts[2:])]
         options = [(ranks[text], place) for place, text in enumerate(joined) if text in ranks]
@@ -86,7 +86,9 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
             return None
         rank, place = min(options)
         merge = rank * MERGE_RANK + cuts[place] * MERGE_PLACE
-        # A merge that had to wait for a worse one happens right after it.
-        merges.append(merge if merge > merges[-1] else merges[-1] + 1 + rank)
+        # A merge that had to wait for a worse one happens right after it; of equals, the left one.
+        follower = merges[-1] + 1 + 2 * rank + (place >= last_place)
+        merges.append(merge if merge > merges[-1] else follower)
+        last_place = place
         del cuts[place + 1]
     return merges[1:]

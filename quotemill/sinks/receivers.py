@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from http import HTTPStatus
 from http.client import HTTPConnection, HTTPSConnection
-from time import monotonic
+from time import monotonic, sleep
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 logger = logging.getLogger(__name__)
 
 
+class StoreDown(ConnectionError):
+    """Raised by a receiver to fail the whole batch, which is then sent again after a restart."""
+
+
 class Receiver(ABC):
     """Takes envelopes one by one.
 
@@ -33,26 +37,26 @@ class Receiver(ABC):
 class HttpReceiver(Receiver):
     """Posts each envelope as JSON, over one kept-alive connection per task.
 
-    After ``MAX_ERRORS_IN_A_ROW`` requests without an answer, deliveries fail at once for
-    ``rest_seconds``. A store that is down then does not cost a timeout per envelope.
+    Every envelope is tried. After a request without an answer the next one waits, twice as long
+    each time. Once the store has been silent for ``patience_seconds``, the batch fails.
     """
 
-    MAX_ERRORS_IN_A_ROW = 5
+    FIRST_PAUSE_SECONDS, LONGEST_PAUSE_SECONDS = 0.1, 15.0
 
-    def __init__(self, url: str, timeout_seconds: float = 10.0, rest_seconds: float = 30.0):
+    def __init__(self, url: str, timeout_seconds: float = 10.0, patience_seconds: float = 120.0):
         self._url = urlsplit(url)
         if self._url.scheme not in ("http", "https"):
             raise ValueError(f"Not an HTTP address: {url}")
         self._timeout_seconds = timeout_seconds
-        self._rest_seconds = rest_seconds
+        self._patience_seconds = patience_seconds
         self._connection: HTTPConnection | None = None
-        self._errors_in_a_row = 0
-        self._last_error_at = 0.0
+        self._silent_since: float | None = None
+        self._pause_seconds = self.FIRST_PAUSE_SECONDS
 
     def send(self, envelope: str, delivery_id: str) -> int:
-        is_down = self._errors_in_a_row >= self.MAX_ERRORS_IN_A_ROW
-        if is_down and monotonic() < self._last_error_at + self._rest_seconds:
-            raise ConnectionError("not sent, because the store stopped answering")
+        if self._silent_since is not None:
+            sleep(self._pause_seconds)
+            self._pause_seconds = min(2 * self._pause_seconds, self.LONGEST_PAUSE_SECONDS)
         if self._connection is None:
             connect = HTTPSConnection if self._url.scheme == "https" else HTTPConnection
             self._connection = connect(self._url.netloc, timeout=self._timeout_seconds)
@@ -62,12 +66,14 @@ class HttpReceiver(Receiver):
             self._connection.request("POST", target, envelope.encode(), headers)
             response = self._connection.getresponse()
             response.read()
-        except Exception:
-            self._errors_in_a_row += 1
-            self._last_error_at = monotonic()
+        except Exception as error:
             self.close()
+            if self._silent_since is None:
+                self._silent_since = monotonic()
+            elif monotonic() - self._silent_since >= self._patience_seconds:
+                raise StoreDown(f"{self._url.hostname} has stopped answering") from error
             raise
-        self._errors_in_a_row = 0
+        self._silent_since, self._pause_seconds = None, self.FIRST_PAUSE_SECONDS
         return response.status
 
     def close(self) -> None:
@@ -107,6 +113,8 @@ def deliver(receiver: Receiver, envelope: Column, delivery_id: Column) -> Column
         for body, key in zip(bodies, keys):
             try:
                 answers.append(int(receiver.send(body, key)))
+            except StoreDown:
+                raise
             except Exception as error:
                 answers.append(None)
                 last_error = f"{key}: {error!r}"

@@ -9,6 +9,8 @@ Add a parse to a DataFrame with ``evaluation.with_pinned``, or Catalyst copies i
 that looks at its result.
 """
 
+import re
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,10 @@ _OPTIONS = {
 }
 _MEMBERS = "map<string,string>"
 
+# Marks both ends of the frame that a text is parsed in. No sender can know it, so no text can
+# close the frame and supply the rest of it.
+_SEAL = f"s{secrets.token_hex(8)}"
+
 # Spark's parser also takes bare +INF, -INF and +Infinity. These spellings mean the same inside a
 # string, and are errors outside one.
 _ESCAPED_INFINITIES = {"INF": r"IN\u0046", "+Inf": r"+In\u0066"}
@@ -45,16 +51,23 @@ def contents_of(names: Iterable[str]) -> str:
 
 
 def parse_object(text: Column, kind: str) -> Column:
-    """An object as a struct or map; null if the text is no object or does not fit that type."""
-    strict = _replaced(text, _ESCAPED_INFINITIES)
-    # On its own, from_json ignores whatever follows the first value.
-    framed = F.concat(F.lit('{"values":['), strict, F.lit('],"closed":true}'))
+    """An object as a struct or map; null if the text is no object or does not fit that type.
+
+    A map's values, and a struct's first field, must be strings.
+    """
+    first_field = re.match(r"struct<`?([^`:]+)", kind)
+    member = first_field[1] if first_field else "end"
+    # On its own, from_json ignores whatever follows the first value. So the text becomes the first
+    # element of an array, and is whole only if the second is the sealed one.
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{member}":"{_SEAL}"}}]}}'
+    framed = F.concat(F.lit(opening), _replaced(text, _ESCAPED_INFINITIES), F.lit(closing))
 
     def sole_value(frame: Column) -> Column:
-        is_whole = frame["closed"] & frame["unreadable"].isNull()
-        return F.when(is_whole & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
+        values = frame[_SEAL]
+        is_sealed = (F.size(values) == 2) & (F.get(values, 1)[member] == _SEAL)
+        return F.when(is_sealed & frame["unreadable"].isNull(), F.get(values, 0))
 
-    schema = f"values array<{kind}>, closed boolean, unreadable string"
+    schema = f"{_SEAL} array<{kind}>, unreadable string"
     return let(F.from_json(framed, schema, _OPTIONS), sole_value)
 
 

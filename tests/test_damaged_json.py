@@ -18,6 +18,7 @@ SPLINTERS = [
     *'"\\{}[],: \t\n0-e.x\'',
     *["NaN", "+INF", "null", '"price": "7",', ', "price": 3', ', "price": "?"', ', "data": 5'],
     *[', "data": {"price": 1}', ', "topic": "crypto"', ""],
+    *["}]", "}]}", '}],"x":[1', '}],"x":[{"y":0', '}],"closed":true}', "},{}]}"],
 ]
 
 

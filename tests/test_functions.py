@@ -57,6 +57,8 @@ def test_only_a_whole_well_formed_object_counts(spark, x, kind):
         *[None, "", " ", "null", "1", '"{}"', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1,}'],
         *['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]}', "{'a': 1}"],
         *['{"a": 01}', '{"a": +INF}', '{"b": +Infinity}', '{"a": "x\t,"b": 1}', "{a: 1}"],
+        *['{"a": 1}],"x":[1', '{"a": 1}],"closed":true} junk', '{}],"values":[{"a": 1}'],
+        *['{"a": 1},{"a": "s"}]}', '{"a": 1},null],"x":[1', '{"a": [1'],
     ]
     is_object = parse_object(x, kind).isNotNull()
     assert evaluate(spark, is_object, objects) == [True] * len(objects)

@@ -110,10 +110,12 @@ FROM steps LEFT JOIN top_keys USING (topic, partition_no) GROUP BY ALL
 """
 
 SILENT_STRETCHES = f"""
-SELECT topic, lag({utc("logged_at")}) OVER (PARTITION BY topic ORDER BY logged_at) AS silent_from,
-       {utc("logged_at")} AS silent_until,
-       {seconds("silent_from", "silent_until")} AS silent_seconds
-FROM topic_messages QUALIFY silent_seconds > 300
+WITH arrivals AS (SELECT topic, {utc("logged_at")} AS logged FROM topic_messages)
+SELECT topic, logged AS silent_from,
+       coalesce(lead(logged) OVER in_topic, max(logged) OVER ()) AS silent_until,
+       {seconds("silent_from", "silent_until")} AS silent_seconds,
+       lead(logged) OVER in_topic IS NULL AS ongoing
+FROM arrivals WINDOW in_topic AS (PARTITION BY topic ORDER BY logged) QUALIFY silent_seconds > 300
 """
 
 COLUMN_PROFILES = """

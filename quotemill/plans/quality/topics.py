@@ -8,6 +8,7 @@ from quotemill.functions.json_objects import explode_members
 from quotemill.functions.numbers import parse_number
 from quotemill.functions.times import HOUR_SECONDS, floor_time, seconds_between
 from quotemill.plans.messages.decode import decode_messages, key_text, of_feeds, value_text
+from quotemill.session import materialise
 
 PARTITION = ["topic", "partition_no"]
 
@@ -102,15 +103,27 @@ def partition_audit(messages: DataFrame) -> DataFrame:
 def silences(messages: DataFrame, longer_than_seconds: int = 2 * POLL_SECONDS) -> DataFrame:
     """The stretches in which the broker took no message on a topic.
 
-    No such stretch fits inside one slot of that length, so only each slot's ends are compared.
+    A stretch that is ``ongoing`` has lasted up to the newest message of any topic. No stretch fits
+    inside one slot of the least length, so only each slot's ends are compared.
     """
     logged = F.col("logged_at")
-    start = F.lag("last").over(Window.partitionBy("topic").orderBy("slot"))
+    slots = materialise(
+        messages.groupBy("topic", floor_time(logged, longer_than_seconds).alias("slot")).agg(
+            F.min(logged).alias("first"), F.max(logged).alias("silent_from")
+        )
+    )
+    (newest,) = slots.agg(F.max(F.unix_micros("silent_from"))).first()
+    resumed = F.lead("first").over(Window.partitionBy("topic").orderBy("slot"))
+    until = F.coalesce("resumed", F.timestamp_micros(F.lit(newest).cast("long")))
     return (
-        messages.groupBy("topic", floor_time(logged, longer_than_seconds).alias("slot"))
-        .agg(F.min(logged).alias("first"), F.max(logged).alias("last"))
-        .select("topic", start.alias("silent_from"), F.col("first").alias("silent_until"))
-        .withColumn("silent_seconds", seconds_between(F.col("silent_from"), F.col("silent_until")))
+        slots.withColumn("resumed", resumed)
+        .select(
+            "topic",
+            "silent_from",
+            until.alias("silent_until"),
+            seconds_between(F.col("silent_from"), until).alias("silent_seconds"),
+            F.col("resumed").isNull().alias("ongoing"),
+        )
         .where(F.col("silent_seconds") > longer_than_seconds)
     )
 

@@ -12,6 +12,7 @@ from quotemill.plans.messages import jobs as messages
 from quotemill.plans.messages.quarantine import Triage
 from quotemill.plans.messages.sql import PUBLISHED_CYCLES
 from quotemill.plans.providers.jobs import provider_failover
+from quotemill.plans.quality.topics import silences
 from quotemill.plans.serving import jobs as serving
 from quotemill.plans.serving.sql import SERVED_RECORDS, STORED_RECORDS
 from quotemill.sinks import receivers
@@ -19,6 +20,7 @@ from quotemill.sources.tables import read_table
 from tests.support import (
     START,
     assert_same_rows,
+    at,
     landed_rows,
     message,
     physical_plan,
@@ -171,6 +173,16 @@ def test_decoding_parses_once_and_never_shuffles(spark, sample, job):
     assert "Exchange" not in plan
 
 
+def test_a_topic_that_has_stopped_while_another_goes_on_is_in_an_ongoing_silence(spark):
+    log = [message(minute, None, logged_at=at(60 * minute)) for minute in range(76)]
+    log += [message(n, None, topic="crypto_data", logged_at=at(600 * n)) for n in (0, 1)]
+    found = sorted(tuple(row.values()) for row in rows_of(silences(table(spark, "topic_messages", log))))
+    assert found == [
+        ("crypto_data", at(0), at(600), 600, False),
+        ("crypto_data", at(600), at(4_500), 3_900, True),
+    ]
+
+
 def test_http_receiver_keeps_its_connection_until_it_breaks(monkeypatch):
     connect = Mock()
     connection = connect.return_value
@@ -188,15 +200,36 @@ def test_http_receiver_keeps_its_connection_until_it_breaks(monkeypatch):
     connection.request.assert_called_with("POST", "/api/update?v=1", '{"é": 1}'.encode(), headers)
 
 
-def test_http_receiver_rests_while_the_store_is_down(monkeypatch):
-    connect, clock = Mock(), Mock(return_value=0.0)
-    connect.return_value.getresponse.side_effect = [*[TimeoutError] * 5, *[Mock(status=200)] * 2]
+@pytest.fixture
+def store(monkeypatch) -> Mock:
+    """The connection of an HTTP receiver whose clock moves only while it pauses."""
+    connect, pauses = Mock(), []
     monkeypatch.setattr(receivers, "HTTPConnection", connect)
-    monkeypatch.setattr(receivers, "monotonic", clock)
+    monkeypatch.setattr(receivers, "sleep", pauses.append)
+    monkeypatch.setattr(receivers, "monotonic", lambda: sum(pauses))
+    connect.return_value.pauses = pauses
+    return connect.return_value
+
+
+def test_a_store_that_recovers_gets_every_later_envelope(store):
+    store.getresponse.side_effect = [*[TimeoutError] * 5, *[Mock(status=200)] * 1_000]
+    receiver = receivers.HttpReceiver("http://store.invalid")
+    for _ in range(5):
+        with pytest.raises(TimeoutError):
+            receiver.send("{}", "crypto/0/1")
+    assert [receiver.send("{}", "crypto/0/2") for _ in range(1_000)] == [200] * 1_000
+    assert store.request.call_count == 1_005 and store.pauses == [0.1, 0.2, 0.4, 0.8, 1.6]
+
 
-    receiver = receivers.HttpReceiver("http://store.invalid", rest_seconds=30)
-    for error in [*[TimeoutError] * 5, ConnectionError, ConnectionError]:
+def test_a_store_that_stays_silent_is_declared_down(store):
+    store.getresponse.side_effect = TimeoutError
+    receiver = receivers.HttpReceiver("http://store.invalid", patience_seconds=1)
+    for error in [*[TimeoutError] * 4, receivers.StoreDown]:
         with pytest.raises(error):
             receiver.send("{}", "crypto/0/1")
-    clock.return_value = 30.0
-    assert [receiver.send("{}", "crypto/0/2") for _ in range(2)] == [200, 200]
+
+
+def test_a_body_that_goes_on_after_its_object_is_rejected(spark, tmp_path):
+    body = '{"topic":"financial","data":{"symbol":"A"}}],"x":[1'
+    folder = write_tables(tmp_path, push_requests=[{"seq": 1, "received_at": START, "body": body}])
+    assert serving.envelope_validate(spark, folder).first().http_status == 400

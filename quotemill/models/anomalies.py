@@ -5,6 +5,11 @@ its last quote is measured. An aspect's *surprise* is minus the logarithm of how
 shows a deviation at least as large, or a value as missing or unsound (after Li et al., "ECOD",
 IEEE TKDE 2022). A day's first quotes follow a night and a reset of the volume, so their figures are
 judged among their like. The score is the root of the summed squared surprises.
+
+Frequencies alone make the rarest deviations of all aspects equally surprising, however small. So
+beyond the largest hundredth of deviations, each further doubling adds to the surprise. The bar
+is that half of all wild prices are in the top thousandth of scores, and 95 percent in the top
+hundredth.
 """
 
 import numpy as np
@@ -21,8 +26,9 @@ from quotemill.session import materialise
 FIGURES = ["price", "volume", "market_cap"]
 ASPECTS = [*FIGURES, "timing"]
 
-# Levels up to _TOP are sizes on a doubling scale; the three after it are not sizes.
-_TOP = 24
+# Levels up to _TOP are sizes, four to a doubling; the three after it are not sizes.
+_PER_DOUBLING = 4
+_TOP = 24 * _PER_DOUBLING
 _MISSING, _UNSOUND, _NO_HISTORY = _TOP + 1, _TOP + 2, _TOP + 3
 _LEVELS = _NO_HISTORY + 1
 
@@ -58,10 +64,16 @@ def _surprises(counts: np.ndarray) -> np.ndarray:
     as_extreme = counts.copy()
     as_extreme[..., : _TOP + 1] = np.flip(np.flip(counts[..., : _TOP + 1], -1).cumsum(-1), -1)
     surprises = np.log((counts.sum(-1, keepdims=True) + 1) / (as_extreme + 1))
+    sizes = surprises[..., : _TOP + 1]
+    sizes += (sizes > np.log(100)).cumsum(-1) * np.log(2) / _PER_DOUBLING
     surprises[..., _NO_HISTORY] = 0
     return surprises
 
 
+def _size_level(size: Column, smallest: float) -> Column:
+    return F.coalesce(octave((size / smallest) ** _PER_DOUBLING, 1.0, _TOP), F.lit(_NO_HISTORY))
+
+
 def _levels(archive: DataFrame) -> DataFrame:
     """Each row as the struct ``quote``, with its feed, ``opens_day`` and a level per aspect."""
     rows = archive.select(*QUOTE, "volume", "market_cap")
@@ -87,10 +99,10 @@ def _levels(archive: DataFrame) -> DataFrame:
         return (
             F.when(value.isNull(), _MISSING)
             .when(~is_positive(value), _UNSOUND)
-            .otherwise(F.coalesce(octave(deviation, 1e-5, _TOP), F.lit(_NO_HISTORY)))
+            .otherwise(_size_level(deviation, 1e-5))
         )
 
-    pause_level = F.coalesce(octave(F.col("pause"), 1.0, _TOP), F.lit(_NO_HISTORY))
+    pause_level = _size_level(F.col("pause"), 1.0)
     return (
         OrderedGroups.of(rows.where(in_series), SERIES, ORDER)
         .look_around(recent, before=3)

@@ -1,6 +1,6 @@
 """Calm and turbulent stretches, from a two-state hidden Markov model of daily restlessness.
 
-Each day of a series gives two signals: its ``own`` mean move relative to its usual one, and the
+Each day of a series gives two signals: its ``own`` typical move relative to its usual one, and the
 mean of that over its feed's whole ``market``. Being relative, they let quiet and lively instruments
 share a model, which learns how far to trust each. It is fitted to the counts of consecutive pairs
 of signals (after Huang, Fu and Sidiropoulos, ICML 2018), and so in one pass over the data.
@@ -22,7 +22,13 @@ STATES = ["calm", "turbulent"]
 # Signals are log ratios between -1 and 1, in steps of these sizes, which bounds the pair counts.
 SIGNAL_STEPS = {"own": 0.125, "market": 0.025}
 
-_MOVE_CAP = 0.02
+# A bad tick makes two price changes, so a day needs more than twice as many to be evidence.
+MIN_CHANGES = 5
+
+# For the signals only, a change counts as at most this many times the median one of its own day.
+MAX_MEDIANS = 4
+
+_QUANTILES = [(step + 0.5) / 21 for step in range(21)]
 _EM_STEPS = 100
 
 
@@ -91,13 +97,15 @@ class RegimeModel:
 def regime_stretches(archive: DataFrame) -> DataFrame:
     """Each series' days with moves, merged into numbered stretches of one state.
 
-    A day without any price change, such as a weekend, is no evidence for either state.
+    A day with hardly any price change, such as a weekend, is no evidence for either state.
+    ``mean_move`` is the plain mean of a stretch's absolute log moves, bad ticks included.
     """
     days = _daily_signals(archive)
     model = _fit(days)
     slopes, offset = model.evidence()
     evidence = sum(F.col(name) * slope for name, slope in zip(SIGNAL_STEPS, slopes.tolist()))
-    day = F.struct("quote_date", "move", F.zeroifnull(evidence + offset).alias("evidence"))
+    evidence = F.zeroifnull(evidence + offset).alias("evidence")
+    day = F.struct("quote_date", "moves", "distance", evidence)
 
     @F.arrow_udf("array<int>")
     def states(histories: pa.Array) -> pa.Array:
@@ -117,25 +125,35 @@ def regime_stretches(archive: DataFrame) -> DataFrame:
             F.min("quote_date").alias("first_date"),
             F.max("quote_date").alias("last_date"),
             F.count("*").alias("days"),
-            F.avg("move").alias("mean_move"),
+            (F.sum("distance") / F.sum("moves")).alias("mean_move"),
         )
     )
 
 
 def _daily_signals(archive: DataFrame) -> DataFrame:
-    """Per series and day: its mean absolute log move, capped against bad ticks, and its signals."""
+    """Per series and day: its ``moves``, their absolute sum as ``distance``, and its signals."""
 
     def stepped(name: str, signal: Column) -> Column:
         step = SIGNAL_STEPS[name]
         return F.rint(F.greatest(F.lit(-1), F.least(signal, F.lit(1))) / step) * step
 
-    size = F.ln("move")
-    relative = size - F.median(size).over(Window.partitionBy(*SERIES))
+    distance, quantiles = F.abs("move"), F.col("quantiles")
+    change = F.when(distance > 0, distance)
+    limit = MAX_MEDIANS * quantiles[len(_QUANTILES) // 2]
+    typical = F.aggregate(quantiles, F.lit(0.0), lambda total, one: total + F.least(one, limit))
+    relative = F.col("size") - F.median("size").over(Window.partitionBy(*SERIES))
     days = materialise(
         intraday_moves(archive)
         .groupBy(*SERIES_DAY)
-        .agg(F.avg(F.least(F.abs("move"), F.lit(_MOVE_CAP))).alias("move"))
-        .withColumn("own", F.when(F.col("move") > 0, stepped("own", relative)))
+        .agg(
+            F.count("*").alias("moves"),
+            F.sum(distance).alias("distance"),
+            F.count(change).alias("changes"),
+            F.percentile_approx(change, _QUANTILES).alias("quantiles"),
+        )
+        .withColumn("size", F.when(F.col("changes") >= MIN_CHANGES, F.ln(typical)))
+        .drop("changes", "quantiles")
+        .withColumn("own", F.when(F.col("size").isNotNull(), stepped("own", relative)))
     )
     market_day = ["feed", "quote_date"]
     market = stepped("market", F.avg(F.zeroifnull("own"))).alias("market")

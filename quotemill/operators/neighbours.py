@@ -23,35 +23,40 @@ from quotemill.session import materialise
 logger = logging.getLogger(__name__)
 
 PROBES = 512
+MIN_LEAVES = 8
 _CODE_DIGITS, _CODE_BASE = 15, 16
 _TIE = 1e-12
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, recall: float = 0.95, leaf_size: int = 2_048, max_trees: int = 1_024
+    points: DataFrame, k: int, recall: float = 0.95, leaf_size: int = 2_048
 ) -> DataFrame:
     """For each ``id``, ``k`` peers with their ``rank_no`` and exact dot product ``similarity``.
 
-    ``points`` has the columns ``id`` and ``vector`` and is read several times.
+    ``points`` has the columns ``id`` and ``vector`` and is read several times. A tree has at least
+    ``MIN_LEAVES`` leaves, as long as each of them can still give a point twice its peers.
     """
     count = points.count()
-    if count <= leaf_size:
-        return _best(_compare(points.withColumns({"tree": F.lit(0), "leaf": F.lit(0)}), k), k)
+    k = min(k, count - 1)
+    if k < 1:
+        return _best(_no_pairs(points), k)
 
     bars = _probe_bars(points, k)
-    even_size = math.ceil(count / math.ceil(count / leaf_size))
-    best, trees = None, 0
-    while trees < max_trees:
-        added = range(trees, trees + max(6, trees // 2))
-        found = _compare(_leaves(points, added, even_size), k)
+    leaves = max(math.ceil(count / leaf_size), min(MIN_LEAVES, count // (2 * k + 1)))
+    best, trees, reached = None, 0, 0.0
+    while best is None or reached < recall:
+        added = range(trees, trees + max(16, trees // 2))
+        found = _compare(_leaves(points, added, leaves, count), k)
         best = materialise(_best(found if best is None else found.union(best.drop("rank_no")), k))
         trees = added.stop
         hits = best.join(F.broadcast(bars), "id").where(F.col("similarity") >= F.col("bar") - _TIE)
         reached = hits.count() / (k * min(PROBES, count))
-        logger.info("%d trees reach a recall of %.3f", trees, reached)
-        if reached >= recall:
-            return best
-    raise RuntimeError(f"{trees} trees did not reach a recall of {recall}; use larger leaves")
+        logger.info("%d trees of %d leaves reach a recall of %.3f", trees, leaves, reached)
+    return best
+
+
+def _no_pairs(points: DataFrame) -> DataFrame:
+    return points.select("id", F.col("id").alias("peer"), F.lit(0.0).alias("similarity")).limit(0)
 
 
 def _top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,9 +78,8 @@ def _compare(leaves: DataFrame, k: int) -> DataFrame:
         ids = leaf["id"]
         return pa.table({"id": ids.take(rows), "peer": ids.take(peers), "similarity": similarity})
 
-    schema = leaves.select("id", F.col("id").alias("peer"), F.lit(0.0).alias("similarity")).schema
     ordered = leaves.withColumn("tie", F.xxhash64("id"))
-    return ordered.groupBy("tree", "leaf").applyInArrow(within_leaf, schema)
+    return ordered.groupBy("tree", "leaf").applyInArrow(within_leaf, _no_pairs(leaves).schema)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -84,7 +88,7 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank_no") <= k).distinct()
 
 
-def _leaves(points: DataFrame, trees: range, size: int) -> DataFrame:
+def _leaves(points: DataFrame, trees: range, leaves: int, count: int) -> DataFrame:
     """Every point once per tree, with its leaf. A code digit is the nearest random direction."""
 
     @F.arrow_udf("array<bigint>")
@@ -104,7 +108,7 @@ def _leaves(points: DataFrame, trees: range, size: int) -> DataFrame:
         "id", "vector", F.posexplode("codes").alias("tree", "code")
     )
     placed = OrderedGroups.of(coded, ["tree"], ["code", "id"]).accumulate(place=row_number())
-    leaf = quotient(F.col("place") - 1, size)
+    leaf = quotient((F.col("place") - 1) * leaves, count)
     return placed.rows.select("id", "vector", "tree", leaf.alias("leaf"))
 
 

@@ -18,6 +18,7 @@ from quotemill.models.regimes import RegimeModel, regime_stretches
 from quotemill.models.sql import DAILY_RETURNS
 from quotemill.models.volatility import forecast_typical_moves
 from quotemill.plans.market.sql import REALISED_VOLATILITY
+from quotemill.plans.quality.sql import WILD_PRICES
 from quotemill.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, at, landed_rows, query, rows_of, table
 
@@ -65,11 +66,13 @@ def test_peers_are_the_most_similar_series(spark, folder):
     exact = pd.DataFrame(vectors.values @ vectors.values.T, vectors.index, vectors.index)
     found = rows_of(jobs.approx_similar_movers(spark, folder))
     assert len(found) == 5 * len(vectors)
+    among_best = 0
     for row in found:
         own = row["feed"], row["instrument"]
         others = exact[own].drop(own).sort_values(ascending=False)
         assert row["similarity"] == pytest.approx(others[row["peer_feed"], row["peer_instrument"]])
-        assert row["similarity"] == pytest.approx(others.iloc[row["rank_no"] - 1])
+        among_best += row["similarity"] >= others.iloc[4] - 1e-9
+    assert among_best >= 0.95 * len(found)
 
 
 def test_next_move_beats_the_base_rate(spark, sample):
@@ -187,6 +190,13 @@ def test_planted_faults_score_highest_and_name_their_cause(spark):
     assert planted <= {(row.seq, row.main_cause) for row in top}
 
 
+def test_wild_prices_lead_the_scores(spark, sample):
+    wild = {row["seq"] for row in query(sample, WILD_PRICES)}
+    scored = sorted(rows_of(jobs.quote_anomaly_scores(spark, sample)), key=lambda row: -row["score"])
+    ranks = np.flatnonzero([row["seq"] in wild for row in scored]) / len(scored)
+    assert np.median(ranks) < 0.001 and np.mean(ranks < 0.01) >= 0.95
+
+
 def test_stretches_cover_every_day_once_and_alternate(spark, folder):
     stretches = jobs.volatility_regimes(spark, folder).orderBy("feed", "instrument", "stretch_no")
     found = stretches.collect()
@@ -227,6 +237,24 @@ def test_market_wide_turbulence_too_faint_for_one_series_is_recovered(spark):
     assert found == [(at(days=12).date(), 8)] * 80
 
 
+def test_a_lively_coin_gets_its_turbulence_and_true_moves_but_a_bad_tick_does_not(spark):
+    moves = np.repeat([0.12 if 20 <= day < 28 else 0.03 for day in range(35)], 30)
+    prices = np.exp((moves * np.resize([1, -1], len(moves))).cumsum())
+    spiked = np.resize([1, 1.03], len(moves))
+    spiked[305] *= 1_000
+    times = [at(150 * poll, day) for day in range(35) for poll in range(30)]
+    rows = series_rows("lively", prices, times) + series_rows("spiked", spiked, times)
+
+    stretches = sorted(regime_stretches(archive_of(spark, rows)).collect())
+    assert [(row.instrument, row.state, row.days) for row in stretches] == [
+        ("lively", "calm", 20),
+        ("lively", "turbulent", 8),
+        ("lively", "calm", 7),
+        ("spiked", "calm", 35),
+    ]
+    assert [row.mean_move for row in stretches[:3]] == pytest.approx([0.03, 0.12, 0.03])
+
+
 def test_decoding_finds_the_likeliest_path():
     model = RegimeModel(np.eye(2), np.ones(2), joint=np.array([[0.6, 0.08], [0.07, 0.25]]))
     start = model.joint.sum(axis=1)

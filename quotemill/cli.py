@@ -12,28 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.feeds import FEEDS, POLL_SECONDS
 from quotemill.models import jobs as models
 from quotemill.plans.archive import jobs as archive
-from quotemill.plans.archive.consolidation import as_quote_archive
 from quotemill.plans.market import jobs as market
 from quotemill.plans.messages import jobs as messages
 from quotemill.plans.providers import jobs as providers
 from quotemill.plans.quality import jobs as quality
 from quotemill.plans.serving import jobs as serving
-from quotemill.plans.serving.report import chart_points
-from quotemill.plans.serving.store import export_feeds
 from quotemill.session import WORKSPACE_SETTING, build_session
 from quotemill.sinks.receivers import DryRunReceiver, HttpReceiver
-from quotemill.sinks.tables import publish_table
-from quotemill.sources.tables import read_table, stream_table, table_path
+from quotemill.sources.tables import read_table, stream_table
 from quotemill.sources.topics import KafkaTopics, MessageLog, TopicFolders
 from quotemill.streaming import jobs as streaming
 from quotemill.streaming.alerts import Breakouts, PriceJumps
-from quotemill.streaming.consumer import read_archives, retry_failed, run_consumer
+from quotemill.streaming.consumer import retry_failed, run_consumer
 from quotemill.streaming.deliveries import DeliveryMatches
+from quotemill.streaming.history import QuoteHistory
 from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.live import LiveTable
 from quotemill.streaming.monitors import BatchLog, FeedHealth
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LatestQuotes, LiveCandles
 from quotemill.streaming.producer import start_producer
+from quotemill.streaming.report import REFRESH_SECONDS, LiveReport
 from quotemill.streaming.runner import StreamSettings, supervise
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -108,8 +106,12 @@ def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
-    archive = as_quote_archive(read_archives(spark, options.output_root))
-    archive.write.parquet(table_path(options.tables, "quote_archive"))
+    # The progress lies beside the table, so that the two are moved and retired together.
+    settings = StreamSettings(options.tables, f"{options.tables}/_progress", options.interval)
+    history = QuoteHistory(spark, settings)
+    if options.start_from:
+        history.seed(read_table(spark, options.start_from, "quote_archive"))
+    supervise(history.start(options.output_root))
 
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,9 +120,12 @@ def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = open_store(spark, options.output_root).read()
-    publish_table(chart_points(records), f"{options.output_root}/price_report", ["feed"])
-    export_feeds(records, f"{options.output_root}/export")
+    LiveReport(spark, options.output_root).refresh()
+
+
+def _live_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = LiveReport(spark, options.output_root)
+    supervise(report.start(options.tables, _settings(options), options.files_per_batch))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,7 +139,8 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
             table.seed(read_table(spark, options.tables, "quote_archive"))
         return table
 
-    supervise(opened(LIVE_TABLES[name]).start(_topics(options)) for name in options.live_tables)
+    tables = (opened(LIVE_TABLES[name]) for name in options.live_tables)
+    supervise(query for table in tables for query in table.start_all(_topics(options)))
 
 
 def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -195,14 +201,19 @@ def _parser() -> argparse.ArgumentParser:
     retry.add_argument("--output-root", required=True, help="the output root of the consumer")
     retry.add_argument("--push-url", required=True, help="address that envelopes are posted to")
 
-    merge = command("consolidate", _consolidate, "land the feeds' archives as a new quote_archive")
+    merge = command("consolidate", _consolidate, "append newly archived quotes to quote_archive")
     merge.add_argument("--output-root", required=True, help="the output root of the consumer")
+    merge.add_argument("--start-from", help="folder of an earlier quote_archive to begin with")
+    merge.add_argument("--interval", type=int, help="keep running, with so many seconds per batch")
 
     _add_stream_options(command("intake", _intake, "store pushed requests by feed"), interval=0)
 
-    report = command("report", _report, "write the store's charts and JSON export", tables=False)
+    report = command("report", _report, "extend the store's charts and JSON export", tables=False)
     report.add_argument("--output-root", required=True, help="the output root of the intake")
 
+    live = command("live-report", _live_report, "run the intake and keep its report current")
+    _add_stream_options(live, interval=REFRESH_SECONDS)
+
     follow = command("follow", _follow, "keep live tables current")
     follow.add_argument("live_tables", nargs="+", choices=LIVE_TABLES)
     follow.add_argument("--lateness", type=int, help="seconds after which keyed state is dropped")

@@ -1,6 +1,7 @@
 """UTC time arithmetic that does not depend on the session's time zone."""
 
 from datetime import UTC, date, datetime, time
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,3 +48,11 @@ def format_stamp(instant: Column) -> Column:
 def parse_stamp(text: Column) -> Column:
     """The instant of a ``time_now``; null unless it is a real time in exactly that layout."""
     return F.when(text.rlike(_STAMP), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def time_order(time: str, tie: str) -> Column:
+    """One number that sorts as a time and then a long do.
+
+    Aggregates can keep it in a hash table, whereas a struct makes Spark sort all their input.
+    """
+    return F.unix_micros(time) * F.lit(Decimal(2**64)) + F.col(tie)

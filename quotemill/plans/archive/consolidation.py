@@ -1,13 +1,20 @@
 """From the consumer's per-feed archives to the one table that the analytics read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.feeds import METRICS
-from quotemill.operators.ordered import OrderedGroups, row_number
+from quotemill.operators.ordered import OrderedGroups, row_number, running_max
+from quotemill.session import materialise
 
 
-def as_quote_archive(archives: DataFrame) -> DataFrame:
-    """The feeds' archived messages as ``quote_archive`` rows, numbered in order of arrival."""
-    arrivals = OrderedGroups.of(archives, [], ["logged_at", "feed", "partition_no", "msg_offset"])
+def number_arrivals(archives: DataFrame, after: int = 0) -> DataFrame:
+    """Add a ``seq`` above ``after`` to the feeds' archived messages, in order of arrival.
+
+    A broker's clock can step back. No message counts as earlier than those before it in its
+    partition, so within one ``seq`` always rises with the offset.
+    """
+    partitions = OrderedGroups.of(archives, ["feed", "partition_no"], ["msg_offset"])
+    timed = materialise(partitions.accumulate(arrival=running_max(F.col("logged_at"))).rows)
+    arrivals = OrderedGroups.of(timed, [], ["arrival", "feed", "partition_no", "msg_offset"])
     numbered = arrivals.accumulate(seq=row_number()).rows
-    return numbered.select("seq", "feed", "instrument", *METRICS, "event_time")
+    return numbered.withColumn("seq", F.col("seq") + after).drop("arrival")

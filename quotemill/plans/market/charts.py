@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import POLL_SECONDS
 from quotemill.functions.numbers import finite, quotient
-from quotemill.functions.times import MICROS, floor_time
+from quotemill.functions.times import MICROS, floor_time, time_order
 from quotemill.operators.joins import broadcast_if_small, skew_join
 from quotemill.operators.ordered import OrderedGroups, row_number
 from quotemill.plans.series import ORDER, SERIES, SERIES_DAY, dated, price_series, priced
 
+_CANDLE_PRICES = ["open_price", "high_price", "low_price", "close_price"]
+CANDLE = ["bucket_start", *_CANDLE_PRICES, "quotes"]
+
 
 def day_arrays(archive: DataFrame) -> DataFrame:
     """Aligned arrays of times and prices, one row per instrument and day.
@@ -44,7 +47,7 @@ def candles(archive: DataFrame, widths_minutes: Sequence[int] = (15, 60, 1440))
         return floor_time(F.col("bucket_start"), minutes * 60).alias("bucket_start")
 
     return (
-        single_quote_candles(priced(archive), ORDER)
+        single_quote_candles(priced(archive), time_order(*ORDER))
         .groupBy(*SERIES, bucket(narrowest))
         .agg(*merged_candle())
         .withColumn("period", bucket(widest))
@@ -52,20 +55,18 @@ def candles(archive: DataFrame, widths_minutes: Sequence[int] = (15, 60, 1440))
         .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths_minutes)))))
         .groupBy(*SERIES, "period", "width_minutes", bucket(F.col("width_minutes")))
         .agg(*merged_candle())
-        .select(*SERIES, "width_minutes", *shown_candle())
+        .select(*SERIES, "width_minutes", *CANDLE)
     )
 
 
-def single_quote_candles(quotes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each quote as a candle of its own, ready for :func:`merged_candle`."""
-    placed = F.struct(*order, "price")
+def single_quote_candles(quotes: DataFrame, position: Column) -> DataFrame:
+    """Each quote, placed by ``position``, as a candle of its own for :func:`merged_candle`."""
     return quotes.select(
         *SERIES,
         F.col("event_time").alias("bucket_start"),
-        placed.alias("first"),
-        placed.alias("last"),
-        F.col("price").alias("high_price"),
-        F.col("price").alias("low_price"),
+        position.alias("first"),
+        position.alias("last"),
+        *[F.col("price").alias(name) for name in _CANDLE_PRICES],
         F.lit(1).alias("quotes"),
     )
 
@@ -75,24 +76,14 @@ def merged_candle() -> list[Column]:
     return [
         F.min("first").alias("first"),
         F.max("last").alias("last"),
+        F.min_by("open_price", "first").alias("open_price"),
+        F.max_by("close_price", "last").alias("close_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.sum("quotes").alias("quotes"),
     ]
 
 
-def shown_candle() -> list[Column | str]:
-    """A merged candle's columns, with plain prices in place of its first and last quote."""
-    return [
-        "bucket_start",
-        F.col("first.price").alias("open_price"),
-        "high_price",
-        "low_price",
-        F.col("last.price").alias("close_price"),
-        "quotes",
-    ]
-
-
 def on_grid(
     archive: DataFrame, step_seconds: int = POLL_SECONDS, max_age_seconds: int = 900
 ) -> DataFrame:

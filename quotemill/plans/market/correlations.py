@@ -85,8 +85,27 @@ def _members(watchlists: DataFrame, histories: DataFrame) -> DataFrame:
 def _correlate(
     returns: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For pairs of rows: their common days, and Pearson's correlation, NaN if one is constant."""
-    days, correlation = np.zeros(len(first), np.int64), np.zeros(len(first))
+    """For pairs of rows: their common days, and Pearson's correlation, NaN if one is constant.
+
+    Masked matrix products give all sums at once. Only where a variance then nearly cancels, as
+    that of constant returns does, is a pair centred on its own.
+    """
+    present = ~np.isnan(returns)
+    with np.errstate(all="ignore"):
+        mask = present.astype(float)
+        x = np.where(present, returns - np.nanmedian(returns, axis=1, keepdims=True), 0)
+        days, sums, squares = mask @ mask.T, x @ mask.T, (x * x) @ mask.T
+        variation = squares - sums * sums / days
+        spread = np.sqrt(np.where(variation > squares / 100, variation, np.nan))
+        correlation = ((x @ x.T - sums * sums.T / days) / spread / spread.T)[first, second]
+    days = days[first, second].astype(np.int64)
+    doubtful = ~np.isfinite(correlation) & (days >= MIN_COMMON_DAYS)
+    correlation[doubtful] = _correlate_apart(returns, first[doubtful], second[doubtful])
+    return days, correlation.clip(-1, 1)
+
+
+def _correlate_apart(returns: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    correlation = np.zeros(len(first))
     step = max(1, _VALUES_AT_ONCE // returns.shape[1])
     with np.errstate(all="ignore"):
         for start in range(0, len(first), step):
@@ -94,9 +113,8 @@ def _correlate(
             x, y = returns[first[part]], returns[second[part]]
             common = ~(np.isnan(x) | np.isnan(y))
             x, y = _centred(x, common), _centred(y, common)
-            days[part] = common.sum(axis=1)
             correlation[part] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
-    return days, correlation.clip(-1, 1)
+    return correlation
 
 
 def _centred(values: np.ndarray, used: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.plans.market import (
+    backtest,
     charts,
     correlations,
     rankings,
@@ -12,6 +13,8 @@ from quotemill.plans.market import (
     valuation,
     watchlists,
 )
+from quotemill.session import materialise, workspace
+from quotemill.sinks.tables import publish_table
 from quotemill.sources.tables import read_table, read_tables
 
 
@@ -50,6 +53,14 @@ def ema_trend(spark: SparkSession, folder: str) -> DataFrame:
     return smoothing.exponential_averages(read_table(spark, folder, "quote_archive"))
 
 
+def trend_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades of a trend-following rule; their growth beside holding is kept as a table."""
+    archive = read_table(spark, folder, "quote_archive")
+    trades = materialise(backtest.trend_trades(archive))
+    publish_table(backtest.against_holding(trades, archive), workspace(spark, "trend_growth"))
+    return trades
+
+
 def deadband_thinning(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes worth pushing to a dashboard: at least 1 percent from the last one picked."""
     return smoothing.outside_deadband(read_table(spark, folder, "quote_archive"))
@@ -111,6 +122,11 @@ def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:
     return watchlists.performance(*read_tables(spark, folder, "watchlists", "quote_archive"))
 
 
+def watchlist_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each watchlist's daily 95 percent value at risk and shortfall, and if a day breached it."""
+    return watchlists.value_at_risk(*read_tables(spark, folder, "watchlists", "quote_archive"))
+
+
 def watchlist_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of daily returns between instruments that are watched together."""
     return correlations.watched_pairs(*read_tables(spark, folder, "watchlists", "quote_archive"))

@@ -1,10 +1,10 @@
 """How far and how abruptly each instrument's price moves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import percentage_change
-from quotemill.operators.ordered import running_max, running_min
+from quotemill.operators.ordered import running_max
 from quotemill.plans.series import ORDER, SERIES, SERIES_DAY, intraday_moves, price_series
 
 
@@ -23,27 +23,45 @@ def realised_volatility(archive: DataFrame) -> DataFrame:
 
 
 def worst_drawdowns(archive: DataFrame) -> DataFrame:
-    """Each series' deepest fall from an earlier peak, and when it regained that peak."""
-    price, time, peak = F.col("price"), F.col("event_time"), F.col("peak_price")
-    earlier_peak = F.zeroifnull("earlier_peak")
-    quotes = (
-        price_series(archive)
-        .accumulate(earlier_peak=running_max(price, inclusive=False))
-        .accumulate(
-            peak_time=running_max(F.when(price > earlier_peak, time)),
-            recovered_at=running_min(F.when(price >= earlier_peak, time), backward=True),
-        )
-        .rows.withColumn("peak_price", F.greatest(price, earlier_peak))
-    )
+    """Each series' deepest fall from an earlier peak, and when it regained that peak.
+
+    Blocks of a large series exchange only their peaks. Each is then reduced to its worst fall, and
+    to its first quote that is back at the peak, which ends any fall left open in earlier blocks.
+    """
+    price, time = F.col("price"), F.col("event_time")
+    summit = F.struct(price, (-F.unix_micros(time)).alias("earliness"))
+    series = price_series(archive).accumulate(peak=running_max(summit))
+
+    peak = F.col("peak.price")
+    at_peak = F.when(price == peak, time)
+    from_end = Window.partitionBy(*series.block_keys).orderBy(*map(F.desc, ORDER))
     fall = F.struct(
-        "peak_time", peak, time.alias("trough_time"), price.alias("trough_price"), "recovered_at"
+        F.timestamp_micros(-F.col("peak.earliness")).alias("peak_time"),
+        peak.alias("peak_price"),
+        time.alias("trough_time"),
+        price.alias("trough_price"),
     )
     depth = ((price - peak) / peak * 100).alias("depth")
-    worst = F.min(F.struct(depth, *ORDER, F.when(price < peak, fall).alias("fall")))
+    worst = F.struct(depth, *ORDER, F.when(price < peak, fall).alias("fall"), "recovered_at")
+    blocks = (
+        series.blocked.withColumn("recovered_at", F.min(at_peak).over(from_end))
+        .groupBy(*series.block_keys)
+        .agg(F.min(worst).alias("worst"), F.min(at_peak).alias("first_at_peak"))
+    )
+
+    last_first = Window.partitionBy(*SERIES).orderBy(F.desc(series.block_keys[-1]))
+    later = F.min("first_at_peak").over(last_first.rowsBetween(Window.unboundedPreceding, -1))
+    recovered_at = F.when(F.isnotnull("worst.fall"), F.coalesce("worst.recovered_at", "later"))
     return (
-        quotes.groupBy(*SERIES)
-        .agg(worst.alias("worst"))
-        .select(*SERIES, F.abs("worst.depth").alias("drawdown_pct"), "worst.fall.*")
+        blocks.withColumn("later", later)
+        .groupBy(*SERIES)
+        .agg(F.min("worst").alias("worst"), F.min_by("later", "worst").alias("later"))
+        .select(
+            *SERIES,
+            F.abs("worst.depth").alias("drawdown_pct"),
+            "worst.fall.*",
+            recovered_at.alias("recovered_at"),
+        )
     )
 
 

@@ -62,8 +62,12 @@ def trailing_hour(archive: DataFrame) -> DataFrame:
 
 def exponential_averages(archive: DataFrame, fast_span: int = 12, slow_span: int = 26) -> DataFrame:
     """Each quote with a fast and a slow exponential moving average of its whole series."""
-    rule = ExponentialAverages({"ema_fast": 2 / (fast_span + 1), "ema_slow": 2 / (slow_span + 1)})
-    return run_recurrence(price_series(archive), "price", rule)
+    return run_recurrence(price_series(archive), "price", trend_averages(fast_span, slow_span))
+
+
+def trend_averages(fast_span: int = 12, slow_span: int = 26) -> "ExponentialAverages":
+    """The rule that adds ``ema_fast`` and ``ema_slow``, each over about so many quotes."""
+    return ExponentialAverages({"ema_fast": 2 / (fast_span + 1), "ema_slow": 2 / (slow_span + 1)})
 
 
 def outside_deadband(archive: DataFrame, band: float = 0.01) -> DataFrame:

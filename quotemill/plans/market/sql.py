@@ -218,6 +218,25 @@ SELECT *, 100 * product(growth) OVER (PARTITION BY watchlist_id ORDER BY quote_d
 FROM per_day
 """
 
+VALUES_AT_RISK = f"""
+WITH losses AS (
+    SELECT watchlist_id, quote_date, (1 - growth) * 100 AS loss FROM ({WATCHLIST_INDEXES})
+),
+histories AS (
+    SELECT today.*, earlier.loss AS earlier_loss,
+           count(*) OVER one_day AS history_days,
+           row_number() OVER (one_day ORDER BY earlier.loss DESC) AS place
+    FROM losses today JOIN losses earlier
+      ON today.watchlist_id = earlier.watchlist_id AND earlier.quote_date < today.quote_date
+    WINDOW one_day AS (PARTITION BY today.watchlist_id, today.quote_date)
+)
+SELECT watchlist_id, quote_date, history_days, min(earlier_loss) AS var_pct,
+       avg(earlier_loss) AS shortfall_pct, loss AS loss_pct,
+       loss > min(earlier_loss) + 1e-9 AS breached
+FROM histories WHERE history_days >= 20 AND place <= ceil(history_days / 20)
+GROUP BY watchlist_id, quote_date, history_days, loss
+"""
+
 _CORRELATED = f"""{RETURNS}, {_ENTRIES},
 pairs AS (
     SELECT a.feed AS feed_a, a.instrument AS instrument_a, b.feed AS feed_b,

@@ -8,6 +8,9 @@ from quotemill.functions.numbers import percentage_change
 from quotemill.operators.joins import skew_join
 from quotemill.plans.series import SERIES, daily_closes, daily_returns
 
+# Losses that differ by less than this count as equal.
+_ROUNDING = 1e-9
+
 
 def board(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
     """Every entry's newest price and its change since the previous quoted day."""
@@ -48,6 +51,36 @@ def performance(watchlists: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def value_at_risk(watchlists: DataFrame, archive: DataFrame, one_in: int = 20) -> DataFrame:
+    """Per watchlist and day: the loss that one earlier day in ``one_in`` reached, and its own.
+
+    The shortfall is the mean of those worst days. Days with fewer than ``one_in`` earlier ones
+    are left out. A watchlist has one loss per calendar day, which bounds its history.
+    """
+    loss, history = F.col("loss_pct"), F.size("earlier")
+    by_day = Window.partitionBy("watchlist_id").orderBy("quote_date")
+    earlier = F.collect_list(loss).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    worst = F.slice(F.sort_array("earlier", asc=False), 1, F.ceil(history / one_in).cast("int"))
+    at_risk = F.element_at("worst", -1)
+    total = F.aggregate("worst", F.lit(0.0), lambda so_far, one: so_far + one)
+    return (
+        performance(watchlists, archive)
+        .withColumn("loss_pct", (1 - F.col("growth")) * 100)
+        .withColumn("earlier", earlier)
+        .where(history >= one_in)
+        .withColumn("worst", worst)
+        .select(
+            "watchlist_id",
+            "quote_date",
+            history.cast("long").alias("history_days"),
+            at_risk.alias("var_pct"),
+            (total / F.size("worst")).alias("shortfall_pct"),
+            loss,
+            (loss > at_risk + _ROUNDING).alias("breached"),
+        )
+    )
+
+
 def memberships(watchlists: DataFrame) -> DataFrame:
     """Each watchlist's distinct series."""
     return _with_series(watchlists).select("watchlist_id", *SERIES).distinct()

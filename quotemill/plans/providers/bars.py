@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.feeds import FINANCIAL
+from quotemill.functions.evaluation import with_pinned
 from quotemill.functions.numbers import finite, is_finite, percentage_change
-from quotemill.functions.times import format_stamp
+from quotemill.functions.times import format_stamp, time_order
 from quotemill.plans.providers.watchlists import entries_of
 from quotemill.session import cached
 from quotemill.sinks.tables import KeyedTable
@@ -49,16 +50,16 @@ def primary_quotes(bars: DataFrame) -> DataFrame:
 
 def latest_stock_quotes(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     """One quote per watched stock, from the newest version of its last two trading days."""
-    version = F.struct("fetched_at", "cycle_id", "close_price", "high_price", "volume")
+    version = time_order("fetched_at", "cycle_id")
+    figures = ("fetched_at", "close_price", "high_price", "volume")
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("bar_date"))
     last_days = (
-        bars.groupBy("symbol", "bar_date")
-        .agg(F.max(version).alias("bar"))
+        with_pinned(bars, "version", version)
+        .groupBy("symbol", "bar_date")
+        .agg(*[F.max_by(name, "version").alias(name) for name in figures])
         .select(
-            "symbol",
-            "bar_date",
-            "bar.*",
-            F.lead("bar.close_price").over(newest_first).alias("previous_close"),
+            "*",
+            F.lead("close_price").over(newest_first).alias("previous_close"),
             F.row_number().over(newest_first).alias("age"),
         )
         .where(F.col("age") == 1)
@@ -89,7 +90,7 @@ def merge_daily_bars(table: KeyedTable, bars: DataFrame) -> None:
         table.create(load)
         return
     with cached(load):
-        known = table.read().join(load, table.keys, "left_semi")
+        known = table.read(matching=load)
         table.upsert(_one_bar_per_day(known.unionByName(load)))
 
 

@@ -13,6 +13,7 @@ from quotemill.operators.joins import skew_join
 from quotemill.plans.providers.bars import REQUEST, primary_quotes
 from quotemill.plans.providers.responses import fallback_quotes
 from quotemill.plans.providers.watchlists import entries_of, requested
+from quotemill.session import materialise
 
 
 def cycles_needing_fallback(
@@ -24,7 +25,9 @@ def cycles_needing_fallback(
         .groupBy("watchlist_id")
         .agg(F.count("*").alias("requests"))
     )
-    failed = _failed_cycles(cycles, watchlists, errors, bars)
+    cycles = _with_first_error(cycles, errors)
+    answered = _before_first_error(bars.select(*REQUEST).distinct(), cycles, watchlists)
+    failed = _failed_cycles(cycles, answered)
     return skew_join(failed, list_sizes, ["watchlist_id"], "left").select(
         "cycle_id",
         "watchlist_id",
@@ -42,32 +45,23 @@ def stock_quotes(
     bars: DataFrame,
     fallback_responses: DataFrame,
 ) -> DataFrame:
-    """Every cycle's stock quotes, each with the ``source`` that gave it."""
-    primary = _before_first_error(
-        primary_quotes(bars), _with_first_error(cycles, errors), watchlists
-    ).withColumn("source", F.lit("primary"))
-
-    failed = _failed_cycles(cycles, watchlists, errors, bars)
-    by_request = fallback_quotes(fallback_responses).withColumns(
-        {"returned_symbol": F.col("symbol"), "symbol": F.col("requested_symbol")}
-    )
-    fallback = requested(by_request, failed, watchlists, FINANCIAL).withColumns(
-        {"source": F.lit("fallback"), "symbol": F.col("returned_symbol")}
-    )
+    """Every cycle's stock quotes, each with the ``source`` that gave it.
 
+    The bars are reduced once, and the primary quotes also tell which cycles failed. Only the
+    fallback bodies that those cycles asked for are parsed.
+    """
     columns = ["cycle_id", "source", "list_position", "symbol", *FINANCIAL.metrics, "time_now"]
-    return primary.select(columns).unionByName(fallback.select(columns))
+    cycles = _with_first_error(cycles, errors)
+    primary = _before_first_error(primary_quotes(bars), cycles, watchlists)
+    primary = materialise(primary.withColumn("source", F.lit("primary")).select(columns))
 
+    needed = requested(fallback_responses, _failed_cycles(cycles, primary), watchlists, FINANCIAL)
+    fallback = fallback_quotes(needed, keep=["list_position"])
+    return primary.unionByName(fallback.withColumn("source", F.lit("fallback")).select(columns))
 
-def _failed_cycles(
-    cycles: DataFrame, watchlists: DataFrame, errors: DataFrame, bars: DataFrame
-) -> DataFrame:
-    cycles = _with_first_error(cycles, errors)
-    survivors = (
-        _before_first_error(bars.select(*REQUEST).distinct(), cycles, watchlists)
-        .groupBy("cycle_id")
-        .agg(F.count("*").alias("primary_quotes"))
-    )
+
+def _failed_cycles(cycles: DataFrame, answered: DataFrame) -> DataFrame:
+    survivors = answered.groupBy("cycle_id").agg(F.count("*").alias("primary_quotes"))
     return cycles.join(survivors, "cycle_id", "left").where(
         F.col("error_position").isNotNull() | F.col("primary_quotes").isNull()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import format_stamp, midnight
-from quotemill.plans.providers import bars, coverage, failover, responses
+from quotemill.plans.providers import bars, coverage, currencies, failover, responses
 from quotemill.session import workspace
 from quotemill.sources.tables import read_table, read_tables
 
@@ -38,6 +38,11 @@ def crypto_quote(spark: SparkSession, folder: str) -> DataFrame:
     return responses.coin_quotes(*tables)
 
 
+def coin_dollar_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every coin quote in dollars, at the day's exchange rate that the quotes themselves imply."""
+    return currencies.in_dollars(crypto_quote(spark, folder))
+
+
 def usable_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The requests to the two JSON providers whose answers hold data."""
     tables = read_tables(spark, folder, "fallback_responses", "coin_responses")

@@ -1,5 +1,7 @@
 """Reading the raw JSON answers of the fallback stock provider and of the coin provider."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,8 @@ def answered() -> Column:
     return F.col("http_status") < 400
 
 
-def fallback_quotes(responses: DataFrame) -> DataFrame:
-    """One quote per distinct response that holds a non-empty quote object."""
+def fallback_quotes(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One quote, with the columns to ``keep``, per distinct response with a non-empty quote."""
     bodies = _with_quote_object(responses.where(answered())).where(F.col("has_data"))
     members = (SYMBOL_MEMBER, *FIGURE_MEMBERS.values())
     quote = F.col("quote")
@@ -48,6 +50,7 @@ def fallback_quotes(responses: DataFrame) -> DataFrame:
         as_text(quote[SYMBOL_MEMBER]).alias("symbol"),
         *[figures[n].alias(n) for n in ("price", "volume", "high_price", "previous_close")],
         "fetched_at",
+        *keep,
     )
     derived = {
         "percentage_change": percentage_change(F.col("price"), F.col("previous_close")),

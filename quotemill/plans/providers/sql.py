@@ -96,6 +96,23 @@ STOCK_QUOTES_WITH_FAILOVER = f"WITH {POLLED} SELECT * FROM stock_quotes"
 
 COIN_QUOTES = f"WITH {POLLED} SELECT * FROM coin_quotes"
 
+COIN_QUOTES_IN_DOLLARS = f"""
+WITH {POLLED},
+hourly AS (
+    SELECT coin, currency, time_now[:13] AS hour, median(price) AS price
+    FROM coin_quotes WHERE price > 0 GROUP BY ALL
+),
+rates AS (
+    SELECT other.currency, hour[:10] AS day, median(dollar.price / other.price) AS rate
+    FROM hourly dollar JOIN hourly other USING (coin, hour)
+    WHERE dollar.currency = 'usd' GROUP BY ALL
+)
+SELECT cycle_id, list_position, coin, q.currency, price, time_now,
+       if(q.currency = 'usd', 1, rate) AS usd_rate, price * usd_rate AS price_usd,
+       market_cap * usd_rate AS market_cap_usd
+FROM coin_quotes q LEFT JOIN rates ON q.currency = rates.currency AND time_now[:10] = day
+"""
+
 CYCLES_NEEDING_FALLBACK = f"""
 WITH {POLLED}
 SELECT cycle_id, watchlist_id, if(error_position IS NULL, 'empty', 'error') AS reason,

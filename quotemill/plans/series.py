@@ -1,13 +1,11 @@
 """Price series of the archive, and the closes and returns that most analytics start from."""
 
-from decimal import Decimal
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_positive, log_ratio
-from quotemill.functions.times import utc_date
+from quotemill.functions.times import time_order, utc_date
 from quotemill.operators.ordered import OrderedGroups
 from quotemill.session import materialise
 
@@ -34,12 +32,8 @@ def price_series(archive: DataFrame) -> OrderedGroups:
 
 
 def last_in_time(value: Column) -> Column:
-    """Aggregate to the last non-null value, by time and then arrival.
-
-    The two are packed into one number, because ordering by a struct makes Spark sort all input.
-    """
-    position = F.unix_micros("event_time") * F.lit(Decimal(2**64)) + F.col("seq")
-    return F.max_by(value, F.when(value.isNotNull(), position))
+    """Aggregate to the last non-null value, by time and then arrival."""
+    return F.max_by(value, F.when(value.isNotNull(), time_order(*ORDER)))
 
 
 def series_days(archive: DataFrame) -> OrderedGroups:

@@ -35,9 +35,14 @@ class Store:
         """Validate, route and store a batch of requests, unless that batch is stored already."""
         self._table.append(read_payloads(validate(requests)), batch_id)
 
-    def read(self) -> DataFrame:
-        """The stored records."""
-        return self._table.read().where(F.col("outcome") == "stored").drop("outcome")
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch has been stored."""
+        return self._table.holds(batch_id)
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The stored records, or those of one batch."""
+        rows = self._table.read() if batch_id is None else self._table.batch(batch_id)
+        return rows.where(F.col("outcome") == "stored").drop("outcome")
 
     def outcomes(self) -> dict[str, int]:
         """How many requests were stored, ignored and rejected."""
@@ -52,8 +57,12 @@ def feed_history(records: DataFrame, feed: Feed) -> DataFrame:
 
 def export_feeds(records: DataFrame, path: str) -> None:
     """Write each feed's records as a folder of JSON Lines, replacing an earlier export."""
-    line = per_feed(lambda feed: to_object({"seq": F.col("seq"), **record_members(feed)}))
-    _export(records.sparkSession, path).replace(records.select("feed", line.alias("value")))
+    _export(records.sparkSession, path).replace(_export_lines(records))
+
+
+def extend_export(records: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch of records to an export, unless it has that batch already."""
+    _export(records.sparkSession, path).append(_export_lines(records), batch_id)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -144,3 +153,8 @@ def reconcile(records: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _export(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, "value string, feed string", ["feed"], file_format="text")
+
+
+def _export_lines(records: DataFrame) -> DataFrame:
+    line = per_feed(lambda feed: to_object({"seq": F.col("seq"), **record_members(feed)}))
+    return records.select("feed", line.alias("value"))

@@ -1,5 +1,6 @@
 """Output folders that appear whole or not at all."""
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -28,6 +29,12 @@ class FolderWriter(FileSystem):
         self._made.add(folder)
         return folder
 
+    def date_in_order(self, staged: str) -> None:
+        """Give a staged folder's files rising times, by which a stream takes them in task order."""
+        for name in sorted(self.visible_names(staged), key=lambda name: (len(name), name)):
+            time.sleep(0.001)
+            self._files.setTimes(self._path(f"{staged}/{name}"), time.time_ns() // 10**6, -1)
+
     def commit(self, staged: str, target: str) -> None:
         """Give a staged folder its final name, which nothing may have yet."""
         if self.exists(target):
@@ -35,8 +42,8 @@ class FolderWriter(FileSystem):
         self.make_folder(target.rsplit("/", 1)[0])
         if not self._files.rename(self._path(staged), self._path(target)):
             raise OSError(f"Could not move {staged} to {target}")
-        if staged in self._made:
-            self._made.remove(staged)
+        if self._made & {staged, staged.rpartition("/")[0]}:
+            self._made.discard(staged)
             self._made.add(target)
 
     def discard(self, folder: str) -> None:

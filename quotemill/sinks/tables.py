@@ -85,6 +85,11 @@ class VersionedTable:
         snapshot, batches, _ = self.layers()
         return snapshot.unionByName(batches).drop("version")
 
+    def batch(self, version: int) -> DataFrame:
+        """The rows that one version appended; none if there is no such batch."""
+        versions = [version] if self._writer.exists(self._folder(_BATCHES, version)) else []
+        return self._load(_BATCHES, versions).drop("version")
+
     def layers(self) -> Layers:
         """The parts that the table consists of at this moment."""
         snapshots, batches = self._current()
@@ -125,8 +130,7 @@ class VersionedTable:
             # This reader refuses the partition columns unless it finds a file below them.
             folders = [folder for folder in folders if self._writer.visible_names(folder)]
         if not folders:
-            no_row = F.lit(None).cast(schema).alias("row")
-            return self._spark.range(0).select(no_row).select("row.*").limit(0)
+            return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).format(self._format)
         return reader.load(folders, basePath=f"{self.path}/{kind}").select(schema.names)
 
@@ -179,9 +183,15 @@ class KeyedTable:
             folded = self.read().withColumn(_REMOVED, F.lit(False))
             self._log.replace(folded, self._log.latest_version())
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those in ``matching``, which are picked out first."""
         snapshot, changes, versions = self._log.layers()
+        if matching is not None:
+            wanted = matching.select(self.keys).distinct()
+            snapshot, changes = (
+                layer.join(wanted, self.keys, "left_semi").select(layer.columns)
+                for layer in (snapshot, changes)
+            )
         if versions > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -196,5 +206,10 @@ def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return table.read()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def _as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.files import FileSystem
 
+BATCH_BYTES_SETTING = "spark.quotemill.batchBytes"
+
+# As a number of files per batch: all that are waiting.
+ALL_FILES = 2**31 - 1
+
 SCHEMAS = {
     "watchlists": "watchlist_id bigint, asset_class string, list_position int, symbol string",
     "poll_cycles": "cycle_id bigint, watchlist_id bigint, started_at timestamp",
@@ -39,8 +44,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """A landed table, with its declared columns only."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return rows.select([column.split()[0] for column in SCHEMAS[name].split(",")])
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -49,10 +55,21 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    files_per_batch: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """A landed table as a stream, from its first file on."""
-    return stream_parquet(spark, table_path(folder, name), SCHEMAS[name], files_per_batch)
+    path = table_path(folder, name)
+    return stream_parquet(spark, path, SCHEMAS[name], files_per_batch, recursive)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch takes; by default one full task for each core."""
+    default = spark.sparkContext.defaultParallelism * (128 << 20)
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
 def stream_parquet(
@@ -62,7 +79,10 @@ def stream_parquet(
     files_per_batch: int | None = None,
     recursive: bool = False,
 ) -> DataFrame:
-    """A Parquet file or folder as a stream. Fails at once if it does not exist."""
+    """A Parquet file or folder as a stream. Fails at once if it does not exist.
+
+    A batch takes ``files_per_batch`` if that is given, and otherwise files of :func:`batch_bytes`.
+    """
     files = FileSystem(spark, path)
     if not files.exists(path):
         raise FileNotFoundError(f"The stream's source does not exist: {path}")
@@ -71,5 +91,5 @@ def stream_parquet(
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", recursive)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)

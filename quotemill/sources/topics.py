@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from quotemill.sinks.folders import FolderWriter
 from quotemill.sources.files import FileSystem
-from quotemill.sources.tables import SCHEMAS, stream_parquet, stream_table
+from quotemill.sources.tables import SCHEMAS, batch_bytes, stream_parquet, stream_table
 
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
+_TYPICAL_MESSAGE_BYTES = 200
 
 
 class MessageSource(Protocol):
@@ -38,13 +39,15 @@ class MessageSink(Protocol):
 
 @dataclass(frozen=True)
 class MessageLog:
-    """The landed ``topic_messages`` table in ``folder``."""
+    """The landed ``topic_messages`` table in ``folder``, in the order in which its files landed."""
 
     folder: str
     files_per_batch: int | None = None
+    recursive: bool = False
 
     def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        messages = stream_table(spark, self.folder, "topic_messages", self.files_per_batch)
+        options = self.files_per_batch, self.recursive
+        messages = stream_table(spark, self.folder, "topic_messages", *options)
         return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
 
@@ -99,7 +102,9 @@ class KafkaTopics:
     def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         # A hot key fills one partition; this lets several tasks share that partition's offsets.
         tasks = spark.sparkContext.defaultParallelism
-        reader = spark.readStream.format("kafka").option("minPartitions", tasks)
+        offsets = batch_bytes(spark) // _TYPICAL_MESSAGE_BYTES + 1
+        reader = spark.readStream.format("kafka")
+        reader = reader.options(minPartitions=tasks, maxOffsetsPerTrigger=offsets)
         return self.as_messages(reader.options(**self.reader_options(topics)).load())
 
     def create(self, spark: SparkSession, topics: Sequence[str]) -> None:
@@ -116,12 +121,14 @@ class TopicFolders:
     A batch whose label a topic already holds is skipped, so publishing is exactly once. As on a
     broker, a key always has the same partition and later batches have higher offsets, though with
     gaps. Files are not split by partition, so a hot key does not slow their readers. Messages also
-    keep their ``origin_id``, the poll cycle or archive row that they came from.
+    keep their ``origin_id``, the poll cycle or archive row that they came from. There is one
+    publisher at a time, so it lists the published batches only once.
     """
 
     root: str
     files_per_batch: int | None = None
     partitions: int = 3
+    _held: dict[tuple[str, str], int] = field(default_factory=dict, init=False, compare=False)
 
     def create(self, spark: SparkSession, topics: Sequence[str]) -> None:
         files = FileSystem(spark, self.root)
@@ -146,7 +153,11 @@ class TopicFolders:
     def publish(self, messages: DataFrame, label: str) -> None:
         spark = messages.sparkSession
         writer = FolderWriter(spark, self.root)
-        held = self._batches(spark)
+        held = self._held
+        if not held:
+            held.update(self._batches(spark))
+        if all((topic, label) in held for topic in self._topics(spark)):
+            return
         logged = messages.withColumns(
             {
                 "partition_no": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
@@ -161,7 +172,9 @@ class TopicFolders:
         for name in writer.names(staged):
             column, _, topic = name.partition("=")
             if column == "folder" and (topic, label) not in held:
+                writer.date_in_order(f"{staged}/{name}")
                 writer.commit(f"{staged}/{name}", f"{self.root}/{topic}/{next_offset:019d}-{label}")
+                held[topic, label] = next_offset
         writer.discard(staged)
 
     def _topics(self, spark: SparkSession) -> list[str]:

@@ -1,15 +1,21 @@
 """Live alerts on jumps and breakouts."""
 
+from collections.abc import Iterator
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.numbers import percentage_change
 from quotemill.operators.ordered import OrderedGroups
 from quotemill.plans.series import SERIES, daily_closes
 from quotemill.session import cached
 from quotemill.sinks.tables import VersionedTable
-from quotemill.sources.topics import MessageSource
+from quotemill.sources.tables import ALL_FILES
+from quotemill.sources.topics import MessageLog, MessageSource
 from quotemill.streaming.live import AppendedTable, UpsertedTable
+from quotemill.streaming.ordering import start_in_order
 from quotemill.streaming.runner import StreamSettings
 
 _QUOTE = ["feed", "partition_no", "msg_offset", "instrument", "event_time", "price"]
@@ -23,7 +29,8 @@ class PriceJumps(UpsertedTable):
     """Each instrument's last price per partition, and an alert whenever the next is far from it.
 
     Last prices live in a table, not in Spark's keyed state, which would hand all of a hot
-    instrument's quotes in a batch to one task.
+    instrument's quotes in a batch to one task. Partitions must come in the order of their offsets;
+    a quote at or below a remembered offset fails the batch.
     """
 
     NAME = "last_prices"
@@ -40,19 +47,36 @@ class PriceJumps(UpsertedTable):
         """All alerts raised so far."""
         return self._alerts.read()
 
+    def start_all(self, source: MessageSource) -> Iterator[StreamingQuery]:
+        """Brokers and topic folders deliver in order. A landed log is sorted first."""
+        if not isinstance(source, MessageLog):
+            return super().start_all(source)
+        return start_in_order(
+            replace(source, files_per_batch=ALL_FILES).stream(self.spark, self.settings.topics),
+            "topic_messages",
+            "msg_offset",
+            self.settings,
+            lambda folder: self.start(replace(source, folder=folder, recursive=True)),
+        )
+
     def stream(self, source: MessageSource) -> DataFrame:
         return self.quotes(source).select(_QUOTE)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         change = percentage_change(F.col("price"), F.col("previous_price"))
+        # A remembered price has no time, and must have the lowest offset of its key.
+        overtaken = F.col("event_time").isNull() & F.col("previous_offset").isNotNull()
+        complaint = F.concat_ws(" ", F.lit("Offsets are out of order for"), *self.KEYS)
+        is_jump = F.when(
+            overtaken | (F.col("previous_offset") == F.col("msg_offset")), F.raise_error(complaint)
+        ).otherwise(F.abs(change) >= self._percent)
         with cached(batch):
-            # A remembered price has the lowest offset of its key, so it raises no alert itself.
-            continued = batch.unionByName(self.read(), allowMissingColumns=True)
+            continued = batch.unionByName(self.table.read(matching=batch), allowMissingColumns=True)
             jumps = (
                 OrderedGroups.of(continued, self.KEYS, ["msg_offset"])
-                .with_previous(previous_price="price")
+                .with_previous(previous_price="price", previous_offset="msg_offset")
                 .rows.withColumn("percentage_change", change)
-                .where(F.col("event_time").isNotNull() & (F.abs(change) >= self._percent))
+                .where(is_jump)
             )
             self._alerts.append(jumps, batch_id)
             last = batch.groupBy(*self.KEYS).agg(

@@ -40,23 +40,26 @@ def start_archive(
     return start_append(rows, settings, f"{feed.name}_data", partition_by=["logged_date"])
 
 
-def read_archive(spark: SparkSession, feed: Feed, output_root: str) -> DataFrame:
-    """A feed's archive."""
+def read_archive(
+    spark: SparkSession, feed: Feed, output_root: str, streaming: bool = False
+) -> DataFrame:
+    """A feed's archive; as a stream, each batch has all that was committed since the last."""
     schema = (
         f"partition_no int, msg_offset bigint, {feed.id_column} string, "
         f"{', '.join(f'{metric} double' for metric in feed.metrics)}, time_now string, "
         "event_time timestamp, is_corrupt boolean, logged_at timestamp, run_no int, "
         "logged_date date"
     )
-    return spark.read.schema(schema).parquet(f"{output_root}/{feed.name}_data")
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schema).parquet(f"{output_root}/{feed.name}_data")
 
 
 def read_archives(
-    spark: SparkSession, output_root: str, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession, output_root: str, feeds: Sequence[Feed] = FEEDS, streaming: bool = False
 ) -> DataFrame:
     """All feeds' archives as one table, with ``feed``, ``topic`` and ``instrument``."""
     archives = [
-        read_archive(spark, feed, output_root)
+        read_archive(spark, feed, output_root, streaming)
         .withColumnRenamed(feed.id_column, "instrument")
         .withColumns({"feed": F.lit(feed.name), "topic": F.lit(feed.topic)})
         for feed in feeds
@@ -73,8 +76,8 @@ def start_push(
 ) -> StreamingQuery:
     """Send every message of a feed to the receiver, and append a receipt for each.
 
-    A failed delivery is recorded and does not stop the others. Finished batches are never sent
-    again; an interrupted one is, with the same delivery ids.
+    A failed delivery is recorded and does not stop the others, unless the receiver finds the store
+    to be down. Finished batches are never sent again; an interrupted one is, with the same ids.
     """
     envelopes = wrap(served_records(source.stream(spark, [feed.topic]), [feed]))
     return start_append(_delivered(envelopes, receiver), settings, f"{feed.name}_receipts")

@@ -1,13 +1,14 @@
 """Matching the topics with the pushed requests, to see which quotes reach the store in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import MICROS, parse_stamp, seconds_between
 from quotemill.operators.asof import asof_join
 from quotemill.operators.joins import skew_join
 from quotemill.plans.serving.envelopes import stored_records
-from quotemill.sinks.tables import VersionedTable
+from quotemill.session import cached
+from quotemill.sinks.daily import DailyTable, day_number
 from quotemill.sources.topics import MessageSource
 from quotemill.streaming.live import UpsertedTable
 from quotemill.streaming.runner import StreamSettings
@@ -24,15 +25,17 @@ class DeliveryMatches(UpsertedTable):
 
     A stream-stream outer join would hold back unmatched quotes until a watermark passes, and pair
     every copy of a quote with every copy of its request. Here both streams go into one log, and
-    each batch matches anew only the quotes that it touches, whichever side came first.
+    each batch matches anew only the quotes that it touches, whichever side came first. It reads
+    only the days of the log that it has quotes or requests of.
     """
 
     NAME = "delivery_matches"
     SCHEMA = (
         "feed string, partition_no int, msg_offset bigint, instrument string, "
-        "received_at timestamp, delay_seconds double"
+        "received_at timestamp, delay_seconds double, event_time timestamp"
     )
     KEYS = ["feed", "partition_no", "msg_offset"]
+    DAY_OF = "event_time"
     FOLD_LOG_EVERY = 64
 
     def __init__(
@@ -45,7 +48,11 @@ class DeliveryMatches(UpsertedTable):
         super().__init__(spark, settings)
         self._requests = requests
         self._within_seconds = within_seconds
-        self._seen = VersionedTable(spark, settings.output("delivery_log"), _SEEN_SCHEMA)
+        path, layers = settings.output("delivery_log"), self.FOLD_LOG_EVERY
+        self._seen = DailyTable(spark, path, _SEEN_SCHEMA, "event_time", compact_every=layers)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("event_time")
 
     def stream(self, source: MessageSource) -> DataFrame:
         quotes = self.quotes(source).select(*_SUBJECT, "partition_no", "msg_offset", "logged_at")
@@ -58,8 +65,15 @@ class DeliveryMatches(UpsertedTable):
         return quotes.unionByName(requests, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._seen.append(batch, batch_id)
-        touched = self._touched_by(batch_id)
+        with cached(batch):
+            self._seen.write(batch, batch_id)
+            (days,) = batch.agg(F.collect_set(day_number("event_time"))).first()
+            touched = skew_join(self._seen.read(days), batch.select(_SUBJECT).distinct(), _SUBJECT)
+            with cached(touched):
+                self.table.upsert(self._matches(touched), batch_id)
+            self._seen.fold(days, batch_id, expired=self._beyond_lateness(batch))
+
+    def _matches(self, touched: DataFrame) -> DataFrame:
         is_quote = F.col("logged_at").isNotNull()
         matched = asof_join(
             touched.where(is_quote).drop("received_at"),
@@ -72,29 +86,13 @@ class DeliveryMatches(UpsertedTable):
         )
         received = F.col("match.received_at")
         delay = seconds_between(F.col("logged_at"), received)
-        self.table.upsert(
-            matched.withColumns({"received_at": received, "delay_seconds": delay}), batch_id
-        )
-        if self._seen.layer_count() > self.FOLD_LOG_EVERY:
-            self._fold_log(batch_id)
-
-    def _touched_by(self, batch_id: int) -> DataFrame:
-        """A batch's rows, and the earlier rows about the same instruments and times."""
-        snapshot, batches, versions = self._seen.layers()
-        fresh = batches.where(F.col("version") == batch_id)
-        if versions == 1:
-            return fresh
-        (oldest,) = fresh.agg(F.min(F.unix_micros("event_time"))).first()
-        in_reach = F.col("event_time") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-        earlier = snapshot.unionByName(batches).where((F.col("version") < batch_id) & in_reach)
-        return fresh.unionByName(skew_join(earlier, fresh.select(_SUBJECT).distinct(), _SUBJECT))
+        return matched.withColumns({"received_at": received, "delay_seconds": delay})
 
-    def _fold_log(self, batch_id: int) -> None:
-        """Merge the log's folders in time order, forgetting what arrived beyond any lateness."""
-        log, lateness = self._seen.read(), self.settings.lateness_seconds
-        if lateness is not None:
-            arrival = F.unix_micros(F.coalesce("logged_at", "received_at"))
-            (newest,) = log.agg(F.max(arrival)).first()
-            log = log.where(arrival + (lateness + self._within_seconds) * MICROS >= F.lit(newest))
-        by_time = log.repartitionByRange("event_time", "msg_offset", "received_at")
-        self._seen.replace(by_time, batch_id)
+    def _beyond_lateness(self, batch: DataFrame) -> Column | None:
+        """Which rows of the log nothing can match any more, if the settings bound the lateness."""
+        if self.settings.lateness_seconds is None:
+            return None
+        arrival = F.unix_micros(F.coalesce("logged_at", "received_at"))
+        (newest,) = batch.agg(F.max(arrival)).first()
+        patience = (self.settings.lateness_seconds + self._within_seconds) * MICROS
+        return arrival + patience < F.lit(newest)

@@ -1,5 +1,7 @@
 """The serving store's intake: pushed requests are validated, routed and appended by feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +16,17 @@ def open_store(spark: SparkSession, output_root: str) -> Store:
     return Store(spark, f"{output_root}/{_NAME}")
 
 
-def start_intake(requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Take in a stream with the columns of ``push_requests``."""
+def start_intake(
+    requests: DataFrame, settings: StreamSettings, after_batch: Callable[[], None] = lambda: None
+) -> StreamingQuery:
+    """Take in a stream with the columns of ``push_requests``.
+
+    A batch counts as done only once ``after_batch`` has returned too.
+    """
     store = open_store(requests.sparkSession, settings.output_root)
-    return start_batches(requests, settings, _NAME, store.append)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, batch_id)
+        after_batch()
+
+    return start_batches(requests, settings, _NAME, take_in)

@@ -1,29 +1,36 @@
 """Jobs that stream the landed tables to their end and return what the streams wrote."""
 
 import logging
+from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.feeds import CRYPTO, FINANCIAL, Feed
+from quotemill.feeds import CRYPTO, FINANCIAL, METRICS, Feed
 from quotemill.plans.messages.decode import DECODED, show_messages
 from quotemill.session import workspace
 from quotemill.sinks.receivers import AcceptingReceiver, DryRunReceiver
-from quotemill.sources.tables import read_table, stream_table
+from quotemill.sources.tables import read_table, stream_table, table_path
 from quotemill.sources.topics import MESSAGE_SCHEMA, MessageLog, TopicFolders
 from quotemill.streaming import consumer
 from quotemill.streaming.alerts import Breakouts, PriceJumps
 from quotemill.streaming.deliveries import DeliveryMatches
+from quotemill.streaming.history import QuoteHistory
 from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.live import LiveTable
 from quotemill.streaming.monitors import BatchLog, FeedHealth
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LatestQuotes, LiveCandles
 from quotemill.streaming.producer import start_producer
+from quotemill.streaming.rehearsal import three_runs
+from quotemill.streaming.report import LiveReport
 from quotemill.streaming.runner import StreamSettings, start_append, supervise
 from quotemill.streaming.system import catch_up
 
 logger = logging.getLogger(__name__)
 
+SECOND_RUN_FROM = date(2024, 3, 5)
+
 _ARCHIVE_BOOKKEEPING = ("logged_at", "run_no", "logged_date")
 
 
@@ -61,6 +68,34 @@ def parquet_archive(spark: SparkSession, folder: str) -> DataFrame:
     return consumer.read_archives(spark, settings.output_root).select(DECODED)
 
 
+def checkpoint_resume(
+    spark: SparkSession, folder: str, second_run_from: date = SECOND_RUN_FROM
+) -> DataFrame:
+    """Archive the backlog, then the rest, then nothing, in three runs on one checkpoint."""
+    settings = _settings(spark, "restarted_archiver")
+    log = MessageLog(settings.output("landed"), recursive=True)
+    for run_no in _message_runs(spark, folder, second_run_from, log):
+        consumer.run_archiver(spark, log, settings, run_no)
+    return consumer.read_archives(spark, settings.output_root).select(
+        "topic", "partition_no", "msg_offset", "run_no", "instrument", "price", "time_now"
+    )
+
+
+def archive_consolidate(
+    spark: SparkSession, folder: str, second_run_from: date = SECOND_RUN_FROM
+) -> DataFrame:
+    """Carry the topics into a copy of the quote archive in three runs, and return the new rows."""
+    settings = _settings(spark, "history")
+    log = MessageLog(settings.output("landed"), recursive=True)
+    history = QuoteHistory(spark, settings)
+    history.seed(read_table(spark, folder, "quote_archive"))
+    for run_no in _message_runs(spark, folder, second_run_from, log):
+        history.catch_up(log, run_no)
+    return history.appended().select(
+        "feed", "partition_no", "msg_offset", "run_no", "seq", "instrument", *METRICS, "event_time"
+    )
+
+
 def push_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Push both topics to a dry-run receiver, and return the receipt of every delivery."""
     return consumer.read_receipts(spark, _dry_run_push(spark, folder).output_root)
@@ -88,6 +123,19 @@ def store_append(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().drop("received_at")
 
 
+def stream_report(
+    spark: SparkSession, folder: str, second_run_from: date = SECOND_RUN_FROM
+) -> DataFrame:
+    """Extend the store, its price report and its export in three runs, and return the report."""
+    settings = _settings(spark, "live_report")
+    requests, landed = read_table(spark, folder, "push_requests"), settings.output("landed")
+    path = table_path(landed, "push_requests")
+    for run_no in three_runs(requests, "received_at", second_run_from, path):
+        report = LiveReport(spark, settings.output_root, run_no)
+        supervise(report.start(landed, settings, recursive=True))
+    return report.points()
+
+
 def responses_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage, from landed responses to a report per instrument."""
     return catch_up(spark, folder, _settings(spark, "system"))
@@ -130,7 +178,7 @@ def latest_quote_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each price that is 2 percent or more from the instrument's preceding one."""
     jumps = PriceJumps(spark, _settings(spark, "price_alerts"))
-    supervise(jumps.start(MessageLog(folder)))
+    supervise(jumps.start_all(MessageLog(folder)))
     return jumps.alerts()
 
 
@@ -152,6 +200,14 @@ def _settings(spark: SparkSession, name: str) -> StreamSettings:
     return StreamSettings.one_off(workspace(spark, name))
 
 
+def _message_runs(
+    spark: SparkSession, folder: str, second_run_from: date, target: MessageLog
+) -> Iterator[int]:
+    path = table_path(target.folder, "topic_messages")
+    messages = read_table(spark, folder, "topic_messages")
+    return three_runs(messages, "logged_at", second_run_from, path)
+
+
 def _follow(table: LiveTable, folder: str) -> DataFrame:
     supervise(table.start(MessageLog(folder)))
     return table.read()

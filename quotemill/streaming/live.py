@@ -1,11 +1,13 @@
 """The common shape of a table that a stream of topic messages keeps current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.plans.messages.decode import valid_quotes
+from quotemill.sinks.daily import DailyTable
 from quotemill.sinks.tables import KeyedTable, VersionedTable
 from quotemill.sources.topics import MessageSource
 from quotemill.streaming.runner import StreamSettings, start_batches
@@ -31,7 +33,7 @@ class LiveTable(ABC):
         """Apply a batch. The write to ``table`` marks it done, so other results go first."""
 
     @abstractmethod
-    def _open(self, path: str) -> VersionedTable | KeyedTable:
+    def _open(self, path: str) -> VersionedTable | KeyedTable | DailyTable:
         """The stored table."""
 
     def start(self, source: MessageSource) -> StreamingQuery:
@@ -46,6 +48,10 @@ class LiveTable(ABC):
 
         return start_batches(self.stream(source), self.settings, self.NAME, merge_once, "update")
 
+    def start_all(self, source: MessageSource) -> Iterator[StreamingQuery]:
+        """Start the table's stream, after any that has to prepare its input."""
+        yield self.start(source)
+
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return self.table.read()
@@ -71,12 +77,18 @@ class AppendedTable(LiveTable):
 
 
 class UpsertedTable(LiveTable):
-    """A live table with one row per ``KEYS``, which later batches may correct."""
+    """A live table with one row per ``KEYS``, which later batches may correct.
+
+    If its rows grow with time, ``DAY_OF`` names the column by whose day they are stored.
+    """
 
     KEYS: list[str]
+    DAY_OF: str | None = None
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
 
-    def _open(self, path: str) -> KeyedTable:
+    def _open(self, path: str) -> KeyedTable | DailyTable:
+        if self.DAY_OF:
+            return DailyTable(self.spark, path, self.SCHEMA, self.DAY_OF, self.KEYS)
         return KeyedTable(self.spark, path, self.SCHEMA, self.KEYS)

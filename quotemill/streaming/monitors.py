@@ -44,6 +44,7 @@ class FeedHealth(UpsertedTable):
         "corrupt_share double, value_bytes bigint"
     )
     KEYS = ["topic", "window_start"]
+    DAY_OF = "window_start"
 
     def stream(self, source: MessageSource) -> DataFrame:
         messages = decode_messages(source.stream(self.spark), self.settings.feeds, metrics=[])

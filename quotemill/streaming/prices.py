@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import floor_time, seconds_between, shift_time
-from quotemill.plans.market.charts import merged_candle, shown_candle, single_quote_candles
+from quotemill.plans.market.charts import CANDLE, merged_candle, single_quote_candles
 from quotemill.plans.series import SERIES, priced
 from quotemill.session import cached
+from quotemill.sinks.daily import day_number
 from quotemill.sources.topics import MessageSource
 from quotemill.streaming.live import AppendedTable, UpsertedTable
 
@@ -40,15 +41,16 @@ class LatestQuotes(UpsertedTable):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         rank, held_rank = F.struct(*MESSAGE_ORDER), F.col("held_rank")
-        held = self.read().select(*SERIES, "state", rank.alias("held_rank"))
         state = F.when(F.col("state").isin("kept", "updated"), "updated").otherwise("inserted")
-        winners = (
-            self._newest(batch)
-            .join(held, SERIES, "left")
-            .where(held_rank.isNull() | (rank > held_rank))
-            .withColumn("state", state)
-        )
-        self.table.upsert(winners, batch_id)
+        with cached(self._newest(batch)) as newest:
+            held = self.table.read(matching=newest)
+            held = held.select(*SERIES, "state", rank.alias("held_rank"))
+            winners = (
+                newest.join(held, SERIES, "left")
+                .where(held_rank.isNull() | (rank > held_rank))
+                .withColumn("state", state)
+            )
+            self.table.upsert(winners, batch_id)
 
     @staticmethod
     def _newest(quotes: DataFrame) -> DataFrame:
@@ -65,6 +67,8 @@ class DistinctQuotes(AppendedTable):
     def stream(self, source: MessageSource) -> DataFrame:
         # Unlike dropDuplicates, an aggregate merges copies before the shuffle. A stream's clock
         # stands still during a batch, so a quote is new if all its copies carry the same reading.
+        # Readings are milliseconds, and a batch takes many, so only a clock that is set back onto
+        # an earlier batch's very reading could let a copy through.
         quotes = self.quotes(source).withColumn("batch_time", F.current_timestamp())
         return (
             self.with_watermark(quotes, "event_time")
@@ -83,15 +87,16 @@ class LiveCandles(UpsertedTable):
         "high_price double, low_price double, close_price double, quotes bigint"
     )
     KEYS = [*SERIES, "bucket_start"]
+    DAY_OF = "bucket_start"
 
     def stream(self, source: MessageSource) -> DataFrame:
-        singles = single_quote_candles(self.quotes(source), MESSAGE_ORDER)
+        singles = single_quote_candles(self.quotes(source), F.struct(*MESSAGE_ORDER))
         return (
             self.with_watermark(singles, "bucket_start")
             .groupBy(*SERIES, F.window("bucket_start", "5 minutes"))
             .agg(*merged_candle())
             .withColumn("bucket_start", F.col("window.start"))
-            .select(*SERIES, *shown_candle())
+            .select(*SERIES, *CANDLE)
         )
 
 
@@ -107,6 +112,7 @@ class ActivitySessions(UpsertedTable):
         "feed string, instrument string, first_time timestamp, last_time timestamp, quotes bigint"
     )
     KEYS = [*SERIES, "first_time"]
+    DAY_OF = "last_time"
     PAUSE_SECONDS = 600
 
     def stream(self, source: MessageSource) -> DataFrame:
@@ -122,22 +128,23 @@ class ActivitySessions(UpsertedTable):
             F.count("*").alias("quotes"),
         )
         with cached(fresh), cached(self._changed_sessions(fresh)) as changed:
-            absorbed = F.explode(F.array_remove("replaced", F.col("first_time")))
-            removed = changed.select(*SERIES, absorbed.alias("first_time"))
-            self.table.upsert(changed, batch_id, removed)
+            self.table.upsert(changed, batch_id, changed.select(*SERIES, F.inline("replaced")))
 
     def _changed_sessions(self, fresh: DataFrame) -> DataFrame:
-        """The sessions that fresh spans belong to, with the starts of those they ``replaced``."""
+        """The sessions that fresh spans belong to, with the times of those they ``replaced``."""
         reach = shift_time(F.min("first_time"), -self.PAUSE_SECONDS).alias("reach")
+        reaches = fresh.groupBy(*SERIES).agg(reach)
+        (since,) = reaches.agg(F.min(day_number("reach"))).first()
+        days = [day for day in self.table.days() if since is not None and day >= since]
         held = (
-            self.read()
-            .join(fresh.groupBy(*SERIES).agg(reach), SERIES)
+            self.table.read(days, matching=reaches.select(SERIES))
+            .join(reaches, SERIES)
             .where(F.col("last_time") >= F.col("reach"))
         )
         in_time = Window.partitionBy(*SERIES).orderBy("first_time", "slot")
         ended = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         continues = seconds_between(ended, F.col("first_time")) <= self.PAUSE_SECONDS
-        was_held = F.col("slot").isNull()
+        was_held, times = F.col("slot").isNull(), F.struct("first_time", "last_time")
         return (
             fresh.unionByName(held, allowMissingColumns=True)
             .withColumn("starts", F.when(continues, 0).otherwise(1))
@@ -147,7 +154,7 @@ class ActivitySessions(UpsertedTable):
                 F.min("first_time").alias("first_time"),
                 F.max("last_time").alias("last_time"),
                 F.sum("quotes").alias("quotes"),
-                F.collect_list(F.when(was_held, F.col("first_time"))).alias("replaced"),
+                F.collect_list(F.when(was_held, times)).alias("replaced"),
                 F.bool_and(was_held).alias("untouched"),
             )
             .where(~F.col("untouched"))

@@ -6,16 +6,21 @@ import zlib
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.feeds import FEEDS, POLL_SECONDS, Feed
+from quotemill.session import setting_by_default
 from quotemill.sources.files import FileSystem
 
 logger = logging.getLogger(__name__)
 
 _POLL_QUERIES_SECONDS = 0.02
 
+# Keyed state can outgrow the heap when no row counts as too late, so it is kept on disk.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -95,8 +100,7 @@ def _start(
 ) -> StreamingQuery:
     spark, output = rows.sparkSession, settings.output(name)
     checkpoint = f"{settings.checkpoint_root}/{name}"
-    written = {"_spark_metadata", "batches"} & set(FileSystem(spark, output).names(output))
-    if written and not FileSystem(spark, checkpoint).exists(checkpoint):
+    if not FileSystem(spark, checkpoint).exists(checkpoint) and _has_batches(spark, output):
         # Batch ids would start at 0 again, and the table would skip them as already written.
         raise FileNotFoundError(f"{output} has batches, but its checkpoint {checkpoint} is missing")
 
@@ -105,4 +109,12 @@ def _start(
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
     unique_name = f"{name}-{zlib.crc32(checkpoint.encode()):08x}"
-    return writer.queryName(unique_name).option("checkpointLocation", checkpoint).start()
+    with setting_by_default(spark, STATE_STORE_SETTING, _ROCKS_DB):
+        return writer.queryName(unique_name).option("checkpointLocation", checkpoint).start()
+
+
+def _has_batches(spark: SparkSession, table: str) -> bool:
+    """Whether a stream has written to a table; starting rows do not count."""
+    files = FileSystem(spark, table)
+    batches = set(files.names(f"{table}/batches")) - {"version=-1"}
+    return bool(batches) or files.exists(f"{table}/_spark_metadata")

@@ -1,7 +1,10 @@
 """What the streams' tables finally hold, in DuckDB SQL."""
 
 from quotemill.plans.providers.sql import POLLED
-from quotemill.plans.sql import CLOSES, MESSAGES, QUOTES, STORED, change, seconds
+from quotemill.plans.serving.sql import CHART_POINTS
+from quotemill.plans.sql import CLOSES, MESSAGES, QUOTES, STORED, change, seconds, utc
+
+_SECOND_RUN = "TIMESTAMP '2024-03-05'"
 
 RAW_FEED_MESSAGES = f"""
 WITH {MESSAGES}
@@ -17,6 +20,29 @@ SELECT partition_no, msg_offset, instrument AS symbol, price, volume, high_price
 FROM messages WHERE feed = 'financial'
 """
 
+ARCHIVE_BY_RUN = f"""
+WITH {MESSAGES}
+SELECT topic, partition_no, msg_offset, if(logged_at < {_SECOND_RUN}, 1, 2) AS run_no,
+       instrument, price, time_now
+FROM messages WHERE feed IS NOT NULL
+"""
+
+APPENDED_HISTORY = f"""
+WITH {MESSAGES}
+SELECT feed, partition_no, msg_offset, if(logged_at < {_SECOND_RUN}, 1, 2) AS run_no, instrument,
+       price, volume, high_price, percentage_change, market_cap, change_24h, event_time
+FROM messages WHERE feed IS NOT NULL
+"""
+
+CHART_POINTS_BY_RUN = f"""
+WITH runs AS (
+    SELECT seq, if({utc("received_at")} < {_SECOND_RUN}, 1, 2) AS run_no FROM push_requests
+)
+SELECT feed, row_number() OVER (PARTITION BY feed ORDER BY run_no, seq) AS point_no, run_no, seq,
+       time_now, instrument, price, price_label
+FROM ({CHART_POINTS}) JOIN runs USING (seq)
+"""
+
 CRYPTO_ARCHIVE = f"""
 WITH {MESSAGES}
 SELECT partition_no, msg_offset, instrument AS coin, price, market_cap, change_24h, volume,

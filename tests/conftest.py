@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from quotemill.operators.ordered import BLOCK_ROWS_SETTING
-from quotemill.session import build_session
+from quotemill.session import WORKSPACE_SETTING, build_session
 from quotemill.streaming.runner import StreamSettings
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
@@ -63,6 +63,14 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def lasting_workspace(spark, tmp_path):
+    """A workspace that all calls of a job share, so that they resume."""
+    spark.conf.set(WORKSPACE_SETTING, str(tmp_path / "workspace"))
+    yield tmp_path / "workspace"
+    spark.conf.unset(WORKSPACE_SETTING)
+
+
 @pytest.fixture
 def settings(tmp_path) -> StreamSettings:
     """Fresh output and checkpoint folders."""

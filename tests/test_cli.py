@@ -7,7 +7,7 @@ import pytest
 from quotemill.cli import JOBS, LIVE_TABLES, main
 from quotemill.plans.messages.sql import DECODED_MESSAGES, PUBLISHED_CYCLES
 from quotemill.plans.providers.sql import LATEST_STOCK_QUOTES
-from quotemill.plans.serving.sql import STORED_RECORDS
+from quotemill.plans.serving.sql import CHART_POINTS, STORED_RECORDS
 from quotemill.plans.serving.store import read_export
 from quotemill.sinks.receivers import DryRunReceiver
 from quotemill.sources.tables import read_table
@@ -80,9 +80,13 @@ def test_a_dry_run_leaves_the_real_progress_alone(spark, awkward, tmp_path, root
 @pytest.mark.usefixtures("small_blocks")
 def test_consume_then_consolidate(spark, awkward, tmp_path, roots, push_url):
     main(["consume", push_url, "--log", awkward, *roots], spark)
-    main(["consolidate", roots[0], "--tables", str(tmp_path)], spark)
+    for _ in range(2):
+        main(["consolidate", roots[0], "--tables", str(tmp_path)], spark)
 
-    logged = {row["msg_offset"]: row["logged_at"] for row in landed_rows(awkward, "topic_messages")}
+    logged, clocks = {}, {}
+    for row in sorted(landed_rows(awkward, "topic_messages"), key=lambda row: row["msg_offset"]):
+        partition, time = (row["topic"], row["partition_no"]), row["logged_at"]
+        logged[row["msg_offset"]] = clocks[partition] = max(clocks.get(partition, time), time)
     arrivals = sorted(
         query(awkward, DECODED_MESSAGES),
         key=lambda m: (logged[m["msg_offset"]], m["topic"], m["partition_no"], m["msg_offset"]),
@@ -95,13 +99,21 @@ def test_consume_then_consolidate(spark, awkward, tmp_path, roots, push_url):
 
 def test_intake_then_report(spark, awkward, tmp_path, roots, capsys):
     main(["intake", "--tables", awkward, *roots], spark)
-    main(["report", roots[0]], spark)
+    for _ in range(2):
+        main(["report", roots[0]], spark)
     stored = query(awkward, STORED_RECORDS)
     assert f"'stored': {len(stored)}" in capsys.readouterr().out
     assert_same_rows(read_export(spark, f"{tmp_path}/out/export"), stored, ignore=["json_line"])
 
 
+def test_the_live_report_runs_the_intake_too(spark, awkward, tmp_path, roots):
+    main(["live-report", "--tables", awkward, *roots], spark)
+    points = spark.read.parquet(f"{tmp_path}/out/price_report/batches").drop("version", "run_no")
+    assert_same_rows(points, query(awkward, CHART_POINTS))
+
+
 def test_follow_keeps_all_live_tables_side_by_side(spark, awkward, tmp_path, roots):
     main(["follow", *LIVE_TABLES, "--tables", awkward, "--log", awkward, *roots], spark)
     for kind in LIVE_TABLES.values():
-        assert not spark.read.parquet(f"{tmp_path}/out/{kind.NAME}/batches").isEmpty()
+        stored = spark.read.parquet(f"{tmp_path}/out/{kind.NAME}", recursiveFileLookup=True)
+        assert not stored.isEmpty()

@@ -26,6 +26,7 @@ CASES = [
     (providers.fallback_cycles, providers_sql.CYCLES_NEEDING_FALLBACK),
     (providers.fallback_quote, providers_sql.FALLBACK_QUOTES),
     (providers.crypto_quote, providers_sql.COIN_QUOTES),
+    (providers.coin_dollar_prices, providers_sql.COIN_QUOTES_IN_DOLLARS),
     (providers.usable_responses, providers_sql.USABLE_RESPONSES),
     (providers.watchlist_filter, providers_sql.RETURNED_ENTRIES),
     (providers.watchlist_coverage, providers_sql.ENTRY_COVERAGE),
@@ -83,6 +84,7 @@ CASES = [
     (market.price_trend_forecast, market_sql.GROWTH_TRENDS),
     (market.watchlist_board, market_sql.WATCHLIST_PRICES),
     (market.watchlist_performance, market_sql.WATCHLIST_INDEXES),
+    (market.watchlist_value_at_risk, market_sql.VALUES_AT_RISK),
     (market.watchlist_correlations, market_sql.WATCHED_CORRELATIONS),
     (market.comovement_groups, market_sql.LINKED_GROUPS),
     (streaming.topic_source, streaming_sql.RAW_FEED_MESSAGES),
@@ -90,6 +92,9 @@ CASES = [
     (streaming.financial_archive, streaming_sql.FINANCIAL_ARCHIVE),
     (streaming.crypto_archive, streaming_sql.CRYPTO_ARCHIVE),
     (streaming.parquet_archive, messages_sql.DECODED_MESSAGES),
+    (streaming.checkpoint_resume, streaming_sql.ARCHIVE_BY_RUN),
+    (streaming.archive_consolidate, streaming_sql.APPENDED_HISTORY, "seq"),
+    (streaming.stream_report, streaming_sql.CHART_POINTS_BY_RUN),
     (streaming.push_sink, streaming_sql.DRY_RUN_RECEIPTS, "envelope"),
     (streaming.push_retry, streaming_sql.RETRY_RECEIPTS),
     (streaming.stream_fanout, streaming_sql.SINK_TOTALS),

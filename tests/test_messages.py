@@ -176,7 +176,8 @@ def test_decoding_parses_once_and_never_shuffles(spark, sample, job):
 def test_a_topic_that_has_stopped_while_another_goes_on_is_in_an_ongoing_silence(spark):
     log = [message(minute, None, logged_at=at(60 * minute)) for minute in range(76)]
     log += [message(n, None, topic="crypto_data", logged_at=at(600 * n)) for n in (0, 1)]
-    found = sorted(tuple(row.values()) for row in rows_of(silences(table(spark, "topic_messages", log))))
+    rows = rows_of(silences(table(spark, "topic_messages", log)))
+    found = sorted(tuple(row.values()) for row in rows)
     assert found == [
         ("crypto_data", at(0), at(600), 600, False),
         ("crypto_data", at(600), at(4_500), 3_900, True),

@@ -192,7 +192,7 @@ def test_planted_faults_score_highest_and_name_their_cause(spark):
 
 def test_wild_prices_lead_the_scores(spark, sample):
     wild = {row["seq"] for row in query(sample, WILD_PRICES)}
-    scored = sorted(rows_of(jobs.quote_anomaly_scores(spark, sample)), key=lambda row: -row["score"])
+    scored = rows_of(jobs.quote_anomaly_scores(spark, sample).orderBy(F.desc("score")))
     ranks = np.flatnonzero([row["seq"] in wild for row in scored]) / len(scored)
     assert np.median(ranks) < 0.001 and np.mean(ranks < 0.01) >= 0.95
 
@@ -243,7 +243,9 @@ def test_a_lively_coin_gets_its_turbulence_and_true_moves_but_a_bad_tick_does_no
     spiked = np.resize([1, 1.03], len(moves))
     spiked[305] *= 1_000
     times = [at(150 * poll, day) for day in range(35) for poll in range(30)]
-    rows = series_rows("lively", prices, times) + series_rows("spiked", spiked, times)
+    # In one feed, the lively coin would be half of the other's market.
+    rows = [row | {"feed": "financial"} for row in series_rows("spiked", spiked, times)]
+    rows += series_rows("lively", prices, times)
 
     stretches = sorted(regime_stretches(archive_of(spark, rows)).collect())
     assert [(row.instrument, row.state, row.days) for row in stretches] == [

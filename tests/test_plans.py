@@ -6,9 +6,11 @@ import pytest
 
 from quotemill.feeds import CRYPTO
 from quotemill.plans.market import jobs as market
+from quotemill.plans.providers import failover
 from quotemill.plans.providers import jobs as providers
 from quotemill.plans.quality import jobs as quality
 from quotemill.plans.serving.store import Store, feed_history
+from quotemill.session import materialise
 from quotemill.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -55,3 +57,38 @@ def test_one_feeds_history_reads_only_its_folders(verbose, awkward, tmp_path):
     store.append(read_table(verbose, awkward, "push_requests"), batch_id=0)
     plan = physical_plan(feed_history(store.read(), CRYPTO))
     assert re.search(r"PartitionFilters: \[[^]]*feed#\d+ = crypto", plan)
+
+
+def test_failover_reads_the_bars_once_and_parses_only_needed_bodies(verbose, sample, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(physical_plan(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(failover, "materialise", noted)
+    plans.append(physical_plan(providers.provider_failover(verbose, sample)))
+    assert "".join(plans).count("bar_history.parquet") == 1
+    assert plans[-1].rindex("from_json") < plans[-1].index("Join")
+
+
+@pytest.mark.parametrize("job", [market.ohlc_candles, providers.latest_stock_quote])
+def test_first_and_last_values_are_found_without_sorting(spark, sample, job):
+    assert "SortAggregate" not in physical_plan(job(spark, sample))
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (quality.quote_gaps, 1),
+        (quality.bad_ticks, 1),
+        (market.price_grid_fill, 1),
+        (market.moving_average, 2),
+        (market.ema_trend, 2),
+        (market.max_drawdown, 2),
+    ],
+)
+def test_splitting_hot_series_costs_at_most_one_more_scan(spark, sample, job, scans):
+    plan = physical_plan(job(spark, sample))
+    assert "_marks" in plan and plan.count("FileScan") == scans

@@ -1,7 +1,9 @@
 """Streams that get their input in parts, are stopped at the worst moment, and start again."""
 
 import os
+from contextlib import contextmanager
 from dataclasses import replace
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -15,12 +17,14 @@ from quotemill.plans.messages import sql as messages_sql
 from quotemill.plans.providers import jobs as providers
 from quotemill.plans.serving import jobs as serving
 from quotemill.plans.serving import sql as serving_sql
-from quotemill.session import WORKSPACE_SETTING
-from quotemill.sinks.receivers import DryRunReceiver, Receiver
-from quotemill.sinks.tables import KeyedTable
-from quotemill.sources.tables import SCHEMAS, stream_table
+from quotemill.plans.serving.store import read_export
+from quotemill.session import setting_by_default
+from quotemill.sinks.folders import FolderWriter
+from quotemill.sinks.receivers import DryRunReceiver, Receiver, StoreDown
+from quotemill.sources.tables import BATCH_BYTES_SETTING, SCHEMAS, read_table, stream_table
 from quotemill.sources.topics import MessageLog, TopicFolders
 from quotemill.streaming import jobs, sql
+from quotemill.streaming.alerts import PriceJumps
 from quotemill.streaming.consumer import (
     read_receipts,
     run_archiver,
@@ -33,7 +37,7 @@ from quotemill.streaming.intake import open_store, start_intake
 from quotemill.streaming.monitors import BatchLog
 from quotemill.streaming.prices import ActivitySessions, DistinctQuotes, LiveCandles
 from quotemill.streaming.producer import start_producer
-from quotemill.streaming.runner import StreamSettings, start_batches, supervise
+from quotemill.streaming.runner import STATE_STORE_SETTING, StreamSettings, start_batches, supervise
 from tests.support import (
     assert_same_rows,
     at,
@@ -69,10 +73,10 @@ STREAMS = [
 
 
 @pytest.fixture
-def lasting_workspace(spark, tmp_path):
-    spark.conf.set(WORKSPACE_SETTING, str(tmp_path / "workspace"))
-    yield tmp_path / "workspace"
-    spark.conf.unset(WORKSPACE_SETTING)
+def one_file_per_batch(spark):
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    yield
+    spark.conf.unset(BATCH_BYTES_SETTING)
 
 
 def deliveries(source: str, target: Path, in_order: bool = False):
@@ -98,8 +102,23 @@ def forget_last_commits(workspace: Path) -> None:
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def quote(offset: int, seconds: int) -> dict:
-    return message(offset, {"symbol": "A", "price": 1.0, "time_now": stamp(seconds)})
+def quote(offset: int, seconds: int, price: float = 1.0) -> dict:
+    return message(offset, {"symbol": "A", "price": price, "time_now": stamp(seconds)})
+
+
+@contextmanager
+def stopping_before(folder: str):
+    """Expect a stream to fail when it is about to commit anything below such a folder."""
+    commit = FolderWriter.commit
+
+    def stop(writer, staged, target):
+        if f"/{folder}/" in f"{target}/":
+            raise OSError("stopped")
+        commit(writer, staged, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(FolderWriter, "commit", stop)
+        yield
 
 
 @pytest.mark.parametrize("case", STREAMS, ids=lambda case: case[0].__name__)
@@ -114,27 +133,124 @@ def test_batches_restarts_and_replays_do_not_matter(
     assert_same_rows(result, query(awkward, statement), ignore=open_columns)
 
 
+@pytest.mark.usefixtures("one_file_per_batch")
+@pytest.mark.parametrize(
+    "case",
+    [*STREAMS, (jobs.stream_report, sql.CHART_POINTS_BY_RUN)],
+    ids=lambda case: case[0].__name__,
+)
+def test_a_shuffled_backlog_is_worked_off_in_several_batches(
+    spark, awkward, tmp_path, lasting_workspace, case
+):
+    job, statement, *open_columns = case
+    list(deliveries(awkward, tmp_path / "landed"))
+    # Sorted copies get several files too.
+    with setting_by_default(spark, "spark.sql.files.maxRecordsPerFile", "200"):
+        result = job(spark, str(tmp_path / "landed"))
+    assert_same_rows(result, query(awkward, statement), ignore=open_columns)
+    assert list(lasting_workspace.rglob("commits/2"))
+
+
 @pytest.mark.usefixtures("lasting_workspace")
 @pytest.mark.parametrize(
-    ("job", "statement"),
-    [(jobs.stream_price_alerts, sql.PRICE_JUMPS), (jobs.stream_push_match, sql.DELIVERY_MATCHES)],
+    ("job", "statement", "last_table"),
+    [
+        (jobs.stream_price_alerts, sql.PRICE_JUMPS, "last_prices"),
+        (jobs.stream_push_match, sql.DELIVERY_MATCHES, "delivery_matches/days"),
+    ],
     ids=["alerts", "matches"],
 )
-def test_a_stop_between_the_two_writes_of_a_batch(spark, awkward, tmp_path, job, statement):
-    def stop(*_):
-        raise OSError("stopped")
-
+def test_a_stop_between_the_two_writes_of_a_batch(
+    spark, awkward, tmp_path, job, statement, last_table
+):
     landing = tmp_path / "landed"
     for part in deliveries(awkward, landing, in_order=True):
         if part == 1:
-            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(KeyedTable, "upsert", stop)
+            with stopping_before(last_table):
                 job(spark, str(landing))
         else:
             result = job(spark, str(landing))
     assert_same_rows(result, query(awkward, statement))
 
 
+@pytest.mark.usefixtures("lasting_workspace")
+def test_a_stop_between_landing_and_archiving_keeps_each_row_in_its_run(spark, awkward):
+    def stop_the_second_run(spark, source, settings, run_no):
+        assert run_no == 1, "stopped"
+        run_archiver(spark, source, settings, run_no)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AssertionError, match="stopped"):
+        patch.setattr(jobs.consumer, "run_archiver", stop_the_second_run)
+        jobs.checkpoint_resume(spark, awkward)
+    assert_same_rows(jobs.checkpoint_resume(spark, awkward), query(awkward, sql.ARCHIVE_BY_RUN))
+
+
+def test_the_history_only_grows_across_a_stop_before_appending(spark, awkward, lasting_workspace):
+    def history():
+        return rows_of(read_table(spark, f"{lasting_workspace}/history/tables", "quote_archive"))
+
+    with stopping_before("quote_archive.parquet/batches/version=1"):
+        jobs.archive_consolidate(spark, awkward)
+    before = history()
+    appended = rows_of(jobs.archive_consolidate(spark, awkward))
+    assert_same_rows(appended, query(awkward, sql.APPENDED_HISTORY), ignore=["seq"])
+
+    after, highest = history(), max(row["seq"] for row in before)
+    assert_same_rows([row for row in after if row["seq"] <= highest], before)
+    earlier = [row["seq"] for row in landed_rows(awkward, "quote_archive")]
+    assert len({row["seq"] for row in after}) == len(after) == len(earlier) + len(appended)
+    assert max(earlier) < min(row["seq"] for row in appended)
+    partition = "run_no", "feed", "partition_no"
+    by_offset, by_seq = itemgetter(*partition, "msg_offset"), itemgetter(*partition, "seq")
+    assert sorted(appended, key=by_offset) == sorted(appended, key=by_seq)
+
+
+@pytest.mark.parametrize("table", ["price_report", "export", "price_report_totals"])
+def test_store_report_and_export_agree_after_a_stop_between_them(
+    spark, awkward, lasting_workspace, table
+):
+    with stopping_before(f"{table}/batches/version=1"):
+        jobs.stream_report(spark, awkward)
+    assert_same_rows(jobs.stream_report(spark, awkward), query(awkward, sql.CHART_POINTS_BY_RUN))
+    root = f"{lasting_workspace}/live_report/tables"
+    stored = query(awkward, serving_sql.STORED_RECORDS)
+    assert_same_rows(read_export(spark, f"{root}/export"), stored, ignore=["json_line"])
+    assert_same_rows(open_store(spark, root).read(), stored, ignore=["payload", "received_at"])
+
+
+def test_alerts_follow_offsets_not_files_and_refuse_a_later_gap_filler(spark, tmp_path, settings):
+    land(tmp_path, "topic_messages", [quote(0, 0, 100), quote(2, 0, 100)])
+    land(tmp_path, "topic_messages", [quote(1, 0, 110), quote(4, 0, 100)])
+    jumps, log = PriceJumps(spark, settings), MessageLog(str(tmp_path), files_per_batch=1)
+    with setting_by_default(spark, "spark.sql.files.maxRecordsPerFile", "2"):
+        supervise(jumps.start_all(log))
+    assert sorted(row.msg_offset for row in jumps.alerts().collect()) == [1, 2]
+
+    land(tmp_path, "topic_messages", [quote(3, 0, 120)])
+    with pytest.raises(StreamingQueryException, match="out of order for financial 0 A"):
+        supervise(jumps.start_all(log))
+
+
+def test_keyed_state_is_kept_on_disk_in_a_plain_session(spark, awkward, settings):
+    stream = LiveCandles(spark, settings).start(MessageLog(awkward))
+    supervise(stream)
+    assert "rocksdbSstFileSize" in stream.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_a_store_that_is_down_fails_the_batch_without_receipts(spark, tmp_path, settings):
+    class Down(Receiver):
+        def send(self, envelope, delivery_id):
+            raise StoreDown("no answer")
+
+    land(tmp_path, "topic_messages", [quote(offset, 0) for offset in range(3)])
+    with pytest.raises(StreamingQueryException, match="no answer"):
+        supervise(start_push(spark, MessageLog(str(tmp_path)), FINANCIAL, Down(), settings))
+    run_consumer(spark, MessageLog(str(tmp_path)), DryRunReceiver(), settings)
+    receipts = read_receipts(spark, settings.output_root).collect()
+    assert [row.delivered for row in receipts] == [True] * 3
+
+
 @pytest.mark.usefixtures("lasting_workspace")
 @pytest.mark.parametrize(
     "job",
@@ -147,6 +263,9 @@ def test_a_stop_between_the_two_writes_of_a_batch(spark, awkward, tmp_path, job,
         archive.archive_compaction,
         archive.archive_retention,
         jobs.financial_archive,
+        jobs.checkpoint_resume,
+        jobs.archive_consolidate,
+        jobs.stream_report,
         jobs.push_retry,
         jobs.responses_to_report,
     ],
@@ -258,7 +377,7 @@ def test_a_lateness_bound_shortens_the_match_log(spark, tmp_path, settings, monk
     requests = stream_table(spark, folder, "push_requests")
     matches = DeliveryMatches(spark, replace(settings, lateness_seconds=100), requests)
     supervise(matches.start(MessageLog(folder)))
-    remembered = spark.read.parquet(settings.output("delivery_log/snapshots")).collect()
+    remembered = spark.read.parquet(settings.output("delivery_log/days/*/layer=whole")).collect()
     assert sorted(row.msg_offset for row in remembered) == [1, 701]
     assert matches.read().count() == 3
 

@@ -1,5 +1,6 @@
 """The quote-by-quote rules, against plain loops over whole series."""
 
+import math
 from itertools import groupby
 
 import numpy as np
@@ -41,6 +42,44 @@ def test_averages_run_through_the_whole_series(spark, folder):
     assert_same_rows(jobs.ema_trend(spark, folder), expected)
 
 
+def traded(series):
+    def fill(side, row):
+        names = (f"{side}_{name}" for name in ("seq", "time", "price"))
+        return dict(zip(names, (row["seq"], row["event_time"], row["price"])))
+
+    trades, fast, slow, holding, signal = [], series[0]["price"], series[0]["price"], False, False
+    for row in series:
+        if signal and not holding:
+            names = {name: row[name] for name in ("feed", "instrument")}
+            trades.append({**names, "trade_no": len(trades) + 1, **fill("entry", row)})
+        if signal or holding:
+            holding ^= signal
+            growth = row["price"] / trades[-1]["entry_price"]
+            trades[-1] |= {**fill("exit", row), "is_open": holding, "growth": growth}
+        fast += 2 / 13 * (row["price"] - fast)
+        slow += 2 / 27 * (row["price"] - slow)
+        signal = fast < 0.999 * slow if holding else fast > 1.001 * slow
+    return trades
+
+
+def test_trades_are_filled_at_the_quote_after_their_signal(spark, folder, lasting_workspace):
+    histories = [(series, traded(series)) for series in each_series(folder)]
+    expected = [trade for _, trades in histories for trade in trades]
+    assert_same_rows(jobs.trend_backtest(spark, folder), expected)
+    assert_same_rows(
+        spark.read.parquet(f"{lasting_workspace}/trend_growth/snapshots").drop("version"),
+        [
+            {
+                **{name: series[0][name] for name in ("feed", "instrument")},
+                "holding_growth": series[-1]["price"] / series[0]["price"],
+                "trades": len(trades),
+                "trading_growth": math.prod((trade["growth"] for trade in trades), start=1.0),
+            }
+            for series, trades in histories
+        ],
+    )
+
+
 def test_deadband_measures_from_the_last_kept_quote(spark, folder):
     assert_same_rows(jobs.deadband_thinning(spark, folder), thinned(folder))
 

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quotemill.session import shared_folder
+from quotemill.sinks.daily import DailyTable
 from quotemill.sinks.folders import FolderWriter
 from quotemill.sinks.tables import KeyedTable, VersionedTable
 from quotemill.sources.topics import KafkaTopics, TopicFolders
@@ -69,6 +70,50 @@ def test_upserts_replace_insert_and_remove(spark, tmp_path, compact_every):
     assert keyed.read().count() == 5
 
 
+def on_days(spark, days, value):
+    columns = "0L AS id", "timestamp_seconds(id * 86400) AS at", f"{value} AS n"
+    return spark.range(*days).selectExpr(*columns)
+
+
+def test_a_daily_table_reads_and_folds_only_the_days_of_a_batch(spark, tmp_path):
+    daily = DailyTable(spark, str(tmp_path), "id bigint, at timestamp, n int", "at", ["id"], 2)
+    daily.upsert(on_days(spark, (0, 3), 0), 0)
+    files = len(daily.read([2]).inputFiles())
+    daily.upsert(on_days(spark, (3, 30), 1), 1, removed=on_days(spark, (0, 1), 1))
+    assert len(daily.read([29]).inputFiles()) == files == 1
+
+    for version in (2, 3, 3, 4, 5):
+        rewritten = on_days(spark, (29, 30), version)
+        daily.upsert(rewritten, version, removed=rewritten)
+    assert [row.n for row in daily.read().orderBy("at").collect()] == [0, 0, *[1] * 26, 5]
+    assert [folder.parent.name for folder in tmp_path.glob("days/*/layer=whole")] == ["day=29"]
+    remaining = sorted(folder.name for folder in tmp_path.glob("days/day=29/layer=changes/*"))
+    assert remaining == ["version=4", "version=5"]
+
+
+def test_a_batch_that_stopped_between_its_days_is_invisible_until_it_is_replayed(spark, tmp_path):
+    daily = DailyTable(spark, str(tmp_path), "id bigint, at timestamp, n int", "at")
+    commit = FolderWriter.commit
+
+    def stop_at_the_second_day(writer, staged, target):
+        assert "day=1" not in target, "stopped"
+        commit(writer, staged, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AssertionError, match="stopped"):
+        patch.setattr(FolderWriter, "commit", stop_at_the_second_day)
+        daily.upsert(on_days(spark, (0, 2), 0), 0)
+    assert daily.read().count() == 0
+    daily.upsert(on_days(spark, (0, 2), 0), 0)
+    assert daily.read().count() == 2
+
+
+def test_a_replayed_label_is_not_even_computed(spark, tmp_path):
+    batch = table(spark, "topic_messages", [message(0, b"1")])
+    TopicFolders(str(tmp_path)).create(spark, ["financial_data"])
+    TopicFolders(str(tmp_path)).publish(batch, "first")
+    TopicFolders(str(tmp_path)).publish(batch.where("assert_true(false) IS NULL"), "first")
+
+
 def test_topic_folders_skip_a_known_label_and_number_messages_onwards(spark, tmp_path):
     topics = TopicFolders(str(tmp_path))
     topics.create(spark, ["a", "b", "quiet"])
@@ -110,8 +155,9 @@ def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spar
     assert kafka.as_messages(delivered).dtypes == messages.dtypes
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///work"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

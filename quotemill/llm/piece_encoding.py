@@ -12,6 +12,7 @@ its words in a variable-length code, about a third of the size of its text.
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -43,21 +44,17 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20)
     are encoded like any other. Other columns are ignored, and no rows give none.
     """
     texts, splitter = keyed_texts(docs), _Splitter(model)
-    lexicon = materialise(segment_words(_word_counts(texts, splitter), model))
+    lexicon = materialise(segment_words(materialise(_word_counts(texts, splitter)), model))
     frequent = _frequency_class() >= _least_class_within(lexicon, broadcast_bytes)
     known = lexicon.where(frequent).toArrow().sort_by([("count", "descending")])
+    ranker = _Ranker(splitter, known["word"].combine_chunks())
 
-    drafts = _drafts(texts, splitter, known["word"].combine_chunks())
     rare_ids = (
-        skew_join(
-            drafts.select("row_key", F.posexplode("rare_words").alias("place", "word")),
-            lexicon.where(~frequent).drop("count"),
-            ["word"],
-        )
+        skew_join(_rare_words(texts, ranker), lexicon.where(~frequent).drop("count"), ["word"])
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids"))
     )
-    waiting = skew_join(drafts.drop("rare_words"), rare_ids, ["row_key"], "left")
+    waiting = skew_join(_drafts(texts, ranker), rare_ids, ["row_key"], "left")
     return _finished(waiting, known["ids"].combine_chunks())
 
 
@@ -86,8 +83,8 @@ class _Splitter:
     def __init__(self, model: PieceModel):
         self._separable, self._leading_blank = model.separable_pairs(), model.leading_blank
 
-    def __call__(self, column: pa.Array) -> tuple[pa.Array, Ragged]:
-        """The different words, and each text as a row of indexes into them."""
+    def __call__(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words in order, and the bounds of each text's among them."""
         data, bounds = from_binary(column)
         if self._leading_blank:
             filled = np.diff(bounds) > 0
@@ -102,15 +99,32 @@ class _Splitter:
                 characters = np.flatnonzero(data[start:end] & 0xC0 != 0x80)
                 is_cut[start + characters[1:][np.diff(characters // MAX_WORD_BYTES) > 0]] = True
             cuts = np.flatnonzero(is_cut)
-        words = Ragged(data, cuts).to_binary().view(pa.string()).dictionary_encode()
-        return words.dictionary, Ragged(words.indices.to_numpy(), np.searchsorted(cuts, bounds))
+        return Ragged(data, cuts).to_binary().view(pa.string()), np.searchsorted(cuts, bounds)
+
+
+class _Ranker:
+    """Looks a text's words up among the frequent ones, by their 64-bit hashes."""
+
+    def __init__(self, splitter: _Splitter, frequent: pa.Array):
+        self._splitter, self._frequent = splitter, pd.Index(self._hashes(frequent))
+
+    def __call__(self, column: pa.Array) -> tuple[pa.Array, Ragged]:
+        """All words in order, and a row of their codes for each text."""
+        words, bounds = self._splitter(column)
+        codes = self._frequent.get_indexer(self._hashes(words)).astype(np.int32) + 1
+        return words, Ragged(codes, bounds)
+
+    @staticmethod
+    def _hashes(words: pa.Array) -> np.ndarray:
+        spans = from_binary(words)
+        return hash_spans(spans.values, spans.bounds[:-1], spans.sizes)
 
 
 def _word_counts(texts: DataFrame, splitter: _Splitter) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words, uses = splitter(block["text"])
-            yield pa.record_batch({"word": words, "count": np.bincount(uses.values)})
+        for batch in batches:
+            words, _ = splitter(batch["text"])
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
     counts = texts.select("text").mapInArrow(count, "word string, count bigint")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -132,39 +146,29 @@ def _least_class_within(lexicon: DataFrame, budget: int) -> int:
     return 0
 
 
-def _drafts(texts: DataFrame, splitter: _Splitter, known: pa.Array) -> DataFrame:
-    """Each text as a ``draft`` of its known words' ranks, and its other words in order."""
+def _rare_words(texts: DataFrame, ranker: _Ranker) -> DataFrame:
+    """Each use of a rare ``word``, with its ``place`` among the words of its text."""
 
-    def hashes_of(words: pa.Array) -> np.ndarray:
-        spans = from_binary(words)
-        return hash_spans(spans.values, spans.bounds[:-1], spans.sizes)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            words, codes = ranker(block["text"])
+            rare = np.flatnonzero(codes.values == _RARE)
+            rows = np.searchsorted(codes.bounds, rare, side="right") - 1
+            places = (rare - codes.bounds[rows]).astype(np.int32)
+            keys = block["row_key"].take(rows)
+            yield pa.record_batch({"row_key": keys, "place": places, "word": words.take(rare)})
+
+    return texts.mapInArrow(find, "row_key bigint, place int, word string")
 
-    known = pa.concat_arrays([pa.array([""]), known.cast(pa.string())])
-    hashes = hashes_of(known)
-    ranks = np.argsort(hashes).astype(np.int32)
-    hashes = hashes[ranks]
 
+def _drafts(texts: DataFrame, ranker: _Ranker) -> DataFrame:
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words, uses = splitter(block["text"])
-            found = ranks.take(np.searchsorted(hashes, hashes_of(words)), mode="clip")
-            is_known = pc.equal(known.take(found), words).to_numpy(zero_copy_only=False)
-            codes = np.where(is_known, found, _RARE)[uses.values]
-            rare = np.flatnonzero(codes == _RARE)
-            packed = _pack(Ragged(codes, uses.bounds))
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"],
-                    "row_key": block["row_key"],
-                    "draft": pc.if_else(block["text"].is_valid(), packed, None),
-                    "rare_words": pa.ListArray.from_arrays(
-                        np.searchsorted(rare, uses.bounds), words.take(uses.values[rare])
-                    ),
-                }
-            )
+            _, codes = ranker(block["text"])
+            drafts = pc.if_else(block["text"].is_valid(), _pack(codes), None)
+            yield block.drop_columns("text").append_column("draft", drafts)
 
-    schema = "doc_id bigint, row_key bigint, draft binary, rare_words array<string>"
-    return texts.mapInArrow(draft, schema)
+    return texts.mapInArrow(draft, "doc_id bigint, row_key bigint, draft binary")
 
 
 def _finished(drafts: DataFrame, known_ids: pa.ListArray) -> DataFrame:

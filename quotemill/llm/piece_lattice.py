@@ -12,6 +12,7 @@ therefore gives the ids that the SentencePiece library gives, for both kinds of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.evaluation import let
 from quotemill.llm.piece_model import MERGE_PLACE, PieceModel
 
 # Ends each list of merges, so that of two lists that begin alike the longer one is less.
@@ -20,16 +21,20 @@ _NO_MERGE = 2**63 - 1
 # Larger vocabularies would overflow a merge's fields. This also bounds their broadcast.
 MAX_PIECES = 1 << 20
 
+# The lattices of this many words take about 100 MB.
+TASK_WORDS = 25_000
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the piece ``ids`` to rows ``(word, count)`` of distinct, non-empty words.
 
-    A character that is no piece becomes its UTF-8 bytes. If the rows come from a grouping by
-    ``word``, that shuffle is the only one.
+    A character that is no piece becomes its UTF-8 bytes. The words are counted and dealt to tasks
+    beforehand, so that their edges, which are far larger, are neither shuffled nor spilled.
     """
+    tasks = max(words.count() // TASK_WORDS, words.sparkSession.sparkContext.defaultParallelism)
     edges = F.sort_array(F.collect_list(F.struct("end", "start", "id", "cost")))
     return (
-        _edges(words, model)
+        _edges(words.repartition(tasks, "word").sortWithinPartitions("word"), model)
         .groupBy("word", "count")
         .agg(edges.alias("edges"))
         .select("word", "count", _cheapest_path(F.col("edges"), model.by_merges).alias("path"))
@@ -42,12 +47,12 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     if len(model.pieces) > MAX_PIECES:
         raise ValueError(f"A model may have at most {MAX_PIECES} pieces")
     pieces = words.sparkSession.createDataFrame(model.table().drop_null())
-    start, end, length = F.col("start"), F.col("end"), F.length("word")
-    furthest = F.least(start + max(map(len, model.pieces)), length)
+    start, end = F.col("start"), F.col("end")
+    earliest = F.greatest(end - max(map(len, model.pieces)), F.lit(0))
     free = F.array().cast("array<bigint>") if model.by_merges else F.lit(_unknown_cost(model))
     return (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, furthest)))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .withColumn("piece", F.col("word").substr(start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.col("id").isNotNull() | (end == start + 1))
@@ -61,26 +66,45 @@ def _unknown_cost(model: PieceModel) -> float:
 
 
 def _cheapest_path(edges: Column, by_merges: bool) -> Column:
-    """Fold edges, sorted by their end, into the best path to each place; give the last's ids."""
-
-    def extended(path: Column, edge: Column) -> Column:
-        if by_merges:
-            placed = F.transform(edge["cost"], lambda merge: merge + shift(edge))
-            cost = F.sort_array(F.concat(placed, path["cost"]))
-        else:
-            cost = path["cost"] + edge["cost"]
-        return F.struct(cost.alias("cost"), F.concat(path["ids"], F.array(edge["id"])).alias("ids"))
-
-    def shift(edge: Column) -> Column:
-        return edge["start"] * F.lit(MERGE_PLACE).cast("bigint")
-
-    def relax(best: Column, edge: Column) -> Column:
-        cheaper = F.least(F.get(best, edge["end"]), extended(best[edge["start"]], edge))
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(cheaper))
-
-    nothing = F.array(F.lit(_NO_MERGE)) if by_merges else F.lit(0.0)
-    empty_path = F.struct(nothing.alias("cost"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(edges, F.array(empty_path), relax, lambda best: F.element_at(best, -1)["ids"])
+    """The ids along the cheapest path over a word's edges, which are sorted by their end.
+
+    The fold's state has an entry for each place so far: the best path's cost and its last edge.
+    Spark copies the state at every step, so a step takes all edges that end at one place.
+    """
+
+    def entry(cost: Column, start: Column, piece_id: Column) -> Column:
+        return F.struct(cost.alias("cost"), start.alias("start"), piece_id.alias("id"))
+
+    def extended(cost: Column, edge: Column) -> Column:
+        if not by_merges:
+            return cost + edge["cost"]
+        shift = edge["start"] * F.lit(MERGE_PLACE).cast("bigint")
+        merges = F.array(F.transform(edge["cost"], lambda merge: merge + shift), cost)
+        return F.when(F.size(edge["cost"]) > 0, F.sort_array(F.flatten(merges))).otherwise(cost)
+
+    def forwards(ends: Column) -> Column:
+        def advance(best: Column, place: Column) -> Column:
+            first, following = (F.array_position(ends, end).cast("int") for end in (place, place + 1))
+            options = F.transform(
+                F.slice(edges, first, following - first),
+                lambda x: entry(extended(best[x["start"]]["cost"], x), x["start"], x["id"]),
+            )
+            return F.array_append(best, F.array_min(options))
+
+        nothing = F.array(F.lit(_NO_MERGE)) if by_merges else F.lit(0.0)
+        return F.aggregate(places, F.array(entry(nothing, F.lit(0), F.lit(0))), advance, backwards)
+
+    def backwards(best: Column) -> Column:
+        def step_back(cuts: Column, _: Column) -> Column:
+            start = best[cuts[0]]["start"]
+            return F.when(start > 0, F.array_prepend(cuts, start)).otherwise(cuts)
+
+        cuts = F.aggregate(places, F.array(length), step_back)
+        return F.transform(cuts, lambda cut: best[cut]["id"])
+
+    length = F.length("word")
+    places = F.sequence(F.lit(1), length)
+    return let(F.array_append(edges["end"], length + 1), forwards)
 
 
 def _with_bytes(path: Column, first_byte_id: int) -> Column:

@@ -68,7 +68,8 @@ def test_a_unigram_model_gets_its_likeliest_segmentation(spark):
     words = ["".join(letters) for n in range(1, 8) for letters in product("ab", repeat=n)]
     counted = frame(spark, [(word,) for word in [*words, "aéb"]], "word string").groupBy("word").count()
     segmented = segment_words(counted, PieceModel(scored, first_byte_id=0, by_merges=False))
-    assert physical_plan(segmented).count("Exchange hashpartitioning") == 1
+    above_the_words = physical_plan(segmented).partition("Generate")[0]
+    assert "BroadcastHashJoin" in above_the_words and "Exchange" not in above_the_words
     result = {row["word"]: row["ids"] for row in rows_of(segmented)}
     assert result.pop("aéb") == [256, 0xC3, 0xA9, 257]
     for word in words:

@@ -132,8 +132,7 @@ def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFra
     """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
     model = PieceModel.load(model_path)
-    encoded = piece_encoding.encode(docs, model)
-    decoded = encoded.withColumn("text", piece_encoding.decode(encoded["ids"], model))
+    decoded = piece_encoding.encode(docs, model, decoded=True)
     return decoded.select(
         "doc_id",
         "ids",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.piece_lattice import segment_words
 from quotemill.llm.piece_model import PieceModel
-from quotemill.llm.ragged import Ragged, bounds_of, from_binary, list_bounds, text_blocks
+from quotemill.llm.ragged import BLOCK_BYTES, Ragged, bounds_of, from_binary, list_bounds, text_blocks
 from quotemill.llm.tables import keyed_texts
 from quotemill.llm.words import hash_spans
 from quotemill.operators.joins import skew_join
@@ -33,9 +33,14 @@ MAX_WORD_BYTES = 256
 _RARE = 0
 
 
-def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20, decoded: bool = False
+) -> DataFrame:
     """For each row: ``doc_id``, ``row_key`` and the piece ``ids`` of its whole text.
 
+    With ``decoded``, also the ``text`` that the ids decode to. That equals applying :func:`decode`,
+    without a second Python process for each task.
+
     The ids are those of the SentencePiece library, with two exceptions. A literal U+2581 is encoded
     as bytes and not as a blank, so that it survives decoding. A run of over ``MAX_WORD_BYTES`` that
     pieces span at every place is segmented in parts. ``broadcast_bytes`` does not affect the ids.
@@ -55,7 +60,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20)
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids"))
     )
     waiting = skew_join(_drafts(texts, ranker), rare_ids, ["row_key"], "left")
-    return _finished(waiting, known["ids"].combine_chunks())
+    return _finished(waiting, known["ids"].combine_chunks(), _Decoder(model) if decoded else None)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -63,19 +68,29 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     Null, control and unknown ids give nothing, and bytes that are not UTF-8 give U+FFFD.
     """
-    surfaces, prefix = model.surfaces(), b" " * model.leading_blank
+    decoder = _Decoder(model)
 
     @F.arrow_udf("string")
     def decode_pieces(column: pa.Array) -> pa.Array:
+        return decoder(column)
+
+    return decode_pieces(ids)
+
+
+class _Decoder:
+    """Joins the bytes of pieces."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces, self._prefix = model.surfaces(), b" " * model.leading_blank
+
+    def __call__(self, column: pa.ListArray) -> pa.Array:
         numbers = pc.fill_null(column.flatten(), -1).to_numpy()
-        unknown = (numbers < 0) | (numbers >= len(surfaces))
-        pieces = from_binary(surfaces.take(pa.array(numbers, mask=unknown)))
+        unknown = (numbers < 0) | (numbers >= len(self._surfaces))
+        pieces = from_binary(self._surfaces.take(pa.array(numbers, mask=unknown)))
         rows = Ragged(pieces.values, pieces.bounds[list_bounds(column)]).rows()
-        texts = [row.tobytes().removeprefix(prefix).decode(errors="replace") for row in rows]
+        texts = [row.tobytes().removeprefix(self._prefix).decode(errors="replace") for row in rows]
         return pc.if_else(column.is_valid(), pa.array(texts, pa.string()), None)
 
-    return decode_pieces(ids)
-
 
 class _Splitter:
     """Cuts texts into the words that are segmented on their own."""
@@ -171,12 +186,12 @@ def _drafts(texts: DataFrame, ranker: _Ranker) -> DataFrame:
     return texts.mapInArrow(draft, "doc_id bigint, row_key bigint, draft binary")
 
 
-def _finished(drafts: DataFrame, known_ids: pa.ListArray) -> DataFrame:
+def _finished(drafts: DataFrame, known_ids: pa.ListArray, decoder: _Decoder | None) -> DataFrame:
     """Replace the codes of each draft by the ids of the words that they stand for."""
     known_ids = known_ids.cast(pa.list_(pa.int32()))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "draft"):
+        for block in text_blocks(batches, "draft", BLOCK_BYTES // 4):
             codes = _unpack(block["draft"])
             is_rare = codes.values == _RARE
             rare_ids = block["rare_ids"].flatten().cast(known_ids.type)
@@ -187,9 +202,11 @@ def _finished(drafts: DataFrame, known_ids: pa.ListArray) -> DataFrame:
             ids = pa.ListArray.from_arrays(
                 word_ids.offsets.take(codes.bounds), word_ids.values, mask=block["draft"].is_null()
             )
-            yield block.select(["doc_id", "row_key"]).append_column("ids", ids)
+            encoded = block.select(["doc_id", "row_key"]).append_column("ids", ids)
+            yield encoded.append_column("text", decoder(ids)) if decoder else encoded
 
-    return drafts.mapInArrow(finish, "doc_id bigint, row_key bigint, ids array<int>")
+    schema = "doc_id bigint, row_key bigint, ids array<int>"
+    return drafts.mapInArrow(finish, f"{schema}, text string" if decoder else schema)
 
 
 def _pack(codes: Ragged) -> pa.Array:

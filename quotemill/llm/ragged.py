@@ -71,15 +71,17 @@ def list_bounds(column: pa.ListArray) -> np.ndarray:
     return bounds_of(pc.fill_null(column.value_lengths(), 0).to_numpy())
 
 
-def block_slices(texts: pa.Array) -> list[slice]:
-    """Cut a column into runs of whole texts of about a megabyte, to bound scratch arrays."""
+def block_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> list[slice]:
+    """Cut a column into runs of whole texts of about ``size`` bytes, to bound scratch arrays."""
     weights = pc.fill_null(pc.binary_length(texts), 0).to_numpy() + ROW_BYTES
-    starts = np.flatnonzero(np.diff(bounds_of(weights)[:-1] // BLOCK_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(bounds_of(weights)[:-1] // size, prepend=-1))
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], name: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Batches cut by the :func:`block_slices` of one of their columns. No block is empty."""
     for batch in batches:
-        for part in block_slices(batch[name]):
+        for part in block_slices(batch[name], size):
             yield batch[part]

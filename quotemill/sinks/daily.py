@@ -52,6 +52,10 @@ class DailyTable:
         """The days that have been written."""
         return self._days_in(f"{self._path}/days")
 
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add a batch to a table without keys."""
+        self.upsert(rows, version)
+
     def upsert(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> None:
         """:meth:`write` a batch, and :meth:`fold` the days that it changed."""
         self.fold(self.write(rows, version, removed), version)

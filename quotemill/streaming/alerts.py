@@ -11,6 +11,7 @@ from quotemill.functions.numbers import percentage_change
 from quotemill.operators.ordered import OrderedGroups
 from quotemill.plans.series import SERIES, daily_closes
 from quotemill.session import cached
+from quotemill.sinks.daily import DailyTable
 from quotemill.sinks.tables import VersionedTable
 from quotemill.sources.tables import ALL_FILES
 from quotemill.sources.topics import MessageLog, MessageSource
@@ -41,7 +42,7 @@ class PriceJumps(UpsertedTable):
         super().__init__(spark, settings)
         self._percent = percent
         schema = f"{_QUOTE_SCHEMA}, previous_price double, percentage_change double"
-        self._alerts = VersionedTable(spark, settings.output("price_alerts"), schema)
+        self._alerts = DailyTable(spark, settings.output("price_alerts"), schema, "event_time")
 
     def alerts(self) -> DataFrame:
         """All alerts raised so far."""
@@ -91,6 +92,7 @@ class Breakouts(AppendedTable):
 
     NAME = "breakouts"
     SCHEMA = f"{_QUOTE_SCHEMA}, range_low double, range_high double, direction string"
+    DAY_OF = "event_time"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)

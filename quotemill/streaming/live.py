@@ -14,10 +14,14 @@ from quotemill.streaming.runner import StreamSettings, start_batches
 
 
 class LiveTable(ABC):
-    """A table ``NAME`` with the columns ``SCHEMA``, under the settings' output root."""
+    """A table ``NAME`` with the columns ``SCHEMA``, under the settings' output root.
+
+    If its rows grow with time, ``DAY_OF`` names the column by whose day they are stored.
+    """
 
     NAME: str
     SCHEMA: str
+    DAY_OF: str | None = None
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         self.spark = spark
@@ -72,18 +76,16 @@ class AppendedTable(LiveTable):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch, batch_id)
 
-    def _open(self, path: str) -> VersionedTable:
+    def _open(self, path: str) -> VersionedTable | DailyTable:
+        if self.DAY_OF:
+            return DailyTable(self.spark, path, self.SCHEMA, self.DAY_OF)
         return VersionedTable(self.spark, path, self.SCHEMA)
 
 
 class UpsertedTable(LiveTable):
-    """A live table with one row per ``KEYS``, which later batches may correct.
-
-    If its rows grow with time, ``DAY_OF`` names the column by whose day they are stored.
-    """
+    """A live table with one row per ``KEYS``, which later batches may correct."""
 
     KEYS: list[str]
-    DAY_OF: str | None = None
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)

@@ -128,7 +128,9 @@ def _exact_matches(
     return matches
 
 
-def _align(text: list[int], source: list[int], chain: list[Match], rule: PassageRule) -> list[Match]:
+def _align(
+    text: list[int], source: list[int], chain: list[Match], rule: PassageRule
+) -> list[Match]:
     """A chain's matches without overlaps, and those that aligning its gaps and ends adds."""
     aligned, done, source_done = [], 0, 0
     for number, match in enumerate(chain):
@@ -162,8 +164,7 @@ def _extend(a: list[int], b: list[int], rule: PassageRule) -> list[Match]:
             score = equal - edits * rule.edit_penalty
             if score > best_score:
                 best_score, best_path = score, path
-            hopeless = max(best_score - rule.max_edits * rule.edit_penalty, best_score - limit + end)
-            if score > hopeless:
+            if best_score - score < min(rule.max_edits * rule.edit_penalty, limit - end):
                 for diagonal, place in ((shift, end + 1), (shift - 1, end + 1), (shift + 1, end)):
                     if diagonal not in following or place > following[diagonal][0]:
                         following[diagonal] = place, equal, path

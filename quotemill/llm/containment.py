@@ -52,7 +52,8 @@ class ContainmentIndex:
             values = sketches[:functions, members]
             keys = (np.arange(functions)[:, None] << 32 | values).ravel()
             order = np.argsort(keys)
-            self._tables[level] = functions, keys[order], members[order % len(members)].astype(np.int32)
+            owners = members[order % len(members)].astype(np.int32)
+            self._tables[level] = functions, keys[order], owners
             self._filter[values % _FILTER_SIZE] = True
 
     def contained(self, texts: Ragged) -> Iterator[tuple[int, int, float]]:
@@ -94,5 +95,6 @@ class ContainmentIndex:
         probes = function << 32 | sketches[function, window]
         starts = np.searchsorted(keys, probes)
         matches = np.searchsorted(keys, probes, side="right") - starts
-        pairs = distinct(np.repeat(rows[window], matches) << 32 | items[index_ranges(starts, matches)])
+        colliding = items[index_ranges(starts, matches)]
+        pairs = distinct(np.repeat(rows[window], matches) << 32 | colliding)
         return (divmod(pair, 1 << 32) for pair in pairs.tolist())

@@ -62,7 +62,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
 
 
 def leak_report(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, the ``item_ids`` and their top ``containment``."""
+    """For each row: ``doc_id``, ``contaminated``, ``item_ids`` and their top ``containment``."""
     leaks = (
         find_leaks(docs, items, rule)
         .groupBy("row_key")
@@ -88,7 +88,8 @@ def _search(texts: DataFrame, items: pa.Table, rule: Containment) -> DataFrame:
     if not items.num_rows:
         return texts.sparkSession.createDataFrame([], _LEAKS)
     shingles = text_shingles(items["text"].combine_chunks(), rule.shingle_words)
-    index = ContainmentIndex([distinct(row) for row in shingles.rows()], rule.percent, rule.miss_rate)
+    sets = [distinct(row) for row in shingles.rows()]
+    index = ContainmentIndex(sets, rule.percent, rule.miss_rate)
     item_ids = items["item_id"].combine_chunks()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.ragged import Ragged, from_binary
+from quotemill.llm.ragged import Ragged, from_binary, from_matrix
 from quotemill.llm.tables import filter_by_keys
 from quotemill.llm.tiles import TileSize, spanning_links
 from quotemill.llm.words import mix, odd_multipliers
@@ -75,7 +75,7 @@ def hamming_links(
     @F.arrow_udf("array<bigint>")
     def buckets(column: pa.Array) -> pa.Array:
         keys = index.buckets(from_binary(column, SYMBOL).values.reshape(-1, index.length))
-        return Ragged(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]).to_lists()
+        return from_matrix(keys).to_lists()
 
     filed = signatures.select(F.explode(buckets("signature")).alias("group"), "node")
 

@@ -53,7 +53,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines, blocks = parse_lines(html)
     articles = _enclosing(blocks, "article")
     eligible = _eligible(lines, blocks, articles)
-    ratios = np.array([max(len(x.text) - x.link_chars, 0) / max(x.tags, 1) for x in lines]) * eligible
+    ratios = np.array([line.text_to_tag_ratio for line in lines]) * eligible
     if not ratios.any():
         return ""
     smoothed = gaussian_smooth(ratios, sigma) * (ratios > 0)
@@ -122,7 +122,8 @@ def _eligible(
     roles = {None: ""}
     for block in blocks:
         own = "" if block in wrappers and block.tag in ("div", "form", "section") else block.role
-        roles[block] = "furniture" if roles[block.parent] == "furniture" else own or roles[block.parent]
+        inherited = roles[block.parent]
+        roles[block] = inherited if inherited == "furniture" else own or inherited
 
     mains = _enclosing(blocks, "main")
 
@@ -163,7 +164,8 @@ def _undeclared_region(
         is_prose = line.block.tag in _PROSE and boxes[line.block] in alike
         if 2 * line.link_chars > len(line.text):
             return within and is_prose
-        return within or is_prose or box.tag == "main" or (line.block in alike and box.tag != "body")
+        is_bare_text = line.block in alike and box.tag != "body"
+        return within or is_prose or is_bare_text or box.tag == "main"
 
     top = inside[0]
     while top and lines[top - 1].block.tag in HEADINGS:

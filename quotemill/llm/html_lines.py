@@ -75,6 +75,11 @@ class Line:
     link_chars: int
     block: Element
 
+    @property
+    def text_to_tag_ratio(self) -> float:
+        """The characters outside links for each tag."""
+        return max(len(self.text) - self.link_chars, 0) / max(self.tags, 1)
+
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's visible lines, and its block elements with every parent before its children.
@@ -82,7 +87,8 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     An element's ``role`` is ``header``, ``furniture`` or empty, and its parent is a block too.
     """
     parser = _LineParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.lines, parser.blocks
 

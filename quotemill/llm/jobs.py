@@ -74,7 +74,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner product."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return nearest_neighbours(queries, vectors, NEIGHBOURS)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.spans import let
+from quotemill.functions.evaluation import let
 
 # The characters of hexadecimal, Base32 and both Base64 encodings, in classes that behave alike.
 CHARACTER_CLASSES = (
@@ -86,7 +86,9 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(random.get(pair, 0) - ordinary.get(pair, 0) for pair in pairs))
 
 
-def labelled_samples(docs: DataFrame, max_texts: int = 1_000, max_phrases: int = 20_000) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, max_texts: int = 1_000, max_phrases: int = 20_000
+) -> DataFrame:
     """Rows ``(token, is_random)`` for a corpus that comes without labelled tokens.
 
     At most ``max_phrases`` phrases are drawn by hash from at most ``max_texts`` different texts.
@@ -149,7 +151,8 @@ def _log_probabilities(counts: dict[tuple[str, str], int]) -> dict[tuple[str, st
 
     def probability(first: str, second: str) -> float:
         source, target = _CLASS_OF[first], _CLASS_OF[second]
-        of_class = (class_pairs[source, target] + 1) / (after_class[source] + len(CHARACTER_CLASSES))
+        transitions = after_class[source] + len(CHARACTER_CLASSES)
+        of_class = (class_pairs[source, target] + 1) / transitions
         by_class = of_class / len(target)
         by_character = (counts.get((first, second), 0) + by_class) / (after[first] + 1)
         return _CLASS_SHARE * by_class + (1 - _CLASS_SHARE) * by_character

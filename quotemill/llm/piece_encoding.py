@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.piece_lattice import segment_words
 from quotemill.llm.piece_model import PieceModel
-from quotemill.llm.ragged import BLOCK_BYTES, Ragged, bounds_of, from_binary, list_bounds, text_blocks
+from quotemill.llm.ragged import (
+    BLOCK_BYTES,
+    Ragged,
+    bounds_of,
+    from_binary,
+    list_bounds,
+    text_blocks,
+)
 from quotemill.llm.tables import keyed_texts
 from quotemill.llm.words import hash_spans
 from quotemill.operators.joins import skew_join
@@ -103,7 +110,8 @@ class _Splitter:
         data, bounds = from_binary(column)
         if self._leading_blank:
             filled = np.diff(bounds) > 0
-            data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
+            data = np.insert(data, bounds[:-1][filled], ord(" "))
+            bounds = bounds + bounds_of(filled)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True

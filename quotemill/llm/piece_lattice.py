@@ -84,7 +84,8 @@ def _cheapest_path(edges: Column, by_merges: bool) -> Column:
 
     def forwards(ends: Column) -> Column:
         def advance(best: Column, place: Column) -> Column:
-            first, following = (F.array_position(ends, end).cast("int") for end in (place, place + 1))
+            first = F.array_position(ends, place).cast("int")
+            following = F.array_position(ends, place + 1).cast("int")
             options = F.transform(
                 F.slice(edges, first, following - first),
                 lambda x: entry(extended(best[x["start"]]["cost"], x), x["start"], x["id"]),
@@ -112,5 +113,5 @@ def _with_bytes(path: Column, first_byte_id: int) -> Column:
         digits = F.regexp_extract_all(F.hex(F.col("word").substr(place, F.lit(1))), F.lit(".."), 0)
         return F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
 
-    parts = F.transform(path, lambda step: F.when(step < 0, byte_ids(-step)).otherwise(F.array(step)))
+    parts = F.transform(path, lambda x: F.when(x < 0, byte_ids(-x)).otherwise(F.array(x)))
     return F.when(F.array_min(path) < 0, F.flatten(parts)).otherwise(path)

@@ -11,7 +11,9 @@ KINDS = (*BASE_KINDS, "iban", "national_id", "birth_date", "address", "name")
 # Group 1 is the match. Where a second branch follows, it skips the rest of a run that cannot
 # match, which keeps the search linear on very long runs.
 _BASE_PATTERNS = {
-    "email": re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"),
+    "email": re.compile(
+        r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"
+    ),
     "ip": re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"),
     "card": re.compile(r"([0-9](?:[ -]?[0-9])++)"),
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
@@ -44,11 +46,12 @@ _CONTEXT_CHARS, _CONTEXT_WORDS = 48, 4
 # Gazetteers: common given names and surnames in English, German, French and Spanish, words that
 # mark places and organisations, and providers of private mailboxes.
 _GIVEN_NAMES = frozenset(
-    "alice ana andreas anna antonio barbara bob carlos carmen charles claire daniel david elizabeth "
-    "emily emma françois george hans isabel jacques james jane javier jean jennifer jessica john "
-    "josé joseph juan julia jürgen karen klaus laura linda lisa lucía luis manuel maria maría marie "
-    "mary michael michel miguel monika nathalie nicolas patricia paul pedro peter petra philippe "
-    "pierre richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang".split()
+    "alice ana andreas anna antonio barbara bob carlos carmen charles claire daniel david "
+    "elizabeth emily emma françois george hans isabel jacques james jane javier jean jennifer "
+    "jessica john josé joseph juan julia jürgen karen klaus laura linda lisa lucía luis manuel "
+    "maria maría marie mary michael michel miguel monika nathalie nicolas patricia paul pedro "
+    "peter petra philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula "
+    "william wolfgang".split()
 )
 _SURNAMES = frozenset(
     "anderson becker bernard brown clark davis doe dubois dupont durand fernández fischer garcia "
@@ -216,7 +219,8 @@ def _context_technical(span: Candidate) -> int:
 
 def _context_unannounced(span: Candidate) -> int:
     """Against dates and unknown capitalised words that nothing introduces."""
-    is_common = span.kind == "birth_date" or (span.kind == "name" and not _gazetteer_given_name(span))
+    is_unknown_name = span.kind == "name" and not _gazetteer_given_name(span)
+    is_common = is_unknown_name or span.kind == "birth_date"
     return -(is_common and not _context_cue(span))
 
 

@@ -43,7 +43,8 @@ class PrefixForest:
         starts, ends = self._ranges(self._labels(np.pad(scaled, ((0, 0), (0, 1)))), budget)
         for query_id, query, start, end in zip(query_ids, queries, starts.T, ends.T):
             reached = np.zeros(size, bool)
-            reached[self._members.take(index_ranges(start + size * np.arange(trees), end - start))] = 1
+            entries = index_ranges(start + size * np.arange(trees), end - start)
+            reached[self._members.take(entries)] = True
             found = self._best(query_id, query, k, np.flatnonzero(reached))
             yield found if len(found[0]) == k else self.exact(query_id, query, k)
 
@@ -66,7 +67,8 @@ class PrefixForest:
     def _labels(self, points: np.ndarray) -> np.ndarray:
         """A row of labels for each tree."""
         points = points.astype(np.float32)
-        packed = [np.packbits(points @ planes > 0, axis=1).view(">u4")[:, 0] for planes in self._planes]
+        sides = (points @ planes > 0 for planes in self._planes)
+        packed = [np.packbits(bits, axis=1).view(">u4")[:, 0] for bits in sides]
         return np.array(packed, np.uint32)
 
     def _ranges(self, labels: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.ragged import Ragged, block_slices
+from quotemill.llm.ragged import Ragged, block_slices, from_matrix
 from quotemill.llm.tables import keyed_texts, use_small_batches
 from quotemill.llm.words import Words, shingles, split_words
 from quotemill.operators.matrices import as_matrix
@@ -50,7 +50,7 @@ def train_quality_model(
     @F.arrow_udf("array<float>")
     def terms_of(texts: pa.Array) -> pa.Array:
         terms = np.vstack([term_vectors(texts[part]) for part in block_slices(texts)])
-        return Ragged(terms.astype(np.float32).ravel(), np.arange(len(texts) + 1) * N_TERMS).to_lists()
+        return from_matrix(terms.astype(np.float32)).to_lists()
 
     texts = keyed_texts(docs)
     chosen = (
@@ -85,7 +85,8 @@ def quality_score(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     the examples' mean, and 0.5 if there are none.
     """
     use_small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((model.projection, model.vectors, model.labels))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((model.projection, model.vectors, model.labels))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -119,7 +120,8 @@ def vote(points: np.ndarray, vectors: np.ndarray, labels: np.ndarray, k: int) ->
         least = np.partition(cosines, -k, axis=1)[:, -k, None]
         rows, voters = np.nonzero(cosines >= np.maximum(least - 1e-12, 1e-9))
         weights = cosines[rows, voters]
-        total, good = (np.bincount(rows, w, len(cosines)) for w in (weights, weights * labels[voters]))
+        total = np.bincount(rows, weights, len(cosines))
+        good = np.bincount(rows, weights * labels[voters], len(cosines))
         np.divide(good, total, out=scores[start : start + step], where=total > 0)
     return scores.round(9)
 

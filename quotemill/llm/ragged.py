@@ -66,6 +66,11 @@ def from_binary(column: pa.Array, dtype: type = np.uint8) -> Ragged:
     return Ragged(values, (bounds - bounds[0]) // values.itemsize)
 
 
+def from_matrix(matrix: np.ndarray) -> Ragged:
+    """A matrix as rows that happen to be equally long."""
+    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def list_bounds(column: pa.ListArray) -> np.ndarray:
     """The bounds of each array within ``column.flatten()``. A null is an empty array."""
     return bounds_of(pc.fill_null(column.value_lengths(), 0).to_numpy())

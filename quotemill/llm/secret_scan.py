@@ -7,14 +7,17 @@ no Python on executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.evaluation import let
 from quotemill.llm.markov import TOKEN_CHARACTER, RandomnessModel
-from quotemill.llm.spans import furthest_ends, let, redact, regex_spans
+from quotemill.llm.spans import furthest_ends, redact, regex_spans
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
 
 # A value given to a telling name, a cloud access key id, a long hexadecimal number, any long token.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 HEX_KEY = "[0-9a-f]{32,}"
 LONG_TOKEN = f"{TOKEN_CHARACTER}{{16,}}"
@@ -79,5 +82,6 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 def redact_secrets(
     docs: DataFrame, model: RandomnessModel, placeholder: str = "<SECRET>"
 ) -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced. All rows and other columns stay as they are."""
-    return docs.withColumn("text", redact(docs["text"], secret_spans(docs["text"], model), placeholder))
+    """``docs`` with each secret in ``text`` replaced. Rows and other columns stay as they are."""
+    text = docs["text"]
+    return docs.withColumn("text", redact(text, secret_spans(text, model), placeholder))

@@ -71,11 +71,9 @@ def remove_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
             columns = [block["doc_id"], texts, removed, block["passages"]]
             yield pa.record_batch(columns, names)
 
-    found = materialise(
-        repeated_passages(docs, rule)
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct(*Passage._fields, "source_doc_id"))).alias("passages"))
-    )
+    passage = F.struct(*Passage._fields, "source_doc_id")
+    passages = F.sort_array(F.collect_set(passage)).alias("passages")
+    found = materialise(repeated_passages(docs, rule).groupBy("row_key").agg(passages))
     texts, keys = keyed_texts(docs), found.select("row_key")
     untouched = filter_by_keys(texts, texts["row_key"], keys, keep=False).select(
         "doc_id",
@@ -84,7 +82,8 @@ def remove_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
         F.array().cast(found.schema["passages"].dataType.simpleString()).alias("passages"),
     )
     names = untouched.columns
-    touched = skew_join(filter_by_keys(texts, texts["row_key"], keys, keep=True), found, ["row_key"])
+    touched = filter_by_keys(texts, texts["row_key"], keys, keep=True)
+    touched = skew_join(touched, found, ["row_key"])
     return untouched.union(touched.mapInArrow(cut, untouched.schema.simpleString()))
 
 
@@ -211,4 +210,5 @@ def _without_passages(texts: pa.Array, passages: pa.ListArray) -> tuple[pa.Array
     for start, end, byte_end in zip(starts, ends, byte_ends):
         is_removed[start:end], is_kept[words.starts[start] : byte_end] = True, False
     kept = Ragged(words.texts.values[is_kept], bounds_of(is_kept)[words.texts.bounds])
-    return kept.to_binary().view(pa.string()), pa.array(np.diff(bounds_of(is_removed)[words.bounds]))
+    lost = np.diff(bounds_of(is_removed)[words.bounds])
+    return kept.to_binary().view(pa.string()), pa.array(lost)

@@ -45,7 +45,7 @@ class Mining:
 
 
 def parse_urls(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the longest listed ``rule`` with its ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, the longest listed ``rule`` and its ``verdict``.
 
     Of equally long rules the first counts. A null URL, or one without ``://``, has an empty host
     and path.
@@ -78,10 +78,11 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     def is_verdict(item: Column) -> Column:
         return item.startswith(_VERDICT_ITEM)
 
+    verdict = F.replace(F.get(F.filter("items", is_verdict), 0), F.lit(_VERDICT_ITEM))
     itemsets = materialise(
         model.freqItemsets.select(
             F.sort_array(F.filter("items", lambda item: ~is_verdict(item))).alias("tokens"),
-            F.replace(F.get(F.filter("items", is_verdict), 0), F.lit(_VERDICT_ITEM)).alias("verdict"),
+            verdict.alias("verdict"),
             "freq",
         ).where(F.size("tokens").between(1, mining.tokens_per_rule))
     )

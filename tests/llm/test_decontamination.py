@@ -47,7 +47,8 @@ def test_odd_rows(spark):
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(clean)
-    report = Counter((row.doc_id, *row.item_ids) for row in leak_report(docs, items).collect() if row[1])
+    flagged = leak_report(docs, items).where("contaminated").collect()
+    report = Counter((row.doc_id, *row.item_ids) for row in flagged)
     assert report == {(1, 1): 2, (None, 1): 1, (4,): 1}
 
 
@@ -56,4 +57,5 @@ def test_sample_documents(spark, sample):
     items = [(row["item_id"], row["text"]) for row in landed_rows(sample, "benchmark")]
     report = rows_of(jobs.benchmark_leaks(spark, sample))
     leaks = {(row["doc_id"], item_id) for row in report for item_id in row["item_ids"]}
-    assert len(report) == len(docs) and leaks == {leak[:2] for leak in brute_force(docs, items)} != set()
+    assert len(report) == len(docs)
+    assert leaks == {leak[:2] for leak in brute_force(docs, items)} != set()

@@ -19,7 +19,8 @@ from tests.llm.corpus import frame, prose
 from tests.support import landed_rows, physical_plan, rows_of
 
 ONE, TWO, OTHER = (" ".join(prose(seed, 60)) for seed in range(3))
-STORY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><ul><li>a</li><li>b</li></ul><p>{TWO}</p><p>End.</p>"
+STORY = f"""<h1>Title</h1><p>{ONE}</p><p>Short.</p><ul><li>a</li><li>b</li></ul>
+    <p>{TWO}</p><p>End.</p>"""
 STORY_TEXT = f"Title {ONE} Short. a b {TWO} End."
 MENU = "<ul>" + "".join(f"<li><a href='/{word}'>{word}</a></li>" for word in prose(9, 8)) + "</ul>"
 
@@ -36,7 +37,8 @@ LAYOUTS = {
     "form around all": f"<form><nav>{MENU}</nav><main>{STORY}<form>Search</form></main></form>",
     "furniture within": f"""<article><header><h1>Title</h1><p>By someone</p></header>
         <p>{ONE}<span class=ad>Buy</span></p><div class="ad-slot">{OTHER}</div><p>Short.</p>
-        <p hidden>no</p><p style="display: none">no</p><ul><li>a<li>b</ul><script>x = "</p>"</script>
+        <p hidden>no</p><p style="display: none">no</p><ul><li>a<li>b</ul>
+        <script>x = "</p>"</script>
         <p>{TWO}<button>Like</button><p>End.<section class=comments><article>{OTHER * 3}</article>
         </section><footer>Tags</footer></article><article><h2><a href=n>Next</a></h2></article>""",
     "sections": f"""<div>{MENU}</div><div><h1>Title</h1><section><p>{ONE}</p><p>Short.</p></section>

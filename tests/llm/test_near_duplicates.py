@@ -66,8 +66,8 @@ def test_a_large_group_of_similar_members_costs_comparisons_in_proportion(spark)
 
     rows = [(1, node, 1, b"x" if node == 0 else b"y") for node in range(4_000)]
     members = frame(spark, rows, "group bigint, node bigint, payload_bytes bigint, payload binary")
-    payloads = members.select("node", "payload")
-    links = spanning_links(members.drop("payload"), payloads, all_but_one_alike, TileSize(20)).collect()
+    members, payloads = members.drop("payload"), members.select("node", "payload")
+    links = spanning_links(members, payloads, all_but_one_alike, TileSize(20)).collect()
     assert set(least_reachable(4_000, set(links))) == {0, 1}
     assert compared.value < 4_000 * 20 * 10
 
@@ -80,7 +80,8 @@ def test_groups_equal_brute_force(spark, tile):
     texts += [prose(4, 400)[start : start + 100] for start in range(0, 300, 10)]
     texts += [prose(5, 8), prose(5, 7), prose(6, 103), prose(6, 78), long, mutated(long, 500, 1)]
     texts = [" ".join(words) for words in texts]
-    texts += [None, None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é", "a " * 9, "a " * 5]
+    texts += [None, None, "", " \n", "One two", "one\tTWO ", "one two three"]
+    texts += ["É", "é", "a " * 9, "a " * 5]
     groups = duplicate_groups(documents(spark, enumerate(texts)), Likeness(tile=tile))
     assert as_tuples(groups) == brute_force(texts)
 

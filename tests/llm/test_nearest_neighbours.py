@@ -31,11 +31,13 @@ def recall_of(result, vectors: np.ndarray, k: int = 20) -> float:
 
 def test_recall_with_unequal_lengths_and_a_vector_that_a_third_of_the_rows_share(spark):
     draw = np.random.default_rng(0)
-    vectors = (draw.normal(size=(6_000, 16)) * draw.lognormal(0, 0.5, (6_000, 1))).astype(np.float32)
+    lengths = draw.lognormal(0, 0.5, (6_000, 1))
+    vectors = (draw.normal(size=(6_000, 16)) * lengths).astype(np.float32)
     vectors[::3] = 3 * vectors[0]
     rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
     settings = ForestSettings(shard_values=64_000, block_values=6_400)
-    assert recall_of(nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 20, settings), vectors) >= 0.9
+    result = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 20, settings)
+    assert recall_of(result, vectors) >= 0.9
 
 
 def test_clustered_vectors_need_few_candidates():
@@ -48,7 +50,7 @@ def test_clustered_vectors_need_few_candidates():
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
+    unusable = [None, [], [0.0, 0.0], *([x, 1.0] for x in (None, math.nan, math.inf, -math.inf))]
     usable = [(0, [1.0, 0.0]), (2, [2.0, 1.0]), (1, [2.0, 5.0]), (1, [2.0, 5.0]), (3, [-1.0, 0.0])]
     others = [(3, [-2.0, 0.0]), (4, [9.0, 9.0, 9.0]), (None, [9.0, 0.0])]
     rows = frame(spark, [*usable, *others, *enumerate(unusable, 5)], VECTORS)

@@ -53,7 +53,8 @@ def test_ids_equal_the_librarys_however_many_words_are_broadcast(
 
 def test_texts_that_the_library_would_change_or_that_must_be_cut_still_decode(spark, model):
     texts = ["a▁b ▁", "a" * 100_000, " " * 5_000, "éà" * 3_000, "но" * 1_000]
-    assert sorted(row["text"] for row in round_trip(spark, model, enumerate(texts))) == sorted(texts)
+    decoded = [row["text"] for row in round_trip(spark, model, enumerate(texts))]
+    assert sorted(decoded) == sorted(texts)
 
 
 def test_a_unigram_model_gets_its_likeliest_segmentation(spark):
@@ -66,7 +67,7 @@ def test_a_unigram_model_gets_its_likeliest_segmentation(spark):
         return [[p, *rest] for p in starts for rest in all_paths(word[len(p) :])] if word else [[]]
 
     words = ["".join(letters) for n in range(1, 8) for letters in product("ab", repeat=n)]
-    counted = frame(spark, [(word,) for word in [*words, "aéb"]], "word string").groupBy("word").count()
+    counted = frame(spark, [(word, 1) for word in [*words, "aéb"]], "word string, count bigint")
     segmented = segment_words(counted, PieceModel(scored, first_byte_id=0, by_merges=False))
     above_the_words = physical_plan(segmented).partition("Generate")[0]
     assert "BroadcastHashJoin" in above_the_words and "Exchange" not in above_the_words

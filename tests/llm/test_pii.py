@@ -45,7 +45,7 @@ def spans_by_text(spark, texts, training=()) -> dict[str, list[tuple[str, str]]]
     }
 
 
-PARTS = ["a@b.c", "@", "_", ".", "1.2.3", "256", "007", " ", "-", "+1", "(", "😀", "٣", "4111" + "1" * 12]
+PARTS = ["a@b.c", "1.2.3", "256", "007", "+1", "4111111111111111", *"@_. -(😀٣"]
 
 
 @settings(max_examples=500)
@@ -57,7 +57,8 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
 def test_expectation_maximisation_recovers_reliabilities():
     draw, true = np.random.default_rng(0), np.array([0.95, 0.9, 0.75, 0.6, 0.55])
     classes = draw.choice([-1, 1], (40_000, 1))
-    votes = classes * np.where(draw.random((40_000, 5)) < true, 1, -1) * (draw.random((40_000, 5)) < 0.6)
+    is_right, is_cast = draw.random((40_000, 5)) < true, draw.random((40_000, 5)) < 0.6
+    votes = classes * np.where(is_right, 1, -1) * is_cast
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert np.abs(weak_labels.estimate_reliabilities(patterns, counts) - true).max() < 0.02
 
@@ -70,7 +71,7 @@ def test_the_classifier_adds_personal_data_and_leaves_other_numbers(spark):
         "iban DE89 3704 0044 0532 0130 00.": [("iban", "DE89 3704 0044 0532 0130 00")],
         "amex 3782 822463 10005": [("card", "3782 822463 10005")],
         "Mary Smith, born 1980-02-03": [("birth_date", "1980-02-03"), ("name", "Mary Smith")],
-        "ask Dr. Quorn, who lives at 12 Elm Street": [("address", "12 Elm Street"), ("name", "Quorn")],
+        "Dr. Quorn lives at 12 Elm Street": [("address", "12 Elm Street"), ("name", "Quorn")],
         "call +1 (212) 555-0187": [("phone", "+1 (212) 555-0187")],
         "released 2021-05-06 under the Apache License": [],
         "order 1234567890123456 from Blue Harbour": [],
@@ -107,4 +108,5 @@ def test_sample_documents_get_their_base_spans_and_clean_ones_nothing(spark, sam
         for kind, start, end in (span.split(":") for span in added - {""}):
             alone = plain_base_spans(texts[row["doc_id"]][int(start) : int(end)])
             assert f"{kind}:{start}:{end}" not in listed and alone == [("card", 0, 16)]
-        assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("email", "ip", "card", "phone"))
+        for kind in ("email", "ip", "card", "phone"):
+            assert row[f"n_{kind}"] == listed.count(kind)

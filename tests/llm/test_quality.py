@@ -22,7 +22,8 @@ def made_up_text(number: int) -> str:
 
 def test_the_vote_weights_the_nearest_labels_by_their_cosines():
     draw = np.random.default_rng(0)
-    points, vectors = (x / np.linalg.norm(x, axis=1)[:, None] for x in draw.normal(size=(2, 1_500, 8)))
+    both = draw.normal(size=(2, 1_500, 8))
+    points, vectors = both / np.linalg.norm(both, axis=2, keepdims=True)
     labels = draw.integers(2, size=1_500).astype(float)
     nearest = [np.argsort(-(vectors @ point))[:7] for point in points]
     expected = [np.average(labels[n], weights=vectors[n] @ p) for p, n in zip(points, nearest)]
@@ -37,7 +38,8 @@ def test_odd_rows(spark):
     training = [(number, made_up_text(number)) for number in range(200)]
     long = " ".join(prose(0, 50) + ["spam"] * 200_000)
     odd = [(300, None), (301, " "), (302, long), (None, made_up_text(400)), *training[:1] * 100]
-    labels = [*((n, 1 - n % 2) for n in range(200)), (0, 1), (None, 1), (2, None), (300, 1), (999, 0)]
+    labels = [(number, 1 - number % 2) for number in range(200)]
+    labels += [(0, 1), (None, 1), (2, None), (300, 1), (999, 0)]
     docs = documents(spark, training + odd)
     model = train_quality_model(docs, frame(spark, labels, LABELS), max_examples=150)
     scores = score_documents(docs, model).collect()

@@ -1,4 +1,4 @@
-"""Secret scanning against Python's regular expressions. All credentials are made up for the tests."""
+"""Secret scanning against plain patterns. All credentials are made up for the tests."""
 
 import hashlib
 import random
@@ -18,8 +18,12 @@ HEX = "9f86d081884c7d659a2feaa0c55ad015"
 
 
 def plain_base_spans(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", name + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -31,7 +35,8 @@ def plain_base_spans(text: str) -> list[tuple[str, int, int]]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return jobs.randomness_model(documents(spark, [(n, " ".join(prose(n, 200))) for n in range(20)]))
+    texts = [" ".join(prose(seed, 200)) for seed in range(20)]
+    return jobs.randomness_model(documents(spark, enumerate(texts)))
 
 
 def scanned(spark, model, texts) -> list[list[dict]]:
@@ -40,7 +45,7 @@ def scanned(spark, model, texts) -> list[list[dict]]:
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, model):
-    parts = ["token", "API_Key", "ſecret", "=", ": ", '"', " ", "😀", "AKIA", "ABCD1234", HEX[:16], "x"]
+    parts = ["token", "API_Key", "ſecret", "AKIA", "ABCD1234", HEX[:16], ": ", *'=" 😀x']
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(1_500)]
     for text, spans in zip(texts, scanned(spark, model, texts)):
@@ -98,7 +103,8 @@ def test_sample_documents_are_scanned_without_python_or_a_shuffle(spark, sample)
     rows = rows_of(result)
     assert len(rows) == len(texts) and any(row["spans"] for row in rows)
     for row in rows:
-        listed = ",".join(":".join(map(str, span)) for span in plain_base_spans(texts[row["doc_id"]]))
+        spans = plain_base_spans(texts[row["doc_id"]])
+        listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["spans"] == listed
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("assign", "access", "hex"))

@@ -52,7 +52,8 @@ def test_the_first_chain_scores_as_the_best_of_a_quadratic_search(steps):
 def test_reported_edits_are_never_too_few_even_in_repetitive_texts(text, source):
     rule = PassageRule(min_words=6, seed_words=3)
     firsts = {tuple(source[j : j + 3]): j for j in reversed(range(len(source) - 2))}
-    anchors = [(i, firsts[seed]) for i in range(len(text)) if (seed := tuple(text[i : i + 3])) in firsts]
+    seeds = (tuple(text[i : i + 3]) for i in range(len(text)))
+    anchors = [(i, firsts[seed]) for i, seed in enumerate(seeds) if seed in firsts]
     for start, end, source_start, source_end, edits in find_passages(text, source, anchors, rule):
         assert edit_distance(text[start:end], source[source_start:source_end]) <= edits
         assert 4 * edits <= end - start
@@ -69,7 +70,8 @@ def test_one_seed_is_enough_to_align_a_passage_with_edits_of_every_kind():
 def test_minimizers_are_the_least_of_each_window(sizes, window):
     values = random.Random(sum(sizes)).sample(range(1, 1_000), sum(sizes))
     hashes = Ragged(np.array(values, np.uint64), bounds_of(sizes))
-    least = {min(row[i : i + window]) for row in hashes.rows() for i in range(len(row) - window + 1)}
+    windows = (row[i : i + window] for row in hashes.rows() for i in range(len(row) - window + 1))
+    least = set(map(min, windows))
     assert set(hashes.values[minimizers(hashes, window)]) == least
 
 

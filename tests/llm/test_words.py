@@ -8,7 +8,7 @@ from quotemill.llm.ragged import BLOCK_BYTES, block_slices
 from quotemill.llm.words import split_words, text_shingles
 from tests.llm.corpus import shingle_set, words_of
 
-PARTS = ["a", "A", "b", "É", "é", " ", "\n", "\x0b", "\x1c", "\xa0", "\0", "😀", "abcdefgh", "z" * 31]
+PARTS = [*"aAbÉé \n\x0b\x1c\xa0\0😀", "abcdefgh", "z" * 31]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=6)
 
 
@@ -24,7 +24,8 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
 def test_shingle_sets_overlap_as_the_plain_ones_do(texts, width):
     hashed = [set(row) for row in text_shingles(pa.array(texts, pa.string()), width).rows()]
     plain = [shingle_set(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_blocks_hold_every_text_once_and_whole():

@@ -8,7 +8,6 @@ is the content region. It is kept whole, so that headings and short paragraphs a
 Pages are independent, so nothing is shuffled.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,15 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.html_lines import HEADINGS, Element, Line, parse_lines
+from quotemill.llm.html_layout import Layout
+from quotemill.llm.html_lines import parse_lines
 from quotemill.llm.tables import use_small_batches
 
-# Blocks that are parts of a running text, as opposed to boxes that could hold anything.
-_PROSE = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table tbody tfoot "
-    "thead tr ul".split()
-)
-
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """For each row: ``page_id``, ``url``, the main ``text`` of its ``html``, and ``n_chars``.
@@ -50,25 +44,13 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """One page's content lines, joined by blanks."""
-    lines, blocks = parse_lines(html)
-    articles = _enclosing(blocks, "article")
-    eligible = _eligible(lines, blocks, articles)
-    ratios = np.array([line.text_to_tag_ratio for line in lines]) * eligible
+    layout = Layout(*parse_lines(html))
+    ratios = np.array([line.text_to_tag_ratio for line in layout.lines]) * layout.eligible
     if not ratios.any():
         return ""
     smoothed = gaussian_smooth(ratios, sigma) * (ratios > 0)
-    dense = np.flatnonzero(smoothed > cluster_threshold(smoothed)).tolist()
-    boxes = _boxes(blocks)
-    weights = Counter()
-    for number in dense:
-        weights[boxes[lines[number].block]] += len(lines[number].text)
-    box = max(weights, key=weights.get)
-
-    if articles[box]:
-        region = range(articles[box].first, articles[box].end)
-    else:
-        region = _undeclared_region(box, lines, blocks, boxes, dense)
-    return " ".join(lines[number].text for number in region if eligible[number])
+    region = layout.content_region((smoothed > cluster_threshold(smoothed)).tolist())
+    return " ".join(line.text for line in region)
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -87,87 +69,3 @@ def cluster_threshold(values: np.ndarray) -> float:
     while (midpoint := values[values > threshold].mean() / 2) > threshold:
         threshold = midpoint
     return threshold
-
-
-def _enclosing(blocks: list[Element], tag: str) -> dict[Element, Element | None]:
-    """For each block, the outermost ``tag`` that is it or holds it."""
-    found = {}
-    for block in blocks:
-        found[block] = found.get(block.parent) or (block if block.tag == tag else None)
-    return found
-
-
-def _boxes(blocks: list[Element]) -> dict[Element, Element]:
-    """For each block, the nearest element around it that is more than a paragraph."""
-    boxes = {}
-    for block in blocks:
-        is_paragraph = block.parent and (block.tag in _PROSE or block.end - block.first == 1)
-        boxes[block] = boxes[block.parent] if is_paragraph and block.tag != "article" else block
-    return boxes
-
-
-def _eligible(
-    lines: list[Line], blocks: list[Element], articles: dict[Element, Element | None]
-) -> list[bool]:
-    """Which lines may be content: no furniture, and within the article if the page marks one."""
-    # Whatever wraps the page's main part is no furniture, even if its class or tag suggests so.
-    wrappers = set()
-    for block in blocks:
-        if block.tag == "main" or (block.tag == "h1" and articles[block]):
-            wrapper = block if block.tag == "main" else articles[block].parent
-            while wrapper and wrapper not in wrappers:
-                wrappers.add(wrapper)
-                wrapper = wrapper.parent
-
-    roles = {None: ""}
-    for block in blocks:
-        own = "" if block in wrappers and block.tag in ("div", "form", "section") else block.role
-        inherited = roles[block.parent]
-        roles[block] = inherited if inherited == "furniture" else own or inherited
-
-    mains = _enclosing(blocks, "main")
-
-    def is_content(block: Element) -> bool:
-        is_title = block.tag in HEADINGS and bool(articles[block] or mains[block])
-        return not roles[block] or (roles[block] == "header" and is_title)
-
-    eligible = [is_content(line.block) for line in lines]
-    for declared in (mains, articles):
-        inside = [ok and declared[line.block] is not None for ok, line in zip(eligible, lines)]
-        if any(ok and len(line.text) > line.link_chars for ok, line in zip(inside, lines)):
-            eligible = inside
-    return eligible
-
-
-def _undeclared_region(
-    box: Element,
-    lines: list[Line],
-    blocks: list[Element],
-    boxes: dict[Element, Element],
-    dense: list[int],
-) -> list[int]:
-    """The content lines of a page without an ``article``, around its densest box.
-
-    That is the stretch of dense lines in the box and in boxes made like it, their running text
-    before and after it, and the headings right above. Lines that are mostly links are menus,
-    unless they are running text within the stretch.
-    """
-    alike = {box}
-    if box.css_class or box.tag == "section":
-        kind = box.parent, box.tag, box.css_class
-        alike = {block for block in blocks if (block.parent, block.tag, block.css_class) == kind}
-    inside = sorted(number for block in alike for number in range(block.first, block.end))
-    own = [number for number in dense if boxes[lines[number].block] in alike]
-
-    def belongs(number: int) -> bool:
-        line, within = lines[number], own[0] <= number <= own[-1]
-        is_prose = line.block.tag in _PROSE and boxes[line.block] in alike
-        if 2 * line.link_chars > len(line.text):
-            return within and is_prose
-        is_bare_text = line.block in alike and box.tag != "body"
-        return within or is_prose or is_bare_text or box.tag == "main"
-
-    top = inside[0]
-    while top and lines[top - 1].block.tag in HEADINGS:
-        top -= 1
-    return [*range(top, inside[0]), *filter(belongs, inside)]

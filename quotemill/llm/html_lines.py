@@ -65,6 +65,11 @@ class Element:
     role: str = ""
     invisible: bool = False
 
+    @property
+    def kind(self) -> tuple:
+        """What siblings that are made alike have in common."""
+        return self.parent, self.tag, self.css_class
+
 
 @dataclass(slots=True)
 class Line:
@@ -75,10 +80,20 @@ class Line:
     link_chars: int
     block: Element
 
+    @property
+    def plain_chars(self) -> int:
+        """The characters outside links."""
+        return max(len(self.text) - self.link_chars, 0)
+
+    @property
+    def is_mostly_links(self) -> bool:
+        """Whether the line looks like part of a menu."""
+        return self.link_chars > self.plain_chars
+
     @property
     def text_to_tag_ratio(self) -> float:
-        """The characters outside links for each tag."""
-        return max(len(self.text) - self.link_chars, 0) / max(self.tags, 1)
+        """The plain characters for each tag."""
+        return self.plain_chars / max(self.tags, 1)
 
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:

@@ -41,6 +41,19 @@ LAYOUTS = {
         <script>x = "</p>"</script>
         <p>{TWO}<button>Like</button><p>End.<section class=comments><article>{OTHER * 3}</article>
         </section><footer>Tags</footer></article><article><h2><a href=n>Next</a></h2></article>""",
+    "flat body": f"{MENU}<div>This site uses cookies.</div>{STORY}<div>All rights reserved.</div>",
+    "longer comments without hints": f"""<div>{MENU}</div><div>{STORY}</div>
+        <div><h3>Replies</h3>{f"<div>{OTHER}</div>" * 4}</div>""",
+    "comments as articles": f"""<div>{STORY}</div>
+        {f"<article><a href=u>Ann</a><p>{OTHER}</p></article>" * 3}""",
+    "comments within the article": f"<article>{STORY}<article>{OTHER}</article></article>",
+    "misleading wrapper": f'<div class="page sidebar-left"><nav>{MENU}</nav>{STORY}</div>',
+    "nameless halves": f"""<div>{MENU}</div><div><div><h1>Title</h1><p>{ONE}</p></div>
+        <div><p>Short. a b {TWO}</p><p>End.</p></div></div><div><p>Imprint</p><p>2024</p></div>""",
+    "boxes as paragraphs": f"""<div>{MENU}</div><div><h1>Title</h1><div>{ONE}</div>
+        <div>Short. a b</div><div>{TWO}</div><div>End.</div></div><div>Imprint</div>""",
+    "line breaks": f"""<div>{MENU}</div><div>Title<br>{ONE}<br><br>Short.<br>a<br>b<br>{TWO}
+        <br>End.</div><div>Imprint</div>""",
     "sections": f"""<div>{MENU}</div><div><h1>Title</h1><section><p>{ONE}</p><p>Short.</p></section>
         <section><ul><li>a<li>b</ul><p>{TWO}</p><p>End.</p></section></div><div>Imprint</div>""",
 }

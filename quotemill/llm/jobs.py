@@ -115,6 +115,20 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontamination.leak_report(docs, items)
 
 
+JOBS = (
+    page_texts,
+    piece_ids,
+    personal_data,
+    url_verdicts,
+    near_duplicate_groups,
+    similar_vectors,
+    quality_scores,
+    secrets,
+    texts_without_repeats,
+    benchmark_leaks,
+)
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality.QualityModel:
     """A model of ``docs`` from the landed labels, of which one fold is held out for evaluation."""
     labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())

@@ -7,25 +7,18 @@ import sentencepiece
 
 import corpus_pipeline
 from quotemill.llm import jobs
+from quotemill.llm.__main__ import main
 from quotemill.llm.tables import SCHEMAS
 from tests.llm.corpus import frame, land_corpus, prose
 
-JOBS = [
-    jobs.page_texts,
-    jobs.piece_ids,
-    jobs.personal_data,
-    jobs.url_verdicts,
-    jobs.near_duplicate_groups,
-    jobs.similar_vectors,
-    jobs.quality_scores,
-    jobs.secrets,
-    jobs.texts_without_repeats,
-    jobs.benchmark_leaks,
-    corpus_pipeline.run,
-]
 
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
+    folder = land_corpus(tmp_path, pages=[(1, "u", "<p>Hello")])
+    main(["page_texts", "--tables", folder, "--output", f"{folder}/result"], spark)
+    assert spark.read.parquet(f"{folder}/result").collect() == [(1, "u", "Hello", 5)]
 
-@pytest.mark.parametrize("job", JOBS)
+
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, land_corpus(tmp_path)).collect() == []
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WORKSPACE_SETTING = "spark.quotemill.workspace"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -59,11 +60,16 @@ def workspace(spark: SparkSession, name: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    """Compute rows once and keep them in the shared folder, where they outlive any executor.
+
+    The shuffles that made them are then of no use, so Spark is told to free their disk at once.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    with setting_by_default(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        # A DataFrame reads that setting when it is made.
+        return rows.select("*").checkpoint()
 
 
 @contextmanager

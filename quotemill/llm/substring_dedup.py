@@ -116,6 +116,11 @@ def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
             picked = minimizers(kmers, rule.window)
             rows = np.searchsorted(kmers.bounds, picked, side="right") - 1
             seeds, is_first = kmers.values[picked].view(np.int64), np.zeros(len(picked), bool)
+            # The ends of a periodic stretch as long as a passage get a seed of their own, or they
+            # would join the first text that has the period at all, however briefly.
+            is_long = np.diff(picked) + rule.seed_words >= rule.min_words
+            runs = np.flatnonzero(is_long & (np.diff(seeds) == 0) & (np.diff(rows) == 0))
+            seeds[runs] = seeds[runs + 1] = ~seeds[runs]
             is_first[np.unique(seeds + rows, return_index=True)[1]] = True
             yield pa.record_batch(
                 {

@@ -79,6 +79,7 @@ def test_later_documents_lose_their_repeats(spark):
     passage, long = prose(1, 120), prose(2, 60_000)
     fuzzy = passage[:10] + mutated(passage[10:110], 5, 1) + passage[110:]
     cases = {
+        0: ([], ["la"] * 30, None),
         1: ([], prose(3, 300) + passage + prose(4, 300), None),
         2: (prose(5, 40), passage, prose(6, 40)),
         3: (prose(7, 40), fuzzy, []),

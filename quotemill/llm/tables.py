@@ -22,8 +22,15 @@ MAX_BROADCAST_KEYS = 500_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """A landed table's declared columns, in their declared types. Vectors keep their precision."""
+    rows = spark.read.parquet(table_path(folder, name))
+    found, declared = dict(rows.dtypes), dict(map(str.split, SCHEMAS[name].split(",")))
+    return rows.select(
+        [
+            rows[column] if found[column] == "array<double>" else rows[column].cast(kind)
+            for column, kind in declared.items()
+        ]
+    )
 
 
 def use_small_batches(spark: SparkSession) -> None:

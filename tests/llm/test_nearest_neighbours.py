@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from quotemill.llm import jobs
 from quotemill.llm.nearest_neighbours import ForestSettings, nearest_neighbours
@@ -58,6 +60,12 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, result.collect())) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 
 
+def test_landed_vectors_keep_double_precision(spark, tmp_path):
+    columns = {"vec_id": pa.array([0, 1], pa.int32()), "embedding": [[1.0], [0.1]], "score": [7, 7]}
+    parquet.write_table(pa.table(columns), tmp_path / "embeddings.parquet")
+    assert jobs.similar_vectors(spark, str(tmp_path)).collect() == [(0, 1, 1, 0.1)]
+
+
 def test_sample_embeddings(spark, sample):
     rows = sorted(landed_rows(sample, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])

@@ -11,7 +11,7 @@ from quotemill.llm.chaining import FenwickMax, Match, Passage, PassageRule, chai
 from quotemill.llm.ragged import Ragged, bounds_of
 from quotemill.llm.substring_dedup import minimizers, remove_repeats
 from tests.llm.corpus import documents, mutated, prose, words_of
-from tests.support import landed_rows, rows_of
+from tests.support import landed_rows
 
 
 def edit_distance(a: list, b: list) -> int:

@@ -31,7 +31,8 @@ from quotemill.llm.ragged import (
 from quotemill.llm.tables import keyed_texts
 from quotemill.llm.words import hash_spans
 from quotemill.operators.joins import skew_join
-from quotemill.session import materialise
+from quotemill.session import materialise, workspace
+from quotemill.sinks.tables import publish_table
 
 # The fold's cost grows with the square of a word's length, so longer runs are cut.
 MAX_WORD_BYTES = 256
@@ -56,13 +57,20 @@ def encode(
     are encoded like any other. Other columns are ignored, and no rows give none.
     """
     texts, splitter = keyed_texts(docs), _Splitter(model)
-    lexicon = materialise(segment_words(materialise(_word_counts(texts, splitter)), model))
+    lexicon = segment_words(materialise(_word_counts(texts, splitter)), model)
+    # As Parquet it takes a third of the space of a checkpoint.
+    lexicon = publish_table(lexicon, workspace(docs.sparkSession, "piece_lexicon"))
     frequent = _frequency_class() >= _least_class_within(lexicon, broadcast_bytes)
     known = lexicon.where(frequent).toArrow().sort_by([("count", "descending")])
     ranker = _Ranker(splitter, known["word"].combine_chunks())
 
+    # Words that are too rare for the broadcast cannot skew this join.
+    uses, entries = (
+        side.withColumn("word", F.xxhash64("word"))
+        for side in (_rare_words(texts, ranker), lexicon.where(~frequent))
+    )
     rare_ids = (
-        skew_join(_rare_words(texts, ranker), lexicon.where(~frequent).drop("count"), ["word"])
+        uses.join(entries, "word")
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids"))
     )

@@ -60,7 +60,9 @@ def encode(
     lexicon = segment_words(materialise(_word_counts(texts, splitter)), model)
     # As Parquet it takes a third of the space of a checkpoint.
     lexicon = publish_table(lexicon, workspace(docs.sparkSession, "piece_lexicon"))
-    frequent = _frequency_class() >= _least_class_within(lexicon, broadcast_bytes)
+    fits = _frequency_class() >= _least_class_within(lexicon, broadcast_bytes)
+    # A word that is used once costs less to join than to send to every executor.
+    frequent = fits & (F.col("count") > 1)
     known = lexicon.where(frequent).toArrow().sort_by([("count", "descending")])
     ranker = _Ranker(splitter, known["word"].combine_chunks())
 

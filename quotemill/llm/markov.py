@@ -100,6 +100,7 @@ def labelled_samples(
     found = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{1,40} [A-Za-z]{1,40}\b"), 0)
     phrases = texts.limit(max_texts).select(F.explode(found).alias("phrase")).distinct()
     phrases = phrases.orderBy(F.hash("phrase"), "phrase").limit(max_phrases)
+    phrases = phrases.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
     def draw(seed: int, choices: int) -> Column:
         return F.pmod(F.hash("phrase", F.lit(seed)), F.lit(choices))

@@ -6,7 +6,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,18 +60,20 @@ def workspace(spark: SparkSession, name: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor.
-
-    The shuffles that made them are then of no use, so Spark is told to free their disk at once.
-    """
+    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    with setting_by_default(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with freeing_shuffles(spark):
         # A DataFrame reads that setting when it is made.
         return rows.select("*").checkpoint()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have each action free its shuffles' disk at once; for actions that store their result."""
+    return setting_by_default(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+
 @contextmanager
 def setting_by_default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a setting for a while, unless the session has a value of its own."""

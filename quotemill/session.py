@@ -19,6 +19,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each stream runs in a session of its own. These let them share compiled code, and keep it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column expression was made multiplies the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike INT96, this type has column statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

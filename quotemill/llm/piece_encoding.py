@@ -31,7 +31,7 @@ from quotemill.llm.ragged import (
 from quotemill.llm.tables import keyed_texts
 from quotemill.llm.words import hash_spans
 from quotemill.operators.joins import skew_join
-from quotemill.session import materialise, workspace
+from quotemill.session import freeing_shuffles, workspace
 from quotemill.sinks.tables import publish_table
 
 # The fold's cost grows with the square of a word's length, so longer runs are cut.
@@ -57,9 +57,11 @@ def encode(
     are encoded like any other. Other columns are ignored, and no rows give none.
     """
     texts, splitter = keyed_texts(docs), _Splitter(model)
-    lexicon = segment_words(materialise(_word_counts(texts, splitter)), model)
-    # As Parquet it takes a third of the space of a checkpoint.
-    lexicon = publish_table(lexicon, workspace(docs.sparkSession, "piece_lexicon"))
+    spark = docs.sparkSession
+    with freeing_shuffles(spark):
+        # Short rows take far less space as Parquet than in a checkpoint.
+        counts = publish_table(_word_counts(texts, splitter), workspace(spark, "word_counts"))
+        lexicon = publish_table(segment_words(counts, model), workspace(spark, "piece_lexicon"))
     fits = _frequency_class() >= _least_class_within(lexicon, broadcast_bytes)
     # A word that is used once costs less to join than to send to every executor.
     frequent = fits & (F.col("count") > 1)

@@ -8,6 +8,7 @@ alignment the furthest-reaching diagonals of Ukkonen (1985).
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 
@@ -74,13 +75,23 @@ def find_passages(
 ) -> list[Passage]:
     """The passages around ``anchors``, the ascending places of seeds in a text and its source."""
     covered, passages = bytearray(len(text)), []
-    for matches in chains(_exact_matches(text, source, anchors, rule.seed_words), rule):
-        if all(covered[match.start] for match in matches):
-            continue
-        for passage in _good_stretches(_align(text, source, matches, rule), rule):
+
+    def add(chain: list[Match]) -> None:
+        for passage in _good_stretches(_align(text, source, chain, rule), rule):
             if passage.end - passage.start >= rule.min_words:
                 covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
                 passages.append(passage)
+
+    matches = _exact_matches(text, source, anchors, rule.seed_words)
+    for chain in chains(matches, rule):
+        if not all(covered[match.start] for match in chain):
+            add(chain)
+
+    # A match as long as a passage is one, even if its chain had room for only a part of it.
+    whole = [match for match in matches if match.length >= rule.min_words]
+    for match, following in pairwise([*whole, Match(len(text), 0, 0)]):
+        if 0 in covered[match.start : min(match.start + match.length, following.start)]:
+            add([match])
     return sorted(set(passages))
 
 
@@ -132,14 +143,16 @@ def _align(
     text: list[int], source: list[int], chain: list[Match], rule: PassageRule
 ) -> list[Match]:
     """A chain's matches without overlaps, and those that aligning its gaps and ends adds."""
-    aligned, done, source_done = [], 0, 0
+    # Equal words have to repay the edits, so no alignment reaches further into the text.
+    reach = 2 * len(source) + rule.max_edits
+    aligned, done, source_done = [], max(0, chain[0].start - reach), 0
     for number, match in enumerate(chain):
         overlap = max(0, done - match.start, source_done - match.source_start)
         start, source_start = match.start + overlap, match.source_start + overlap
         before = _extend(text[done:start][::-1], source[source_done:source_start][::-1], rule)
         aligned += [Match(start - i - n, source_start - j - n, n) for i, j, n in reversed(before)]
 
-        limits = chain[number + 1] if number + 1 < len(chain) else (len(text), len(source))
+        limits = chain[number + 1] if number + 1 < len(chain) else (start + reach, len(source))
         end = max(limits[0], match.start + match.length)
         source_end = max(limits[1], match.source_start + match.length)
         after = _extend(text[start:end], source[source_start:source_end], rule)

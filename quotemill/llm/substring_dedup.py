@@ -4,12 +4,14 @@
 2. Every occurrence of a seed is joined to the seed's first occurrence in the corpus. A passage in
    a million documents thus makes a million pairs, and not their square.
 3. The stretches around a pair's seeds are fetched, and ``chaining`` chains and aligns them.
+4. Steps 2 and 3 are repeated with the ``long_seeds`` of what is left.
 
-A passage is overlooked if nearly all of its seeds first occur in other, shorter repeats, as when
-it is pieced together from common lines.
+So every word of every exact repeat is found. A fuzzy one can be overlooked if nearly all of its
+seeds first occur in other, shorter repeats.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.chaining import Passage, PassageRule, find_passages
+from quotemill.llm.long_seeds import long_seeds
 from quotemill.llm.ragged import Ragged, bounds_of, from_binary, list_bounds, text_blocks
-from quotemill.llm.tables import filter_by_keys, keyed_texts
-from quotemill.llm.words import shingles, split_words
+from quotemill.llm.tables import filter_by_keys, keyed_texts, split_by_lookup
+from quotemill.llm.words import first_in_row, shingles, sliding_minima, split_words
 from quotemill.operators.joins import skew_join
 from quotemill.session import materialise
 
@@ -39,20 +42,17 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     are reported once.
     """
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
-    pairs = materialise(_anchored_pairs(_seeds(texts, rule), rule))
-    involved = pairs.select(F.explode(F.array("doc_id", "source_doc_id"))).distinct()
-    texts = filter_by_keys(texts, texts["doc_id"], involved, keep=True)
-    words = materialise(_word_hashes(texts).distinct())
+    # An exact passage has a seed in its first window and one in its last. Other sources may have
+    # claimed some, so half of that span is enough.
+    least_span = (rule.min_words - rule.seed_words) // 2 - (rule.window - 1)
+    seeds, places = _seeds(texts, rule), F.col("anchors.place")
+    pairs = _anchored_pairs(seeds, _origins(seeds))
+    pairs = pairs.where(F.array_max(places) - F.array_min(places) >= least_span)
+    found = materialise(_passages(texts, pairs, rule))
 
-    places, source_places = F.col("anchors.place"), F.col("anchors.source_place")
-    first, last, source_first = F.array_min(places), F.array_max(places), F.array_min(source_places)
-    # All turns of a periodic passage point at the source's first, so fetch as much as the text has.
-    source_last = F.greatest(F.array_max(source_places), source_first + last - first)
-    sources = words.select(F.col("doc_id").alias("source_doc_id"), "words")
-    pairs = skew_join(pairs, sources, ["source_doc_id"])
-    pairs = pairs.withColumn("source", _stretch(source_first, source_last)).drop("words")
-    pairs = skew_join(pairs, words, ["doc_id"])
-    return _aligned(pairs.withColumn("own", _stretch(first, last)).drop("words"), rule)
+    seeds = long_seeds(texts, _by_row(found), rule.min_words)
+    pairs = _anchored_pairs(seeds.where("is_open"), _origins(seeds))
+    return found.union(_passages(texts, pairs, replace(rule, seed_words=rule.min_words)))
 
 
 def remove_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -71,19 +71,15 @@ def remove_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
             columns = [block["doc_id"], texts, removed, block["passages"]]
             yield pa.record_batch(columns, names)
 
-    passage = F.struct(*Passage._fields, "source_doc_id")
-    passages = F.sort_array(F.collect_set(passage)).alias("passages")
-    found = materialise(repeated_passages(docs, rule).groupBy("row_key").agg(passages))
-    texts, keys = keyed_texts(docs), found.select("row_key")
-    untouched = filter_by_keys(texts, texts["row_key"], keys, keep=False).select(
+    found = _by_row(repeated_passages(docs, rule))
+    untouched, touched = split_by_lookup(keyed_texts(docs), found)
+    untouched = untouched.select(
         "doc_id",
         "text",
         F.lit(0).cast("bigint").alias("n_removed_words"),
         F.array().cast(found.schema["passages"].dataType.simpleString()).alias("passages"),
     )
     names = untouched.columns
-    touched = filter_by_keys(texts, texts["row_key"], keys, keep=True)
-    touched = skew_join(touched, found, ["row_key"])
     return untouched.union(touched.mapInArrow(cut, untouched.schema.simpleString()))
 
 
@@ -93,10 +89,7 @@ def minimizers(hashes: Ragged, window: int) -> np.ndarray:
     Of a hash that is picked many times in a row, as in a periodic text, the first and last stay.
     """
     owners, count = hashes.owners(), max(0, len(hashes.values) - window + 1)
-    least = hashes.values[:count].copy()
-    for shift in range(1, window):
-        np.minimum(least, hashes.values[shift : shift + count], out=least)
-    least[owners[:count] != owners[window - 1 :]] = 0
+    least = sliding_minima(hashes.values, window) * (owners[:count] == owners[window - 1 :])
     picked = np.zeros(len(owners), bool)
     for shift in range(window):
         picked[shift : shift + count] |= hashes.values[shift : shift + count] == least
@@ -115,19 +108,18 @@ def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
             kmers = shingles(split_words(block["text"]).hashes(), rule.seed_words)
             picked = minimizers(kmers, rule.window)
             rows = np.searchsorted(kmers.bounds, picked, side="right") - 1
-            seeds, is_first = kmers.values[picked].view(np.int64), np.zeros(len(picked), bool)
+            seeds = kmers.values[picked].view(np.int64)
             # The ends of a periodic stretch as long as a passage get a seed of their own, or they
             # would join the first text that has the period at all, however briefly.
             is_long = np.diff(picked) + rule.seed_words >= rule.min_words
             runs = np.flatnonzero(is_long & (np.diff(seeds) == 0) & (np.diff(rows) == 0))
             seeds[runs] = seeds[runs + 1] = ~seeds[runs]
-            is_first[np.unique(seeds + rows, return_index=True)[1]] = True
             yield pa.record_batch(
                 {
                     "seed": seeds,
                     "doc_id": block["doc_id"].take(rows),
                     "place": (picked - kmers.bounds[rows]).astype(np.int32),
-                    "is_first": is_first,
+                    "is_first": first_in_row(seeds, rows),
                 }
             )
 
@@ -135,9 +127,9 @@ def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(pick, schema)
 
 
-def _anchored_pairs(seeds: DataFrame, rule: PassageRule) -> DataFrame:
-    """``doc_id``, ``source_doc_id`` and their ``anchors``, if two seeds could share a passage."""
-    origins = (
+def _origins(seeds: DataFrame) -> DataFrame:
+    """The first ``source_doc_id`` and ``source_place`` of each ``seed`` that several texts have."""
+    return (
         seeds.where("is_first")
         .groupBy("seed")
         .agg(
@@ -148,20 +140,43 @@ def _anchored_pairs(seeds: DataFrame, rule: PassageRule) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
+
+
+def _anchored_pairs(seeds: DataFrame, origins: DataFrame) -> DataFrame:
+    """``doc_id``, an earlier ``source_doc_id``, and as ``anchors`` the places of their seeds."""
     anchors = F.sort_array(F.collect_set(F.struct("place", "source_place")))
-    places = F.col("anchors.place")
-    # An exact passage has a seed in its first window and one in its last. Other sources may have
-    # claimed some, so half of that span is enough.
-    least_span = (rule.min_words - rule.seed_words) // 2 - (rule.window - 1)
     return (
-        skew_join(seeds.drop("is_first"), origins, ["seed"])
+        skew_join(seeds, origins, ["seed"])
         .where("doc_id > source_doc_id")
         .groupBy("doc_id", "source_doc_id")
         .agg(anchors.alias("anchors"))
-        .where(F.array_max(places) - F.array_min(places) >= least_span)
     )
 
 
+def _passages(texts: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Fetch the words around each pair's anchors from both texts, and align them."""
+    pairs = materialise(pairs)
+    involved = pairs.select(F.explode(F.array("doc_id", "source_doc_id"))).distinct()
+    texts = filter_by_keys(texts, texts["doc_id"], involved, keep=True)
+    words = materialise(_word_hashes(texts).distinct())
+
+    places, source_places = F.col("anchors.place"), F.col("anchors.source_place")
+    first, last, source_first = F.array_min(places), F.array_max(places), F.array_min(source_places)
+    # All turns of a periodic passage point at the source's first, so fetch as much as the text has.
+    source_last = F.greatest(F.array_max(source_places), source_first + last - first)
+    own = _stretch(first, last + rule.seed_words)
+    source = _stretch(source_first, source_last + rule.seed_words)
+    sources = words.select(F.col("doc_id").alias("source_doc_id"), "words")
+    pairs = skew_join(pairs, sources, ["source_doc_id"]).withColumn("source", source).drop("words")
+    return _aligned(skew_join(pairs, words, ["doc_id"]).withColumn("own", own).drop("words"), rule)
+
+
+def _by_row(passages: DataFrame) -> DataFrame:
+    passage = F.struct(*Passage._fields, "source_doc_id")
+    listed = F.sort_array(F.collect_set(passage)).alias("passages")
+    return materialise(passages.groupBy("row_key").agg(listed))
+
+
 def _word_hashes(texts: DataFrame) -> DataFrame:
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import broadcast_if_small
+from quotemill.operators.joins import broadcast_if_small, skew_join
 from quotemill.sources.tables import table_path
 
 SCHEMAS = {
@@ -65,3 +65,13 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, keep: bool) ->
     """
     lookup = broadcast_if_small(keys.toDF("key"), MAX_BROADCAST_KEYS)
     return rows.join(lookup, key == lookup["key"], "left_semi" if keep else "left_anti")
+
+
+def split_by_lookup(texts: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts whose ``row_key`` is not in ``lookup``, and the others joined to their row of it.
+
+    Unlike a left join, this shuffles only the latter as long as they are few.
+    """
+    keys = broadcast_if_small(lookup.select("row_key"), MAX_BROADCAST_KEYS)
+    others, matched = (texts.join(keys, "row_key", how) for how in ("left_anti", "left_semi"))
+    return others, skew_join(matched, lookup, ["row_key"])

@@ -76,6 +76,22 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[fresh]
 
 
+def sliding_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """The least of every ``window`` successive values."""
+    done = 1
+    while done < window:
+        shift = min(done, window - done)
+        values, done = np.minimum(values[:-shift], values[shift:]), done + shift
+    return values
+
+
+def first_in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which signed hashes have no equal one before them in their row."""
+    is_first = np.zeros(len(hashes), bool)
+    is_first[np.unique(hashes + rows, return_index=True)[1]] = True
+    return is_first
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     for shift, multiplier in zip((30, 27), _MULTIPLIERS):

@@ -22,6 +22,23 @@ def edit_distance(a: list, b: list) -> int:
     return row[-1]
 
 
+def assert_complete_and_true(words: dict[int, list[str]], result: list) -> None:
+    firsts, repeated = {}, set()
+    for doc_id in sorted(words):
+        for start in range(len(words[doc_id]) - 49):
+            if firsts.setdefault(hash(tuple(words[doc_id][start : start + 50])), doc_id) != doc_id:
+                repeated.update((doc_id, place) for place in range(start, start + 50))
+
+    removed = set()
+    for row in result:
+        own = words[row.doc_id]
+        assert len(words_of(row.text)) == len(own) - row.n_removed_words
+        for start, end, source_start, source_end, edits, source_id in row.passages:
+            assert edit_distance(own[start:end], words[source_id][source_start:source_end]) <= edits
+            removed.update((row.doc_id, place) for place in range(start, end))
+    assert repeated and not repeated - removed
+
+
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 99))))
 def test_the_fenwick_tree_gives_prefix_maxima(updates):
     tree = FenwickMax(10, -1)
@@ -59,6 +76,16 @@ def test_reported_edits_are_never_too_few_even_in_repetitive_texts(text, source)
         assert 4 * edits <= end - start
 
 
+@given(*[st.lists(st.integers(0, 1), max_size=60)] * 2)
+def test_every_seed_as_long_as_a_passage_is_covered(text, source):
+    firsts = {tuple(source[j : j + 5]): j for j in reversed(range(len(source) - 4))}
+    seeds = (tuple(text[i : i + 5]) for i in range(len(text)))
+    anchors = [(i, firsts[seed]) for i, seed in enumerate(seeds) if seed in firsts]
+    found = find_passages(text, source, anchors, PassageRule(min_words=5, seed_words=5))
+    covered = {place for passage in found for place in range(passage.start, passage.end)}
+    assert {start + step for start, _ in anchors for step in range(5)} <= covered
+
+
 def test_one_seed_is_enough_to_align_a_passage_with_edits_of_every_kind():
     source = list(range(100))
     text = [-1] * 30 + source[10:30] + [-2] + source[31:50] + source[52:70] + [-3] + source[70:90]
@@ -105,20 +132,28 @@ def test_later_documents_lose_their_repeats(spark):
     assert next(row.passages for row in result if row.doc_id == 3) == [(40, 160, 300, 420, 5, 1)]
 
 
+def test_a_passage_pieced_together_from_common_lines_is_removed(spark):
+    passage = prose(1, 60)
+    lines = [passage[start : start + 12] for start in range(0, 49, 6)]
+    texts = [*lines, passage, ["before", *passage, "after"]]
+    result = remove_repeats(documents(spark, enumerate(map(" ".join, texts))))
+    (row,) = result.where("n_removed_words > 0").collect()
+    assert (row.doc_id, row.text, row.passages) == (10, "before after", [(1, 61, 0, 60, 0, 9)])
+
+
+def test_no_exact_repeat_survives_among_runs_and_shuffled_lines(spark):
+    draw, lines = random.Random(1), [prose(seed, 9) for seed in range(3)]
+
+    def part() -> list[str]:
+        run = draw.choice([["la"], ["tra", "la"]]) * draw.randint(1, 70)
+        return draw.choice([run, *lines, *lines, [str(draw.random())]])
+
+    words = {doc_id: [word for _ in range(12) for word in part()] for doc_id in range(150)}
+    words[150] = ["la"] * 50_000
+    docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in words.items()])
+    assert_complete_and_true(words, remove_repeats(docs).collect())
+
+
 def test_sample_documents_lose_their_exact_repeats_and_only_true_passages(spark, sample):
     words = {row["doc_id"]: words_of(row["text"]) for row in landed_rows(sample, "documents")}
-    firsts, repeated = {}, set()
-    for doc_id in sorted(words):
-        for start in range(len(words[doc_id]) - 49):
-            if firsts.setdefault(hash(tuple(words[doc_id][start : start + 50])), doc_id) != doc_id:
-                repeated.update((doc_id, place) for place in range(start, start + 50))
-
-    removed = set()
-    for row in jobs.texts_without_repeats(spark, sample).collect():
-        own = words[row.doc_id]
-        assert len(words_of(row.text)) == len(own) - row.n_removed_words
-        for start, end, source_start, source_end, edits, source_id in row.passages:
-            assert edit_distance(own[start:end], words[source_id][source_start:source_end]) <= edits
-            removed.update((row.doc_id, place) for place in range(start, end))
-    assert {doc_id for doc_id, _ in repeated} <= {doc_id for doc_id, _ in removed}
-    assert len(repeated - removed) <= 0.01 * len(repeated)
+    assert_complete_and_true(words, jobs.texts_without_repeats(spark, sample).collect())

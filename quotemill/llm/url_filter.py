@@ -34,8 +34,9 @@ class ListedRule(NamedTuple):
 class Mining:
     """What a mined rule needs: a share of the labelled URLs, and of those that it fits.
 
-    FP-growth lists every subset of a frequent combination. So a labelled URL is mined with at most
-    ``tokens_per_url`` tokens, those of its host first. Rules are matched against all tokens.
+    Tokens are counted over whole URLs, and those too rare for any rule are dropped. FP-growth lists
+    every subset of a frequent combination, so a labelled URL that still has more than
+    ``tokens_per_url`` is mined with that many, its host's first. Rules are matched against all.
     """
 
     min_support: float = 0.01
@@ -70,9 +71,13 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     Repeated rows count once, and rows with a null are skipped. A rule's ``anchor`` is its rarest
     token, under which the inverted index files it.
     """
-    tokens = F.slice(url_tokens(F.col("url")), 1, mining.tokens_per_url)
-    items = F.array_append(tokens, F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items")
-    baskets = materialise(labelled.select("url", "verdict").dropna().distinct().select(items))
+    labelled = labelled.select("url", "verdict").dropna().distinct()
+    labelled = materialise(labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
+    total = labelled.count()
+    frequent = _frequent_tokens(labelled, mining.min_support * total)
+    tokens = F.slice(F.filter("tokens", lambda x: x.isin(frequent)), 1, mining.tokens_per_url)
+    items = F.array_append(tokens, F.concat(F.lit(_VERDICT_ITEM), "verdict"))
+    baskets = labelled.select(items.alias("items"))
     model = FPGrowth(minSupport=mining.min_support).fit(baskets)
 
     def is_verdict(item: Column) -> Column:
@@ -95,7 +100,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
             "tokens",
             "verdict",
             (F.col("freq") / F.col("fits")).alias("confidence"),
-            F.try_divide("freq", F.lit(baskets.count())).alias("support"),
+            F.try_divide("freq", F.lit(total)).alias("support"),
             F.explode("tokens").alias("token"),
         )
         .where(F.col("confidence") >= mining.min_confidence)
@@ -154,6 +159,12 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*(tokens(name, part) for name, part in parts.items())))
 
 
+def _frequent_tokens(urls: DataFrame, least_uses: float) -> list[str]:
+    """For a share ``s`` of the URLs, these are at most ``1 / s`` times an average URL's tokens."""
+    uses = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    return [row["token"] for row in uses.where(F.col("count") >= least_uses).collect()]
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, group)
 

@@ -76,6 +76,17 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
     assert sum(judged[url][1] == verdict for url, verdict in unseen) >= 0.95 * len(unseen)
 
 
+def test_a_telling_token_is_learnt_however_late_it_comes(spark):
+    def url(number: int, last: str) -> str:
+        return f"https://a.test/{'/'.join(str(100 * number + part) for part in range(30))}/{last}"
+
+    endings = [("casino", "block"), ("recipes", "allow")] * 20
+    labelled = [(url(number, last), verdict) for number, (last, verdict) in enumerate(endings)]
+    mined = mine_rules(frame(spark, labelled, "url string, verdict string"), Mining(0.1))
+    rules = {(*row.tokens, row.verdict) for row in mined.where("size(tokens) = 1").collect()}
+    assert rules == {("path:casino", "block"), ("path:recipes", "allow")}
+
+
 def test_sample_pages_are_all_judged_without_python(spark, sample):
     result = jobs.url_verdicts(spark, sample)
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))

@@ -37,6 +37,7 @@ _SEAL = f"s{secrets.token_hex(8)}"
 # string, and are errors outside one.
 _ESCAPED_INFINITIES = {"INF": r"IN\u0046", "+Inf": r"+In\u0066"}
 _RESPELT_ESCAPES = {r"\\": r"\u005c", r"\u0022": r'\"'}
+_TAGGED_QUOTES = {**_RESPELT_ESCAPES, r'\"': rf'\"{_SEAL}'}
 
 
 def to_object(members: Mapping[str, Column]) -> Column:
@@ -100,15 +101,24 @@ def unmarked(marked: Column) -> Column:
     return F.replace(inner, F.lit('" '), F.lit('"'))
 
 
+def parse_fields(text: Column, kind: str) -> Column:
+    """Like :func:`parse_object`, for contents that are read as numbers or with :func:`as_text`.
+
+    Every quote within a string is tagged, which tells it from those that Spark's parser puts around
+    a bare NaN or infinity.
+    """
+    return parse_object(_replaced(text, _TAGGED_QUOTES), kind)
+
+
 def with_fields(rows: DataFrame, alias: str, text: Column, names: Iterable[str]) -> DataFrame:
-    """Add a struct with the contents of the named members; null if the text is no object."""
-    return with_pinned(rows, alias, parse_object(text, contents_of(names)))
+    """Add the :func:`parse_fields` of the named members; null if the text is no object."""
+    return with_pinned(rows, alias, parse_fields(text, contents_of(names)))
 
 
 def as_text(content: Column) -> Column:
-    """A content as text, without the quotes that Spark's parser puts around a NaN or infinity."""
+    """A content from :func:`parse_fields` as it was sent."""
     is_special = content.isin('"NaN"', '"Infinity"', '"-Infinity"')
-    return F.when(is_special, F.replace(content, F.lit('"'))).otherwise(content)
+    return F.replace(content, F.when(is_special, '"').otherwise(_SEAL))
 
 
 def member_content(members: Column, name: Column | str) -> Column:

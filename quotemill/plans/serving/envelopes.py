@@ -12,8 +12,8 @@ from quotemill.functions.json_objects import (
     contents_of,
     member_content,
     member_json,
+    parse_fields,
     parse_members,
-    parse_object,
     to_object,
 )
 from quotemill.functions.numbers import parse_number
@@ -79,7 +79,7 @@ def route(validated: DataFrame) -> DataFrame:
 
 def read_payloads(validated: DataFrame) -> DataFrame:
     """Add the ``RECORD`` columns of each payload; null where they are missing or unusable."""
-    parsed = with_pinned(validated, "_record", parse_object(F.col("payload"), _RECORD_TYPE))
+    parsed = with_pinned(validated, "_record", parse_fields(F.col("payload"), _RECORD_TYPE))
     return parsed.withColumns(_record_columns(F.col("_record"))).drop("_record")
 
 
@@ -93,10 +93,10 @@ def stored_records(requests: DataFrame) -> DataFrame:
 
     def member_by_member(members: Column) -> Column:
         topic = member_content(members, "topic")
-        data = parse_object(member_json(body, members, "data"), _RECORD_TYPE)
+        data = parse_fields(member_json(body, members, "data"), _RECORD_TYPE)
         return F.when(_is_complete(members), F.struct(topic.alias("topic"), data.alias("data")))
 
-    at_once = parse_object(body, f"struct<topic:string,data:{_RECORD_TYPE}>")
+    at_once = parse_fields(body, f"struct<topic:string,data:{_RECORD_TYPE}>")
     parsed = F.coalesce(
         let(at_once, lambda usual: F.when(usual["data"].isNotNull(), usual)),
         let(parse_members(body), member_by_member),

@@ -10,16 +10,18 @@ from quotemill.streaming.live import AppendedTable, UpsertedTable
 
 
 class BatchLog(AppendedTable):
-    """How many messages each micro-batch held, per topic."""
+    """How many messages each micro-batch held, per topic, and when the newest was logged."""
 
     NAME = "batch_log"
-    SCHEMA = "topic string, batch_id bigint, records bigint"
+    SCHEMA = "topic string, batch_id bigint, records bigint, newest timestamp"
+    DAY_OF = "newest"
 
     def stream(self, source: MessageSource) -> DataFrame:
-        return source.stream(self.spark, self.settings.topics).select("topic")
+        return source.stream(self.spark, self.settings.topics).select("topic", "logged_at")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("topic").agg(F.count("*").alias("records"))
+        newest = F.max("logged_at").alias("newest")
+        counts = batch.groupBy("topic").agg(F.count("*").alias("records"), newest)
         self.table.append(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def totals(self) -> DataFrame:

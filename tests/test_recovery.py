@@ -340,6 +340,7 @@ def test_each_batch_is_logged_with_its_size(spark, tmp_path, settings):
     log = BatchLog(spark, settings)
     supervise(log.start(MessageLog(str(tmp_path), files_per_batch=1)))
     assert [*map(tuple, log.totals().collect())] == [("financial_data", 4, 2, 3)]
+    assert len(log.table.days()) == 1
 
 
 def test_a_late_quote_joins_two_sessions(spark, tmp_path, settings):

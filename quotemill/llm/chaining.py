@@ -77,7 +77,10 @@ def find_passages(
     covered, passages = bytearray(len(text)), []
 
     def add(chain: list[Match]) -> None:
-        for passage in _good_stretches(_align(text, source, chain, rule), rule):
+        stretches = list(_good_stretches(_align(text, source, chain, rule), rule))
+        if len(stretches) > 1:
+            stretches = _rejoined(text, source, stretches, rule)
+        for passage in stretches:
             if passage.end - passage.start >= rule.min_words:
                 covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
                 passages.append(passage)
@@ -95,6 +98,32 @@ def find_passages(
     return sorted(set(passages))
 
 
+def passages_from(
+    text: list[int], source: list[int], anchors: Iterable[tuple[int, int]], rule: PassageRule
+) -> list[Passage]:
+    """The passages from aligning each anchor on its own, for anchors that may rule each other out.
+
+    An anchor is skipped if it lies in a passage already, or on an exact stretch that was tried.
+    """
+    covered, tried, passages = bytearray(len(text)), {}, set()
+    for start, source_start in anchors:
+        end, shift = start, source_start - start
+        if start >= len(text) or covered[start] or start < tried.get(shift, 0):
+            continue
+        limit = min(len(text), len(source) - shift)
+        while end < limit and text[end] == source[end + shift]:
+            end += 1
+        tried[shift] = end
+        if end == start:
+            continue
+        aligned = _align(text, source, [Match(start, source_start, end - start)], rule)
+        for passage in _good_stretches(aligned, rule):
+            if passage.end - passage.start >= rule.min_words:
+                covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                passages.add(passage)
+    return sorted(passages)
+
+
 def chains(matches: list[Match], rule: PassageRule) -> Iterator[list[Match]]:
     """Split matches, in the text's order, into chains that advance in both texts; the best first.
 
@@ -122,6 +151,18 @@ def chains(matches: list[Match], rule: PassageRule) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def _rejoined(
+    text: list[int], source: list[int], stretches: list[Passage], rule: PassageRule
+) -> list[Passage]:
+    """Align across the cuts of a chain, whose gaps count even their equal words as edits."""
+    joined = passages_from(text, source, [(x.start, x.source_start) for x in stretches], rule)
+    return joined + [
+        part
+        for part in stretches
+        if not any(whole.start <= part.start and part.end <= whole.end for whole in joined)
+    ]
+
+
 def _exact_matches(
     text: list[int], source: list[int], anchors: Iterable[tuple[int, int]], seed_words: int
 ) -> list[Match]:
@@ -175,7 +216,7 @@ def _extend(a: list[int], b: list[int], rule: PassageRule) -> list[Match]:
             if end > start:
                 equal, path = equal + end - start, (path, Match(start, start + shift, end - start))
             score = equal - edits * rule.edit_penalty
-            if score > best_score:
+            if score >= best_score:
                 best_score, best_path = score, path
             if best_score - score < min(rule.max_edits * rule.edit_penalty, limit - end):
                 for diagonal, place in ((shift, end + 1), (shift - 1, end + 1), (shift + 1, end)):

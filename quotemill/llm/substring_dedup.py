@@ -5,21 +5,20 @@
    a million documents thus makes a million pairs, and not their square.
 3. The stretches around a pair's seeds are fetched, and ``chaining`` chains and aligns them.
 4. Steps 2 and 3 are repeated with the ``long_seeds`` of what is left.
-
-So every word of every exact repeat is found. A fuzzy one can be overlooked if nearly all of its
-seeds first occur in other, shorter repeats.
+5. Wherever a fuzzy passage could still begin, one of its ``brackets`` leads to its first holder.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.chaining import Passage, PassageRule, find_passages
+from quotemill.llm.brackets import bracket_holders, open_brackets
+from quotemill.llm.chaining import Passage, PassageRule, find_passages, passages_from
 from quotemill.llm.long_seeds import long_seeds
 from quotemill.llm.ragged import Ragged, bounds_of, from_binary, list_bounds, text_blocks
 from quotemill.llm.tables import filter_by_keys, keyed_texts, split_by_lookup
@@ -42,8 +41,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     are reported once.
     """
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
-    # An exact passage has a seed in its first window and one in its last. Other sources may have
-    # claimed some, so half of that span is enough.
+    # Minimizers only clear the bulk cheaply. Pairs whose seeds lie close together mostly share just
+    # a phrase, so they wait for the brackets, which do not depend on minimizers.
     least_span = (rule.min_words - rule.seed_words) // 2 - (rule.window - 1)
     seeds, places = _seeds(texts, rule), F.col("anchors.place")
     pairs = _anchored_pairs(seeds, _origins(seeds))
@@ -52,7 +51,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     seeds = long_seeds(texts, _by_row(found), rule.min_words)
     pairs = _anchored_pairs(seeds.where("is_open"), _origins(seeds))
-    return found.union(_passages(texts, pairs, replace(rule, seed_words=rule.min_words)))
+    exact = _passages(texts, pairs, replace(rule, seed_words=rule.min_words))
+    found = found.union(materialise(exact))
+    return found.union(_fuzzy_passages(texts, _by_row(found), rule))
 
 
 def remove_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -153,7 +154,39 @@ def _anchored_pairs(seeds: DataFrame, origins: DataFrame) -> DataFrame:
     )
 
 
-def _passages(texts: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
+def _fuzzy_passages(texts: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages that begin outside the ``known`` ones."""
+    brackets, reach = open_brackets(texts, known, rule), REACH + rule.seed_words
+    narrowest = brackets.where("is_narrowest")
+    origins = bracket_holders(texts, narrowest, rule, reach)
+    origins = origins.groupBy("bracket").agg(F.min("source").alias("source"))
+    pairs = _bracketed_pairs(narrowest, origins, rule)
+    return _passages(texts, pairs, rule, passages_from)
+
+
+def _bracketed_pairs(brackets: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """Like :func:`_anchored_pairs`, for the brackets that are about as wide in both texts."""
+    equal, whole = rule.edit_penalty, rule.edit_penalty + 1
+    corners = [
+        F.struct(F.col(own).alias("place"), F.col("source")[other].alias("source_place"))
+        for own, other in product(("first", "last"), repeat=2)
+    ]
+    return (
+        skew_join(brackets, holders, ["bracket"])
+        .where(F.col("doc_id") > F.col("source.doc_id"))
+        .where(F.col("source.furthest").cast("bigint") * whole >= F.col("nearest") * equal)
+        .where(F.col("furthest").cast("bigint") * whole >= F.col("source.nearest") * equal)
+        .withColumn("anchor", F.explode(F.array(*corners)))
+        .select("doc_id", F.col("source.doc_id").alias("source_doc_id"), "anchor.*")
+        .distinct()
+        .groupBy("doc_id", "source_doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "source_place"))).alias("anchors"))
+    )
+
+
+def _passages(
+    texts: DataFrame, pairs: DataFrame, rule: PassageRule, search: Callable = find_passages
+) -> DataFrame:
     """Fetch the words around each pair's anchors from both texts, and align them."""
     pairs = materialise(pairs)
     involved = pairs.select(F.explode(F.array("doc_id", "source_doc_id"))).distinct()
@@ -168,7 +201,8 @@ def _passages(texts: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFram
     source = _stretch(source_first, source_last + rule.seed_words)
     sources = words.select(F.col("doc_id").alias("source_doc_id"), "words")
     pairs = skew_join(pairs, sources, ["source_doc_id"]).withColumn("source", source).drop("words")
-    return _aligned(skew_join(pairs, words, ["doc_id"]).withColumn("own", own).drop("words"), rule)
+    pairs = skew_join(pairs, words, ["doc_id"]).withColumn("own", own).drop("words")
+    return _aligned(pairs, rule, search)
 
 
 def _by_row(passages: DataFrame) -> DataFrame:
@@ -194,7 +228,7 @@ def _stretch(first: Column, last: Column) -> Column:
     return F.struct(offset.alias("offset"), words.alias("words"))
 
 
-def _aligned(pairs: DataFrame, rule: PassageRule) -> DataFrame:
+def _aligned(pairs: DataFrame, rule: PassageRule, search: Callable) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [batch[name].flatten() for name in ("own", "source")]
@@ -204,7 +238,7 @@ def _aligned(pairs: DataFrame, rule: PassageRule) -> DataFrame:
             rows, passages = [], []
             for row, (first, end) in enumerate(pairwise(list_bounds(batch["anchors"]))):
                 words = texts.row(row).tolist(), sources.row(row).tolist()
-                found = find_passages(*words, (anchors[first:end] - offsets[row]).tolist(), rule)
+                found = search(*words, (anchors[first:end] - offsets[row]).tolist(), rule)
                 rows += [row] * len(found)
                 passages += found
             if passages:

@@ -93,6 +93,13 @@ def test_one_seed_is_enough_to_align_a_passage_with_edits_of_every_kind():
     assert found == [Passage(30, 109, 10, 90, 4)]
 
 
+def test_close_edits_between_two_seeds_do_not_cut_a_passage():
+    source = list(range(100))
+    text = [-1 if word in (60, 64, 68, 72) else word for word in source]
+    found = find_passages(text, source, [(10, 10), (85, 85)], PassageRule())
+    assert found == [Passage(0, 100, 0, 100, 4)]
+
+
 @given(st.lists(st.integers(0, 12), min_size=1, max_size=5), st.integers(1, 5))
 def test_minimizers_are_the_least_of_each_window(sizes, window):
     values = random.Random(sum(sizes)).sample(range(1, 1_000), sum(sizes))
@@ -141,6 +148,21 @@ def test_a_passage_pieced_together_from_common_lines_is_removed(spark):
     assert (row.doc_id, row.text, row.passages) == (10, "before after", [(1, 61, 0, 60, 0, 9)])
 
 
+def test_passages_are_found_down_to_the_least_identity(spark):
+    # The changed words are made up for the test.
+    shapes = [(59, 10), (54, 5), (64, 6), (99, 5), (53, 7)] * 8
+    rows, expected = [], {}
+    for number, (length, step) in enumerate(shapes):
+        source = prose(number, length)
+        copy = [f"x{number}" if (i + 1) % step == 0 else word for i, word in enumerate(source)]
+        if number % 2:
+            source = [word for word, other in zip(source, copy) if word == other]
+        rows += [(number, " ".join(source)), (100 + number, " ".join(["before", *copy, "after"]))]
+        expected[100 + number] = [(1, length + 1, 0, len(source), length // step, number)]
+    result = remove_repeats(documents(spark, rows)).where("n_removed_words > 0").collect()
+    assert {row.doc_id: row.passages for row in result} == expected
+
+
 def test_no_exact_repeat_survives_among_runs_and_shuffled_lines(spark):
     draw, lines = random.Random(1), [prose(seed, 9) for seed in range(3)]
 

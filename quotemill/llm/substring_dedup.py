@@ -6,6 +6,11 @@
 3. The stretches around a pair's seeds are fetched, and ``chaining`` chains and aligns them.
 4. Steps 2 and 3 are repeated with the ``long_seeds`` of what is left.
 5. Wherever a fuzzy passage could still begin, one of its ``brackets`` leads to its first holder.
+6. Where that gave no passage, all brackets are aligned with all their earlier holders.
+
+So every word of every exact repeat is found, and a word is kept only after every earlier text in
+which a passage could begin with it has been tried. Steps 1 to 5 leave little for step 6, whose
+work grows with the square of the texts that share a bracket and yet no passage.
 """
 
 from collections.abc import Callable, Iterator
@@ -156,12 +161,24 @@ def _anchored_pairs(seeds: DataFrame, origins: DataFrame) -> DataFrame:
 
 def _fuzzy_passages(texts: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages that begin outside the ``known`` ones."""
+
+    def covers(passage: Column) -> Column:
+        return (passage["start"] <= F.col("first")) & (F.col("last") < passage["end"])
+
     brackets, reach = open_brackets(texts, known, rule), REACH + rule.seed_words
     narrowest = brackets.where("is_narrowest")
     origins = bracket_holders(texts, narrowest, rule, reach)
     origins = origins.groupBy("bracket").agg(F.min("source").alias("source"))
     pairs = _bracketed_pairs(narrowest, origins, rule)
-    return _passages(texts, pairs, rule, passages_from)
+    found = materialise(_passages(texts, pairs, rule, passages_from))
+
+    rest = skew_join(brackets, _by_row(found), ["row_key"], "left")
+    rest = rest.where(F.isnull("passages") | ~F.exists("passages", covers))
+    rest = materialise(rest.drop("passages"))
+    holders = bracket_holders(texts, rest, rule, reach)
+    holders = holders.groupBy("bracket", "context").agg(F.min("source").alias("source"))
+    pairs = _bracketed_pairs(rest, holders, rule)
+    return found.union(_passages(texts, pairs, rule, passages_from))
 
 
 def _bracketed_pairs(brackets: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:

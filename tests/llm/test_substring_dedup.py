@@ -163,6 +163,17 @@ def test_passages_are_found_down_to_the_least_identity(spark):
     assert {row.doc_id: row.passages for row in result} == expected
 
 
+def test_a_fuzzy_passage_is_found_however_many_earlier_texts_have_its_seeds(spark):
+    # The changed word and the texts that only look like the passage are made up for the test.
+    passage = prose(1, 60)
+    lines = [passage[start : start + 12] for start in range(0, 49, 6)]
+    frames = [passage[:18] + prose(seed, 24) + passage[42:] for seed in range(2, 22)]
+    texts = [*lines, *frames, passage, ["before", *passage[:30], "other", *passage[31:], "after"]]
+    result = remove_repeats(documents(spark, enumerate(map(" ".join, texts))))
+    (row,) = result.where("n_removed_words > 0").collect()
+    assert (row.doc_id, row.text, row.passages) == (30, "before after", [(1, 61, 0, 60, 1, 29)])
+
+
 def test_no_exact_repeat_survives_among_runs_and_shuffled_lines(spark):
     draw, lines = random.Random(1), [prose(seed, 9) for seed in range(3)]
 

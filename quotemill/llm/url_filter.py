@@ -8,6 +8,7 @@ Everything is DataFrame code or MLlib; no Python runs on executors.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -35,8 +36,8 @@ class Mining:
     """What a mined rule needs: a share of the labelled URLs, and of those that it fits.
 
     Tokens are counted over whole URLs, and those too rare for any rule are dropped. FP-growth lists
-    every subset of a frequent combination, so a labelled URL that still has more than
-    ``tokens_per_url`` is mined with that many, its host's first. Rules are matched against all.
+    every subset of a frequent combination, so where a labelled URL still has more than
+    ``tokens_per_url``, its combinations are counted directly. The rules are the same either way.
     """
 
     min_support: float = 0.01
@@ -75,9 +76,11 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     labelled = materialise(labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
     total = labelled.count()
     frequent = _frequent_tokens(labelled, mining.min_support * total)
-    tokens = F.slice(F.filter("tokens", lambda x: x.isin(frequent)), 1, mining.tokens_per_url)
-    items = F.array_append(tokens, F.concat(F.lit(_VERDICT_ITEM), "verdict"))
-    baskets = labelled.select(items.alias("items"))
+    labelled = labelled.withColumn("tokens", F.filter("tokens", lambda x: x.isin(frequent)))
+    labelled = labelled.withColumn("is_long", F.size("tokens") > mining.tokens_per_url)
+    items = F.array_append("tokens", F.concat(F.lit(_VERDICT_ITEM), "verdict"))
+    # Long URLs stay as empty baskets, so that support remains a share of all URLs.
+    baskets = labelled.select(F.when(F.col("is_long"), F.array()).otherwise(items).alias("items"))
     model = FPGrowth(minSupport=mining.min_support).fit(baskets)
 
     def is_verdict(item: Column) -> Column:
@@ -91,6 +94,11 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
             "freq",
         ).where(F.size("tokens").between(1, mining.tokens_per_rule))
     )
+    if not labelled.where("is_long").isEmpty():
+        direct = _combinations_of_long(labelled, mining.tokens_per_rule)
+        itemsets = itemsets.unionByName(direct.where(F.col("freq") >= mining.min_support * total))
+        itemsets = itemsets.groupBy("tokens", "verdict").agg(F.max("freq").alias("freq"))
+        itemsets = materialise(itemsets)
     fitted = itemsets.where("verdict IS NULL").select("tokens", F.col("freq").alias("fits"))
     singles = fitted.where(F.size("tokens") == 1).select(F.col("tokens")[0], "fits")
     return (
@@ -121,7 +129,7 @@ def judge_urls(
     ignored, and no rows give none.
     """
     mined = materialise(mined)
-    # Only frequent tokens are in rules: at most tokens_per_url / min_support of them.
+    # Only frequent tokens are in rules: at most those of an average URL, over min_support.
     vocabulary = [row[0] for row in mined.select(F.explode("tokens")).distinct().collect()]
     known = F.filter(url_tokens(F.col("url")), lambda token: token.isin(vocabulary))
     parsed = parse_urls(pages, listed).withColumn("known", F.when(F.isnull("rule"), known))
@@ -165,6 +173,36 @@ def _frequent_tokens(urls: DataFrame, least_uses: float) -> list[str]:
     return [row["token"] for row in uses.where(F.col("count") >= least_uses).collect()]
 
 
+def _combinations_of_long(urls: DataFrame, most_tokens: int) -> DataFrame:
+    """The ``tokens`` that some long URL combines, and their ``freq`` among all URLs.
+
+    Each combination is counted by ``verdict``, and over all verdicts under a null one.
+    """
+    level = (
+        urls.groupBy(F.sort_array("tokens").alias("rest"), "verdict", "is_long")
+        .count()
+        .withColumn("tokens", F.array().cast("array<string>"))
+    )
+    levels = []
+    for _ in range(most_tokens):
+        level = level.select("*", F.posexplode("rest").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "verdict",
+            "is_long",
+            "count",
+        )
+        levels.append(level.drop("rest"))
+    return (
+        reduce(DataFrame.union, levels)
+        .withColumn("verdict", F.explode(F.array("verdict", F.lit(None))))
+        .groupBy("tokens", "verdict")
+        .agg(F.sum("count").alias("freq"), F.bool_or("is_long").alias("in_long"))
+        .where("in_long")
+        .drop("in_long")
+    )
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, group)
 

@@ -87,6 +87,25 @@ def test_a_telling_token_is_learnt_however_late_it_comes(spark):
     assert rules == {("path:casino", "block"), ("path:recipes", "allow")}
 
 
+def test_long_templated_urls_are_mined_whole(spark):
+    template = "/".join("abcdefghijklmnop")
+    # "poker" is frequent only if its long and short URLs are counted together.
+    paths = [(f"{template}/casino", "block"), (f"{template}/recipes", "allow")] * 6
+    paths += [(f"{template}/poker", "block"), ("poker", "block")] * 3 + [("news", "allow")] * 6
+    labelled = [(f"https://a.test/{path}/{n}", verdict) for n, (path, verdict) in enumerate(paths)]
+    fits, hits = Counter(), Counter()
+    for url, verdict in labelled:
+        for size in (1, 2, 3):
+            fits.update(combinations(sorted(tokens_of(url)), size))
+            hits.update((tokens, verdict) for tokens in combinations(sorted(tokens_of(url)), size))
+    mined = mine_rules(frame(spark, labelled, "url string, verdict string"), Mining(0.25))
+    assert sorted((tuple(row.tokens), *row[1:4]) for row in mined.collect()) == sorted(
+        (tokens, verdict, count / fits[tokens], count / 24)
+        for (tokens, verdict), count in hits.items()
+        if count >= 6 and count / fits[tokens] >= 0.9
+    )
+
+
 def test_sample_pages_are_all_judged_without_python(spark, sample):
     result = jobs.url_verdicts(spark, sample)
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))

@@ -1,7 +1,7 @@
 """From a page's dense lines to its content region, by how its elements nest."""
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, compress
 
 from quotemill.llm.html_lines import HEADINGS, Element, Line
 
@@ -35,7 +35,10 @@ class Layout:
         self.eligible = self._eligible_lines()
 
     def content_region(self, dense: list[bool]) -> list[Line]:
-        """The eligible lines of the box with the most dense text, or of the article around it."""
+        """The eligible lines of the box with the most dense text, or of the article around it.
+
+        A titled article is just the lead if a box after it has more dense text; both are kept.
+        """
         weights = Counter()
         for line, is_eligible, is_dense in zip(self.lines, self.eligible, dense):
             weights[self._boxes[line.block]] += is_eligible * line.plain_chars * _EMPHASIS**is_dense
@@ -51,8 +54,27 @@ class Layout:
         box = max(weights, key=weight)
         article = self._articles[box]
         numbers = range(article.first, article.end) if article else self._running_text(box, dense)
+        leads = [self._articles[title] for title in self._titles() if self._articles[title]]
+        if leads and (body := self._body_after(leads[0], dense)):
+            if box is body or article is leads[0]:
+                lead = range(leads[0].first, leads[0].end)
+                numbers = sorted({*lead, *self._running_text(body, dense)})
         return [self.lines[number] for number in numbers if self.eligible[number]]
 
+    def _titles(self) -> list[Element]:
+        lines = compress(self.lines, self.eligible)
+        return [line.block for line in lines if line.block.tag == "h1"]
+
+    def _body_after(self, lead: Element, dense: list[bool]) -> Element | None:
+        """The later box outside articles with the most dense prose, if it outweighs the lead."""
+        chars = Counter({None: 0})
+        for number, line in compress(enumerate(self.lines), dense):
+            if lead.first <= number < lead.end:
+                chars[None] += line.plain_chars
+            elif number >= lead.end and line.block.tag in _PROSE and not self._articles[line.block]:
+                chars[self._boxes[line.block]] += line.plain_chars
+        return max(chars, key=chars.get)
+
     def _outermost(self, tag: str) -> dict[Element, Element | None]:
         """For each block, the outermost ``tag`` that is it or holds it."""
         found = {}
@@ -61,7 +83,7 @@ class Layout:
         return found
 
     def _eligible_lines(self) -> list[bool]:
-        """All but furniture; and only the main part or a titled article, if the page has one."""
+        """All but furniture; and only the main part, if the page has one."""
         roles = self._roles()
 
         def is_content(block: Element) -> bool:
@@ -70,8 +92,6 @@ class Layout:
 
         blocks = {line.block for line in self.lines if is_content(line.block)}
         blocks = {block for block in blocks if self._mains[block]} or blocks
-        titled = {self._articles[block] for block in blocks if block.tag == "h1"} - {None}
-        blocks = {block for block in blocks if self._articles[block] in titled} or blocks
         return [line.block in blocks for line in self.lines]
 
     def _roles(self) -> dict[Element | None, str]:

@@ -65,6 +65,13 @@ def test_only_the_story_is_kept(layout):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("lead", ["In short.", OTHER], ids=["short", "long"])
+def test_a_dense_body_after_a_titled_lead_is_kept(lead):
+    page = f"""<div>{MENU}</div><article><h1>Title</h1><p>{lead}</p></article>
+        <div><p>{ONE}</p><p>{TWO}</p></div><div>Imprint</div>"""
+    assert main_text(page) == f"Title {lead} {ONE} {TWO}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

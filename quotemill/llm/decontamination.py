@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.containment import ContainmentIndex
 from quotemill.llm.ragged import text_blocks
 from quotemill.llm.tables import filter_by_keys, keyed_texts, row_key
-from quotemill.llm.words import distinct, text_shingles
+from quotemill.llm.words import distinct, shingles, split_words, text_shingles
 from quotemill.operators.joins import skew_join
 from quotemill.session import materialise
 
@@ -44,10 +44,11 @@ class Containment:
 def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """``doc_id``, ``row_key``, ``item_id`` and the exact ``containment`` of each leak.
 
-    ``items`` has ``item_id`` and ``text``. Words and shingles are those of ``words``, so a text of
-    fewer words than a shingle matches only an equal one. Null and blank texts match nothing, and
-    long ones are searched whole. Null ids are reported as they are. Repeated items count once, and
-    repeated documents each time. Other columns are ignored, and an empty table gives no rows.
+    ``items`` has ``item_id`` and ``text``. Words and shingles are those of ``words``. An item of
+    fewer words than a shingle is leaked wherever all of them stand in a row. Null and blank texts
+    match nothing, and long ones are searched whole. Null ids are reported as they are. Repeated
+    items count once, and repeated documents each time. Other columns are ignored, and an empty
+    table gives no rows.
     """
     items = items.select(items["item_id"].cast("bigint"), "text")
     items = items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
@@ -87,17 +88,22 @@ def drop_contaminated(
 def _search(texts: DataFrame, items: pa.Table, rule: Containment) -> DataFrame:
     if not items.num_rows:
         return texts.sparkSession.createDataFrame([], _LEAKS)
-    shingles = text_shingles(items["text"].combine_chunks(), rule.shingle_words)
-    sets = [distinct(row) for row in shingles.rows()]
-    index = ContainmentIndex(sets, rule.percent, rule.miss_rate)
-    item_ids = items["item_id"].combine_chunks()
+    item_texts, item_ids = (items[name].combine_chunks() for name in ("text", "item_id"))
+    widths, indexes = np.minimum(np.diff(split_words(item_texts).bounds), rule.shingle_words), []
+    for width in np.unique(widths).tolist():
+        members = np.flatnonzero(widths == width)
+        sets = [distinct(row) for row in text_shingles(item_texts.take(members), width).rows()]
+        index = ContainmentIndex(sets, rule.percent, rule.miss_rate)
+        indexes.append((width, index, item_ids.take(members)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            if leaks := list(index.contained(text_shingles(block["text"], rule.shingle_words))):
-                rows, numbers, shares = map(np.array, zip(*leaks))
-                leaking = block.select(["doc_id", "row_key"]).take(rows)
-                leaking = leaking.append_column("item_id", item_ids.take(numbers))
-                yield leaking.append_column("containment", pa.array(shares))
+            words = split_words(block["text"]).hashes()
+            for width, index, ids in indexes:
+                if leaks := list(index.contained(shingles(words, width))):
+                    rows, numbers, shares = map(np.array, zip(*leaks))
+                    leaking = block.select(["doc_id", "row_key"]).take(rows)
+                    leaking = leaking.append_column("item_id", ids.take(numbers))
+                    yield leaking.append_column("containment", pa.array(shares))
 
     return texts.mapInArrow(search, _LEAKS)

@@ -6,19 +6,20 @@ import pytest
 
 from quotemill.llm import jobs
 from quotemill.llm.decontamination import Containment, drop_contaminated, find_leaks, leak_report
-from tests.llm.corpus import documents, frame, mutated, prose, shingle_set
+from tests.llm.corpus import documents, frame, mutated, prose, shingle_set, words_of
 from tests.support import landed_rows, rows_of
 
 ITEMS = "item_id bigint, text string"
 
 
 def brute_force(docs, items) -> set[tuple[int, int, float]]:
-    items = [(item_id, shingles) for item_id, text in items if (shingles := shingle_set(text))]
+    items = [(item_id, min(len(words_of(text)), 5), shingle_set(text)) for item_id, text in items]
     return {
         (doc_id, item_id, len(own & item) / len(item))
-        for doc_id, own in ((doc_id, shingle_set(text)) for doc_id, text in docs)
-        for item_id, item in items
-        if 100 * len(own & item) >= 75 * len(item)
+        for width in {width for _, width, _ in items} - {0}
+        for doc_id, own in ((doc_id, shingle_set(text, width)) for doc_id, text in docs)
+        for item_id, item_width, item in items
+        if item_width == width and 100 * len(own & item) >= 75 * len(item)
     }
 
 
@@ -39,6 +40,14 @@ def test_leaks_of_all_sizes_equal_brute_force(spark, rule):
     assert (1, 3, 0.75) in expected and 150 < len(expected) < 230
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = list(enumerate(["a", "b c", "d e f", "g h i j"]))
+    docs = [(number, f"it says {text.upper()} and then goes on") for number, text in items]
+    docs += [(4, "c b d e x f g h i"), (5, "x b c")]
+    leaks = find_leaks(documents(spark, docs), frame(spark, items, ITEMS)).drop("row_key")
+    assert sorted(map(tuple, leaks.collect())) == [*((n, n, 1.0) for n in range(4)), (5, 1, 1.0)]
+
+
 def test_odd_rows(spark):
     item, other = (" ".join(prose(seed, 30)) for seed in range(2))
     items = frame(spark, [(1, item), (1, item), (None, other), (2, None), (3, " ")], ITEMS)

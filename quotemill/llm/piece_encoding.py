@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.long_runs import segment_runs
 from quotemill.llm.piece_lattice import segment_words
 from quotemill.llm.piece_model import PieceModel
 from quotemill.llm.ragged import (
@@ -34,7 +35,7 @@ from quotemill.operators.joins import skew_join
 from quotemill.session import freeing_shuffles, workspace
 from quotemill.sinks.tables import publish_table
 
-# The fold's cost grows with the square of a word's length, so longer runs are cut.
+# The fold's cost grows with the square of a word's length, so longer runs go to ``long_runs``.
 MAX_WORD_BYTES = 256
 
 # A draft's code for the document's next rare word. Frequent words count from one.
@@ -49,9 +50,8 @@ def encode(
     With ``decoded``, also the ``text`` that the ids decode to. That equals applying :func:`decode`,
     without a second Python process for each task.
 
-    The ids are those of the SentencePiece library, with two exceptions. A literal U+2581 is encoded
-    as bytes and not as a blank, so that it survives decoding. A run of over ``MAX_WORD_BYTES`` that
-    pieces span at every place is segmented in parts. ``broadcast_bytes`` does not affect the ids.
+    The ids are those of the SentencePiece library, except that a literal U+2581 is encoded as bytes
+    and not as a blank, so that it survives decoding. ``broadcast_bytes`` does not affect the ids.
 
     A null text has null ids, and an empty one has none. Null and repeated ids and repeated rows
     are encoded like any other. Other columns are ignored, and no rows give none.
@@ -61,7 +61,7 @@ def encode(
     with freeing_shuffles(spark):
         # Short rows take far less space as Parquet than in a checkpoint.
         counts = publish_table(_word_counts(texts, splitter), workspace(spark, "word_counts"))
-        lexicon = publish_table(segment_words(counts, model), workspace(spark, "piece_lexicon"))
+        lexicon = publish_table(_lexicon(counts, model), workspace(spark, "piece_lexicon"))
     fits = _frequency_class() >= _least_class_within(lexicon, broadcast_bytes)
     # A word that is used once costs less to join than to send to every executor.
     frequent = fits & (F.col("count") > 1)
@@ -128,12 +128,6 @@ class _Splitter:
         is_cut[1:-1] = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        too_long = np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES)
-        if len(too_long):
-            for start, end in zip(cuts[too_long], cuts[too_long + 1]):
-                characters = np.flatnonzero(data[start:end] & 0xC0 != 0x80)
-                is_cut[start + characters[1:][np.diff(characters // MAX_WORD_BYTES) > 0]] = True
-            cuts = np.flatnonzero(is_cut)
         return Ragged(data, cuts).to_binary().view(pa.string()), np.searchsorted(cuts, bounds)
 
 
@@ -165,6 +159,14 @@ def _word_counts(texts: DataFrame, splitter: _Splitter) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _lexicon(counts: DataFrame, model: PieceModel) -> DataFrame:
+    is_long = F.octet_length("word") > MAX_WORD_BYTES
+    if counts.where(is_long).isEmpty():
+        return segment_words(counts, model)
+    runs = segment_runs(counts.where(is_long), model)
+    return segment_words(counts.where(~is_long), model).union(runs)
+
+
 def _frequency_class() -> Column:
     """A number that rises with a word's count. Hashing splits equally frequent words 16 ways."""
     return F.floor(F.log2("count") * 2) * 16 + F.pmod(F.xxhash64("word"), F.lit(16))

@@ -49,7 +49,7 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = words.sparkSession.createDataFrame(model.table().drop_null())
     start, end = F.col("start"), F.col("end")
     earliest = F.greatest(end - max(map(len, model.pieces)), F.lit(0))
-    free = F.array().cast("array<bigint>") if model.by_merges else F.lit(_unknown_cost(model))
+    free = F.array().cast("array<bigint>") if model.by_merges else F.lit(unknown_cost(model))
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
@@ -60,7 +60,7 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
-def _unknown_cost(model: PieceModel) -> float:
+def unknown_cost(model: PieceModel) -> float:
     """SentencePiece scores an unknown character 10 below its rarest piece."""
     return 10.0 - min(score for _, score in model.pieces.values())
 

@@ -57,6 +57,20 @@ def test_texts_that_the_library_would_change_or_that_must_be_cut_still_decode(sp
     assert sorted(decoded) == sorted(texts)
 
 
+def test_long_runs_get_the_librarys_ids(spark, model, library):
+    texts = [f"x{unit * n}y" for unit in (" ", "-", "=", "a", "er", "но") for n in (257, 1_001)]
+    texts.append("".join(random.Random(3).choices("aenst", k=5_000)))
+    result = round_trip(spark, model, enumerate(texts))
+    assert {row["text"]: row["ids"] for row in result} == {x: library.encode(x) for x in texts}
+
+
+def test_a_long_run_keeps_its_likeliest_pieces(spark):
+    pieces = {"a": (256, -5.0), "b": (257, -5.0), "ab": (258, -1.0), "ba": (259, -9.0)}
+    unigram = PieceModel(pieces, first_byte_id=0, by_merges=False, leading_blank=False)
+    (row,) = round_trip(spark, unigram, [(1, "b" + "ab" * 300)])
+    assert row["ids"] == [257] + [258] * 300
+
+
 def test_a_unigram_model_gets_its_likeliest_segmentation(spark):
     draw = random.Random(2)
     pieces = ["a", "b", "ab", "ba", "aab", "bab", "abba", "bb"]

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quotemill.llm import jobs
+from quotemill.llm import jobs, substring_dedup
 from quotemill.llm.chaining import FenwickMax, Match, Passage, PassageRule, chains, find_passages
 from quotemill.llm.ragged import Ragged, bounds_of
 from quotemill.llm.substring_dedup import minimizers, remove_repeats
@@ -174,6 +174,23 @@ def test_a_fuzzy_passage_is_found_however_many_earlier_texts_have_its_seeds(spar
     assert (row.doc_id, row.text, row.passages) == (30, "before after", [(1, 61, 0, 60, 1, 29)])
 
 
+def test_texts_that_only_share_two_lines_are_not_aligned_pair_by_pair(spark, monkeypatch):
+    align, counts = substring_dedup._aligned, []
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return align(pairs, *rest)
+
+    monkeypatch.setattr(substring_dedup, "_aligned", counting)
+    # The header, the footer and the changed word are made up for the test.
+    texts = [prose(1, 18) + prose(seed, 24) + prose(2, 18) for seed in range(3, 203)]
+    texts.append([*texts[150][:30], "other", *texts[150][31:]])
+    result = remove_repeats(documents(spark, enumerate(map(" ".join, texts))))
+    (row,) = result.where("n_removed_words > 0").collect()
+    assert (row.doc_id, row.passages) == (200, [(0, 60, 0, 60, 1, 150)])
+    assert sum(counts) < 3 * len(texts)
+
+
 def test_no_exact_repeat_survives_among_runs_and_shuffled_lines(spark):
     draw, lines = random.Random(1), [prose(seed, 9) for seed in range(3)]
 

stream_push_match: stop reading each batch back from its log

Symptom: Each batch was written to the delivery log, read straight back and joined with its own keys, only to get the rows it already had.
Evidence: On 1,391,183 input rows the job read 3,354,298. Reading back 1,305,272 logged rows and joining them shuffled 92 of 178 MB, and another pass over the batch found days that the write had just returned.
Fix: Match the batch as it is, together with the related rows of earlier batches, which are now all that is read from the log and joined. The days come from the write, unless a stop left the batch logged already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 998 -> 791 s, shuffle 1.87 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.99 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3679 -> 2918 s, shuffle 10.93 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 21.17 -> 11.90 GB, longest task 52 -> 55 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 976 -> 709 s, shuffle 1.87 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.99 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -89,10 +89,16 @@ class DailyTable:
                 self._rewrite(day, version, F.lit(False) if expired is None else expired)
 
     def read(
-        self, days: Iterable[int] | None = None, matching: DataFrame | None = None
+        self,
+        days: Iterable[int] | None = None,
+        matching: DataFrame | None = None,
+        without: int | None = None,
     ) -> DataFrame:
-        """The rows of all days or of some; with ``matching``, those equal to one of its rows."""
-        layers = [self._layers(day) for day in (self.days() if days is None else days)]
+        """The rows of all days or of some; with ``matching``, those equal to one of its rows.
+
+        ``without`` names a version, not yet folded, whose changes are left unread.
+        """
+        layers = [self._layers(day, without) for day in (self.days() if days is None else days)]
 
         def load(layered: bool) -> DataFrame:
             folders = [folder for day in layers if (len(day) > 1) == layered for folder in day]
@@ -119,13 +125,13 @@ class DailyTable:
         whole = self.read([day]).where(~expired).withColumn("is_removed", F.lit(False))
         self._writer.commit(self._writer.stage(whole), self._folder(day, _WHOLE, version))
 
-    def _layers(self, day: int) -> list[str]:
+    def _layers(self, day: int, without: int | None = None) -> list[str]:
         """The folders that make up a day, without that of an incomplete batch."""
         whole = self._versions(day, _WHOLE)[-1:]
         changes = [v for v in self._versions(day, _CHANGES) if not whole or v > whole[0]]
         if changes and not self.holds(changes[-1]):
             changes.pop()
-        versions = {_WHOLE: whole, _CHANGES: changes}
+        versions = {_WHOLE: whole, _CHANGES: [v for v in changes if v != without]}
         return [self._folder(day, layer, v) for layer in versions for v in versions[layer]]
 
     def _versions(self, day: int, layer: str) -> list[int]:

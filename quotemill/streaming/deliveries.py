@@ -26,7 +26,7 @@ class DeliveryMatches(UpsertedTable):
     A stream-stream outer join would hold back unmatched quotes until a watermark passes, and pair
     every copy of a quote with every copy of its request. Here both streams go into one log, and
     each batch matches anew only the quotes that it touches, whichever side came first. It reads
-    only the days of the log that it has quotes or requests of.
+    only what earlier batches logged, and only on the days that it has quotes or requests of.
     """
 
     NAME = "delivery_matches"
@@ -66,11 +66,14 @@ class DeliveryMatches(UpsertedTable):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self._seen.write(batch, batch_id)
-            (days,) = batch.agg(F.collect_set(day_number("event_time"))).first()
-            touched = skew_join(self._seen.read(days), batch.select(_SUBJECT).distinct(), _SUBJECT)
-            with cached(touched):
-                self.table.upsert(self._matches(touched), batch_id)
+            days = self._seen.write(batch, batch_id)
+            if not days:
+                # After a stop the log may hold the batch already, so that writing changes no day.
+                (days,) = batch.agg(F.collect_set(day_number("event_time"))).first()
+            earlier = self._seen.read(days, without=batch_id)
+            related = skew_join(earlier, batch.select(_SUBJECT).distinct(), _SUBJECT)
+            with cached(related):
+                self.table.upsert(self._matches(batch.unionByName(related)), batch_id)
             self._seen.fold(days, batch_id, expired=self._beyond_lateness(batch))
 
     def _matches(self, touched: DataFrame) -> DataFrame:

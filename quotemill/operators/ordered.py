moving_average: shuffle two narrow rows per quote, not three wide ones

Symptom: The job shuffled five times as much as its input table holds, 273 MB for 55 MB.
Evidence: Its one large exchange carried 7,876,167 rows for 2,625,389 quotes, with the price copied into extra columns for the windows. A third of the rows served only to give quotes of one instant the same figures.
Fix: A quote's own row now takes its figures from the last quote of its instant, with no further sort or shuffle, and each row holds its price once. Only hours so busy that they are cut into blocks keep the third row. Nothing more is broadcast.
Effect: at 1 GB of input CPU 603 -> 503 s, shuffle 2.48 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 772 -> 906 MB; at 6 GB of input CPU 3447 -> 2220 s, shuffle 14.95 -> 7.88 GB, spill 0.86 -> 0.00 GB, read 6.80 -> 6.80 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 1309 -> 872 MB; with hot keys, at 1 GB of input CPU 597 -> 640 s, shuffle 2.55 -> 1.27 GB, spill 0.00 -> 0.01 GB, read 1.15 -> 1.15 GB, longest task 12 -> 25 s, peak JVM execution memory of a task 839 -> 1007 MB.

@@ -95,6 +95,11 @@ class OrderedGroups:
         """
         return [*self.keys, "_last_block", "_block"]
 
+    @property
+    def is_split(self) -> Column:
+        """Whether a row's group has more than one block."""
+        return F.col("_last_block") > 0
+
     @property
     def whole_rows(self) -> DataFrame:
         """The rows of the groups that fit one block."""
@@ -103,12 +108,16 @@ class OrderedGroups:
     @property
     def split_rows(self) -> DataFrame:
         """The rows of the groups that have more than one block."""
-        return self.blocked.where(F.col("_last_block") > 0)
+        return self.blocked.where(self.is_split)
 
     def with_columns(self, **columns: Column) -> "OrderedGroups":
         """Add columns that depend only on their own row."""
         return replace(self, blocked=self.blocked.withColumns(columns))
 
+    def where(self, condition: Column) -> "OrderedGroups":
+        """Keep only some rows, each in its block. Any :meth:`look_around` has to come first."""
+        return replace(self, blocked=self.blocked.where(condition))
+
     def look_around(
         self,
         columns: Callable[[WindowSpec], Mapping[str, Column]],
@@ -141,8 +150,12 @@ class OrderedGroups:
             before=1,
         )
 
-    def accumulate(self, **totals: Running) -> "OrderedGroups":
-        """Add running aggregates over whole groups."""
+    def accumulate(self, peers: Sequence[str] = (), **totals: Running) -> "OrderedGroups":
+        """Add running aggregates over whole groups.
+
+        ``peers`` names leading order columns. Rows that agree in them and lie in the same block all
+        get the value of the one that the aggregate reaches last.
+        """
         within = self.blocked.withColumns(
             {
                 name: total.aggregate(total.value).over(
@@ -151,6 +164,18 @@ class OrderedGroups:
                 for name, total in totals.items()
             }
         )
+        if peers:
+            tied = (
+                Window.partitionBy(*self.block_keys, *peers)
+                .orderBy(*self.order[len(peers) :])
+                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            )
+            within = within.withColumns(
+                {
+                    name: (F.first(name) if total.backward else F.last(name)).over(tied)
+                    for name, total in totals.items()
+                }
+            )
         if self.marks is None:
             return replace(self, blocked=within)
 

@@ -20,24 +20,34 @@ def trailing_hour(archive: DataFrame) -> DataFrame:
     A sliding frame would re-read the whole hour for every quote. Instead, the trailing hour is the
     quote's own clock hour up to its offset, plus the clock hour before from that offset on: one
     forward and one backward running aggregate, at constant cost per quote.
+
+    So a quote sends one row to its own hour, where it gets its figures, and one to the next. An
+    hour that is cut into blocks may part the quotes of one instant. Only there does a quote get its
+    figures through a third row, ``asking``, which sorts behind the whole instant.
     """
     this_hour, asking, hour_before = 0, 1, 2
     width = HOUR_SECONDS * MICROS
     time, role = F.unix_micros("event_time"), F.col("role")
     offset = F.pmod(time, F.lit(width))
+    # A column per role, because Spark shuffles a copy of every expression that a window aggregates.
+    prices = [
+        F.when(role == source, F.col("price")).alias(f"{side}_price")
+        for side, source in (("own", this_hour), ("asking", asking), ("earlier", hour_before))
+    ]
     parts = (
         priced(archive)
         .withColumn("role", F.explode(F.lit([this_hour, asking, hour_before])))
         .withColumn("hour", time - offset + F.when(role == hour_before, width).otherwise(0))
-        .select(*SERIES, "hour", offset.alias("offset"), "role", "seq", "price")
+        .select(*SERIES, "hour", offset.alias("offset"), "seq", *prices, "role")
     )
 
+    # With the forward pass last, the quotes of one instant share their totals without a new sort.
     totals = {}
-    for side, source, backward in (("own", this_hour, False), ("earlier", hour_before, True)):
-        price = F.when(role == source, F.col("price"))
+    for side, source, backward in (("earlier", hour_before, True), ("own", this_hour, False)):
+        price = F.col(f"{side}_price")
         totals |= {
             f"{side}_count": running_sum((role == source).cast("long"), backward=backward),
-            f"{side}_sum": running_sum(F.zeroifnull(price), backward=backward),
+            f"{side}_sum": running_sum(price, backward=backward),
             f"{side}_low": running_min(price, backward=backward),
             f"{side}_high": running_max(price, backward=backward),
         }
@@ -45,10 +55,12 @@ def trailing_hour(archive: DataFrame) -> DataFrame:
 
     count = F.col("own_count") + F.col("earlier_count")
     low, high = F.least("own_low", "earlier_low"), F.greatest("own_high", "earlier_high")
-    mean = (F.col("own_sum") + F.col("earlier_sum")) / count
+    mean = (F.zeroifnull("own_sum") + F.zeroifnull("earlier_sum")) / count
     return (
-        hours.accumulate(**totals)
-        .rows.where(role == asking)
+        hours.where(hours.is_split | (role != asking))
+        .accumulate(peers=["offset", "role"], **totals)
+        .where(role == F.when(hours.is_split, asking).otherwise(this_hour))
+        .rows.withColumn("price", F.coalesce("own_price", "asking_price"))
         .withColumn("event_time", F.timestamp_micros(F.col("hour") + F.col("offset")))
         .select(
             *QUOTE,

@@ -83,6 +83,19 @@ def test_running_totals_equal_a_plain_window(groups):
     assert_same_rows(found.rows, rows_of(groups.rows.withColumns(plain)))
 
 
+def test_peers_in_whole_groups_share_their_totals_as_in_a_range_window(groups):
+    value, by_time = F.col("value"), Window.partitionBy("key").orderBy("time")
+    whole = groups.where(~groups.is_split)
+    found = whole.accumulate(
+        peers=["time"], so_far=running_sum(value), rest=running_sum(value, backward=True)
+    )
+    plain = {
+        "so_far": F.sum(value).over(by_time.rangeBetween(Window.unboundedPreceding, 0)),
+        "rest": F.sum(value).over(by_time.rangeBetween(0, Window.unboundedFollowing)),
+    }
+    assert_same_rows(found.rows, rows_of(whole.rows.withColumns(plain)))
+
+
 @pytest.mark.parametrize("max_marks", [ordered.MAX_MARKS, 128])
 def test_a_hot_instant_of_a_hot_key_is_spread_over_blocks(spark, monkeypatch, max_marks):
     monkeypatch.setattr(ordered, "MAX_MARKS", max_marks)

@@ -42,6 +42,21 @@ def test_quotes_are_filtered_and_pruned_in_one_scan(verbose, sample, job, shuffl
     assert plan.count("Exchange") == shuffles
 
 
+def test_trailing_averages_shuffle_two_rows_per_quote(spark, sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = market.moving_average(session, sample)._jdf.queryExecution().executedPlan()
+    quotes = plan.execute().count()
+    while plan.nodeName() != "Exchange":
+        plan = plan.children().head()
+    assert plan.metrics().apply("shuffleRecordsWritten").value() == 2 * quotes
+
+
+def test_trailing_averages_sort_the_quotes_once_in_each_direction(spark, folder):
+    plan = physical_plan(market.moving_average(spark, folder))
+    assert len(re.findall(r"Sort \[.*offset#", plan)) == 2
+
+
 def test_daily_closes_are_reduced_without_sorting_and_ranked_before_the_shuffle(spark, sample):
     plan = physical_plan(market.top_movers(spark, sample))
     assert "partial_max_by" in plan and "SortAggregate" not in plan

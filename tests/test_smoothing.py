@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from quotemill.plans.market import jobs
 from quotemill.plans.market.smoothing import Deadband, ExponentialAverages, outside_deadband
-from quotemill.plans.market.sql import ORDERED_QUOTES
-from tests.support import assert_same_rows, query, rows_of
+from quotemill.plans.market.sql import ORDERED_QUOTES, TRAILING_HOURS
+from tests.support import assert_same_rows, at, query, rows_of, write_tables
 
 
 def each_series(folder):
@@ -31,6 +31,23 @@ def thinned(folder):
     return kept
 
 
+@pytest.mark.parametrize("busy_hour", ["whole", "cut"])
+def test_trailing_hours_with_ties_copies_and_unusable_rows(spark, tmp_path, request, busy_hour):
+    if busy_hour == "cut":
+        request.getfixturevalue("small_blocks")
+    # Made-up quotes: a busy instant, with quiet hours on both sides and ties at the window's ends.
+    seconds = [-1800.000001, -1800, -1800, 0, *[1800] * 40, 3599.999999, 5400, 5400, 5400.000001]
+    quotes = [
+        {"seq": seq, "feed": "crypto", "instrument": "a", "event_time": at(time), "price": seq / 2}
+        for seq, time in enumerate(seconds, start=1)
+    ]
+    flaws = [{"instrument": None}, {"instrument": ""}, {"feed": None}, {"event_time": None}]
+    flaws += [{"price": price} for price in (None, 0.0, -1.0, math.nan, math.inf)]
+    odd = [{**quotes[1], **flaw} for flaw in flaws]
+    folder = write_tables(tmp_path, quote_archive=[*quotes, *quotes[::2], *odd])
+    assert_same_rows(jobs.moving_average(spark, folder), query(folder, TRAILING_HOURS))
+
+
 def test_averages_run_through_the_whole_series(spark, folder):
     expected = []
     for series in each_series(folder):
